@@ -1,4 +1,7 @@
-"""Strict reading of JSON text that may be malformed or carry members of the wrong type."""
+"""Strict reading of JSON text that may be malformed, repeat a name or carry members of the wrong type."""
+
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +9,9 @@ from pyspark.sql import functions as F
 # Spark accepts these extensions of JSON unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_LIKE_ANOTHER_TYPE = r"\A(?:[-0-9\[{]|true\z|false\z)"
+
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one well-formed JSON object and nothing more. Never null.
@@ -22,12 +28,18 @@ def is_json_object(text: Column) -> Column:
 def parse_members(text: Column, schema: str) -> Column:
     """The members that ``schema`` names, from a well-formed object. One of another type is null.
 
-    Spark turns any value into text when asked for a string. Declare such a member as ``variant`` and read it
-    with ``json_string`` to get only true strings.
+    The exception is a member declared as a string, for which Spark takes the text of any value.
+    ``string_member`` tells the two apart.
     """
     return F.from_json(text, schema, _STRICT)
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_member(text: Column, members: Column, *path: str) -> Column:
+    """The member at ``path`` of what ``parse_members`` made of ``text``, if it was a JSON string.
+
+    Only for a value that could be of another type is the text parsed again, with all string values emptied.
+    """
+    emptied = F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path), "string")
+    value, emptied_value = (reduce(getitem, path, root) for root in (members, parse_members(emptied, schema)))
+    return F.when(~value.rlike(_LIKE_ANOTHER_TYPE), value).when(emptied_value == "", value)

@@ -27,7 +27,7 @@ def dispute_risk(
     """Learn from the labelled captures before ``cutoff``, and give each later one its probability of a dispute.
 
     The model is a logistic regression. It is saved in the new folder ``model``, and the scores come from that
-    saved copy. Without any labelled capture there is nothing to learn, and every risk is 0.
+    saved copy. Unless both outcomes have occurred there is nothing to learn, and the risk is the disputed share so far.
     """
     captures = read_once(
         spark, data_dir, "payments", "payment_id", "payment_kind", "paid_at", "disputed", *NUMBERS, *CATEGORIES
@@ -35,23 +35,23 @@ def dispute_risk(
     is_past = F.col("paid_at") < moment(cutoff)
     labelled = captures.filter(is_past & F.col("disputed").isin(0, 1))
     unscored = captures.filter(~is_past).drop("disputed")
-    if labelled.isEmpty():
-        return unscored.select("payment_id", "paid_at", F.lit(0.0).alias("risk"))
+    disputed_share = labelled.agg(F.zeroifnull(F.avg("disputed"))).first()[0]
+    if disputed_share in (0, 1):
+        return unscored.select("payment_id", "paid_at", F.lit(disputed_share).alias("risk"))
     path = f"{store_folder(spark, store, 'dispute-risk')}/model"
     train_dispute_model(labelled).save(path)
     return score_disputes(PipelineModel.load(path), unscored).select("payment_id", "paid_at", "risk")
 
 
 def train_dispute_model(captures: DataFrame) -> PipelineModel:
-    """Fit the model to captures whose ``disputed`` is 0 or 1."""
+    """Fit the model to captures whose ``disputed`` is 0 or 1, with some of each."""
     measures = _measures()
     stages = [
         FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=HASH_BUCKETS),
         VectorAssembler(inputCols=[*measures, "categories"], outputCol="features"),
-        LogisticRegression(labelCol="label", family="binomial", regParam=REGULARIZATION, elasticNetParam=0.5, tol=1e-4),
+        LogisticRegression(labelCol="disputed", family="binomial", regParam=REGULARIZATION, elasticNetParam=0.5, tol=1e-4),
     ]
-    label = F.col("disputed").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return Pipeline(stages=stages).fit(captures.withColumns(measures).select(label, *measures, *CATEGORIES))
+    return Pipeline(stages=stages).fit(captures.withColumns(measures))
 
 
 def score_disputes(model: PipelineModel, captures: DataFrame) -> DataFrame:

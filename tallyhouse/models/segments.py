@@ -67,6 +67,9 @@ def _standardized(buyers: DataFrame) -> list[Column]:
 
 def _find_centres(points: DataFrame, coordinates: Sequence[Column], n_segments: int) -> list[list[float]]:
     """Centres that each have a point; fewer than ``n_segments`` only if there are fewer points."""
+    first_few = points.select(*coordinates).head(n_segments + 1)
+    if len(first_few) <= n_segments:
+        return sorted(map(list, first_few))
     vectors = points.select(array_to_vector(F.array(*coordinates)).alias("features"), "weight")
     model = KMeans(k=n_segments, weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=1).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import is_json_object, json_string, parse_members
+from tallyhouse.functions.json_text import is_json_object, parse_members, string_member
 from tallyhouse.functions.urls import piece_name, piece_value, query_of, query_pieces
 from tallyhouse.sources.catalog import read_table
 
-PROPERTIES = "k bigint, client struct<os: variant, build: bigint>, flags array<string>"
+PROPERTIES = "k bigint, client struct<os: string, build: bigint>, flags array<string>"
 
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
             "event_id",
             "is_object",
             "members.k",
-            json_string(F.col("members.client.os")).alias("client_os"),
+            string_member(props, F.col("members"), "client", "os").alias("client_os"),
             F.col("members.client.build").alias("client_build"),
             F.array_size("members.flags").alias("n_flags"),
         )

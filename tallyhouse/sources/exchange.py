@@ -15,6 +15,8 @@ _MICROSECOND_TIMES = {
 _CSV = {
     "header": True,
     "escape": '"',
+    # This is NUL by default, which would then be lost from values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
