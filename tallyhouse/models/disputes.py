@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.sources.catalog import read_once
-from tallyhouse.sources.workspace import store_folder
+from tallyhouse.sources.workspace import run_folder, store_folder
 
 NUMBERS = ("amount_cents", "prior_tries", "payer_age_days")
 CATEGORIES = ("pay_method", "billing_country", "network_country")
@@ -26,8 +26,8 @@ def dispute_risk(
 ) -> DataFrame:
     """Learn from the labelled captures before ``cutoff``, and give each later one its probability of a dispute.
 
-    The model is a logistic regression. It is saved in the new folder ``model``, and the scores come from that
-    saved copy. Unless both outcomes have occurred there is nothing to learn, and the risk is the disputed share so far.
+    The model is a logistic regression. Each run saves it in a new folder, and the scores come from that saved
+    copy. Until both outcomes have occurred there is nothing to learn, and the risk is the disputed share so far.
     """
     captures = read_once(
         spark, data_dir, "payments", "payment_id", "payment_kind", "paid_at", "disputed", *NUMBERS, *CATEGORIES
@@ -38,7 +38,7 @@ def dispute_risk(
     disputed_share = labelled.agg(F.zeroifnull(F.avg("disputed"))).first()[0]
     if disputed_share in (0, 1):
         return unscored.select("payment_id", "paid_at", F.lit(disputed_share).alias("risk"))
-    path = f"{store_folder(spark, store, 'dispute-risk')}/model"
+    path = run_folder(store_folder(spark, store, "dispute-risk"), "model")
     train_dispute_model(labelled).save(path)
     return score_disputes(PipelineModel.load(path), unscored).select("payment_id", "paid_at", "risk")
 
@@ -49,7 +49,7 @@ def train_dispute_model(captures: DataFrame) -> PipelineModel:
     stages = [
         FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=HASH_BUCKETS),
         VectorAssembler(inputCols=[*measures, "categories"], outputCol="features"),
-        LogisticRegression(labelCol="disputed", family="binomial", regParam=REGULARIZATION, elasticNetParam=0.5, tol=1e-4),
+        LogisticRegression(labelCol="disputed", regParam=REGULARIZATION, elasticNetParam=0.5, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(captures.withColumns(measures))
 

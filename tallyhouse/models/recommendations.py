@@ -48,21 +48,22 @@ def product_recommendations(
         .filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
         .select("checkout_id", "product_id")
     )
-    scratch = Scratch(spark, "purchases")
-    first_bought = lookup_join(lines, checkouts, ["checkout_id"]).groupBy("account_id", "product_id")
-    purchases = scratch.save(first_bought.agg(F.min("placed_at").alias("bought_at")))
+    purchases = (
+        lookup_join(lines, checkouts, ["checkout_id"])
+        .groupBy("account_id", "product_id")
+        .agg(F.min("placed_at").alias("bought_at"))
+    )
     lists = StoredTable(spark, f"{store_folder(spark, store, 'recommendations')}/lists")
-    lists.replace(recommend(purchases, list_length))
-    scratch.discard(purchases)
+    with Scratch(spark, "recommendations") as scratch:
+        lists.replace(_recommend(scratch.save(purchases), list_length, scratch))
     return lists.read()
 
 
-def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
+def _recommend(purchases: DataFrame, list_length: int, scratch: Scratch) -> DataFrame:
     """Ranked lists from distinct rows of ``account_id`` and ``product_id``, with the time ``bought_at``.
 
     A list is short only if the account has bought nearly all that anyone has bought.
     """
-    scratch = Scratch(purchases.sparkSession, "recommend")
     in_order = Ordered.of(purchases, ["account_id"], ["bought_at", "product_id"]).with_measures(place=row_number())
     histories = scratch.save(in_order.rows.drop("bought_at"))
     best_sellers = scratch.save(_best_sellers(histories))
@@ -88,9 +89,9 @@ def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
 
 def _best_sellers(histories: DataFrame) -> DataFrame:
     """Each product as a ``candidate`` with its ``sales_rank``: the most buyers first, then the lower id."""
-    buyers = histories.groupBy(F.col("product_id").alias("candidate")).agg((-F.count("*")).alias("fewer_buyers"))
-    ranked = Ordered.of(buyers.withColumn("shop", F.lit(0)), ["shop"], ["fewer_buyers", "candidate"])
-    return ranked.with_measures(sales_rank=row_number()).rows.select("candidate", "sales_rank")
+    buyers = histories.groupBy(F.col("product_id").alias("candidate")).agg((-F.count("*")).alias("minus_buyers"))
+    ranked = Ordered.of(buyers, [], ["minus_buyers", "candidate"]).with_measures(sales_rank=row_number())
+    return ranked.rows.select("candidate", "sales_rank")
 
 
 def _alike_products(histories: DataFrame, best_sellers: DataFrame) -> DataFrame:

@@ -23,15 +23,14 @@ def buyer_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> D
 
     Segments are k-means clusters of the standardized logarithms of these three.
     """
-    scratch = Scratch(spark, "segments")
-    buyers = scratch.save(_buyer_measures(spark, data_dir))
-    if buyers.isEmpty():
-        return buyers.withColumn("segment_no", F.lit(0))
-    coordinates = _standardized(buyers)
-    # Buyers with equal measures are one weighted point, which leaves k-means far fewer rows than there are buyers.
-    points = scratch.save(buyers.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
-    centres = _find_centres(points, coordinates, n_segments)
-    scratch.discard(points)
+    with Scratch(spark, "segments") as scratch:
+        buyers = scratch.keep(_buyer_measures(spark, data_dir))
+        if buyers.isEmpty():
+            return buyers.withColumn("segment_no", F.lit(0))
+        coordinates = _standardized(buyers)
+        # Buyers with equal measures are one weighted point, which leaves far fewer points than buyers.
+        points = scratch.save(buyers.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
+        centres = _find_centres(points, coordinates, n_segments)
     return buyers.withColumn("segment_no", _nearest(coordinates, centres)["segment_no"])
 
 
@@ -86,8 +85,6 @@ def _find_centres(points: DataFrame, coordinates: Sequence[Column], n_segments:
 
 def _nearest(coordinates: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its ``segment_no``."""
-    options = [
-        F.struct(sum((x - c) * (x - c) for x, c in zip(coordinates, centre)).alias("distance"), F.lit(number).alias("segment_no"))
-        for number, centre in enumerate(centres)
-    ]
+    distances = [sum((x - c) * (x - c) for x, c in zip(coordinates, centre)) for centre in centres]
+    options = [F.struct(d.alias("distance"), F.lit(number).alias("segment_no")) for number, d in enumerate(distances)]
     return F.array_min(F.array(*options))

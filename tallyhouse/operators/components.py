@@ -1,24 +1,49 @@
-"""Connected components by randomized contraction.
+"""Groups that are connected through chains of links of any length.
 
-Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+Components are found by randomized contraction: Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.workspace import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def linked_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:
+    """Group the non-null members that share a token, directly or through others. A null token links nothing.
+
+    Each member gets ``group_id``, the least member of its group, and the group's ``n_members`` and ``n_tokens``.
+    """
+    with Scratch(holdings.sparkSession, "linked-groups") as scratch:
+        held = scratch.save(holdings.filter(F.col(member).isNotNull()).select(member, token).distinct())
+        # Linking a token's holders to the least of them connects them all with one link each.
+        anchors = held.filter(F.col(token).isNotNull()).groupBy(token).agg(F.min(member).alias("anchor"))
+        anchored = scratch.save(lookup_join(held, anchors, [token], "left").select(member, "anchor"))
+        components = connected_components(anchored, scratch).toDF(member, "component")
+        members = scratch.keep(
+            anchored.groupBy(member)
+            # A token is counted at its anchor, and so once in its group.
+            .agg(F.count_if(F.col(member) == F.col("anchor")).alias("n_anchored"))
+            .join(components, member, "left")
+            .withColumn("component", F.coalesce("component", member))
+        )
+    groups = members.groupBy("component").agg(
+        F.min(member).alias("group_id"), F.count("*").alias("n_members"), F.sum("n_anchored").alias("n_tokens")
+    )
+    grouped = lookup_join(members.select(member, "component"), groups, ["component"])
+    return grouped.select(member, "group_id", "n_members", "n_tokens")
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for each node that the two columns of ``edges`` link to another.
 
     A component is named after one of its nodes, not necessarily the least. In each pass every node merges into
     the first of itself and its neighbours in a hashed order. The graph shrinks by a constant factor in
     expectation, so even a long chain takes a logarithmic number of ever cheaper passes, and a node with very
-    many neighbours is handled by partial aggregation and salted joins.
+    many neighbours is handled by partial aggregation and salted joins. The result reads tables of ``scratch``.
     """
-    scratch = Scratch(edges.sparkSession, "components")
     links = scratch.save(_simple_graph(edges))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
@@ -28,7 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         older, links = links, scratch.save(_simple_graph(moved))
         scratch.discard(older)
         merges.append(leaders)
-    scratch.discard(links)
 
     # Working back from the smallest graph, each node takes the component of its leader.
     components = merges.pop().toDF("node", "component")
@@ -46,7 +70,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))

@@ -15,31 +15,26 @@ from tallyhouse.sources.workspace import Scratch
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Per ``node``, its ``root_id`` and ``depth``; both are null if it lies in a loop or leads into one."""
-    scratch = Scratch(nodes.sparkSession, "roots")
-    is_root = F.col("ancestor").isNull()
-    state = scratch.save(
-        _links(nodes, node, parent).select(
-            "id",
-            F.coalesce("ancestor", "id").alias("ancestor"),
-            (~is_root).cast("bigint").alias("depth"),
-            is_root.alias("at_root"),
-        )
+    is_root, at_root = F.col("ancestor").isNull(), F.col("at_root")
+    first_steps = _links(nodes, node, parent).select(
+        "id",
+        F.coalesce("ancestor", "id").alias("ancestor"),
+        (~is_root).cast("bigint").alias("depth"),
+        is_root.alias("at_root"),
     )
-    # A pass that brings no node to its root shows that no deeper node has one either.
-    was_open, n_open = None, state.filter(~F.col("at_root")).count()
-    while n_open and n_open != was_open:
-        above = state.toDF("ancestor", "its_ancestor", "its_depth", "its_at_root")
-        advanced = lookup_join(state.filter(~F.col("at_root")), above, ["ancestor"]).select(
-            "id", "its_ancestor", F.col("depth") + F.col("its_depth"), "its_at_root"
+    with Scratch(nodes.sparkSession, "roots") as scratch:
+        state = scratch.save(first_steps)
+        # A pass that brings no node to its root shows that no deeper node has one either.
+        was_open, n_open = None, state.filter(~at_root).count()
+        while n_open and n_open != was_open:
+            older, state = state, scratch.save(_climb(state))
+            scratch.discard(older)
+            was_open, n_open = n_open, state.filter(~at_root).count()
+        return scratch.keep(state).select(
+            F.col("id").alias(node),
+            F.when(at_root, F.col("ancestor")).alias("root_id"),
+            F.when(at_root, F.col("depth")).alias("depth"),
         )
-        older, state = state, scratch.save(state.filter("at_root").union(advanced))
-        scratch.discard(older)
-        was_open, n_open = n_open, state.filter(~F.col("at_root")).count()
-    return state.select(
-        F.col("id").alias(node),
-        F.when(F.col("at_root"), F.col("ancestor")).alias("root_id"),
-        F.when(F.col("at_root"), F.col("depth")).alias("depth"),
-    )
 
 
 def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -> DataFrame:
@@ -48,25 +43,21 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
     No table of ancestors and descendants is built, as it would be quadratic in the depth. Instead a node hands
     the totals that it has gathered to the node that it points at, and then points twice as far.
     """
-    scratch = Scratch(nodes.sparkSession, "subtrees")
     # Totals on a loop go on growing until they are replaced at the end, hence the wide type.
     values = [F.zeroifnull(name).cast("decimal(38,0)").alias(name) for name in measures]
-    own = scratch.save(nodes.select(node, parent, *values))
-    state = scratch.save(
-        _links(own, node, parent, *measures).withColumns({"least_id": F.col("id"), "is_settled": F.lit(False)})
-    )
-    # Once the set of nodes pointed at stops shrinking, only loops are left in it.
-    n_targets, is_done = None, False
-    while not is_done:
-        older, state = state, scratch.save(_hand_up(state, measures))
-        scratch.discard(older)
-        progress = state.filter(F.col("ancestor").isNotNull()).agg(F.count_distinct("ancestor"), F.every("is_settled"))
-        n_left, is_settled = progress.first()
-        n_targets, is_done = n_left, n_left == 0 or (n_left == n_targets and is_settled)
-    on_loops = _loop_totals(state, own.withColumnRenamed(node, "id"), measures)
-    return state.join(on_loops, "id", "left").select(
-        F.col("id").alias(node), *(F.coalesce(f"loop_{name}", name).cast("bigint").alias(name) for name in measures)
-    )
+    with Scratch(nodes.sparkSession, "subtrees") as scratch:
+        own = scratch.save(nodes.select(node, parent, *values))
+        state = scratch.save(_links(own, node, parent, *measures).withColumn("least_id", F.col("id")))
+        # Once the set of nodes pointed at stops shrinking, only loops are left in it.
+        n_targets, is_done = None, False
+        while not is_done:
+            older, state = state, scratch.save(_hand_up(state, measures))
+            scratch.discard(older)
+            n_left, is_settled = _pointing(state).agg(F.count_distinct("ancestor"), F.every("is_settled")).first()
+            n_targets, is_done = n_left, n_left == 0 or (n_left == n_targets and is_settled)
+        on_loops = _loop_totals(state, own.withColumnRenamed(node, "id"), measures)
+        totals = [F.coalesce(f"loop_{name}", name).cast("bigint").alias(name) for name in measures]
+        return scratch.keep(state.join(on_loops, "id", "left").select(F.col("id").alias(node), *totals))
 
 
 def _links(nodes: DataFrame, node: str, parent: str, *carried: str) -> DataFrame:
@@ -76,10 +67,23 @@ def _links(nodes: DataFrame, node: str, parent: str, *carried: str) -> DataFrame
     return lookup_join(children, known, [parent], "left").select("id", "ancestor", *carried)
 
 
+def _climb(state: DataFrame) -> DataFrame:
+    """One pass towards the roots: a node that isn't there yet takes over its ancestor's pointer."""
+    above = state.toDF("ancestor", "its_ancestor", "its_depth", "its_at_root")
+    advanced = lookup_join(state.filter(~F.col("at_root")), above, ["ancestor"]).select(
+        "id", "its_ancestor", F.col("depth") + F.col("its_depth"), "its_at_root"
+    )
+    return state.filter("at_root").union(advanced)
+
+
+def _pointing(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("ancestor").isNotNull())
+
+
 def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One pass. ``least_id`` is the least id on the stretch that a pointer spans; on a loop it ends up naming the loop."""
+    """One pass of totals. ``least_id`` is the least id that a pointer spans; on a loop it comes to name the loop."""
     handed = (
-        state.filter(F.col("ancestor").isNotNull())
+        _pointing(state)
         .groupBy(F.col("ancestor").alias("id"))
         .agg(*(F.sum(name).alias(f"handed_{name}") for name in measures))
     )
@@ -101,7 +105,7 @@ def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
 def _loop_totals(state: DataFrame, own: DataFrame, measures: Sequence[str]) -> DataFrame:
     """For each node on a loop, the totals of the loop and of everything that leads into it."""
     arrivals = (
-        state.filter(F.col("ancestor").isNotNull())
+        _pointing(state)
         .select("id", "ancestor")
         .join(own.select("id", *measures), "id")
         .groupBy(F.col("ancestor").alias("id"))

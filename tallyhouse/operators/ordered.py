@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.search import count_leading
 from tallyhouse.operators.skew import HotKeys, drawn, find_hot_keys, key_hash
 
-_SLICE, _PLACE = "_slice", "_place"
+_SLICE, _PLACE, _ONE_KEY = "_slice", "_place", "_one_key"
 _SAMPLES_PER_SLICE = 32
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -109,15 +109,18 @@ class Ordered:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
         """Look for hot keys, which runs a job, and cut them into slices.
 
-        ``order`` must leave no ties within a key, and its last column must be close to unique there.
+        ``order`` must leave no ties within a key, and its last column must be close to unique there. Without
+        ``keys``, all rows are one key.
         """
+        if not keys:
+            rows, keys = rows.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
         hot = find_hot_keys(rows, keys, row_id=order[-1])
         return cls(_cut_into_slices(rows, keys, order, hot) if hot else rows, tuple(keys), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all measures added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _ONE_KEY)
 
     def filter(self, condition: Column) -> "Ordered":
         """Keep some rows for further measures, which need no new shuffle."""

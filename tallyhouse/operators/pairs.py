@@ -27,26 +27,27 @@ def frequent_pairs(
     pair's common baskets, so every frequent pair still meets in one. The withheld baskets are then looked up
     for those candidates alone, which makes the counts exact.
     """
-    scratch = Scratch(contents.sparkSession, "pairs")
     supports = contents.groupBy("item").agg(F.count("*").alias("n")).filter(F.col("n") >= min_baskets)
-    frequent = scratch.save(lookup_join(contents, supports, ["item"]))
-    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size")).filter(F.col("size") > large_basket)
-    in_large = scratch.save(lookup_join(frequent.select("basket", "item"), sizes, ["basket"]))
-    is_withheld = F.col("_rank") < min_baskets
+    with Scratch(contents.sparkSession, "pairs") as scratch:
+        frequent = scratch.save(lookup_join(contents, supports, ["item"]))
+        sizes = frequent.groupBy("basket").agg(F.count("*").alias("size")).filter(F.col("size") > large_basket)
+        in_large = scratch.keep(lookup_join(frequent.select("basket", "item"), sizes, ["basket"]))
+        meetings = _count_meetings(_withhold(frequent, in_large, min_baskets - 1), block_items)
+        # Items can share a withheld basket only if both are in some large basket.
+        may_meet_more = F.col("withheld_a").isNotNull() & F.col("withheld_b").isNotNull()
+        candidates = scratch.keep(meetings.filter((F.col("n_met") >= min_baskets) | may_meet_more))
+    return _add_withheld_meetings(candidates, in_large).filter(F.col("n_both") >= min_baskets)
+
+
+def _withhold(contents: DataFrame, in_large: DataFrame, n_baskets: int) -> DataFrame:
+    """The contents without each item's largest baskets. ``withheld`` lists these, or is null if it is in none."""
     withheld = (
-        top_k(in_large, ["item"], [F.desc("size"), "basket"], min_baskets, "_rank")
+        top_k(in_large, ["item"], [F.desc("size"), "basket"], max(n_baskets, 1), "rank")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.when(is_withheld, F.col("basket")))).alias("withheld"))
+        .agg(F.sort_array(F.collect_list(F.when(F.col("rank") <= n_baskets, F.col("basket")))).alias("withheld"))
     )
-    offered = lookup_join(frequent, withheld, ["item"], "left").filter(
-        ~F.coalesce(F.array_contains("withheld", F.col("basket")), F.lit(False))
-    )
-    # Items can share a withheld basket only if both are in some large basket.
-    may_meet_more = F.col("withheld_a").isNotNull() & F.col("withheld_b").isNotNull()
-    meetings = _count_meetings(offered, block_items)
-    candidates = scratch.save(meetings.filter((F.col("n_met") >= min_baskets) | may_meet_more))
-    scratch.discard(frequent)
-    return _add_withheld_meetings(candidates, in_large).filter(F.col("n_both") >= min_baskets)
+    is_withheld = F.coalesce(F.array_contains("withheld", F.col("basket")), F.lit(False))
+    return lookup_join(contents, withheld, ["item"], "left").filter(~is_withheld)
 
 
 def _count_meetings(offered: DataFrame, block_items: int) -> DataFrame:

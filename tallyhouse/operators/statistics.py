@@ -2,37 +2,75 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import Ordered, row_number, running_sum, total
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources.workspace import Scratch
 
 # A distinct-count sketch has 2^14 registers: at most 16 KiB, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A quantile is looked for within this share of the values to either side of its estimate. That is four times
+# the error that the sketch allows itself, which is one in _BRACKET_ACCURACY.
+_BRACKET = 0.004
+_BRACKET_ACCURACY = 1000
+
 # Frequency sketches of all tasks are merged in this many groups before the last merge.
 _MERGE_GROUPS = 256
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """A row per key with the named quantiles of the non-null ``value``, interpolated linearly.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], **aggregates: Column
+) -> DataFrame:
+    """A row per key with the named quantiles of ``value``, interpolated linearly, and any other ``aggregates``.
 
-    Spark's ``percentile`` gathers a group's values in one task's memory. Here equal values are counted first,
-    and a running count shows which of them stand at the wanted positions.
+    Spark's ``percentile`` gathers a group's values in one task's memory. Here a first pass brackets each quantile
+    with a sketch, and computes the aggregates. A second pass only counts the values outside the brackets, so that
+    just the few inside are shuffled and sorted. A quantile skips nulls.
     """
-    counts = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    placed = Ordered.of(counts, keys, [value]).with_measures(_end=running_sum(F.col("_n")), _size=total(F.col("_n")))
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    edges = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in quantiles.values() for side in (-1, 1)]
+    # In a small group a bracket could fall between two values, so all its values are sorted.
+    brackets = F.when(F.count(value) * _BRACKET > 10, F.percentile_approx(value, edges, _BRACKET_ACCURACY))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    with Scratch(rows.sparkSession, "quantiles") as scratch:
+        groups = scratch.keep(keyed.groupBy("_key").agg(brackets.alias("_edges"), *named))
+        values = keyed.select("_key", F.col(value).alias("_value")).filter(F.col("_value").isNotNull())
+        bracketed = lookup_join(values, groups.select("_key", "_edges"), ["_key"])
+        counts = scratch.keep(_count_values_in_brackets(bracketed, len(quantiles)))
+    placed = Ordered.of(counts, ["_key"], ["_zone", "_value"]).with_measures(
+        _end=running_sum(F.col("_n")), _size=total(F.col("_n"))
+    )
+    found = placed.rows.groupBy("_key").agg(*(_quantile(share).alias(name) for name, share in quantiles.items()))
+    return groups.join(found, "_key", "left").select("_key.*", *quantiles, *aggregates)
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((F.col("_end") - F.col("_n") <= index) & (index < F.col("_end")), F.col(value)))
 
-    def quantile(share: float) -> Column:
-        index = (F.col("_size") - 1) * share
-        low, high = value_at(F.floor(index)), value_at(F.ceil(index))
-        return low + (high - low) * F.max(index - F.floor(index))
+def _count_values_in_brackets(rows: DataFrame, n_brackets: int) -> DataFrame:
+    """Count each value inside a bracket, and as one null value each ``_zone`` between brackets."""
+    value, edges = F.col("_value"), F.col("_edges")
+    brackets = [(edges[2 * number], edges[2 * number + 1]) for number in range(n_brackets)]
+    zone = sum((value >= low).cast("int") + (value > high).cast("int") for low, high in brackets)
+    is_inside = reduce(or_, (value.between(low, high) for low, high in brackets), edges.isNull())
+    by_value = rows.groupBy("_key", zone.alias("_zone"), F.when(is_inside, value).alias("_value"))
+    return by_value.agg(F.count("*").alias("_n"))
+
 
-    return placed.rows.groupBy(*keys).agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
+def _quantile(share: float) -> Column:
+    """An aggregate over counted values, where ``_end`` is the running count and ``_size`` the total."""
+
+    def value_at(index: Column) -> Column:
+        covers_index = (F.col("_end") - F.col("_n") <= index) & (index < F.col("_end"))
+        missed = F.raise_error("A quantile lies outside the error bound of its sketch.")
+        return F.coalesce(F.max(F.when(covers_index, F.col("_value"))), missed)
+
+    index = (F.col("_size") - 1) * share
+    low, high = value_at(F.floor(index)), value_at(F.ceil(index))
+    return low + (high - low) * F.max(index - F.floor(index))
 
 
 def trimmed_mean(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, one_in: int) -> DataFrame:
@@ -66,18 +104,18 @@ def heavy_hitters(rows: DataFrame, item: str, share: float, tolerance: float) ->
     # A Misra-Gries sketch that tracks m items is off by at most 3.5 / m of the total.
     tracked = F.lit(math.ceil(8 / tolerance))
     most_hitters = F.lit(math.ceil(1 / (share - tolerance)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("_sketch")
     partial = (
         rows.filter(F.col(item).isNotNull())
         .select(item, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
         .groupBy("_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("_sketch"), F.count("*").alias("_n"))
+        .agg(sketch, F.count("*").alias("_n"))
     )
     # Grouping by a constant gives no row for no input, where an ungrouped merge of no sketches fails.
     merged = partial.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"), F.sum("_n").alias("n_total")
+        F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"),
+        F.sum("_n").alias("n_total"),
     )
     estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("_sketch"), most_hitters))
-    return (
-        merged.select(estimates.alias(item, "approx_rows"), "n_total")
-        .filter(F.col("approx_rows") >= F.col("n_total") * (share - tolerance / 2))
-    )
+    counted = merged.select(estimates.alias(item, "approx_rows"), "n_total")
+    return counted.filter(F.col("approx_rows") >= F.col("n_total") * (share - tolerance / 2))

@@ -1,13 +1,13 @@
-"""Accounts that belong together, by who invited whom and by the devices they share."""
+"""Accounts that belong together, by who invited whom and by the devices and details they share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import connected_components
+from tallyhouse.functions.text import squeeze_spaces
+from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.hierarchy import find_roots
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.catalog import read_table
-from tallyhouse.sources.workspace import Scratch
 
 
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,24 +27,27 @@ def device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cluster is named after its least account id.
     """
-    scratch = Scratch(spark, "device-clusters")
-    log = read_table(spark, data_dir, "activity_log").filter(F.col("account_id").isNotNull())
-    uses = scratch.save(log.select("account_id", "device_id").distinct())
-    # Linking a device's accounts to the least of them connects them all with one link each.
-    anchors = uses.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.min("account_id").alias("anchor"))
-    anchored = lookup_join(uses, anchors, ["device_id"], "left")
-    components = connected_components(anchored.select("account_id", "anchor")).toDF("account_id", "component")
-    members = scratch.save(
-        anchored.groupBy("account_id")
-        # A device is counted at its anchor, and so once in its cluster.
-        .agg(F.count_if(F.col("account_id") == F.col("anchor")).alias("n_anchored"))
-        .join(components, "account_id", "left")
-        .withColumn("component", F.coalesce("component", "account_id"))
-    )
-    scratch.discard(uses)
-    clusters = members.groupBy("component").agg(
-        F.min("account_id").alias("cluster_id"), F.count("*").alias("n_accounts"), F.sum("n_anchored").alias("n_devices")
+    clusters = linked_groups(read_table(spark, data_dir, "activity_log"), "account_id", "device_id")
+    return clusters.toDF("account_id", "cluster_id", "n_accounts", "n_devices")
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that seem to belong to one person, each with the least account id of that person.
+
+    Two accounts are linked by the same email address, or by the same name at the same country and postcode.
+    Case and stray white space are ignored, and a blank value links nothing.
+    """
+
+    def cleaned(column: str) -> Column:
+        return F.nullif(F.lower(squeeze_spaces(F.col(column))), F.lit(""))
+
+    # Cleaned values hold no line break, so parts joined by one can't be mistaken for other parts or an email.
+    name, country, postcode = map(cleaned, ("full_name", "address.country", "address.postcode"))
+    home = F.concat(name, F.lit("\n"), country, F.lit("\n"), postcode)
+    marks = read_table(spark, data_dir, "accounts").select(
+        "account_id", F.explode(F.array(cleaned("email"), home)).alias("mark")
     )
-    return lookup_join(members.select("account_id", "component"), clusters, ["component"]).select(
-        "account_id", "cluster_id", "n_accounts", "n_devices"
+    people = linked_groups(marks.filter(F.col("mark").isNotNull()), "account_id", "mark")
+    return people.filter(F.col("n_members") > 1).select(
+        "account_id", F.col("group_id").alias("person_id"), F.col("n_members").alias("n_accounts")
     )

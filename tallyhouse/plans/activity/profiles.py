@@ -11,7 +11,7 @@ from tallyhouse.operators.statistics import SKETCH_BITS, heavy_hitters, trimmed_
 from tallyhouse.sources.catalog import read_once, read_table
 
 # A quantile's rank is off by at most one in this many values.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.functions.times import within
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.exchange import FORMAT_OPTIONS, read_export, write_export
-from tallyhouse.sources.workspace import store_folder
+from tallyhouse.sources.workspace import run_folder, store_folder
 
 
 class PriceBand(NamedTuple):
@@ -98,16 +98,15 @@ def order_price_bands(spark: SparkSession, data_dir: str, bands: Sequence[PriceB
     The bands become one expression, which spares the nested-loop join that a range condition would need.
     """
     price = F.col("o_totalprice")
-    band = F.coalesce(
-        *(F.when((price >= low) & (price < high), F.struct(F.lit(name), F.lit(low), F.lit(high))) for name, low, high in bands)
-    ).cast("struct<price_band: string, band_low: bigint, band_high: bigint>")
+    matches = [F.when((price >= band.low) & (price < band.high), F.struct(*map(F.lit, band))) for band in bands]
+    band = F.coalesce(*matches).cast("struct<price_band: string, band_low: bigint, band_high: bigint>")
     orders = read_table(spark, data_dir, "orders").withColumn("band", band)
     return orders.select("o_orderkey", "o_totalprice", "band.*")
 
 
 def export_orders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export all orders to new CSV, JSON and ORC folders, and return the rows as read back from each."""
-    folder = store_folder(spark, store, "order-exports")
+    folder = run_folder(store_folder(spark, store, "order-exports"), "orders")
     orders = read_table(spark, data_dir, "orders")
     copies = []
     for file_format in FORMAT_OPTIONS:

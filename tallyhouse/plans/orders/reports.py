@@ -6,7 +6,7 @@ row order. A corrupt number (not finite, or absurdly large) is skipped, but its
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import AMOUNT_LIMIT, RATE_LIMIT, hundredths, scaled_down, wide
@@ -92,22 +92,21 @@ def order_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, exact median and 95th percentile of line prices, and their correlation with quantity, by flag."""
     price, quantity = F.col("l_extendedprice"), F.col("l_quantity")
-    lines = read_table(spark, data_dir, "lineitem").filter((F.abs(price) < AMOUNT_LIMIT) & (F.abs(quantity) < AMOUNT_LIMIT))
-
-    def varies(value: Column) -> Column:
-        return F.min(value) < F.max(value)
-
+    is_sound = (F.abs(price) < AMOUNT_LIMIT) & (F.abs(quantity) < AMOUNT_LIMIT)
+    both_vary = (F.min(price) < F.max(price)) & (F.min(quantity) < F.max(quantity))
     correlation = F.try_divide(F.covar_samp(quantity, price), F.stddev_samp(quantity) * F.stddev_samp(price))
-    moments = lines.groupBy("l_returnflag").agg(
-        F.count("*").alias("n_lines"),
-        F.avg(price).alias("mean_price"),
-        F.stddev_samp(price).alias("stddev_price"),
-        F.when(varies(quantity) & varies(price), correlation).alias("quantity_price_corr"),
+    return exact_quantiles(
+        read_table(spark, data_dir, "lineitem").filter(is_sound),
+        ["l_returnflag"],
+        "l_extendedprice",
+        {"median_price": 0.5, "p95_price": 0.95},
+        n_lines=F.count("*"),
+        mean_price=F.avg(price),
+        stddev_price=F.stddev_samp(price),
+        quantity_price_corr=F.when(both_vary, correlation),
+    ).select(
+        "l_returnflag", "n_lines", "mean_price", "stddev_price", "median_price", "p95_price", "quantity_price_corr"
     )
-    quantiles = exact_quantiles(lines, ["l_returnflag"], "l_extendedprice", {"median_price": 0.5, "p95_price": 0.95})
-    return moments.join(
-        quantiles.withColumnRenamed("l_returnflag", "flag"), F.col("l_returnflag").eqNullSafe(F.col("flag"))
-    ).select("l_returnflag", "n_lines", "mean_price", "stddev_price", "median_price", "p95_price", "quantity_price_corr")
 
 
 def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     delay = F.datediff("shipped", "ordered")
     return (
-        lookup_join(lines.filter(F.col("shipped").isNotNull()), orders.filter(F.col("ordered").isNotNull()), ["l_orderkey"])
+        lookup_join(lines.filter(F.isnotnull("shipped")), orders.filter(F.isnotnull("ordered")), ["l_orderkey"])
         .groupBy(F.trunc("ordered", "month").alias("order_month"))
         .agg(
             F.count("*").alias("n_lines"),

@@ -32,17 +32,15 @@ def load_partner_orders(spark: SparkSession, data_dir: str, store: str | None =
     again changes neither table.
     """
     folder = store_folder(spark, store, "partner-orders")
-    scratch = Scratch(spark, "partner-lines")
-    reason = F.col("reason")
+    orders, quarantine = order_table(spark, folder), quarantine_table(spark, folder)
     lines = read_table(spark, data_dir, "partner_files").filter(F.col("line_no") != HEADER_LINE)
-    # Both tables are filled from the saved result, so that each line is parsed once.
-    checked = scratch.save(
-        parse_records(lines, "raw_line", ORDER_LINE).withColumn("raw_line", F.when(reason.isNotNull(), F.col("raw_line")))
-    )
-    quarantine_table(spark, folder).merge(checked.filter(reason.isNotNull()).select("file_name", "line_no", reason, "raw_line"))
-    orders = order_table(spark, folder)
-    orders.merge(checked.filter(reason.isNull()).drop("reason", "raw_line"))
-    scratch.discard(checked)
+    parsed = parse_records(lines, "raw_line", ORDER_LINE)
+    is_bad = F.col("reason").isNotNull()
+    with Scratch(spark, "partner-lines") as scratch:
+        # Both tables are filled from the saved result, so that each line is parsed once.
+        checked = scratch.save(parsed.withColumn("raw_line", F.when(is_bad, F.col("raw_line"))))
+        quarantine.merge(checked.filter(is_bad).select("file_name", "line_no", "reason", "raw_line"))
+        orders.merge(checked.filter(~is_bad).drop("reason", "raw_line"))
     return orders.read().select(*(field.name for field in ORDER_LINE), "file_name", "line_no")
 
 
@@ -67,6 +65,5 @@ def audit_partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("file_name", "line_no", verdict)
         .distinct()
     )
-    return verdicts.groupBy("file_name").agg(
-        F.count(verdict).alias("n_lines"), *(F.count_if(verdict == name).alias(f"n_{name}") for name in (*REASONS, "valid"))
-    )
+    counts = [F.count_if(verdict == name).alias(f"n_{name}") for name in (*REASONS, "valid")]
+    return verdicts.groupBy("file_name").agg(F.count(verdict).alias("n_lines"), *counts)

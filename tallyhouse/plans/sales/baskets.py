@@ -13,15 +13,14 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
 
     The lift is how much more often they meet than if they were bought independently. Baskets of any size count.
     """
-    scratch = Scratch(spark, "baskets")
-    contents = scratch.save(
+    bought = (
         read_table(spark, data_dir, "checkout_lines")
         .filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
         .select(F.col("checkout_id").alias("basket"), F.col("product_id").alias("item"))
-        .distinct()
     )
-    n_baskets = contents.select("basket").distinct().count()
-    pairs = frequent_pairs(contents, min_baskets)
-    scratch.discard(contents)
+    with Scratch(spark, "baskets") as scratch:
+        contents = scratch.save(bought.distinct())
+        n_baskets = contents.select("basket").distinct().count()
+        pairs = frequent_pairs(contents, min_baskets)
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"}).withColumn("lift", lift)

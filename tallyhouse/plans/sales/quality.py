@@ -18,27 +18,14 @@ def check_order_feeds(spark: SparkSession, data_dir: str, store: str | None = No
     The keys of all failing rows are stored in the table ``failures``, under the name of the check.
     """
     failures = StoredTable(spark, f"{store_folder(spark, store, 'feed-checks')}/failures")
-    scratch = Scratch(spark, "feed-checks")
-    delivered = read_table(spark, data_dir, "checkout_lines")
-    checkouts = read_table(spark, data_dir, "checkouts").select("checkout_id", "account_id", "total_cents")
-    lines = scratch.save(delivered.groupBy(*delivered.columns).agg(F.count("*").alias("n_copies")))
-
-    line_checks, checkout_checks = _line_checks(), _checkout_checks()
-    linked_lines = _mark_known(lines, read_table(spark, data_dir, "products"), "product_id")
-    linked_lines = _mark_known(linked_lines, checkouts, "checkout_id")
-    line_cents = F.zeroifnull(F.sum(wide(F.col("unit_cents")) * F.col("quantity"))).alias("line_cents")
-    linked_checkouts = _mark_known(checkouts, read_table(spark, data_dir, "accounts"), "account_id").join(
-        lines.groupBy("checkout_id").agg(line_cents), "checkout_id", "left"
-    )
-    failures.replace(
-        _failing(linked_lines, ["checkout_id", "line_no"], line_checks).unionByName(
-            _failing(linked_checkouts, ["checkout_id"], checkout_checks), allowMissingColumns=True
-        )
+    delivered, checkouts, products, accounts = (
+        read_table(spark, data_dir, name) for name in ("checkout_lines", "checkouts", "products", "accounts")
     )
-
-    n_checked = dict.fromkeys(line_checks, lines.count()) | dict.fromkeys(checkout_checks, checkouts.count())
+    with Scratch(spark, "feed-checks") as scratch:
+        lines = scratch.save(delivered.groupBy(*delivered.columns).agg(F.count("*").alias("n_copies")))
+        failures.replace(_find_failures(lines, checkouts, products, accounts))
+        n_checked = dict.fromkeys(_line_checks(), lines.count()) | dict.fromkeys(_checkout_checks(), checkouts.count())
     n_checked["repeated_line"] = delivered.count()
-    scratch.discard(lines)
     report = [
         F.struct(
             F.lit(name).alias("check_name"),
@@ -69,11 +56,25 @@ def _checkout_checks() -> dict[str, Column]:
     }
 
 
+def _find_failures(lines: DataFrame, checkouts: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All checks in one pass over the distinct lines and one over the checkouts."""
+    linked_lines = _mark_known(_mark_known(lines, products, "product_id"), checkouts, "checkout_id")
+    line_cents = F.zeroifnull(F.sum(wide(F.col("unit_cents")) * F.col("quantity"))).alias("line_cents")
+    linked_checkouts = _mark_known(checkouts.select("checkout_id", "account_id", "total_cents"), accounts, "account_id")
+    totalled = linked_checkouts.join(lines.groupBy("checkout_id").agg(line_cents), "checkout_id", "left")
+    return _failing(linked_lines, ["checkout_id", "line_no"], _line_checks()).unionByName(
+        _failing(totalled, ["checkout_id"], _checkout_checks()), allowMissingColumns=True
+    )
+
+
 def _mark_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add ``known_<key>``, which is null unless ``table`` has the row's key."""
     return lookup_join(rows, table.select(key, F.lit(True).alias(f"known_{key}")), [key], "left")
 
 
 def _failing(rows: DataFrame, keys: list[str], checks: Mapping[str, Column]) -> DataFrame:
-    results = [F.struct(F.lit(name).alias("check_name"), fails.cast("bigint").alias("n_failed")) for name, fails in checks.items()]
+    results = [
+        F.struct(F.lit(name).alias("check_name"), fails.cast("bigint").alias("n_failed"))
+        for name, fails in checks.items()
+    ]
     return rows.select(F.inline(F.array(*results)), *keys).filter(F.col("n_failed") > 0)

@@ -3,6 +3,7 @@
 import itertools
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
+    return run_folder(f"{shared_folder(spark)}/tallyhouse", label)
 
 
 def store_folder(spark: SparkSession, store: str | None, label: str) -> str:
@@ -33,11 +34,16 @@ def store_folder(spark: SparkSession, store: str | None, label: str) -> str:
     return str(store).rstrip("/") if store else new_folder(spark, label)
 
 
+def run_folder(parent: str, label: str) -> str:
+    """The path of a new folder in ``parent``. The folders of successive runs sort by their time."""
+    return f"{parent}/{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+
+
 class Scratch:
-    """The intermediate tables of one computation.
+    """The intermediate tables of one computation, in a new folder of their own.
 
-    A saved table cuts the lineage of an iteration, survives the loss of any executor, and gives Spark
-    a true size to plan the next joins with.
+    A saved table cuts the lineage of an iteration, survives the loss of any executor, and gives Spark a true size
+    to plan the next joins with. At the end of the ``with`` block, all tables that weren't kept are removed.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -45,6 +51,12 @@ class Scratch:
         self._numbers = itertools.count()
         self._saved: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard(*self._saved)
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read back from storage."""
         name = str(next(self._numbers))
@@ -53,7 +65,13 @@ class Scratch:
         self._saved[saved] = name
         return saved
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """A table that outlasts the block, because the result reads it. It is saved now unless it has been."""
+        table = rows if rows in self._saved else self.save(rows)
+        del self._saved[table]
+        return table
+
     def discard(self, *tables: DataFrame) -> None:
-        """Free the space of tables that ``save`` returned and that nothing will read again."""
+        """Free the space of saved tables before the block ends."""
         for table in tables:
             self._files.remove(self._saved.pop(table))

@@ -123,7 +123,7 @@ def _accounts(rng: random.Random) -> dict[str, list[dict]]:
             "email": rng.choice([None, "", f"user{account_id % 60}@shop.example", f" USER{account_id % 7}@shop.example "]),
             "segment": rng.choice(segments),
             "credit_cents": rng.choice([None, 0, -5, 100]),
-            "address": rng.choice([None, {"country": None}, {"country": "DE"}, {"country": "US", "city": "Fime"}]),
+            "address": rng.choice([None, {"country": None}, {"country": "DE"}, {"country": "us ", "postcode": "1"}]),
             "referrer_id": referrers.get(account_id, 47 if account_id > 1 else None),
             "created_at": datetime(2023, 1, 1),
             "updated_at": datetime(2024, 3, 10, 2) if account_id == 1 else _time(rng),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hierarchy import find_roots, subtree_totals
 from tallyhouse.operators.pairs import frequent_pairs
+from tallyhouse.sources.workspace import Scratch
 from tests.support import assert_same_rows, rows_of
 
 
@@ -75,8 +76,9 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
             groups |= dict.fromkeys(merged, merged)
 
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, edges, "a", "b"))):
-        found[component].append(node)
+    with Scratch(spark, "test") as scratch:
+        for node, component in rows_of(connected_components(frame(spark, edges, "a", "b"), scratch)):
+            found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, {frozenset(group) for group in groups.values()}))
     assert all(component in members for component, members in found.items())
 

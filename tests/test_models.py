@@ -39,7 +39,7 @@ def test_dispute_risk_scores_every_awkward_capture_and_ignores_its_label(spark,
     scores = rows_of(dispute_risk(spark, awkward, tmp_path / "store"))
     assert_same_rows([row[:2] for row in scores], run_sql(f"SELECT DISTINCT payment_id, paid_at {LATER_CAPTURES}", awkward))
     assert all(0 <= risk <= 1 for *_, risk in scores)
-    assert (tmp_path / "store/model/metadata").exists()
+    assert list(tmp_path.glob("store/model-*/metadata"))
     relabelled = [row | {"disputed": 1} if row["paid_at"] >= CUTOFF else row for row in awkward_rows["payments"]]
     again = rows_of(dispute_risk(spark, deliver(tmp_path, "payments", relabelled)))
     assert [row[2] for row in sorted(again)] == pytest.approx([row[2] for row in sorted(scores)], abs=1e-4)

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,14 +85,21 @@ def test_increments_are_folded_into_few_folders(spark, tmp_path):
         assert len({Path(file).parent for file in table.read().inputFiles()}) == (batch_id + 1).bit_count()
 
 
-def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
-    scratch = Scratch(spark, "test")
-    first, second = scratch.save(spark.range(1)), scratch.save(spark.range(2))
-    file = first.inputFiles()[0]
-    assert shared_folder(spark).removeprefix("file:") in file
-    scratch.discard(first)
-    assert not Path(file.removeprefix("file:")).exists()
-    assert second.count() == 2
+def test_scratch_tables_lie_in_the_shared_folder_and_only_kept_ones_remain(spark):
+    with Scratch(spark, "test") as scratch:
+        tables = [scratch.save(spark.range(1)) for _ in range(3)]
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        scratch.discard(tables[0])
+        kept = scratch.keep(tables[1])
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, True, False]
+    assert files[1].is_relative_to(shared_folder(spark).removeprefix("file:")) and kept.count() == 1
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
