@@ -1,45 +1,71 @@
 """Strict reading of JSON text that may be malformed, repeat a name or carry members of the wrong type."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import getitem
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark accepts these extensions of JSON unless told otherwise.
+# Spark's from_json accepts these extensions of JSON unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_LIKE_ANOTHER_TYPE = r"\A(?:[-0-9\[{]|true\z|false\z)"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one well-formed JSON object and nothing more. Never null.
+class Member(NamedTuple):
+    """What to read at ``path``, names joined by dots: a 64-bit integer, a string, or the length of an array."""
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of an array, which must then go on with an end mark that the text can't have supplied itself.
-    """
-    mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
-    marks = F.from_json(wrapped, "array<struct<_end: string>>", _STRICT).getField("_end")
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*+\{") & (F.get(marks, 1) == mark), F.lit(False))
+    kind: Literal["integer", "string", "length"]
+    path: str
 
 
-def parse_members(text: Column, schema: str) -> Column:
-    """The members that ``schema`` names, from a well-formed object. One of another type is null.
+def extract_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> DataFrame:
+    """Add ``is_object``, whether ``text`` is one well-formed JSON object and nothing more, and a column per member.
 
-    The exception is a member declared as a string, for which Spark takes the text of any value.
-    ``string_member`` tells the two apart.
+    A member that is missing or of another type is null; nothing is converted. The text is parsed once, as a variant.
+    Only where that fails, as it does for a repeated name too, is it parsed again for each member.
     """
-    return F.from_json(text, schema, _STRICT)
+    source, parsed, is_object = F.col(text), F.col("_parsed"), F.col("is_object")
+    # Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first element
+    # of an array, which must then go on with an end mark that the text can't have supplied itself.
+    mark = F.xxhash64(source).cast("string")
+    wrapped = F.concat(F.lit("["), source, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    end = F.when(parsed.isNotNull(), F.try_variant_get(parsed, "$[1]._end", "string")).otherwise(
+        F.get(F.from_json(wrapped, "array<struct<_end: string>>", _STRICT)["_end"], 1)
+    )
+    values = {
+        name: F.when(parsed.isNotNull(), _from_variant(parsed, member)).otherwise(_from_text(source, member))
+        for name, member in members.items()
+    }
+    return (
+        rows.withColumn("_parsed", F.try_parse_json(wrapped))
+        .withColumn("is_object", F.coalesce(source.rlike(r"\A[ \t\r\n]*+\{") & (end == mark), F.lit(False)))
+        .withColumns({name: F.when(is_object, value) for name, value in values.items()})
+        .drop("_parsed")
+    )
 
 
-def string_member(text: Column, members: Column, *path: str) -> Column:
-    """The member at ``path`` of what ``parse_members`` made of ``text``, if it was a JSON string.
+def _from_variant(wrapped: Column, member: Member) -> Column:
+    value = F.try_variant_get(wrapped, f"$[0].{member.path}", "variant")
+    if member.kind == "length":
+        return F.array_size(value.try_cast("array<variant>"))
+    data_type = "BIGINT" if member.kind == "integer" else "STRING"
+    return F.when(F.schema_of_variant(value) == data_type, value.cast(data_type))
 
-    Only for a value that could be of another type is the text parsed again, with all string values emptied.
-    """
+
+def _from_text(text: Column, member: Member) -> Column:
+    names = member.path.split(".")
+
+    def read(source: Column, data_type: str) -> Column:
+        schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(names), data_type)
+        return reduce(getitem, names, F.from_json(source, schema, _STRICT))
+
+    if member.kind == "length":
+        return F.array_size(read(text, "array<string>"))
+    if member.kind == "integer":
+        return read(text, "bigint")
+    # Spark reads any value as a string. Only a real one is empty once all string values have been emptied.
     emptied = F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
-    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path), "string")
-    value, emptied_value = (reduce(getitem, path, root) for root in (members, parse_members(emptied, schema)))
-    return F.when(~value.rlike(_LIKE_ANOTHER_TYPE), value).when(emptied_value == "", value)
+    return F.when(read(emptied, "string") == "", read(text, "string"))

@@ -9,6 +9,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
 
 def moment(value: date | datetime) -> Column:
     """A zoneless timestamp literal. A date stands for its midnight."""
@@ -32,9 +35,9 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def period_number(time: Column, length: timedelta) -> Column:
     """The number of the period, of a whole number of seconds, that holds ``time``. It never falls as time rises."""
-    return F.floor((time - moment(date(1970, 1, 1))).cast("bigint") / length.total_seconds())
+    return F.floor((time - moment(EPOCH)).cast("bigint") / length.total_seconds())
 
 
 def duration(length: timedelta) -> str:
     """A length of time as Spark's windows and watermarks take it."""
-    return f"{length // timedelta(microseconds=1)} microseconds"
+    return f"{length // MICROSECOND} microseconds"

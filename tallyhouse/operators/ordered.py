@@ -106,15 +106,16 @@ class Ordered:
     _hot: HotKeys
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
-        """Look for hot keys, which runs a job, and cut them into slices.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> "Ordered":
+        """Cut the ``hot`` keys into slices. Unless they are given, a job looks for them.
 
         ``order`` must leave no ties within a key, and its last column must be close to unique there. Without
         ``keys``, all rows are one key.
         """
         if not keys:
             rows, keys = rows.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
-        hot = find_hot_keys(rows, keys, row_id=order[-1])
+        if hot is None:
+            hot = find_hot_keys(rows, keys, row_id=order[-1])
         return cls(_cut_into_slices(rows, keys, order, hot) if hot else rows, tuple(keys), tuple(order), hot)
 
     @property
@@ -145,7 +146,7 @@ class Ordered:
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a hot key, what its measures take over from the key's other slices."""
         summaries = (
-            self._rows.filter(key_hash(self._keys).isin(list(self._hot.pieces)))
+            self._rows.filter(self._hot.holds(self._keys))
             .withColumn(_PLACE, F.struct(*self._order))
             .groupBy(*self._keys, _SLICE)
             .agg(*(m.summary().alias(name) for name, m in measures.items()))
@@ -170,7 +171,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     placed = rows.withColumns({"_key_hash": key_hash(keys), _PLACE: F.struct(*order)})
     number = F.col("_number")
     cuts = (
-        placed.filter(F.col("_key_hash").isin(list(hot.pieces)) & drawn([*keys, order[-1]], spacing / hot.piece_rows))
+        placed.filter(hot.holds(keys) & drawn([*keys, order[-1]], spacing / hot.piece_rows))
         .withColumn("_number", F.row_number().over(Window.partitionBy("_key_hash").orderBy(*order)))
         .filter(number <= spacing * max_cuts)
         .filter(number % spacing == 0)

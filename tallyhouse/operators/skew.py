@@ -35,6 +35,14 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def holds(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of these."""
+        return key_hash(keys).isin(list(self.pieces))
+
+    def times(self, factor: int) -> "HotKeys":
+        """The same keys after each of their rows has become ``factor`` rows."""
+        return HotKeys({key: n * factor for key, n in self.pieces.items()}, self.piece_rows)
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any type. A collision only splits a quiet key along with a hot one."""

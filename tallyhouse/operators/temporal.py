@@ -1,24 +1,20 @@
-"""Joins and windows in time. Rows with a null key or time match nothing."""
+"""Joins in time. Rows with a null key or time match nothing."""
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import with_values
 from tallyhouse.functions.times import period_number
-from tallyhouse.operators.ordered import Ordered, last_known, next_known, running_sum
+from tallyhouse.operators.ordered import Ordered, last_known
 from tallyhouse.operators.search import count_leading
 from tallyhouse.operators.skew import grid_join, is_small
 
 # The most rows that an as-of lookup broadcasts, whatever Spark estimates their bytes to be.
 MAX_BROADCAST_ROWS = 200_000
 
-# What happens to a row at an instant of a sweep through time, in the order in which it happens.
-_LEAVES, _ENTERS, _ASKS = range(3)
-
 
 def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str], time: str, row_id: str, into: str) -> DataFrame:
     """Add to each left row the struct ``into``: the right row of its key with the latest time at or before its own.
@@ -27,12 +23,12 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str], time: str, r
     ``row_id`` wins. The struct is null if there is no such row. Both sides are sorted into one timeline along
     which the last right row is carried, so no pairs are formed.
     """
-    offers = _known(right, *on, time).select(*on, time, row_id, _payload(right, on).alias("_offer"))
-    timeline = left.withColumn("_step", F.lit(_ASKS)).unionByName(
-        offers.withColumn("_step", F.lit(_ENTERS)), allowMissingColumns=True
+    offers = with_values(right, *on, time).select(*on, time, row_id, _payload(right, on).alias("_offer"))
+    timeline = left.withColumn("_is_left", F.lit(True)).unionByName(
+        offers.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
     )
-    matched = Ordered.of(timeline, on, [time, "_step", row_id]).with_measures(**{into: last_known(F.col("_offer"))})
-    return matched.rows.filter(F.col("_step") == _ASKS).select(*left.columns, into)
+    matched = Ordered.of(timeline, on, [time, "_is_left", row_id]).with_measures(**{into: last_known(F.col("_offer"))})
+    return matched.rows.filter("_is_left").select(*left.columns, into)
 
 
 def asof_lookup(left: DataFrame, right: DataFrame, on: Sequence[str], time: str, row_id: str, into: str) -> DataFrame:
@@ -43,58 +39,12 @@ def asof_lookup(left: DataFrame, right: DataFrame, on: Sequence[str], time: str,
     if not is_small(right) or (n_rows := right.count()) > MAX_BROADCAST_ROWS:
         return asof_join(left, right, on, time, row_id, into)
     offer = F.struct(F.col(time).alias("since"), F.col(row_id).alias("id"), _payload(right, on).alias("row"))
-    histories = _known(right, *on, time).groupBy(*on).agg(F.sort_array(F.collect_list(offer)).alias("_offers"))
+    histories = with_values(right, *on, time).groupBy(*on).agg(F.sort_array(F.collect_list(offer)).alias("_offers"))
     joined = left.join(F.broadcast(histories), list(on), "left")
     searched = count_leading(joined, "_n_earlier", "_offers", lambda each: each["since"] <= F.col(time), n_rows)
     return searched.select(*left.columns, F.get("_offers", F.col("_n_earlier") - 1)["row"].alias(into))
 
 
-def look_back(
-    rows: DataFrame,
-    on: Sequence[str],
-    time: str,
-    row_id: str,
-    span: timedelta,
-    *,
-    asks: Column | None = None,
-    counts: Column | None = None,
-    amount: str | None = None,
-) -> DataFrame:
-    """For each row that ``asks``, describe its key's rows that ``counts`` selects in the ``span`` up to its time.
-
-    Both default to all rows, and the span includes both ends. The added columns are ``span_rows``,
-    ``span_first`` and ``span_last`` (times), and with an ``amount`` also ``span_sum`` and ``sum_so_far``, which adds
-    up the asking rows by time and ``row_id``. Rows with a null key or time are left out.
-
-    A range frame or a self-join takes time quadratic in the rows of a span. Here a counted row enters the
-    timeline at its time and leaves it a span later, so all results are running values.
-    """
-    step, at = F.col("_step"), F.col("_at")
-    is_wanted = F.when(step == _ASKS, F.lit(True) if asks is None else asks).otherwise(
-        F.lit(True) if counts is None else counts
-    )
-    timeline = (
-        _known(rows, *on, time)
-        .withColumn("_step", F.explode(F.lit([_LEAVES, _ENTERS, _ASKS])))
-        .filter(is_wanted)
-        .withColumn("_at", F.when(step == _LEAVES, F.col(time) + F.lit(span + timedelta.resolution)).otherwise(F.col(time)))
-    )
-    sign = F.when(step == _ENTERS, 1).when(step == _LEAVES, -1)
-    measures = {
-        "span_rows": running_sum(sign),
-        # Rows leave in the order in which they entered, so the next to leave is the earliest in the span.
-        "span_first": next_known(F.when(step == _LEAVES, F.col(time))),
-        "span_last": last_known(F.when(step == _ENTERS, at)),
-    }
-    if amount:
-        value = F.col(amount)
-        measures["span_sum"] = running_sum(F.when(step == _ENTERS, value).when(step == _LEAVES, -value))
-        measures["sum_so_far"] = running_sum(F.when(step == _ASKS, value))
-    answers = Ordered.of(timeline, on, ["_at", "_step", row_id]).with_measures(**measures).rows.filter(step == _ASKS)
-    edges = {name: F.when(F.col("span_rows") > 0, F.col(name)) for name in ("span_first", "span_last")}
-    return answers.withColumns(edges).drop("_step", "_at")
-
-
 def interval_join(
     earlier: DataFrame, later: DataFrame, on: Sequence[str], earlier_time: str, later_time: str, span: timedelta
 ) -> DataFrame:
@@ -106,16 +56,12 @@ def interval_join(
     opens, closes = F.col(earlier_time), F.col(earlier_time) + F.lit(span)
     periods = F.explode(F.sequence(period_number(opens, period), period_number(closes, period)))
     pairs = grid_join(
-        _known(earlier, *on, earlier_time).withColumn("_period", periods),
-        _known(later, *on, later_time).withColumn("_period", period_number(F.col(later_time), period)),
+        with_values(earlier, *on, earlier_time).withColumn("_period", periods),
+        with_values(later, *on, later_time).withColumn("_period", period_number(F.col(later_time), period)),
         [*on, "_period"],
     )
     return pairs.filter(F.col(later_time).between(opens, closes)).drop("_period")
 
 
-def _known(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.filter(reduce(and_, (F.col(column).isNotNull() for column in columns)))
-
-
 def _payload(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.struct(*(column for column in rows.columns if column not in on))

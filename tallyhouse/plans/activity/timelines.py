@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import hundredths, scaled_down, wide
 from tallyhouse.functions.times import micros_between
 from tallyhouse.operators.ordered import Ordered, following, previous
-from tallyhouse.operators.temporal import asof_join, look_back
+from tallyhouse.operators.temporal import asof_join
+from tallyhouse.operators.trailing import look_back
 from tallyhouse.sources.catalog import read_once
 
 HOUR = timedelta(hours=1)

@@ -115,6 +115,10 @@ def properties_by_hand(text):
     return type(parsed) is dict, member(parsed, "k", int), member(client, "os", str), member(client, "build", int), n_flags
 
 
+def deliver_properties(data_dir, texts):
+    return deliver(data_dir, "activity_log", [{"event_id": n, "props": text} for n, text in enumerate(texts)])
+
+
 def assert_properties(spark, data_dir):
     events = rows_of(run_sql("SELECT DISTINCT event_id, props FROM activity_log", data_dir))
     assert_same_rows(event_properties(spark, data_dir), [(key, *properties_by_hand(text)) for key, text in events])
@@ -124,6 +128,11 @@ def test_event_properties(spark, data_dir):
     assert_properties(spark, data_dir)
 
 
+def test_event_properties_beside_a_repeated_name(spark, tmp_path):
+    texts = [text.replace("{", '{"z": 0, "z": 0, ', 1) for text in PROPERTIES if text]
+    assert_properties(spark, deliver_properties(tmp_path, texts))
+
+
 def test_event_properties_of_damaged_text(spark, tmp_path):
     # Made-up properties, each corrupted on purpose at one place.
     rng = random.Random(2)
@@ -133,7 +142,7 @@ def test_event_properties_of_damaged_text(spark, tmp_path):
     for text in rng.choices(whole, k=6_000):
         place = rng.randrange(len(text))
         damaged.append(text[:place] + rng.choice(["", *'{}[]",:\\ 0.e-x\t']) + text[place + rng.randint(0, 1) :])
-    assert_properties(spark, deliver(tmp_path, "activity_log", [{"event_id": n, "props": t} for n, t in enumerate(damaged)]))
+    assert_properties(spark, deliver_properties(tmp_path, damaged))
 
 
 def assert_parameters(spark, data_dir):

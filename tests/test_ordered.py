@@ -15,6 +15,7 @@ from tallyhouse.operators.ordered import Ordered
 from tallyhouse.operators.ranking import rank_within, top_k
 from tallyhouse.operators.search import count_leading
 from tallyhouse.operators.skew import find_hot_keys, grid_join, lookup_join
+from tallyhouse.operators.trailing import look_back
 from tests.support import assert_same_rows, rows_of, settings
 
 START = datetime(2024, 3, 1)
@@ -167,7 +168,7 @@ def test_look_back_includes_both_ends_and_all_ties(spark, at_both_sizes):
         so_far = sum(i for k, t, i in known if k == key and (t, i) <= (time, row_id))
         times = [t for t, _ in inside]
         expected.append((row_id, len(inside), min(times, default=None), max(times, default=None), sum(i for _, i in inside), so_far))
-    result = temporal.look_back(events, ["key"], "time", "id", span, counts=F.col("id") % 2 == 0, amount="id")
+    result = look_back(events, ["key"], "time", "id", span, counts=F.col("id") % 2 == 0, amount="id")
     assert_same_rows(result.drop("key", "time"), expected)
 
 
