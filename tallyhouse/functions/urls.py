@@ -25,6 +25,12 @@ def piece_value(piece: Column) -> Column:
     return F.when(equals_at > 0, decode_component(F.substr(piece, equals_at + 1)))
 
 
+def parameter(url: Column, name: str) -> Column:
+    """The decoded value of the first parameter that is spelt ``name`` and has one, or null."""
+    encoded = F.regexp_extract(query_of(url), rf"(?:\A|&)\Q{name}\E=([^&]++)", 1)
+    return F.when(encoded != "", decode_component(encoded))
+
+
 def decode_component(encoded: Column) -> Column:
     """Decode '+' and percent escapes once. A stray '%' stays, and invalid UTF-8 becomes U+FFFD."""
     repaired = F.regexp_replace(encoded, r"%(?![0-9A-Fa-f]{2})", "%25")

@@ -6,26 +6,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.models import disputes, recommendations, segments
+from tallyhouse.models import demand, disputes, recommendations, segments
 from tallyhouse.plans.accounts import changes, networks
-from tallyhouse.plans.activity import account_days, audience, payloads, profiles, storage, timelines
+from tallyhouse.plans.activity import account_days, audience, campaigns, payloads, profiles, storage, timelines
 from tallyhouse.plans.catalogue import content, rollups
 from tallyhouse.plans.orders import extracts, rankings, reports
 from tallyhouse.plans.partners import order_files
-from tallyhouse.plans.sales import baskets, quality, revenue
-from tallyhouse.streaming import ingestion, journeys, purchases, traffic
+from tallyhouse.plans.sales import baskets, loyalty, quality, revenue
+from tallyhouse.streaming import health, ingestion, journeys, purchases, traffic
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(reports, extracts, rankings),
-    *(profiles, audience, account_days, timelines, payloads, storage),
+    *(profiles, audience, account_days, timelines, campaigns, payloads, storage),
     *(changes, networks),
     *(content, rollups),
-    *(revenue, baskets, quality),
+    *(revenue, baskets, loyalty, quality),
     order_files,
-    *(traffic, ingestion, journeys, purchases),
-    *(disputes, segments, recommendations),
+    *(traffic, health, ingestion, journeys, purchases),
+    *(disputes, segments, recommendations, demand),
 )
 
 

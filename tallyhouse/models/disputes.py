@@ -1,4 +1,4 @@
-"""The risk that a captured payment will be disputed."""
+"""The risk that a captured payment will be disputed, and whether its model still fits the payments."""
 
 from datetime import datetime
 
@@ -13,6 +13,7 @@ from tallyhouse.functions.times import moment
 from tallyhouse.sources.catalog import read_once
 from tallyhouse.sources.workspace import run_folder, store_folder
 
+CUTOFF = datetime(2024, 4, 15)
 NUMBERS = ("amount_cents", "prior_tries", "payer_age_days")
 CATEGORIES = ("pay_method", "billing_country", "network_country")
 
@@ -21,17 +22,13 @@ HASH_BUCKETS = 1024
 REGULARIZATION = 0.002
 
 
-def dispute_risk(
-    spark: SparkSession, data_dir: str, store: str | None = None, cutoff: datetime = datetime(2024, 4, 15)
-) -> DataFrame:
+def dispute_risk(spark: SparkSession, data_dir: str, store: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
     """Learn from the labelled captures before ``cutoff``, and give each later one its probability of a dispute.
 
     The model is a logistic regression. Each run saves it in a new folder, and the scores come from that saved
     copy. Until both outcomes have occurred there is nothing to learn, and the risk is the disputed share so far.
     """
-    captures = read_once(
-        spark, data_dir, "payments", "payment_id", "payment_kind", "paid_at", "disputed", *NUMBERS, *CATEGORIES
-    ).filter(F.col("payment_kind") == "capture")
+    captures = _captures(spark, data_dir)
     is_past = F.col("paid_at") < moment(cutoff)
     labelled = captures.filter(is_past & F.col("disputed").isin(0, 1))
     unscored = captures.filter(~is_past).drop("disputed")
@@ -43,6 +40,35 @@ def dispute_risk(
     return score_disputes(PipelineModel.load(path), unscored).select("payment_id", "paid_at", "risk")
 
 
+def payment_drift(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """For each input of the dispute model, how far captures from ``cutoff`` on have moved from those before it.
+
+    ``stability_index`` is the population stability index: about 0 without a change, and by custom a reason to train
+    again above 0.2. It is null if either period has no capture. Numbers are binned by their binary digits, and
+    null is a bin of its own. Half a capture is added to each bin, so that one seen in a single period has a weight.
+    """
+    digits = {name: F.when(F.col(name) > 0, F.length(F.bin(name))).when(F.col(name) <= 0, 0) for name in NUMBERS}
+    bins = {name: value.cast("string") for name, value in digits.items()} | {name: F.col(name) for name in CATEGORIES}
+    inputs = F.array(*(F.struct(F.lit(name).alias("input_name"), value.alias("bin")) for name, value in bins.items()))
+    is_past = F.col("paid_at") < moment(cutoff)
+    before, after = F.col("n_before") + 0.5, F.col("n_after") + 0.5
+    # The index is the sum of (p - q) * ln(p / q) over the bins' shares. The totals cancel inside the logarithm,
+    # so it takes no join to bring them to each bin.
+    ratio = F.ln(after / before)
+    index = F.sum(after * ratio) / F.sum(after) - F.sum(before * ratio) / F.sum(before)
+    return (
+        _captures(spark, data_dir)
+        .select("paid_at", F.inline(inputs))
+        .groupBy("input_name", "bin")
+        .agg(F.count_if(is_past).alias("n_before"), F.count_if(~is_past).alias("n_after"))
+        .groupBy("input_name")
+        .agg(
+            F.count("*").alias("n_bins"),
+            F.when((F.sum("n_before") > 0) & (F.sum("n_after") > 0), index).alias("stability_index"),
+        )
+    )
+
+
 def train_dispute_model(captures: DataFrame) -> PipelineModel:
     """Fit the model to captures whose ``disputed`` is 0 or 1, with some of each."""
     measures = _measures()
@@ -60,6 +86,11 @@ def score_disputes(model: PipelineModel, captures: DataFrame) -> DataFrame:
     return scored.select(*captures.columns, vector_to_array("probability")[1].alias("risk"))
 
 
+def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["payment_id", "payment_kind", "paid_at", "disputed", *NUMBERS, *CATEGORIES]
+    return read_once(spark, data_dir, "payments", *columns).filter(F.col("payment_kind") == "capture")
+
+
 def _measures() -> dict[str, Column]:
     """Numbers on a log scale with a flag for a missing one, and whether the payer is abroad. Never null."""
     is_abroad = F.col("billing_country") != F.col("network_country")

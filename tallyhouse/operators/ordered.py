@@ -113,9 +113,10 @@ class Ordered:
         ``keys``, all rows are one key.
         """
         if not keys:
-            rows, keys = rows.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
+            # Always 0, but not a literal, which Spark would fold away and so turn the joins on it into nested loops.
+            rows, keys = rows.withColumn(_ONE_KEY, F.xxhash64(order[-1]) % 1), [_ONE_KEY]
         if hot is None:
-            hot = find_hot_keys(rows, keys, row_id=order[-1])
+            hot = find_hot_keys(rows, keys, row_key=order[-1:])
         return cls(_cut_into_slices(rows, keys, order, hot) if hot else rows, tuple(keys), tuple(order), hot)
 
     @property

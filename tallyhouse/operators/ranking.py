@@ -25,6 +25,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_k(rows, keys, [F.desc(column) for column in version], 1, "_rank").drop("_rank")
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row of each key, unchanged, where a key's rows are copies. On text it is faster than ``dropDuplicates``."""
+    return latest_per_key(rows, [key], [key])
+
+
 def rank_within(rows: DataFrame, keys: Sequence[str], score: Column, row_id: str, tiles: int) -> DataFrame:
     """Add ``position``, ``rank``, ``dense_rank`` and ``tile`` by ascending ``score``, as SQL's windows define them.
 

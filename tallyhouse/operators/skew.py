@@ -54,17 +54,17 @@ def drawn(columns: Sequence[str], fraction: float) -> Column:
     return F.xxhash64(F.lit("draw"), *columns) / 2.0**64 + 0.5 <= fraction
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()) -> HotKeys:
     """Estimate from a sample which keys exceed a task's fair share. This runs a job.
 
-    The estimate only steers how work is divided, never a result. If ``row_id`` tells a key's rows apart,
-    the sample is drawn by it, which Spark can do before a preceding aggregation instead of after it.
+    The estimate only steers how work is divided, never a result. If the columns ``row_key`` tell a key's rows
+    apart, the sample is drawn by them, which Spark can do before a preceding aggregation instead of after it.
     """
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS / min_rows)
-    sample = rows.filter(drawn([*keys, row_id], fraction)) if row_id else rows.sample(fraction, seed=0)
+    sample = rows.filter(drawn([*keys, *row_key], fraction)) if row_key else rows.sample(fraction, seed=0)
     largest = (
         sample.select(key_hash(keys).alias("key"))
         .rollup("key")
@@ -85,15 +85,18 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", row_key: Sequence[str] = ()
+) -> DataFrame:
     """Join ``facts``, where one key may dominate, to a ``table`` with few rows per key.
 
     If a side is small, Spark broadcasts it or has little to shuffle. Otherwise the facts of each hot key are
-    salted and only the table's rows for those keys are copied. ``how`` is inner, left, left_semi or left_anti.
+    salted and only the table's rows for those keys are copied. ``how`` is inner, left, left_semi or left_anti,
+    and ``row_key`` makes the search for hot keys cheaper, as in ``find_hot_keys``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied rows of the table.")
-    if is_small(table) or is_small(facts) or not (hot := find_hot_keys(facts, on)):
+    if is_small(table) or is_small(facts) or not (hot := find_hot_keys(facts, on, row_key)):
         return facts.join(table, list(on), how)
     facts, table = _spread(facts, table, on, hot, "_salt")
     return facts.join(table, [*on, "_salt"], how).drop("_salt")

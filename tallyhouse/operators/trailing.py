@@ -44,7 +44,7 @@ def look_back(
             "_at": micros_between(moment(EPOCH), F.col(time)),
         }
     )
-    hot = find_hot_keys(marked, on, row_id)
+    hot = find_hot_keys(marked, on, [row_id])
     answers = _in_frames(marked.filter(~hot.holds(on)), on, time, row_id, span // MICROSECOND)
     if hot:
         swept = _by_sweep(marked.filter(hot.holds(on)), on, time, row_id, span // MICROSECOND, hot)

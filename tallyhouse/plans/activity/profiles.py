@@ -1,4 +1,4 @@
-"""What the activity log holds, by event type, product, value and account.
+"""What the activity log holds, by event type, product, value, account and day of arrival.
 
 Event types are compared exactly, so a misspelt type shows up as one of its own.
 """
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import decade, is_finite
-from tallyhouse.operators.statistics import SKETCH_BITS, heavy_hitters, trimmed_mean
+from tallyhouse.functions.times import day_of, micros_between
+from tallyhouse.operators.statistics import SKETCH_BITS, exact_quantiles, heavy_hitters, trimmed_mean
 from tallyhouse.sources.catalog import read_once, read_table
+from tallyhouse.sources.workspace import saved
 
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2_000
@@ -102,3 +104,24 @@ def typical_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("account_id").isNotNull() & (value >= 0) & is_finite(value)
     )
     return trimmed_mean(events, ["account_id"], "event_value", "event_id", one_in=10)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, exact quantiles of the seconds that events took to arrive, to choose how long to wait.
+
+    An event whose device clock runs ahead has a negative delay, and is counted in ``n_ahead`` too.
+    """
+    delay = micros_between(F.col("event_time"), F.col("received_at")) / 1e6
+    delays = (
+        read_once(spark, data_dir, "activity_log", "event_id", "event_time", "received_at")
+        .filter(F.col("event_time").isNotNull())
+        .select(day_of("received_at").alias("received_date"), delay.alias("seconds"))
+    )
+    return exact_quantiles(
+        saved(delays, "delays"),
+        ["received_date"],
+        "seconds",
+        {"median_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99},
+        n_events=F.count("*"),
+        n_ahead=F.count_if(F.col("seconds") < 0),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, moment
+from tallyhouse.operators.ranking import one_per_key
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable, days_of
 from tallyhouse.sources.workspace import store_folder
@@ -19,7 +20,7 @@ def archive_events(
     Events without a time get a folder of their own.
     """
     archive = StoredTable(spark, f"{store_folder(spark, store, 'archive')}/events", day_column="event_date")
-    events = read_table(spark, data_dir, "activity_log").dropDuplicates(["event_id"])
+    events = one_per_key(read_table(spark, data_dir, "activity_log"), "event_id")
     archive.replace(events.withColumn("event_date", day_of("event_time")))
     return archive.read(days=[day.isoformat()]).select(
         "event_id", "event_date", "account_id", "event_type", "event_time", "received_at", "page_url"

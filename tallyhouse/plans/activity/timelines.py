@@ -5,9 +5,10 @@ Redelivered events count once, and events without an account or a time have no p
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import with_values
 from tallyhouse.functions.numbers import hundredths, scaled_down, wide
 from tallyhouse.functions.times import micros_between
 from tallyhouse.operators.ordered import Ordered, following, previous
@@ -80,6 +81,22 @@ def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_steps(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """For each event type, how often each type follows it directly, and that as a share; events need a type.
+
+    ``next_type`` is null where the visit ends, because nothing follows within ``gap``.
+    """
+    events = with_values(_events(spark, data_dir, "event_type"), "event_type")
+    timeline = Ordered.of(events, ["account_id"], ["event_time", "event_id"])
+    goes_on = F.col("after.event_time") <= F.col("event_time") + F.lit(gap)
+    return (
+        timeline.with_measures(after=following("event_time", "event_type"))
+        .rows.groupBy("event_type", F.when(goes_on, F.col("after.event_type")).alias("next_type"))
+        .agg(F.count("*").alias("n_steps"))
+        .withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("event_type")))
+    )
+
+
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     events = read_once(spark, data_dir, "activity_log", "event_id", "account_id", "event_time", *columns)
-    return events.filter(F.col("account_id").isNotNull() & F.col("event_time").isNotNull())
+    return with_values(events, "account_id", "event_time")

@@ -1,10 +1,16 @@
-"""Products and their units sold, net of returns, by tag and up the category tree."""
+"""Products and their units sold, net of returns, by tag, up the category tree and by their share of sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import scaled_down, wide
 from tallyhouse.operators.hierarchy import subtree_totals
+from tallyhouse.operators.ordered import Ordered, row_number, running_sum, total
 from tallyhouse.sources.catalog import read_once, read_table
+from tallyhouse.sources.workspace import saved
+
+# Class A takes products until they make up this percentage of all value sold, and class B until this one.
+CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
 def tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,34 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtree_totals(categories.withColumn("n_categories", F.lit(1)), "category_id", "parent_id", measures)
 
 
+def product_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by their net units at list price, and classed A, B or C to show which stock matters most.
+
+    ``cumulative_share`` is the part of all value that a product and those before it hold. The lower id wins a tie,
+    and a product whose value is not above zero is left out.
+    """
+    cents, so_far, in_all = F.col("cents"), F.col("so_far"), F.col("in_all")
+    values = _products_with_units(spark, data_dir).select(
+        "product_id", (wide(F.col("units")) * F.col("price_cents")).alias("cents")
+    )
+    sold = saved(values.filter(cents > 0), "product-values").withColumn("minus_cents", -cents)
+    ranked = Ordered.of(sold, [], ["minus_cents", "product_id"]).with_measures(
+        value_rank=row_number(), so_far=running_sum(cents), in_all=total(cents)
+    )
+
+    def starts_below(percent: int) -> Column:
+        return (so_far - cents) * 100 < in_all * percent
+
+    value_class = F.when(starts_below(CLASS_A_PERCENT), "A").when(starts_below(CLASS_B_PERCENT), "B").otherwise("C")
+    return ranked.rows.select(
+        "product_id",
+        "value_rank",
+        scaled_down(cents, 2).alias("list_value"),
+        (so_far.cast("double") / in_all.cast("double")).alias("cumulative_share"),
+        value_class.alias("value_class"),
+    )
+
+
 def _products_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with their net ``units``, null if never ordered. Summing first keeps a best seller from skewing the join."""
     units = (

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import wide
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.operators.temporal import asof_lookup
+from tallyhouse.operators.temporal import asof_join, asof_lookup
+from tallyhouse.plans.accounts.changes import segment_periods
 from tallyhouse.sources.catalog import read_once, read_table
+from tallyhouse.sources.workspace import saved
 
 
 def daily_revenue_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,25 +20,23 @@ def daily_revenue_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     Failed quotes are passed over, and a corrected quote replaces the original. A checkout without a rate or a
     total is counted as unconverted.
     """
-    checkouts = read_table(spark, data_dir, "checkouts").select(
-        F.col("checkout_id").alias("id"), "currency", F.col("placed_at").alias("time"), "total_cents"
-    )
-    rates = (
-        read_table(spark, data_dir, "fx_rates")
-        .filter(F.col("usd_per_unit").isNotNull())
-        .select(F.col("rate_id").alias("id"), "currency", F.col("valid_from").alias("time"), "usd_per_unit")
-    )
-    dollars = wide(F.col("total_cents")) * (F.col("rate.usd_per_unit") * Decimal("0.01"))
-    return (
-        asof_lookup(checkouts, rates, ["currency"], "time", "id", into="rate")
-        .select(day_of("time").alias("order_date"), "currency", dollars.alias("dollars"))
-        .groupBy("order_date", "currency")
-        .agg(
-            F.count("*").alias("n_checkouts"),
-            F.count_if(F.col("dollars").isNull()).alias("n_unconverted"),
-            F.sum("dollars").cast("double").alias("revenue_usd"),
-        )
+    return _add_up_dollars(_checkouts_in_dollars(spark, data_dir), day_of("time").alias("order_date"), "currency")
+
+
+def weekly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, checkouts and their value in US dollars by the segment that the account had when it placed them.
+
+    So a later change of segment never rewrites the past. The segment is null for a guest, and for an account that
+    was deleted or not yet on record at the time. Weeks start on Monday.
+    """
+    periods = segment_periods(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_updates"))
+    starts = saved(periods, "segment-periods").select(
+        "account_id", F.col("valid_from").alias("time"), F.xxhash64("valid_from").alias("id"), "valid_to", "segment"
     )
+    placed = asof_join(_checkouts_in_dollars(spark, data_dir), starts, ["account_id"], "time", "id", into="period")
+    ends_at = F.col("period.valid_to")
+    segment = F.when(ends_at.isNull() | (F.col("time") < ends_at), F.col("period.segment"))
+    return _add_up_dollars(placed, F.trunc(day_of("time"), "week").alias("order_week"), segment.alias("segment"))
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_once(spark, data_dir, "checkout_lines", "checkout_id", "line_no", "product_id", "quantity")
     # One row per checkout and category, which is also one per checkout and promotion after the last join.
     bought = (
-        lookup_join(lines.filter(F.col("quantity") > 0), promoted, ["product_id"])
+        lookup_join(lines.filter(F.col("quantity") > 0), promoted, ["product_id"], row_key=["checkout_id", "line_no"])
         .groupBy("checkout_id", "category_id")
         .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("n_units"))
         .join(read_table(spark, data_dir, "checkouts").select("checkout_id", "account_id", "placed_at"), "checkout_id")
@@ -103,3 +103,26 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return promotions.select("promotion_id").join(sales, "promotion_id", "left").fillna(0)
+
+
+def _checkouts_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each checkout's ``id``, ``time``, account and currency, and its ``dollars``; null without a rate or a total."""
+    checkouts = read_table(spark, data_dir, "checkouts").select(
+        F.col("checkout_id").alias("id"), F.col("placed_at").alias("time"), "account_id", "currency", "total_cents"
+    )
+    rates = (
+        read_table(spark, data_dir, "fx_rates")
+        .filter(F.col("usd_per_unit").isNotNull())
+        .select(F.col("rate_id").alias("id"), F.col("valid_from").alias("time"), "currency", "usd_per_unit")
+    )
+    dollars = wide(F.col("total_cents")) * (F.col("rate.usd_per_unit") * Decimal("0.01"))
+    priced = asof_lookup(checkouts, rates, ["currency"], "time", "id", into="rate")
+    return priced.select("id", "time", "account_id", "currency", dollars.alias("dollars"))
+
+
+def _add_up_dollars(checkouts: DataFrame, *groups: Column | str) -> DataFrame:
+    return checkouts.groupBy(*groups).agg(
+        F.count("*").alias("n_checkouts"),
+        F.count_if(F.col("dollars").isNull()).alias("n_unconverted"),
+        F.sum("dollars").cast("double").alias("revenue_usd"),
+    )

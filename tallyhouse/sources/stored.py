@@ -8,6 +8,7 @@ has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -68,6 +69,12 @@ class StoredTable:
         days = {_day_of(folder) for folder in written}
         self._commit(base, rows, [folder for folder in base.folders if _day_of(folder) not in days] + written)
 
+    def compact_days(self, max_folders: int) -> None:
+        """Rewrite, with the same rows, each day that appends have spread over more than ``max_folders`` folders."""
+        folders_per_day = Counter(map(_day_of, self._latest().folders))
+        if scattered := [day for day, n_folders in folders_per_day.items() if n_folders > max_folders]:
+            self.replace_days(self.read(scattered))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, unless the micro-batch ``batch_id`` has been added already."""
         base = self._latest()

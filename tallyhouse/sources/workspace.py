@@ -39,6 +39,12 @@ def run_folder(parent: str, label: str) -> str:
     return f"{parent}/{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
 
 
+def saved(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, for a result that reads them several times, and return them as read back."""
+    with Scratch(rows.sparkSession, label) as scratch:
+        return scratch.keep(rows)
+
+
 class Scratch:
     """The intermediate tables of one computation, in a new folder of their own.
 
@@ -61,9 +67,9 @@ class Scratch:
         """Compute ``rows`` now and return them as read back from storage."""
         name = str(next(self._numbers))
         rows.write.parquet(self._files.path(name))
-        saved = rows.sparkSession.read.schema(rows.schema).parquet(self._files.path(name))
-        self._saved[saved] = name
-        return saved
+        table = rows.sparkSession.read.schema(rows.schema).parquet(self._files.path(name))
+        self._saved[table] = name
+        return table
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """A table that outlasts the block, because the result reads it. It is saved now unless it has been."""

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.ranking import latest_per_key, one_per_key
 from tallyhouse.sources.stored import MergedTable, StoredTable, days_of
 
+# Every batch adds a folder to each day that it touches. A day with more than this many is rewritten as one.
+MAX_FOLDERS_PER_DAY = 32
+
 
 def drain(store: str, **streams: DataStreamWriter) -> None:
     """Run the streams side by side over all that has arrived, each resuming from its own progress in ``store``."""
@@ -88,15 +91,16 @@ class SeenEvents:
                 return
             if on_new is None:
                 self.table.append(self._unseen(batch), batch_id)
-                return
-            with cached(self._unseen(batch)) as new_events:
-                on_new(new_events, batch_id)
-                self.table.append(new_events, batch_id)
+            else:
+                with cached(self._unseen(batch)) as new_events:
+                    on_new(new_events, batch_id)
+                    self.table.append(new_events, batch_id)
+            self.table.compact_days(MAX_FOLDERS_PER_DAY)
 
         return self._stream.writeStream.foreachBatch(write)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        events = batch.dropDuplicates(["event_id"])
+        events = one_per_key(batch, "event_id")
         if not self.table.exists():
             return events
         return events.join(self.table.read(days_of(batch, self._day)).select("event_id"), "event_id", "left_anti")

@@ -9,9 +9,9 @@ WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
 # Each of these has tests of its own: against a brute-force version, an error bound or held-out data.
 WITHOUT_SQL = {
-    *("event_properties", "page_parameters", "normalized_texts"),
+    *("event_properties", "page_parameters", "normalized_texts", "campaign_attribution"),
     *("estimated_profile", "busiest_products", "device_reach"),
-    *("dispute_risk", "buyer_segments", "product_recommendations"),
+    *("dispute_risk", "buyer_segments", "product_recommendations", "demand_forecast"),
 }
 
 

@@ -1,12 +1,13 @@
 """Models, judged on data that they didn't learn from."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
-from tallyhouse.models.disputes import dispute_risk
+from tallyhouse.models.demand import demand_forecast
+from tallyhouse.models.disputes import dispute_risk, payment_drift
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.segments import buyer_segments
 from tests.support import assert_same_rows, deliver, rows_of, run_sql
@@ -16,6 +17,10 @@ LATER_CAPTURES = "FROM payments WHERE payment_kind = 'capture' AND paid_at >= '2
 PURCHASES = """
     SELECT DISTINCT account_id, product_id, placed_at < '2024-04-15' FROM checkouts JOIN checkout_lines USING (checkout_id)
     WHERE quantity > 0 AND account_id IS NOT NULL AND product_id IS NOT NULL"""
+DAILY_UNITS = """
+    SELECT product_id, placed_at::DATE, sum(quantity)::BIGINT
+    FROM checkouts JOIN (SELECT DISTINCT * FROM checkout_lines) USING (checkout_id)
+    WHERE quantity > 0 AND product_id IS NOT NULL GROUP BY ALL"""
 BUYERS = """
     SELECT account_id, count(*), (SELECT max(placed_at)::DATE FROM checkouts) - max(placed_at)::DATE, coalesce(sum(units), 0)::BIGINT
     FROM checkouts
@@ -52,6 +57,17 @@ def test_dispute_risk_without_both_labels_is_the_disputed_share(spark, tmp_path,
     assert rows_of(dispute_risk(spark, str(tmp_path))) == [(9, CUTOFF, risk)]
 
 
+def test_drift_shows_in_the_input_that_changed(spark, tmp_path):
+    def capture(n):
+        paid_at, factor = (CUTOFF, 8) if n % 2 else (datetime(2024, 4, 1), 1)
+        return {"payment_id": n, "payment_kind": "capture", "paid_at": paid_at, "amount_cents": n // 2 * factor}
+
+    drift = payment_drift(spark, deliver(tmp_path, "payments", map(capture, range(400))))
+    indexes = dict(rows_of(drift.select("input_name", "stability_index")))
+    assert indexes.pop("amount_cents") > 1
+    assert list(indexes.values()) == pytest.approx([0] * 5)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_stable(spark, samples, scale):
     data_dir = str(samples / scale)
@@ -117,3 +133,40 @@ def test_an_account_with_nearly_everything_is_offered_the_rest(spark, tmp_path):
     lines = [{"checkout_id": a, "line_no": p, "product_id": p, "quantity": 1} for a, products in owned.items() for p in products]
     lists, *_ = checked_lists(spark, deliver(tmp_path, "checkout_lines", lines))
     assert (sorted(lists[1]), lists[2], sorted(lists[4])) == ([58, 59], [], [0, 58, 59])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_last_week(spark, samples, scale):
+    data_dir = str(samples / scale)
+    sold = Counter({(product, day): units for product, day, units in rows_of(run_sql(DAILY_UNITS, data_dir))})
+    forecast = {(product, day): units for product, day, units in rows_of(demand_forecast(spark, data_dir))}
+    error = sum((units - sold[key]) ** 2 for key, units in forecast.items())
+    naive_error = sum((sold[product, day - timedelta(days=7)] - sold[product, day]) ** 2 for product, day in forecast)
+    assert error < 0.75 * naive_error
+    assert sum(forecast.values()) == pytest.approx(sum(sold[key] for key in forecast), rel=0.2)
+
+
+def test_forecast_repeats_a_steady_week_and_follows_a_step(spark, tmp_path):
+    week, start = [1, 1, 1, 1, 2, 5, 0], CUTOFF.date()
+    checkouts = [{"checkout_id": n, "placed_at": CUTOFF + timedelta(days=n)} for n in range(-56, 7)]
+    # Product 1 is steady. Product 3 took over from product 2 three weeks ago.
+    lines = [
+        {"checkout_id": n, "line_no": product, "product_id": product, "quantity": 10 * week[n % 7]}
+        for n in range(-56, 7)
+        for product in (1, 2 if n < -21 else 3)
+    ]
+    deliver(tmp_path, "checkouts", checkouts)
+    rows = rows_of(demand_forecast(spark, deliver(tmp_path, "checkout_lines", lines + lines[:9])))
+    assert len(rows) == 21
+    for product, day, units in rows:
+        assert units == pytest.approx(0 if product == 2 else 10 * week[(day - start).days], abs=0.5)
+
+
+def test_forecast_ignores_later_checkouts_and_how_work_is_divided(spark, awkward, awkward_rows, tmp_path, request):
+    forecast = rows_of(demand_forecast(spark, awkward))
+    sold = {product for product, day, _ in rows_of(run_sql(DAILY_UNITS, awkward)) if day < CUTOFF.date()}
+    assert Counter(product for product, *_ in forecast) == dict.fromkeys(sold, 7)
+    deliver(tmp_path, "checkouts", [row for row in awkward_rows["checkouts"] if row["placed_at"] < CUTOFF])
+    deliver(tmp_path, "checkout_lines", awkward_rows["checkout_lines"])
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(demand_forecast(spark, str(tmp_path)), forecast)

@@ -7,7 +7,10 @@ import pytest
 from tallyhouse.jobs import JOBS, keeps_tables
 from tests.support import settings
 
-ITERATIVE = {"referral_roots", "device_clusters", "duplicate_accounts", "category_rollup", "basket_pairs", "buyer_segments"}
+ITERATIVE = {
+    *("referral_roots", "device_clusters", "duplicate_accounts", "category_rollup", "basket_pairs"),
+    *("buyer_segments", "demand_forecast"),
+}
 SINGLE_PLAN = [name for name, job in JOBS.items() if not keeps_tables(job) and name not in ITERATIVE]
 
 

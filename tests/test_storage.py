@@ -68,6 +68,17 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, tmp_path):
     assert table.read(["2000-01-01"]).isEmpty()
 
 
+def test_compaction_rewrites_only_scattered_days_and_remembers_the_last_batch(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, day_column="day")
+    table.append(days(spark, ("2024-03-01", 1), ("2024-03-02", 2), (None, 3)), 0)
+    table.append(days(spark, ("2024-03-02", 4), (None, 5)), 1)
+    rows, untouched = rows_of(table.read()), table.read(["2024-03-01"]).inputFiles()
+    table.compact_days(max_folders=1)
+    assert_same_rows(table.read(), rows)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert table.read(["2024-03-01"]).inputFiles() == untouched and table.has_batch(1)
+
+
 def test_a_repeated_batch_is_skipped_and_an_older_one_refused(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for batch_id in (0, 1, 1):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.jobs import expected_sql
 from tallyhouse.sources import catalog
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming import ingestion, journeys, purchases, traffic
+from tallyhouse.streaming import health, ingestion, journeys, purchases, traffic
 from tests.support import assert_matches_sql, assert_same_rows, deliver, run_sql
 
 STREAMS = [
@@ -88,7 +88,7 @@ def test_a_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
     assert ingestion.deduplicate_events(spark, str(tmp_path), tmp_path / "store").count() == 2
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=name_of)
+@pytest.mark.parametrize("job", [*STREAMS, health.feed_health], ids=name_of)
 def test_a_stream_without_any_file_yet_has_no_rows(spark, tmp_path, job):
     for name in ("activity_log", "account_updates", "products", "categories"):
         Path(catalog.table_path(tmp_path, name)).mkdir()
@@ -122,3 +122,15 @@ def test_a_late_view_moves_the_funnel_earlier_and_later_events_are_forgotten(spa
     moved = journeys.purchase_funnel(spark, deliver(tmp_path, "activity_log", [event(9, "view", -1)]), tmp_path / "store")
     assert_same_rows(moved, [(1, NOON - timedelta(minutes=1), NOON, NOON + timedelta(minutes=1), "purchase")])
     assert StoredTable(spark, tmp_path / "store/progress_events").read().count() == 3
+
+
+def test_an_hour_is_published_once_when_it_is_final(spark, tmp_path):
+    def run(*rows):
+        return health.feed_health(spark, deliver(tmp_path, "activity_log", rows), tmp_path / "store")
+
+    assert_same_rows(run(event(1, "view", 0), event(2, "view", 119)), [])
+    noon = (NOON, 4, 0, 3, True)
+    assert_same_rows(run(*(event(n, "error", 59) for n in (3, 4, 5)), event(6, None, 120)), [noon])
+    forget_last_batch(tmp_path / "store")
+    later = [(NOON + timedelta(hours=1), 1, 0, 0, False), (NOON + timedelta(hours=2), 1, 1, 0, False)]
+    assert_same_rows(run(event(1, "view", 0), event(7, "view", 240)), [noon, *later])
