@@ -1,12 +1,24 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, describe one, or run one."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
-from tallyhouse.jobs import JOBS, keeps_tables
+import pandas as pd
+
+from tallyhouse.jobs import JOBS, Job, keeps_tables
 from tallyhouse.session import build_session
 
+# How the text after --set is read, by the type of the job's parameter.
+_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, or by the process's own."""
@@ -18,10 +30,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
         return
     job = JOBS[options.job]
-    if options.store and not keeps_tables(job):
-        parser.error(f"{options.job} keeps no tables, so it takes no --store")
-    spark = build_session(options.master)
-    result = job(spark, options.data_dir, **({"store": options.store} if options.store else {}))
+    if options.command == "describe":
+        print(inspect.getdoc(job))
+        for name, parameter in _settable(job).items():
+            print(f"  --set '{name}={parameter.default}'")
+        return
+    try:
+        values = _job_arguments(job, options.set, options.store)
+    except ValueError as error:
+        parser.error(str(error))
+    result = job(build_session(options.master), options.data_dir, **values)
     if options.explain:
         result.explain("formatted")
     if options.output:
@@ -30,13 +48,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _settable(job: Job) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.annotation in _READERS}
+
+
+def _job_arguments(job: Job, settings: Sequence[str], store: str | None) -> dict[str, object]:
+    if store and not keeps_tables(job):
+        raise ValueError(f"{job.__name__} keeps no tables, so it takes no --store")
+    values: dict[str, object] = {"store": store} if store else {}
+    parameters = _settable(job)
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in parameters:
+            raise ValueError(f"{job.__name__} has no parameter {name}; it has: {', '.join(parameters) or 'none'}")
+        values[name] = _READERS[parameters[name].annotation](text)
+    return values
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Analytics jobs for an online shop's data.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    describe = commands.add_parser("describe", help="show a job's rules and the defaults of its parameters")
     run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list")
+    for command in (describe, run):
+        command.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input tables, each as NAME.parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as year=1998 or gap=45min")
     run.add_argument("--store", help="the folder for the job's tables and progress; give it again to resume")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.add_argument("--explain", action="store_true", help="print the plan of the result")

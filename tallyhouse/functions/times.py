@@ -30,7 +30,10 @@ def day_of(time: Column | str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """The microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    # An interval is cast to whole seconds, so its fraction is scaled up first. Going through a decimal is slower.
+    seconds = (end - start).cast("bigint")
+    fraction = end - start - seconds.cast("interval second")
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
 def period_number(time: Column, length: timedelta) -> Column:

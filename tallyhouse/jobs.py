@@ -36,7 +36,10 @@ def _is_job(name: str, member: object, module_name: str) -> bool:
 
 # A job is a public function of these modules whose first parameters are (spark, data_dir).
 JOBS: dict[str, Job] = {
-    name: member for module in _MODULES for name, member in vars(module).items() if _is_job(name, member, module.__name__)
+    name: member
+    for module in _MODULES
+    for name, member in vars(module).items()
+    if _is_job(name, member, module.__name__)
 }
 
 

@@ -7,7 +7,7 @@ account's history is paired with itself in full, and no account is scored agains
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
@@ -20,7 +20,8 @@ from tallyhouse.sources.workspace import Scratch, store_folder
 
 # Two purchases are close if they are at most this many places apart in an account's history.
 CLOSE_PLACES = 5
-# A history is read in stretches of this many purchases, so that a long one spreads over the tasks.
+# A history is read in stretches of this many purchases, so that a long one spreads over the tasks. The number
+# changes the cost, never the result.
 STRETCH = 4096
 # The model keeps this many of the products most like each product.
 ALIKE_PRODUCTS = 20
@@ -96,10 +97,17 @@ def _best_sellers(histories: DataFrame) -> DataFrame:
 
 def _alike_products(histories: DataFrame, best_sellers: DataFrame) -> DataFrame:
     """For each product, the candidates most often bought close to it, with their share of its close purchases."""
-    stretch = Window.partitionBy("account_id", F.floor(F.col("place") / STRETCH)).orderBy("place")
+
+    def stretch_at(offset: int) -> Column:
+        return F.floor(F.greatest(F.col("place") + offset, F.lit(0)) / STRETCH)
+
+    stretch = Window.partitionBy("account_id", "stretch").orderBy("place")
     close = [F.lead("product_id", places).over(stretch) for places in range(-CLOSE_PLACES, CLOSE_PLACES + 1) if places]
     meetings = (
-        histories.select("product_id", F.array(*close).alias("close"))
+        # A purchase near the edge of a stretch is also shown to the next one, so that no neighbour is missed.
+        histories.withColumn("stretch", F.explode(F.sequence(stretch_at(-CLOSE_PLACES), stretch_at(CLOSE_PLACES))))
+        .withColumn("close", F.array(*close))
+        .filter(F.col("stretch") == stretch_at(0))
         .select("product_id", F.explode("close").alias("candidate"))
         .filter(F.col("candidate").isNotNull())
         .groupBy("product_id", "candidate")

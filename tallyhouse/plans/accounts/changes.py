@@ -74,7 +74,8 @@ def segment_history(spark: SparkSession, data_dir: str, store: str | None = None
     ``valid_to`` is exclusive, and null for the current period. A deleted account has no period.
     """
     history = StoredTable(spark, f"{store_folder(spark, store, 'segment-history')}/periods")
-    history.replace(segment_periods(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_updates")))
+    accounts, updates = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_updates")
+    history.replace(segment_periods(accounts, updates))
     return history.read()
 
 
@@ -89,12 +90,12 @@ def segment_periods(accounts: DataFrame, updates: DataFrame) -> DataFrame:
         .select("account_id", F.col("changed_at").alias("valid_from"), "is_deleted", "segment")
         .union(accounts.select("account_id", "updated_at", F.lit(False), "segment"))
     )
-    valid_to = F.col("after.valid_from")
     return (
         Ordered.of(states, ["account_id"], ["valid_from"])
         .with_measures(before=previous("is_deleted", "segment"))
         .filter(~F.col("before").eqNullSafe(F.struct("is_deleted", "segment")))
         .with_measures(after=following("valid_from"))
         .rows.filter(~F.col("is_deleted"))
-        .select("account_id", "valid_from", valid_to.alias("valid_to"), "segment", valid_to.isNull().alias("is_current"))
+        .select("account_id", "valid_from", F.col("after.valid_from").alias("valid_to"), "segment")
+        .withColumn("is_current", F.isnull("valid_to"))
     )

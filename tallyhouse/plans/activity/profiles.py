@@ -75,6 +75,9 @@ def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, its events by type as text such as 'click=3,view=10', its purchases and its commonest type."""
     counts = F.col("counts")
+    # The entries are sorted by type, so the first maximum is the first type among those tied.
+    top_place = F.array_position(F.map_values(counts), F.array_max(F.map_values(counts))).cast("int")
+    entries = F.transform(F.map_entries(counts), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
     return (
         read_once(spark, data_dir, "activity_log", "event_id", "account_id", "event_type")
         .filter(F.col("account_id").isNotNull() & F.col("event_type").isNotNull())
@@ -86,13 +89,8 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "account_id",
             F.size(counts).alias("n_types"),
             F.try_element_at(counts, F.lit("purchase")).alias("n_purchases"),
-            # The entries are sorted by type, so the first maximum is the first type among those tied.
-            F.element_at(
-                F.map_keys(counts), F.array_position(F.map_values(counts), F.array_max(F.map_values(counts))).cast("int")
-            ).alias("top_type"),
-            F.array_join(
-                F.transform(F.map_entries(counts), lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ","
-            ).alias("type_counts"),
+            F.element_at(F.map_keys(counts), top_place).alias("top_type"),
+            F.array_join(entries, ",").alias("type_counts"),
         )
     )
 

@@ -32,8 +32,8 @@ def daily_activity(
 ) -> DataFrame:
     """Bring a stored summary of events and accounts per day and type up to date with the latest delivery.
 
-    That delivery is what was received from ``delivery_start`` on, and ``n_added`` counts its events. If nothing
-    is stored yet, the summary of all that came before is stored first.
+    That delivery is what was received from ``delivery_start`` on. ``n_added`` counts the events of the last delivery
+    that touched the day. If nothing is stored yet, the summary of all that came before is stored first.
     """
     summary = StoredTable(spark, f"{store_folder(spark, store, 'daily-activity')}/summary", day_column="event_date")
     log = read_table(spark, data_dir, "activity_log")
@@ -55,7 +55,8 @@ def refresh_days(summary: StoredTable, log: DataFrame, delivery_start: datetime)
     if touched:
         days = [F.lit(day).cast("date") for day in touched]
         # The plain bound reaches the scan, where it skips the files of older days.
-        affected = log.filter((time >= F.least(*days, days[0]).cast("timestamp_ntz")) & day_of(time).isin(days))
+        earliest = F.array_min(F.array(*days)).cast("timestamp_ntz")
+        affected = log.filter((time >= earliest) & day_of(time).isin(days))
         summary.replace_days(summarize_days(affected, delivery_start))
 
 
@@ -64,7 +65,8 @@ def summarize_days(log: DataFrame, delivery_start: datetime) -> DataFrame:
     is_added = F.col("received_at") >= moment(delivery_start)
     return (
         log.filter(F.col("event_time").isNotNull())
-        .select("event_id", "account_id", "event_type", day_of("event_time").alias("event_date"), is_added.alias("is_added"))
+        .withColumns({"event_date": day_of("event_time"), "is_added": is_added})
+        .select("event_id", "account_id", "event_type", "event_date", "is_added")
         .distinct()
         .groupBy("event_date", "event_type")
         .agg(

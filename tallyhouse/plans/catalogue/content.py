@@ -26,11 +26,12 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's whole title and description in Unicode form NFKC, so that look-alike spellings are equal."""
-    is_same = F.col("title_normal").eqNullSafe(F.col("title")) & F.col("description_normal").eqNullSafe(F.col("description"))
+    texts = ("title", "description")
+    same_title, same_description = (F.col(f"{text}_normal").eqNullSafe(F.col(text)) for text in texts)
     return (
         read_table(spark, data_dir, "products")
-        .withColumns({f"{text}_normal": normalize_unicode(F.col(text)) for text in ("title", "description")})
-        .select("product_id", "title_normal", "description_normal", (~is_same).alias("changed"))
+        .withColumns({f"{text}_normal": normalize_unicode(F.col(text)) for text in texts})
+        .select("product_id", "title_normal", "description_normal", (~(same_title & same_description)).alias("changed"))
     )
 
 

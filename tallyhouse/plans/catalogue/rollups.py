@@ -72,7 +72,8 @@ def product_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _products_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with their net ``units``, null if never ordered. Summing first keeps a best seller from skewing the join."""
+    """Products with their net ``units``, null if never ordered."""
+    # Summing first keeps a best seller from skewing the join.
     units = (
         read_once(spark, data_dir, "checkout_lines", "checkout_id", "line_no", "product_id", "quantity")
         .groupBy("product_id")

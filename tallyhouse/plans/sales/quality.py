@@ -24,8 +24,9 @@ def check_order_feeds(spark: SparkSession, data_dir: str, store: str | None = No
     with Scratch(spark, "feed-checks") as scratch:
         lines = scratch.save(delivered.groupBy(*delivered.columns).agg(F.count("*").alias("n_copies")))
         failures.replace(_find_failures(lines, checkouts, products, accounts))
-        n_checked = dict.fromkeys(_line_checks(), lines.count()) | dict.fromkeys(_checkout_checks(), checkouts.count())
-    n_checked["repeated_line"] = delivered.count()
+        n_lines, n_delivered = lines.agg(F.count("*"), F.zeroifnull(F.sum("n_copies"))).first()
+    n_checked = dict.fromkeys(_line_checks(), n_lines) | dict.fromkeys(_checkout_checks(), checkouts.count())
+    n_checked["repeated_line"] = n_delivered
     report = [
         F.struct(
             F.lit(name).alias("check_name"),

@@ -1,35 +1,17 @@
-"""Parquet tables whose changes take effect all at once or not at all.
+"""The tables that jobs keep between runs. Each change is one commit, so a failed run can be repeated."""
 
-Every write goes to a new folder under ``data/``, and then publishes ``commits/<version>.json``, which
-lists the folders that now make up the table. A run that stops before that leaves the table as it was,
-and a reader keeps seeing the version that it opened. Nothing is ever overwritten or deleted. A table
-has one writer at a time.
-"""
-
-import json
-import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.versions import Versions
 
 # Spark's folder name for a null partition value.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: str | None = None
-    folders: list[str] = field(default_factory=list)
-    last_batch: int = -1
-
-
 class StoredTable:
     """A table at ``path``, with one folder per day if ``day_column`` names a date column.
 
@@ -37,94 +19,52 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, day_column: str | None = None):
-        self._spark = spark
-        self._files = Files(spark, path)
-        self._declared_schema = schema
+        self._versions = Versions(spark, path, schema)
         self._day_column = day_column
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._files.exists(_commit_name(1))
+        return self._versions.latest().number > 0
 
     def read(self, days: Collection[str | None] | None = None) -> DataFrame:
         """The current rows, or only those in the folders of ``days`` (YYYY-MM-DD, or None for no day)."""
-        commit = self._latest()
-        folders = commit.folders
-        if days is not None:
-            wanted = {day or NO_DAY for day in days}
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
-        return self._read(commit, folders)
+        version = self._versions.latest()
+        if days is None:
+            return self._versions.read(version, version.folders)
+        wanted = {day or NO_DAY for day in days}
+        return self._versions.read(version, [folder for folder in version.folders if _day_of(folder) in wanted])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        base = self._latest()
-        self._commit(base, rows, self._write(base, rows))
+        base = self._versions.latest()
+        self._versions.commit(base, rows.schema, self._versions.write(base, rows, self._day_column))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the files of all other days untouched."""
         if not self._day_column:
             raise ValueError("Only a table with a day column can replace single days.")
-        base = self._latest()
-        written = self._write(base, rows)
-        days = {_day_of(folder) for folder in written}
-        self._commit(base, rows, [folder for folder in base.folders if _day_of(folder) not in days] + written)
+        base = self._versions.latest()
+        written = self._versions.write(base, rows, self._day_column)
+        days = set(map(_day_of, written))
+        untouched = [folder for folder in base.folders if _day_of(folder) not in days]
+        self._versions.commit(base, rows.schema, untouched + written)
 
     def compact_days(self, max_folders: int) -> None:
         """Rewrite, with the same rows, each day that appends have spread over more than ``max_folders`` folders."""
-        folders_per_day = Counter(map(_day_of, self._latest().folders))
+        folders_per_day = Counter(map(_day_of, self._versions.latest().folders))
         if scattered := [day for day, n_folders in folders_per_day.items() if n_folders > max_folders]:
             self.replace_days(self.read(scattered))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, unless the micro-batch ``batch_id`` has been added already."""
-        base = self._latest()
-        if not _is_replay(base, batch_id):
-            self._commit(base, rows, base.folders + self._write(base, rows), batch_id)
+        base = self._versions.latest()
+        if not base.has_batch(batch_id):
+            written = self._versions.write(base, rows, self._day_column)
+            self._versions.commit(base, rows.schema, base.folders + written, batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch is in the table, as it is when a restarted stream repeats it."""
-        return _is_replay(self._latest(), batch_id)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and failed writes, for a retention job to clear while nothing writes."""
-        in_use = {"/".join(folder.split("/")[:2]) for folder in self._latest().folders}
-        return [self._files.path(folder) for folder in self._files.folders("data") if folder not in in_use]
-
-    def _latest(self) -> _Commit:
-        # Versions have no gaps, so the last is found by bisection instead of listing a long history.
-        present, absent = 0, 1
-        while self._files.exists(_commit_name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._files.exists(_commit_name(middle)) else (present, middle)
-        return _Commit(**json.loads(self._files.read_text(_commit_name(present)))) if present else _Commit()
-
-    def _read(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        if commit.schema:
-            schema = StructType.fromJson(json.loads(commit.schema))
-        elif self._declared_schema:
-            schema = StructType.fromDDL(self._declared_schema)
-        else:
-            raise FileNotFoundError(f"No table has been written at {self._files.root}.")
-        if not folders:
-            return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        reader = self._spark.read.schema(schema).option("basePath", self._files.path("data"))
-        return reader.parquet(*map(self._files.path, folders)).select(*schema.names)
-
-    def _write(self, base: _Commit, rows: DataFrame) -> list[str]:
-        folder = f"data/write={base.version + 1:08d}-{uuid.uuid4().hex}"
-        if not self._day_column:
-            rows.write.parquet(self._files.path(folder))
-            return [folder]
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column).parquet(self._files.path(folder))
-        return self._files.folders(folder)
-
-    def _commit(self, base: _Commit, rows: DataFrame, folders: list[str], batch_id: int | None = None) -> None:
-        last_batch = base.last_batch if batch_id is None else batch_id
-        commit = _Commit(base.version + 1, rows.schema.json(), folders, last_batch)
-        self._files.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+        """Whether this micro-batch has been added."""
+        return self._versions.latest().has_batch(batch_id)
 
 
 class MergedTable:
@@ -139,29 +79,28 @@ class MergedTable:
     def __init__(
         self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], schema: str | None = None
     ):
-        self._table = StoredTable(spark, path, schema)
+        self._versions = Versions(spark, path, schema)
         self._combine = combine
 
     def read(self) -> DataFrame:
         """The combination of all increments."""
-        commit = self._table._latest()
-        rows = self._table._read(commit, commit.folders)
-        return self._combine(rows) if len(commit.folders) > 1 else rows
+        version = self._versions.latest()
+        rows = self._versions.read(version, version.folders)
+        return self._combine(rows) if len(version.folders) > 1 else rows
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add an increment, unless the micro-batch ``batch_id`` has been added already."""
-        base = self._table._latest()
-        if _is_replay(base, batch_id):
+        base = self._versions.latest()
+        if base.has_batch(batch_id):
             return
-        kept = (base.version + 1).bit_count() - 1
-        if base.folders[kept:]:
-            rows = rows.unionByName(self._table._read(base, base.folders[kept:]))
-        combined = self._combine(rows)
-        self._table._commit(base, combined, base.folders[:kept] + self._table._write(base, combined), batch_id)
+        n_kept = (base.number + 1).bit_count() - 1
+        kept, folded = base.folders[:n_kept], base.folders[n_kept:]
+        combined = self._combine(rows.unionByName(self._versions.read(base, folded)) if folded else rows)
+        self._versions.commit(base, combined.schema, kept + self._versions.write(base, combined), batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch is in the table, as it is when a restarted stream repeats it."""
-        return self._table.has_batch(batch_id)
+        """Whether this micro-batch has been added."""
+        return self._versions.latest().has_batch(batch_id)
 
 
 def days_of(rows: DataFrame, day: str) -> list[str | None]:
@@ -169,15 +108,5 @@ def days_of(rows: DataFrame, day: str) -> list[str | None]:
     return [row[0] for row in rows.select(day).distinct().select(F.col(day).cast("string")).collect()]
 
 
-def _commit_name(version: int) -> str:
-    return f"commits/{version:08d}.json"
-
-
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _is_replay(commit: _Commit, batch_id: int | None) -> bool:
-    if batch_id is not None and batch_id < commit.last_batch:
-        raise ValueError(f"Batch {batch_id} is older than the table: the stream's saved progress was lost.")
-    return batch_id == commit.last_batch

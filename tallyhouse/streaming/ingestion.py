@@ -42,8 +42,8 @@ def deduplicate_events(spark: SparkSession, data_dir: str, store: str | None = N
     """Append each event to the table ``events`` once, however often and however late it is delivered again."""
     folder = store_folder(spark, store, "deduplicate")
     columns = ["event_id", "account_id", "event_type", "event_time", "received_at"]
-    arriving = stream_table(spark, data_dir, "activity_log").select(*columns, day_of("received_at").alias("received_date"))
-    seen = SeenEvents(arriving, f"{folder}/events", "received_date")
+    arriving = stream_table(spark, data_dir, "activity_log").select(*columns)
+    seen = SeenEvents(arriving.withColumn("received_date", day_of("received_at")), f"{folder}/events", "received_date")
     drain(folder, events=seen.writer())
     return seen.table.read().select(*columns)
 

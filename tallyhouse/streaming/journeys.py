@@ -10,13 +10,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import with_values
 from tallyhouse.operators.sessions import funnel, funnel_candidates, join_sessions, session_pieces
 from tallyhouse.sources.catalog import stream_table
 from tallyhouse.sources.stored import MergedTable
 from tallyhouse.sources.workspace import store_folder
 from tallyhouse.streaming.running import cached, drain
 
-SESSIONS = "account_id bigint, session_start timestamp_ntz, last_event_time timestamp_ntz, n_rows bigint, n_purchases bigint"
+SESSIONS = """
+    account_id bigint, session_start timestamp_ntz, last_event_time timestamp_ntz, n_rows bigint, n_purchases bigint"""
 FUNNEL_STEPS = ("view", "click", "purchase")
 
 
@@ -43,7 +45,9 @@ def purchase_funnel(spark: SparkSession, data_dir: str, store: str | None = None
     folder = store_folder(spark, store, "funnel")
     steps = _account_rows(spark, data_dir).filter(F.col("event_type").isin(*FUNNEL_STEPS))
     layout = ("account_id", "event_time", "event_type", FUNNEL_STEPS)
-    progress = MergedTable(spark, f"{folder}/progress_events", lambda rows: funnel_candidates(rows, *layout), steps.schema.toDDL())
+    progress = MergedTable(
+        spark, f"{folder}/progress_events", lambda rows: funnel_candidates(rows, *layout), steps.schema.toDDL()
+    )
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as events:
@@ -55,8 +59,5 @@ def purchase_funnel(spark: SparkSession, data_dir: str, store: str | None = None
 
 
 def _account_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        stream_table(spark, data_dir, "activity_log")
-        .filter(F.col("account_id").isNotNull() & F.col("event_time").isNotNull())
-        .select("account_id", "event_time", "event_type")
-    )
+    rows = stream_table(spark, data_dir, "activity_log").select("account_id", "event_time", "event_type")
+    return with_values(rows, "account_id", "event_time")

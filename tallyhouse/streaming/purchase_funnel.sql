@@ -11,8 +11,11 @@ WITH viewed AS (
 ), purchased AS (
     SELECT *,
            (SELECT min(event_time) FROM activity_log AS e
-            WHERE e.account_id = clicked.account_id AND event_type = 'purchase' AND event_time > click_time) AS purchase_time
+            WHERE e.account_id = clicked.account_id AND event_type = 'purchase' AND event_time > click_time
+           ) AS purchase_time
     FROM clicked
 )
-SELECT *, CASE WHEN purchase_time IS NOT NULL THEN 'purchase' WHEN click_time IS NOT NULL THEN 'click' ELSE 'view' END AS stage
+SELECT *, CASE WHEN purchase_time IS NOT NULL THEN 'purchase'
+               WHEN click_time IS NOT NULL THEN 'click'
+               ELSE 'view' END AS stage
 FROM purchased

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import with_values
 from tallyhouse.functions.times import day_of, micros_between
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.temporal import interval_join
@@ -34,9 +35,9 @@ def purchases_by_category(spark: SparkSession, data_dir: str, store: str | None
         products = read_table(spark, data_dir, "products").select("product_id", "category_id", "price_cents")
         # Counting first leaves a best seller one row per day for the join.
         sold = new_purchases.groupBy("event_date", "product_id").agg(F.count("*").alias("n_purchases"))
-        list_cents = F.col("n_purchases") * F.zeroifnull("price_cents")
+        list_cents = (F.col("n_purchases") * F.zeroifnull("price_cents")).alias("list_cents")
         priced = sold.join(products, "product_id", "left")
-        totals.merge(priced.select("event_date", "category_id", "n_purchases", list_cents.alias("list_cents")), batch_id)
+        totals.merge(priced.select("event_date", "category_id", "n_purchases", list_cents), batch_id)
 
     drain(folder, purchases=SeenEvents(purchases, f"{folder}/seen", "event_date").writer(count))
     names = read_table(spark, data_dir, "categories").select("category_id", "category_name")
@@ -55,10 +56,10 @@ def click_conversions(
     """
     folder = store_folder(spark, store, "conversions")
     events = (
-        stream_table(spark, data_dir, "activity_log")
+        with_values(stream_table(spark, data_dir, "activity_log"), "account_id", "product_id", "event_time")
         .filter(F.col("event_type").isin("click", "purchase"))
-        .filter(F.isnotnull("account_id") & F.isnotnull("product_id") & F.isnotnull("event_time"))
-        .select("event_id", "account_id", "product_id", "event_type", "event_time", day_of("event_time").alias("event_date"))
+        .select("event_id", "account_id", "product_id", "event_type", "event_time")
+        .withColumn("event_date", day_of("event_time"))
     )
     seen = SeenEvents(events, f"{folder}/seen", "event_date")
     pairs = StoredTable(spark, f"{folder}/pairs", CONVERSIONS)
@@ -78,7 +79,8 @@ def click_conversions(
 
 
 def _add_up_sales(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("event_date", "category_id").agg(*(F.sum(name).alias(name) for name in ("n_purchases", "list_cents")))
+    sums = [F.sum(name).alias(name) for name in ("n_purchases", "list_cents")]
+    return sales.groupBy("event_date", "category_id").agg(*sums)
 
 
 def _conversions(with_clicks: DataFrame, with_purchases: DataFrame, span: timedelta) -> DataFrame:
@@ -89,6 +91,7 @@ def _conversions(with_clicks: DataFrame, with_purchases: DataFrame, span: timede
         named = [F.col("event_id").alias(f"{kind}_id"), F.col("event_time").alias(f"{kind}_time")]
         return events.filter(F.col("event_type") == kind).select(*keys, *named)
 
-    joined = interval_join(side(with_clicks, "click"), side(with_purchases, "purchase"), keys, "click_time", "purchase_time", span)
+    clicks, purchases = side(with_clicks, "click"), side(with_purchases, "purchase")
+    joined = interval_join(clicks, purchases, keys, "click_time", "purchase_time", span)
     lag = micros_between(F.col("click_time"), F.col("purchase_time"))
     return joined.select("click_id", "purchase_id", *keys, lag.alias("lag_micros"))

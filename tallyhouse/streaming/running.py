@@ -19,7 +19,8 @@ def drain(store: str, **streams: DataStreamWriter) -> None:
     queries = []
     try:
         for name, writer in streams.items():
-            queries.append(writer.option("checkpointLocation", f"{store}/progress/{name}").trigger(availableNow=True).start())
+            resuming = writer.option("checkpointLocation", f"{store}/progress/{name}")
+            queries.append(resuming.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:

@@ -5,7 +5,7 @@ The state is one row per window and type, so the calendar bounds it and no water
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import micros_between
@@ -21,7 +21,7 @@ def hourly_counts(spark: SparkSession, data_dir: str, store: str | None = None)
         _timed_rows(spark, data_dir)
         .groupBy(F.window("event_time", "1 hour"), "event_type")
         .agg(F.count("*").alias("n_rows"))
-        .select(F.col("window.start").alias("window_start"), "event_type", F.col("window.end").alias("window_end"), "n_rows")
+        .select(_edge("start"), "event_type", _edge("end"), "n_rows")
     )
     live = LiveAggregate(counts, f"{folder}/counts", ["window_start", "event_type"])
     drain(folder, counts=live.writer())
@@ -46,7 +46,7 @@ def sliding_traffic(spark: SparkSession, data_dir: str, store: str | None = None
         live.read()
         .groupBy(F.window("quarter", "1 hour", "15 minutes"))
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_errors").alias("n_errors"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_rows", "n_errors")
+        .select(_edge("start"), _edge("end"), "n_rows", "n_errors")
     )
 
 
@@ -62,7 +62,7 @@ def late_arrivals(
     rows = _timed_rows(spark, data_dir).withColumn("window", F.window("event_time", "1 hour"))
     closes_at = F.col("window.end") + F.lit(grace)
     is_late = F.col("received_at") > closes_at
-    counts = rows.groupBy(F.col("window.start").alias("window_start")).agg(
+    counts = rows.groupBy(_edge("start")).agg(
         F.count_if(~is_late).alias("n_on_time"),
         F.count_if(is_late).alias("n_late"),
         F.max(F.when(is_late, micros_between(closes_at, F.col("received_at")))).alias("max_late_micros"),
@@ -72,5 +72,9 @@ def late_arrivals(
     return live.read()
 
 
+def _edge(side: str) -> Column:
+    return F.col(f"window.{side}").alias(f"window_{side}")
+
+
 def _timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "activity_log").filter(F.col("event_time").isNotNull())

@@ -28,19 +28,21 @@ PROPERTIES = [
     *('{"k": 1 /* c */}', '{"x": "a\nb"}', '{"x": "\\q"}', '{"x": [1, 2}', '{"x": tru}', '{"x": 1.}', "﻿{}"),
     *('{"k": 17}', '{"k": "17"}', '{"k": ""}', '{"k": 17.0}', '{"k": 1e2}', '{"k": -0}', '{"K": 3}', '{"k": true}'),
     *('{"k": 9223372036854775807}', '{"k": 9223372036854775808, "flags": [1]}', '{"k": -9223372036854775808}'),
-    *('{"k": {"k": 1}, "flags": []}', '{"k": [1], "client": {"build": 2}}', '{"\\u006b": 5}', '{"_end": {"a": 1}, "k": 2}'),
+    *('{"k": {"k": 1}, "flags": []}', '{"k": [1], "client": {"build": 2}}', '{"\\u006b": 5}'),
+    *('{"_end": {"a": 1}, "k": 2}', '{"client": {"os": "", "build": 1.5}}', '{"client": "{\\"os\\": \\"a\\"}"}'),
     *('{"k": 4, "k": 4, "x": {"y": 1, "y": 2}}', '{"client": {"os": "a", "os": "a"}}', '{"client": "", "k": 1}'),
     *('{"client": {"os": "t\\u00e9los \\"x\\"", "build": 412}}', '{"client": {"os": 9, "build": "412"}, "k": 1}'),
-    *('{"client": {"os": {"a": {"b": 1, "b": 2}, "build": 7}, "build": 3}, "k": 1}', '{"client": {"os": "", "build": 1.5}}'),
-    *('{"client": {"os": null, "build": null}}', '{"client": [{"os": "a"}], "k": 2}', '{"client": "{\\"os\\": \\"a\\"}"}'),
+    *('{"client": {"os": {"a": {"b": 1, "b": 2}, "build": 7}, "build": 3}, "k": 1}', '{"flags": ""}'),
+    *('{"client": {"os": null, "build": null}}', '{"client": [{"os": "a"}], "k": 2}'),
     *('{"client": {"os": ["a"], "build": {"os": "b"}}}', '{"client": {"os": true}}', '{"client": {"os": "{}"}}'),
     *('{"client": {"build": 99999999999999999999, "os": "\\ud83c\\udf81"}}', '{"client": {"os": "\\"a\\""}}'),
     *('{"x": "\\": ", "client": {"os" : "9"}}', '{"client": {"os": "true"}}', '{"client": {"os": -1.5e3}}'),
-    *('{"flags": [null, 1, "a", [2], {"b": 3}]}', '{"flags": "beta", "k": 1}', '{"flags": {"a": 1}, "k": 1}', '{"flags": ""}'),
+    *('{"flags": [null, 1, "a", [2], {"b": 3}]}', '{"flags": "beta", "k": 1}', '{"flags": {"a": 1}, "k": 1}'),
     '{"trace": "' + "x" * 70_000 + '", "k": 8}',
 ]
 ADDRESSES = [
-    *(None, "", "?", "/a", "/a?", "/a#b?c=1", "/a?b=1#c=2", "/a?b=1&&b=2&", "/a?=&=x&y=&z", "/a?b=c=d?e", "no url?a b= c"),
+    *(None, "", "?", "/a", "/a?", "/a#b?c=1", "/a?b=1#c=2", "/a?b=1&&b=2&", "/a?=&=x&y=&z", "/a?b=c=d?e"),
+    "no url?a b= c",
     *("/a?x=%41%2b+%2541", "/a?x=100%&y=%4&z=%zz%%41", "/a?%3D=%26", "/a?x=%C3%A9é%c3", "/a?x=%F0%9F%8E%81%F0%9F%8E"),
     *("/a?x=%ED%A0%80%ed%bf", "/a?x=%C0%80%E0%80%80%F4%90%80%80%FF", "/a?x=%E2%82é", "/a?x=a\nb&y=%00", "/a?x=%-1%+1"),
     "/a?" + "&".join(f"p{n}={n}" for n in range(300)),
@@ -50,8 +52,9 @@ ORDER_LINES = [
     *('r1,2024-03-01,1,1.00, "late quote"', 'r1,2024-03-01,1,1.00,"a"b', " ,2024-03-01,1,1,", '"",2024-03-01,1,1,'),
     *("r1,2023-02-29,1,1,", "r1,2024-3-01,1,1,", "r1,0000-01-01,1,1,", "r1,2024-13-01,1,1,", "r1,2024-03-01T00,1,1,"),
     *("r1,２０２４-03-01,1,1,", "r1,2024-03-01,0,1,", "r1,2024-03-01,-1,1,", "r1,2024-03-01,1234567890,1,"),
-    *("r1,2024-03-01,\t1,1,", "r1,2024-03-01,٣,1,", "r1,2024-03-01,1,1.,", "r1,2024-03-01,1,.5,", "r1,2024-03-01,1,1.234,"),
-    *("r1,2024-03-01,1,+1,", "r1,2024-03-01,1,12345678901,", "r1,2024-03-01,1,1e2,", 'r1,2024-03-01,"1\n",1,'),
+    *("r1,2024-03-01,\t1,1,", "r1,2024-03-01,٣,1,", "r1,2024-03-01,1,1.,", "r1,2024-03-01,1,.5,"),
+    *("r1,2024-03-01,1,1.234,", "r1,2024-03-01,1,+1,"),
+    *("r1,2024-03-01,1,12345678901,", "r1,2024-03-01,1,1e2,", 'r1,2024-03-01,"1\n",1,'),
     *("r1,2024-02-29,007,-0.5,", 'r1, 2024-03-01 ," 4 ",9999999999.99,"a, ""b"" \\"', "R1,1500-01-01,999999999,0,  "),
     *('"r,2",2024-03-02,2,3.1,""""', "r3,2024-03-02,2,3.1, \U0001f381 ", 'r4,2024-03-02,2,3.1,"a\nb"'),
     'r5,2024-03-02,2,3.1,"' + 'long ""text"", ' * 5_000 + '"',
@@ -87,8 +90,9 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _activity(rng: random.Random) -> dict[str, list[dict]]:
-    kinds = ["view", "view", "click", "click", "click", "purchase", "purchase", "error", "CLICK", "view ", "", "é", None]
-    delays = [timedelta(minutes=minutes) for minutes in (-5, 0, 10, 40, 70, 3000)] + [timedelta(minutes=70) + MICROSECOND]
+    kinds = ["view"] * 2 + ["click"] * 3 + ["purchase"] * 2 + ["error", "CLICK", "view ", "", "é", None]
+    delays = [timedelta(minutes=minutes) for minutes in (-5, 0, 10, 40, 70, 3000)]
+    delays.append(timedelta(minutes=70) + MICROSECOND)
     events = []
     for event_id in rng.sample(range(-50, 5_000), 1_200):
         account_id, time = _key(rng, 90), _time(rng)
@@ -120,7 +124,9 @@ def _accounts(rng: random.Random) -> dict[str, list[dict]]:
         {
             "account_id": account_id,
             "full_name": rng.choice(TEXTS),
-            "email": rng.choice([None, "", f"user{account_id % 60}@shop.example", f" USER{account_id % 7}@shop.example "]),
+            "email": rng.choice(
+                [None, "", f"user{account_id % 60}@shop.example", f" USER{account_id % 7}@shop.example "]
+            ),
             "segment": rng.choice(segments),
             "credit_cents": rng.choice([None, 0, -5, 100]),
             "address": rng.choice([None, {"country": None}, {"country": "DE"}, {"country": "us ", "postcode": "1"}]),
@@ -149,7 +155,8 @@ def _accounts(rng: random.Random) -> dict[str, list[dict]]:
 def _catalogue(rng: random.Random) -> dict[str, list[dict]]:
     titles = [*TEXTS, "  Two \t\x0b WORDS\x0c", "no break", "ＦＵＬＬ ﬁne", "Å Å"]
     tags = [None, "", "a", "a", "A", "a ", "b"]
-    parents = {n: n - 1 for n in range(2, 12)} | {12: 16, 13: 12, 14: 13, 15: 14, 16: 15, 17: 14, 18: 17, 19: 19, 20: 777}
+    parents = {n: n - 1 for n in range(2, 12)}
+    parents |= {12: 16, 13: 12, 14: 13, 15: 14, 16: 15, 17: 14, 18: 17, 19: 19, 20: 777}
     elements = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 2.0, -2.0, 0.1, 3e38]
     return {
         "products": [
@@ -213,7 +220,12 @@ def _sales(rng: random.Random) -> dict[str, list[dict]]:
         for payment_id in range(400)
     ]
     promotions = [
-        {"promotion_id": n, "category_id": _key(rng, 33), "starts_at": _time(rng), "ends_at": rng.choice([None, _time(rng)])}
+        {
+            "promotion_id": n,
+            "category_id": _key(rng, 33),
+            "starts_at": _time(rng),
+            "ends_at": rng.choice([None, _time(rng)]),
+        }
         for n in range(40)
     ]
     rates = [
@@ -243,7 +255,12 @@ def _partners(rng: random.Random) -> dict[str, list[dict]]:
         **{name: [header, *rng.choices(ORDER_LINES[-7:], k=20)] for name in ("Z.csv", "￮.csv", "\U0001f381.csv")},
     }
     lines = [
-        {"file_name": name, "line_no": line_no, "raw_line": line, "received_at": datetime(2024, 3, 1 + (name == "all.csv"))}
+        {
+            "file_name": name,
+            "line_no": line_no,
+            "raw_line": line,
+            "received_at": datetime(2024, 3, 1 + (name == "all.csv")),
+        }
         for name, content in files.items()
         for line_no, line in enumerate(content, start=1)
     ]
@@ -251,9 +268,12 @@ def _partners(rng: random.Random) -> dict[str, list[dict]]:
 
 
 def _order_book(rng: random.Random) -> dict[str, list[dict]]:
+    edges = [datetime(1997, 1, 1), datetime(1997, 4, 1), datetime(1997, 4, 6, 2, 30), datetime(1998, 1, 1)]
+
     def day() -> datetime | None:
-        edge = rng.choice([datetime(1997, 1, 1), datetime(1997, 4, 1), datetime(1997, 4, 6, 2, 30), datetime(1998, 1, 1)])
-        return rng.choice([None, edge, edge, edge - MICROSECOND, edge + timedelta(days=rng.randint(-9, 9), microseconds=123_456)])
+        edge = rng.choice(edges)
+        nearby = edge + timedelta(days=rng.randint(-9, 9), microseconds=123_456)
+        return rng.choice([None, edge, edge, edge - MICROSECOND, nearby])
 
     prices = [*NUMBERS, 1e4, 1e5, 3e5, 1e6, 9999.999, 0.1 + 0.2, 1.7976931348623157e308]
     orders = [

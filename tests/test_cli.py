@@ -18,6 +18,18 @@ def test_run_keeps_its_tables_in_the_store_and_writes_the_result(spark, awkward,
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), expected_sql(JOBS["upsert_accounts"]), awkward)
 
 
-def test_a_job_without_tables_takes_no_store(awkward):
+def test_run_passes_on_parameters(spark, awkward, tmp_path):
+    main(["run", "lines_shipped", awkward, "--set", "end=1997-01-02", "--output", str(tmp_path / "result")])
+    sql = expected_sql(JOBS["lines_shipped"]).replace("1997-04-01", "1997-01-02")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql, awkward)
+
+
+def test_describe_shows_the_defaults(capsys):
+    main(["describe", "account_sessions"])
+    assert "--set 'gap=0:30:00'" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("option", [("--store", "anywhere"), ("--set", "month=3"), ("--set", "year=last")])
+def test_an_option_that_does_not_fit_the_job_is_refused(awkward, option):
     with pytest.raises(SystemExit):
-        main(["run", "net_prices", awkward, "--store", "anywhere"])
+        main(["run", "revenue_by_region", awkward, *option])

@@ -32,7 +32,8 @@ def assert_hitters(result, counts):
 
 def test_estimated_profile(spark, data_dir):
     exact = """
-        SELECT event_type, count(DISTINCT account_id), list(event_value ORDER BY event_value) FILTER (isfinite(event_value))
+        SELECT event_type, count(DISTINCT account_id),
+               list(event_value ORDER BY event_value) FILTER (isfinite(event_value))
         FROM activity_log GROUP BY event_type"""
     estimates = {kind: rest for kind, *rest in rows_of(estimated_profile(spark, data_dir))}
     for kind, n_accounts, values in rows_of(run_sql(exact, data_dir)):
@@ -64,7 +65,8 @@ def test_device_reach_comes_from_small_stored_sketches(spark, data_dir, tmp_path
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM activity_log)
         WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
     result = device_reach(spark, data_dir, tmp_path)
-    assert sorted(rows_of(result)) == [(*period, close_to(n)) for *period, n in sorted(rows_of(run_sql(exact, data_dir)))]
+    expected = [(*period, close_to(n)) for *period, n in sorted(rows_of(run_sql(exact, data_dir)))]
+    assert sorted(rows_of(result)) == expected
     sketches = StoredTable(spark, tmp_path / "daily_sketches").read()
     assert sorted(result.inputFiles()) == sorted(sketches.inputFiles())
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000

@@ -112,7 +112,8 @@ def properties_by_hand(text):
         parsed = None
     client, flags = member(parsed, "client", dict), member(parsed, "flags", list)
     n_flags = None if flags is None else len(flags)
-    return type(parsed) is dict, member(parsed, "k", int), member(client, "os", str), member(client, "build", int), n_flags
+    members = member(parsed, "k", int), member(client, "os", str), member(client, "build", int), n_flags
+    return type(parsed) is dict, *members
 
 
 def deliver_properties(data_dir, texts):
@@ -136,8 +137,8 @@ def test_event_properties_beside_a_repeated_name(spark, tmp_path):
 def test_event_properties_of_damaged_text(spark, tmp_path):
     # Made-up properties, each corrupted on purpose at one place.
     rng = random.Random(2)
-    whole = [text for text in PROPERTIES if text and 8 < len(text) < 200 and "\\ud" not in text and text.count('"k"') < 2]
-    whole = [text for text in whole if text.count('"os"') < 2]
+    whole = [text for text in PROPERTIES if text and 8 < len(text) < 200 and "\\ud" not in text]
+    whole = [text for text in whole if text.count('"k"') < 2 and text.count('"os"') < 2]
     damaged = []
     for text in rng.choices(whole, k=6_000):
         place = rng.randrange(len(text))
@@ -166,7 +167,8 @@ def test_page_parameters_of_random_escapes(spark, tmp_path):
     bytes_at_edges = "00 25 41 7F 80 8f 90 9F a0 BF C0 C2 DF E0 E1 ED ed EF F0 F1 F4 F5 FF".split()
     tokens = [f"%{byte}" for byte in bytes_at_edges] * 2 + [*"%%+=&?#aAbé\U0001f381\n"]
     urls = ["?" + "".join(rng.choices(tokens, k=rng.randint(0, 9))) for _ in range(20_000)]
-    assert_parameters(spark, deliver(tmp_path, "activity_log", [{"event_id": n, "page_url": u} for n, u in enumerate(urls)]))
+    events = [{"event_id": n, "page_url": url} for n, url in enumerate(urls)]
+    assert_parameters(spark, deliver(tmp_path, "activity_log", events))
 
 
 @pytest.mark.parametrize(

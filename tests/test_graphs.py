@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, rows_of
 
 
 def frame(spark, rows, *names):
-    return spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in zip(names, zip(*rows))}))
+    columns = [pa.array(values, pa.int64()) for values in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, names=names))
 
 
 def shuffled(parents, seed):
@@ -25,10 +26,11 @@ def shuffled(parents, seed):
     return {ids[node]: None if parent is None else ids[parent] for node, parent in parents.items()}
 
 
+LOOP_STARTS_AND_SIZES = [(0, 1), (1, 2), (3, 4), (7, 6), (13, 37)]
 HIERARCHIES = {
     "deep chain": shuffled({n: n - 1 if n else None for n in range(300)}, 1),
     "loops of many lengths with tails": shuffled(
-        {start + n: start + (n + 1) % size for start, size in [(0, 1), (1, 2), (3, 4), (7, 6), (13, 37)] for n in range(size)}
+        {start + n: start + (n + 1) % size for start, size in LOOP_STARTS_AND_SIZES for n in range(size)}
         | {n: n - 1 for n in range(50, 60)}
         | {60: 0, 61: 4, 62: 63},
         2,
@@ -49,7 +51,7 @@ def path_from(node, parents):
 def test_roots(spark, shape):
     parents = HIERARCHIES[shape]
     walks = {node: path_from(node, parents) for node in parents}
-    expected = [(node, None, None) if loops else (node, path[-1], len(path) - 1) for node, (path, loops) in walks.items()]
+    expected = [(n, None, None) if loops else (n, path[-1], len(path) - 1) for n, (path, loops) in walks.items()]
     assert_same_rows(find_roots(frame(spark, parents.items(), "node", "parent"), "node", "parent"), expected)
 
 
@@ -61,8 +63,9 @@ def test_subtree_totals(spark, shape):
         for ancestor in path_from(node, parents)[0]:
             sizes[ancestor] += 1
             sums[ancestor] += node * 10**12
-    nodes = frame(spark, parents.items(), "node", "parent").withColumns({"size": F.lit(1), "sum": F.col("node") * 10**12})
-    assert_same_rows(subtree_totals(nodes, "node", "parent", ["size", "sum"]), [(n, sizes[n], sums[n]) for n in parents])
+    measures = {"size": F.lit(1), "sum": F.col("node") * 10**12}
+    nodes = frame(spark, parents.items(), "node", "parent").withColumns(measures)
+    assert_same_rows(subtree_totals(nodes, "node", "parent", list(measures)), [(n, sizes[n], sums[n]) for n in parents])
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
@@ -92,9 +95,11 @@ def pairs_by_hand(baskets, min_baskets):
 @pytest.mark.parametrize("min_baskets", [1, 2, 3, 5])
 def test_frequent_pairs_are_exact_among_baskets_of_all_sizes(spark, min_baskets):
     rng = random.Random(min_baskets)
-    baskets = [rng.sample(range(60), size) for size in [50, 40, 40, 30, 12, 12, 9] + [rng.randint(1, 6) for _ in range(60)]]
+    sizes = [50, 40, 40, 30, 12, 12, 9] + [rng.randint(1, 6) for _ in range(60)]
+    baskets = [rng.sample(range(60), size) for size in sizes]
     contents = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item")
-    assert_same_rows(frequent_pairs(contents, min_baskets, large_basket=5, block_items=4), pairs_by_hand(baskets, min_baskets))
+    pairs = frequent_pairs(contents, min_baskets, large_basket=5, block_items=4)
+    assert_same_rows(pairs, pairs_by_hand(baskets, min_baskets))
 
 
 def test_two_baskets_with_the_whole_catalogue_are_never_paired(spark):

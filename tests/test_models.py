@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from tallyhouse.models import recommendations
 from tallyhouse.models.demand import demand_forecast
 from tallyhouse.models.disputes import dispute_risk, payment_drift
 from tallyhouse.models.recommendations import product_recommendations
@@ -15,17 +16,21 @@ from tests.support import assert_same_rows, deliver, rows_of, run_sql
 CUTOFF = datetime(2024, 4, 15)
 LATER_CAPTURES = "FROM payments WHERE payment_kind = 'capture' AND paid_at >= '2024-04-15'"
 PURCHASES = """
-    SELECT DISTINCT account_id, product_id, placed_at < '2024-04-15' FROM checkouts JOIN checkout_lines USING (checkout_id)
+    SELECT DISTINCT account_id, product_id, placed_at < '2024-04-15'
+    FROM checkouts JOIN checkout_lines USING (checkout_id)
     WHERE quantity > 0 AND account_id IS NOT NULL AND product_id IS NOT NULL"""
 DAILY_UNITS = """
     SELECT product_id, placed_at::DATE, sum(quantity)::BIGINT
     FROM checkouts JOIN (SELECT DISTINCT * FROM checkout_lines) USING (checkout_id)
     WHERE quantity > 0 AND product_id IS NOT NULL GROUP BY ALL"""
 BUYERS = """
-    SELECT account_id, count(*), (SELECT max(placed_at)::DATE FROM checkouts) - max(placed_at)::DATE, coalesce(sum(units), 0)::BIGINT
+    SELECT account_id, count(*), (SELECT max(placed_at)::DATE FROM checkouts) - max(placed_at)::DATE,
+           coalesce(sum(units), 0)::BIGINT
     FROM checkouts
-    LEFT JOIN (SELECT checkout_id, sum(quantity) AS units FROM (SELECT DISTINCT * FROM checkout_lines) WHERE quantity > 0 GROUP BY 1)
-        USING (checkout_id)
+    LEFT JOIN (
+        SELECT checkout_id, sum(quantity) AS units FROM (SELECT DISTINCT * FROM checkout_lines)
+        WHERE quantity > 0 GROUP BY checkout_id
+    ) USING (checkout_id)
     WHERE account_id IS NOT NULL GROUP BY account_id"""
 
 
@@ -37,12 +42,14 @@ def test_dispute_risk_ranks_and_is_calibrated_on_later_captures(spark, samples,
     assert set(risks) == set(labels)
     sound, disputed = (np.array([risks[key] for key in labels if labels[key] == label]) for label in (0, 1))
     assert (disputed[:, None] > sound).mean() >= least_area
-    assert np.concatenate([sound, disputed]).mean() == pytest.approx(len(disputed) / (len(sound) + len(disputed)), abs=0.05)
+    labelled = np.concatenate([sound, disputed])
+    assert labelled.mean() == pytest.approx(len(disputed) / len(labelled), abs=0.05)
 
 
 def test_dispute_risk_scores_every_awkward_capture_and_ignores_its_label(spark, awkward, awkward_rows, tmp_path):
     scores = rows_of(dispute_risk(spark, awkward, tmp_path / "store"))
-    assert_same_rows([row[:2] for row in scores], run_sql(f"SELECT DISTINCT payment_id, paid_at {LATER_CAPTURES}", awkward))
+    later = run_sql(f"SELECT DISTINCT payment_id, paid_at {LATER_CAPTURES}", awkward)
+    assert_same_rows([row[:2] for row in scores], later)
     assert all(0 <= risk <= 1 for *_, risk in scores)
     assert list(tmp_path.glob("store/model-*/metadata"))
     relabelled = [row | {"disputed": 1} if row["paid_at"] >= CUTOFF else row for row in awkward_rows["payments"]]
@@ -52,7 +59,8 @@ def test_dispute_risk_scores_every_awkward_capture_and_ignores_its_label(spark,
 
 @pytest.mark.parametrize(("label", "risk"), [(0, 0.0), (1, 1.0), (None, 0.0)])
 def test_dispute_risk_without_both_labels_is_the_disputed_share(spark, tmp_path, label, risk):
-    past = [{"payment_id": n, "payment_kind": "capture", "paid_at": datetime(2024, 4, 1), "disputed": label} for n in range(3)]
+    capture = {"payment_kind": "capture", "paid_at": datetime(2024, 4, 1), "disputed": label}
+    past = [capture | {"payment_id": n} for n in range(3)]
     deliver(tmp_path, "payments", [*past, {"payment_id": 9, "payment_kind": "capture", "paid_at": CUTOFF}])
     assert rows_of(dispute_risk(spark, str(tmp_path))) == [(9, CUTOFF, risk)]
 
@@ -88,7 +96,8 @@ def test_segment_measures_of_awkward_buyers(spark, awkward):
 @pytest.mark.parametrize("n_kinds", [1, 3, 5, 6])
 def test_few_kinds_of_buyer_use_all_the_segments_they_can(spark, tmp_path, n_kinds):
     accounts = [account for account in range(3 * n_kinds) for _ in range(1 + account % n_kinds)]
-    deliver(tmp_path, "checkouts", [{"checkout_id": n, "account_id": a, "placed_at": CUTOFF} for n, a in enumerate(accounts)])
+    checkouts = [{"checkout_id": n, "account_id": account, "placed_at": CUTOFF} for n, account in enumerate(accounts)]
+    deliver(tmp_path, "checkouts", checkouts)
     rows = rows_of(buyer_segments(spark, deliver(tmp_path, "checkout_lines", [])))
     assert len({(row[1], row[4]) for row in rows}) == n_kinds
     assert {row[4] for row in rows} == set(range(min(n_kinds, 5)))
@@ -115,22 +124,29 @@ def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, samples
     lists, before, after = checked_lists(spark, str(samples / scale))
     buyers = Counter(product for own in before.values() for product in own)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {account: [product for product in best_sellers if product not in own][:5] for account, own in before.items()}
+    baseline = {account: [each for each in best_sellers if each not in own][:5] for account, own in before.items()}
     hits, baseline_hits = (sum(not after[a].isdisjoint(offers[a]) for a in before) for offers in (lists, baseline))
     assert hits >= least_gain * baseline_hits
 
 
-def test_recommendations_ignore_later_checkouts_and_how_work_is_divided(spark, awkward, awkward_rows, tmp_path, request):
+def test_lists_ignore_later_checkouts_and_how_work_is_divided(spark, awkward, awkward_rows, tmp_path, request):
     lists, *_ = checked_lists(spark, awkward)
     deliver(tmp_path, "checkouts", [row for row in awkward_rows["checkouts"] if row["placed_at"] < CUTOFF])
     request.getfixturevalue("as_if_large")
     assert checked_lists(spark, deliver(tmp_path, "checkout_lines", awkward_rows["checkout_lines"]))[0] == lists
 
 
+def test_lists_do_not_depend_on_where_a_history_is_cut(spark, awkward, monkeypatch):
+    lists, *_ = checked_lists(spark, awkward)
+    monkeypatch.setattr(recommendations, "STRETCH", 3)
+    assert checked_lists(spark, awkward)[0] == lists
+
+
 def test_an_account_with_nearly_everything_is_offered_the_rest(spark, tmp_path):
     owned = {1: range(58), 2: range(60), 3: [0], 4: range(1, 58)}
-    deliver(tmp_path, "checkouts", [{"checkout_id": a, "account_id": a, "placed_at": datetime(2024, 4, 1)} for a in owned])
-    lines = [{"checkout_id": a, "line_no": p, "product_id": p, "quantity": 1} for a, products in owned.items() for p in products]
+    placed_at = datetime(2024, 4, 1)
+    deliver(tmp_path, "checkouts", [{"checkout_id": a, "account_id": a, "placed_at": placed_at} for a in owned])
+    lines = [{"checkout_id": a, "line_no": p, "product_id": p, "quantity": 1} for a in owned for p in owned[a]]
     lists, *_ = checked_lists(spark, deliver(tmp_path, "checkout_lines", lines))
     assert (sorted(lists[1]), lists[2], sorted(lists[4])) == ([58, 59], [], [0, 58, 59])
 

@@ -19,6 +19,7 @@ from tallyhouse.operators.trailing import look_back
 from tests.support import assert_same_rows, rows_of, settings
 
 START = datetime(2024, 3, 1)
+RANKS = (F.rank, F.dense_rank)
 
 
 def frame(spark, **columns):
@@ -30,10 +31,14 @@ def random_keys(rng, n):
     return [rng.choice([None, "hot", "hot", f"quiet{rng.randrange(30)}"]) for _ in range(n)]
 
 
-def timeline(spark, seed, n, first_id=0):
+def timeline(spark, seed, n):
     rng = random.Random(seed)
-    times = [rng.choice([None, START, *(START + timedelta(minutes=rng.randrange(40)) for _ in range(6))]) for _ in range(n)]
-    rows = list(zip(random_keys(rng, n), times, range(first_id, first_id + n)))
+
+    def time():
+        return rng.choice([None, START, *(START + timedelta(minutes=rng.randrange(40)) for _ in range(6))])
+
+    times = [time() for _ in range(n)]
+    rows = list(zip(random_keys(rng, n), times, range(n)))
     return rows, spark.createDataFrame(rows, "key string, time timestamp_ntz, id bigint")
 
 
@@ -43,7 +48,8 @@ def test_every_measure_matches_a_walk_through_the_rows(spark, at_both_sizes):
     # Values are rare, so that some slices have none and must pass on what they were handed.
     values = [rng.randrange(100) if rng.random() < 0.03 else None for _ in range(600)]
     value = F.col("value")
-    result = Ordered.of(frame(spark, key=keys, time=times, id=range(600), value=values), ["key"], ["time", "id"]).with_measures(
+    rows = frame(spark, key=keys, time=times, id=range(600), value=values)
+    result = Ordered.of(rows, ["key"], ["time", "id"]).with_measures(
         number=ordered.row_number(),
         so_far=ordered.running_sum(value),
         in_all=ordered.total(value),
@@ -63,14 +69,18 @@ def test_every_measure_matches_a_walk_through_the_rows(spark, at_both_sizes):
         for place, row_id in enumerate(ids):
             last = next((v for v in reversed(own[: place + 1]) if v is not None), None)
             upcoming = next((v for v in own[place:] if v is not None), None)
-            expected.append((row_id, place + 1, so_far[place], in_all, last, upcoming, [None, *ids][place], [*ids, None][place + 1]))
-    assert_same_rows(result.rows.select("id", "number", "so_far", "in_all", "last", "next", "before.id", "after.id"), expected)
+            before, after = [None, *ids][place], [*ids, None][place + 1]
+            expected.append((row_id, place + 1, so_far[place], in_all, last, upcoming, before, after))
+    measured = result.rows.select("id", "number", "so_far", "in_all", "last", "next", "before.id", "after.id")
+    assert_same_rows(measured, expected)
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread(spark):
     is_hot = F.col("id") < 100_000
-    rows = spark.range(300_000).select("id", F.when(is_hot, -1).otherwise(F.col("id") / 10).cast("int").alias("key"), F.lit(0).alias("time"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    key = F.when(is_hot, -1).otherwise(F.col("id") / 10).cast("int")
+    rows = spark.range(300_000).withColumns({"key": key, "time": F.lit(0)})
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
         numbered = Ordered.of(rows, ["key"], ["time", "id"]).with_measures(number=ordered.row_number()).rows
         tasks = numbered.groupBy(F.spark_partition_id()).agg(
             F.count("*").alias("n_rows"), F.count_if(is_hot & (F.col("number") != F.col("id") + 1)).alias("n_wrong")
@@ -89,9 +99,12 @@ def test_without_a_hot_key_the_plan_is_a_plain_window(spark):
 
 def test_ranks_match_sparks_own_windows(spark, at_both_sizes):
     rng = random.Random(2)
-    rows = frame(spark, key=random_keys(rng, 403), id=range(403), score=[rng.choice([None, 5, 5, 5, rng.randrange(20)]) for _ in range(403)])
+    keys, scores = random_keys(rng, 403), [rng.choice([None, 5, 5, 5, rng.randrange(20)]) for _ in range(403)]
+    rows = frame(spark, key=keys, id=range(403), score=scores)
     by_score, by_row = Window.partitionBy("key").orderBy("score"), Window.partitionBy("key").orderBy("score", "id")
-    expected = rows.select("*", F.row_number().over(by_row), F.rank().over(by_score), F.dense_rank().over(by_score), F.ntile(7).over(by_row))
+    expected = rows.select(
+        "*", F.row_number().over(by_row), *(rank().over(by_score) for rank in RANKS), F.ntile(7).over(by_row)
+    )
     assert_same_rows(rank_within(rows, ["key"], F.col("score"), "id", tiles=7), expected)
 
 
@@ -167,7 +180,8 @@ def test_look_back_includes_both_ends_and_all_ties(spark, at_both_sizes):
         inside = [(t, i) for k, t, i in known if k == key and i % 2 == 0 and time - span <= t <= time]
         so_far = sum(i for k, t, i in known if k == key and (t, i) <= (time, row_id))
         times = [t for t, _ in inside]
-        expected.append((row_id, len(inside), min(times, default=None), max(times, default=None), sum(i for _, i in inside), so_far))
+        first, last = min(times, default=None), max(times, default=None)
+        expected.append((row_id, len(inside), first, last, sum(i for _, i in inside), so_far))
     result = look_back(events, ["key"], "time", "id", span, counts=F.col("id") % 2 == 0, amount="id")
     assert_same_rows(result.drop("key", "time"), expected)
 
@@ -176,6 +190,11 @@ def test_look_back_includes_both_ends_and_all_ties(spark, at_both_sizes):
 def test_interval_join_matches_all_pairs_by_hand(spark, at_both_sizes, minutes):
     (earlier, left), (later, right) = timeline(spark, 7, 200), timeline(spark, 8, 200)
     span = timedelta(minutes=minutes)
-    expected = [(a, b) for key, t, a in earlier for other, u, b in later if key and t and u and key == other and t <= u <= t + span]
+    expected = [
+        (a, b)
+        for key, t, a in earlier
+        for other, u, b in later
+        if key and t and u and key == other and t <= u <= t + span
+    ]
     joined = temporal.interval_join(left.toDF("key", "t", "a"), right.toDF("key", "u", "b"), ["key"], "t", "u", span)
     assert_same_rows(joined.select("a", "b"), expected)

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from tallyhouse.jobs import JOBS, keeps_tables
+from tallyhouse.operators.ranking import one_per_key
+from tallyhouse.sources.catalog import read_table
 from tests.support import settings
 
+TRIMMED_BEFORE_SHUFFLE = r"Exchange .*\n.*WindowGroupLimit .*Partial"
 ITERATIVE = {
     *("referral_roots", "device_clusters", "duplicate_accounts", "category_rollup", "basket_pairs"),
     *("buyer_segments", "demand_forecast"),
@@ -38,21 +41,31 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, as_if_large, awkward, na
     ],
 )
 def test_filters_reach_the_scan(spark, awkward, name, pushed):
-    assert any(pushed in filters for filters in re.findall(r"PushedFilters: (.*?), ReadSchema", plan_of(spark, name, awkward)))
+    scans = re.findall(r"PushedFilters: (.*?), ReadSchema", plan_of(spark, name, awkward))
+    assert any(pushed in filters for filters in scans)
 
 
-@pytest.mark.parametrize("name", ["event_gaps", "running_event_values", "distinct_counts", "cohort_retention", "value_histogram"])
+@pytest.mark.parametrize(
+    "name", ["event_gaps", "running_event_values", "distinct_counts", "cohort_retention", "value_histogram"]
+)
 def test_the_long_text_columns_of_the_log_are_not_read(spark, awkward, name):
     assert not re.search("ReadSchema: .*(props|page_url)", plan_of(spark, name, awkward))
 
 
-@pytest.mark.parametrize("name", ["lines_shipped", "net_prices", "order_price_bands", "clean_titles", "vector_measures", "largest_orders"])
+@pytest.mark.parametrize(
+    "name", ["lines_shipped", "net_prices", "order_price_bands", "clean_titles", "vector_measures", "largest_orders"]
+)
 def test_row_by_row_jobs_do_not_shuffle(spark, awkward, name):
     assert "Exchange" not in plan_of(spark, name, awkward)
 
 
 def test_groups_are_trimmed_to_their_top_rows_before_the_shuffle(spark, awkward):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(spark, "largest_orders_per_customer", awkward))
+    assert re.search(TRIMMED_BEFORE_SHUFFLE, plan_of(spark, "largest_orders_per_customer", awkward))
+
+
+def test_copies_collapse_before_the_shuffle(spark, awkward):
+    events = one_per_key(read_table(spark, awkward, "activity_log"), "event_id")
+    assert re.search(TRIMMED_BEFORE_SHUFFLE, events._jdf.queryExecution().executedPlan().toString())
 
 
 def test_checkouts_meet_small_rates_without_being_shuffled(spark, awkward):

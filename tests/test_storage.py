@@ -16,6 +16,7 @@ from tallyhouse.plans.sales.quality import check_order_feeds
 from tallyhouse.sources.exchange import FORMAT_OPTIONS, read_export, write_export
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.stored import MergedTable, StoredTable
+from tallyhouse.sources.versions import Versions
 from tallyhouse.sources.workspace import Scratch, shared_folder
 from tests.support import assert_matches_sql, assert_same_rows, deliver, rows_of, run_sql, settings
 
@@ -39,7 +40,7 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, tmp_path):
     table.replace(opened.select((F.col("id") + 10).alias("id")))
     assert_same_rows(opened, [(0,), (1,)])
     assert_same_rows(table.read(), [(10,), (11,)])
-    (unused,) = table.unused_folders()
+    (unused,) = Versions(spark, tmp_path).unused_folders()
     assert all(unused in file for file in opened.inputFiles())
 
 
@@ -141,7 +142,8 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_pat
         return {"event_id": event_id, "account_id": 1, "event_time": happened, "received_at": received}
 
     march_1, march_2, april_2 = datetime(2024, 3, 1), datetime(2024, 3, 2), datetime(2024, 4, 2)
-    rows = [event(1, march_1, march_1), event(2, march_2, march_2), event(3, march_1, april_2), event(4, april_2, april_2)]
+    rows = [event(1, march_1, march_1), event(2, march_2, march_2)]
+    rows += [event(3, march_1, april_2), event(4, april_2, april_2)]
     data_dir = deliver(tmp_path / "data", "activity_log", rows)
     expected = [(date(2024, 3, 1), None, 2, 1, 1), (date(2024, 3, 2), None, 1, 1, 0), (date(2024, 4, 2), None, 1, 1, 1)]
     for _ in range(2):
@@ -155,7 +157,8 @@ def test_a_change_log_may_be_merged_in_parts_and_again(spark, awkward, awkward_r
     updates = awkward_rows["account_updates"]
     for number, part in enumerate([updates[0::2], updates[1::2], updates]):
         deliver(tmp_path / str(number), "accounts", awkward_rows["accounts"])
-        merged = merge_account_updates(spark, deliver(tmp_path / str(number), "account_updates", part), tmp_path / "store")
+        data_dir = deliver(tmp_path / str(number), "account_updates", part)
+        merged = merge_account_updates(spark, data_dir, tmp_path / "store")
         if number:
             assert_matches_sql(merged, expected_sql(merge_account_updates), awkward)
 
@@ -173,12 +176,14 @@ def test_partner_files_may_be_loaded_in_parts_and_again(spark, awkward, awkward_
 
 def test_feed_checks_store_the_keys_of_failing_rows(spark, tmp_path):
     line = {"checkout_id": 1, "line_no": 1, "product_id": 7, "quantity": 2, "unit_cents": 50}
-    deliver(tmp_path, "checkout_lines", [line, line, line, line | {"checkout_id": 9, "product_id": 8, "quantity": None}])
+    stray_line = line | {"checkout_id": 9, "product_id": 8, "quantity": None}
+    deliver(tmp_path, "checkout_lines", [line, line, line, stray_line])
     deliver(tmp_path, "checkouts", [{"checkout_id": 1, "total_cents": 99}, {"checkout_id": 2, "account_id": 5}])
     deliver(tmp_path, "products", [{"product_id": 7}])
     check_order_feeds(spark, deliver(tmp_path, "accounts", []), tmp_path / "store")
+    failures = StoredTable(spark, tmp_path / "store/failures").read()
     assert_same_rows(
-        StoredTable(spark, tmp_path / "store/failures").read().select("check_name", "checkout_id", "line_no", "n_failed"),
+        failures.select("check_name", "checkout_id", "line_no", "n_failed"),
         [
             ("repeated_line", 1, 1, 2),
             ("line_missing_value", 9, 1, 1),

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -45,7 +46,13 @@ def forget_last_batch(store):
 
 def event(event_id, event_type, minutes):
     time = NOON + timedelta(minutes=minutes)
-    return {"event_id": event_id, "account_id": 1, "product_id": 1, "event_type": event_type, "event_time": time, "received_at": time}
+    ids = {"event_id": event_id, "account_id": 1, "product_id": 1}
+    return ids | {"event_type": event_type, "event_time": time, "received_at": time}
+
+
+def run_after(job, spark, folder, *events):
+    """Deliver one more file of events, and resume the job."""
+    return job(spark, deliver(folder, "activity_log", events), folder / "store")
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=name_of)
@@ -77,7 +84,8 @@ def test_a_failure_between_two_tables_counts_nothing_twice(spark, awkward_rows,
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", 1)
-    assert_matches_sql(ingestion.deduplicate_events(spark, awkward, tmp_path), expected_sql(ingestion.deduplicate_events), awkward)
+    job = ingestion.deduplicate_events
+    assert_matches_sql(job(spark, awkward, tmp_path), expected_sql(job), awkward)
     assert len(list(tmp_path.glob("progress/events/commits/[0-9]*"))) == 3
 
 
@@ -104,30 +112,29 @@ def test_side_outputs_hold_their_rows_whole(spark, awkward, tmp_path):
         "late/late_rows": "received_at > date_trunc('hour', event_time) + INTERVAL 70 MINUTE",
     }
     for folder, condition in outputs.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / folder)), run_sql(f"FROM activity_log WHERE {condition}", awkward))
+        expected = run_sql(f"FROM activity_log WHERE {condition}", awkward)
+        assert_same_rows(spark.read.parquet(str(tmp_path / folder)), expected)
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     first = [event(1, "view", 0), event(2, "purchase", 60)]
-    assert journeys.account_sessions(spark, deliver(tmp_path, "activity_log", first), tmp_path / "store").count() == 2
-    joined = journeys.account_sessions(spark, deliver(tmp_path, "activity_log", [event(3, "view", 30)]), tmp_path / "store")
+    assert run_after(journeys.account_sessions, spark, tmp_path, *first).count() == 2
+    joined = run_after(journeys.account_sessions, spark, tmp_path, event(3, "view", 30))
     assert_same_rows(joined, [(1, NOON, NOON + timedelta(hours=1), 3, 1)])
 
 
 def test_a_late_view_moves_the_funnel_earlier_and_later_events_are_forgotten(spark, tmp_path):
     steps = ["click", "purchase", "view", "click", "purchase", "view", "click", "purchase"]
     first = [event(n, step, n) for n, step in enumerate(steps)]
-    journeys.purchase_funnel(spark, deliver(tmp_path, "activity_log", first), tmp_path / "store")
+    run_after(journeys.purchase_funnel, spark, tmp_path, *first)
     assert StoredTable(spark, tmp_path / "store/progress_events").read().count() == 5
-    moved = journeys.purchase_funnel(spark, deliver(tmp_path, "activity_log", [event(9, "view", -1)]), tmp_path / "store")
+    moved = run_after(journeys.purchase_funnel, spark, tmp_path, event(9, "view", -1))
     assert_same_rows(moved, [(1, NOON - timedelta(minutes=1), NOON, NOON + timedelta(minutes=1), "purchase")])
     assert StoredTable(spark, tmp_path / "store/progress_events").read().count() == 3
 
 
 def test_an_hour_is_published_once_when_it_is_final(spark, tmp_path):
-    def run(*rows):
-        return health.feed_health(spark, deliver(tmp_path, "activity_log", rows), tmp_path / "store")
-
+    run = partial(run_after, health.feed_health, spark, tmp_path)
     assert_same_rows(run(event(1, "view", 0), event(2, "view", 119)), [])
     noon = (NOON, 4, 0, 3, True)
     assert_same_rows(run(*(event(n, "error", 59) for n in (3, 4, 5)), event(6, None, 120)), [noon])
