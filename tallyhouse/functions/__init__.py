@@ -1 +1 @@
-"""Column expressions. All but Unicode normalization are built from Spark's own functions and stay in the JVM."""
+"""Row-by-row work. All but Unicode normalization is built from Spark's own functions and stays in the JVM."""

@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     links = scratch.save(_simple_graph(edges))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
-        leaders = scratch.save(_choose_leaders(links, seed=len(merges)))
+        leaders = scratch.save(_choose_leaders(links, pass_no=len(merges)))
         half_moved = lookup_join(links, leaders.toDF("a", "leader_a"), ["a"]).select("leader_a", "b")
         moved = lookup_join(half_moved, leaders.toDF("b", "leader_b"), ["b"]).select("leader_a", "leader_b")
         older, links = links, scratch.save(_simple_graph(moved))
@@ -69,10 +69,11 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _choose_leaders(links: DataFrame, pass_no: int) -> DataFrame:
+    def place(node: str) -> Column:
+        # The first pass takes the nodes in their own order, in which a star around its least node collapses at once.
+        return F.xxhash64(F.lit(pass_no), node) if pass_no else F.col(node)
 
-    first_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
+    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", draw("leader")).alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", place("leader")).alias("leader"))

@@ -134,6 +134,6 @@ def _spread(
 
     # The partition number parts identical rows. Unlike a random number, it is the same when a task is retried.
     hashable = [name for name, data_type in salted.dtypes if "map<" not in data_type and "variant" not in data_type]
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_pieces)
+    one_salt = F.when(n_pieces > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_pieces)).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces - 1))
     return with_salt(salted, one_salt), with_salt(copied, all_salts)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import with_values
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.statistics import SKETCH_BITS
 from tallyhouse.sources.catalog import read_table
@@ -77,8 +78,5 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def _visits(spark: SparkSession, data_dir: str, visitor: str) -> DataFrame:
-    return (
-        read_table(spark, data_dir, "activity_log")
-        .filter(F.col(visitor).isNotNull() & F.col("event_time").isNotNull())
-        .select(visitor, day_of("event_time").alias("day"))
-    )
+    events = with_values(read_table(spark, data_dir, "activity_log"), visitor, "event_time")
+    return events.select(visitor, day_of("event_time").alias("day"))

@@ -3,6 +3,7 @@
 Every job is a function of ``(spark, data_dir, store)``. It works off the files that have arrived since it last
 ran, stops, and returns its stored result. Its tables and its progress lie in ``store``, so calling it again with the
 same folder resumes the stream, after a failure too. Without ``store``, it starts afresh in a new folder.
+What is stored depends on the job's other parameters, so changing one of them calls for a new ``store``.
 
 Unless a job says otherwise, no row is dropped for being late, and the result doesn't depend on the order of
 arrival or on how the files fall into micro-batches.

@@ -42,7 +42,7 @@ PROPERTIES = [
 ]
 ADDRESSES = [
     *(None, "", "?", "/a", "/a?", "/a#b?c=1", "/a?b=1#c=2", "/a?b=1&&b=2&", "/a?=&=x&y=&z", "/a?b=c=d?e"),
-    "no url?a b= c",
+    *("no url?a b= c", "/a?utm_source=mail"),
     *("/a?x=%41%2b+%2541", "/a?x=100%&y=%4&z=%zz%%41", "/a?%3D=%26", "/a?x=%C3%A9é%c3", "/a?x=%F0%9F%8E%81%F0%9F%8E"),
     *("/a?x=%ED%A0%80%ed%bf", "/a?x=%C0%80%E0%80%80%F4%90%80%80%FF", "/a?x=%E2%82é", "/a?x=a\nb&y=%00", "/a?x=%-1%+1"),
     "/a?" + "&".join(f"p{n}={n}" for n in range(300)),

@@ -4,13 +4,15 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, deliver, settings
+from tests.support import AS_IF_LARGE, deliver, plan_text, settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -29,6 +31,25 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all that the test writes as Parquet or fetches, in streams and iterations too."""
+    recorded = []
+    write, fetch = DataFrameWriter.parquet, DataFrame.toArrow
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        recorded.append(plan_text(writer._df))
+        write(writer, path)
+
+    def record_and_fetch(rows: DataFrame) -> pa.Table:
+        recorded.append(plan_text(rows))
+        return fetch(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(DataFrame, "toArrow", record_and_fetch)
+    return recorded
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with settings(spark, AS_IF_LARGE):

@@ -36,6 +36,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, before adaptive execution changes it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def as_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table, with null in every column that they leave out."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))

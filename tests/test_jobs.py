@@ -1,9 +1,11 @@
 """Every job against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from tallyhouse.jobs import JOBS, expected_sql
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, rows_of, settings
 
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
@@ -25,10 +27,17 @@ def test_sample_tables(spark, samples, name):
     assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(JOBS[name]), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, as_if_large, awkward, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, as_if_large, plans, awkward, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(JOBS[name](spark, awkward), expected_sql(JOBS[name]), awkward)
+        result = JOBS[name](spark, awkward)
+        if name in WITH_SQL:
+            assert_matches_sql(result, expected_sql(JOBS[name]), awkward)
+        else:
+            assert rows_of(result)
+    # No step of any job pairs all rows, and only one job leaves the JVM.
+    assert plans and not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
+    assert ("ArrowEvalPython" in "".join(plans)) == (name == "normalized_texts")
 
 
 @pytest.mark.parametrize("name", JOBS)

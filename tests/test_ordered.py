@@ -16,7 +16,7 @@ from tallyhouse.operators.ranking import rank_within, top_k
 from tallyhouse.operators.search import count_leading
 from tallyhouse.operators.skew import find_hot_keys, grid_join, lookup_join
 from tallyhouse.operators.trailing import look_back
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, plan_text, rows_of, settings
 
 START = datetime(2024, 3, 1)
 RANKS = (F.rank, F.dense_rank)
@@ -93,7 +93,7 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread(spark):
 def test_without_a_hot_key_the_plan_is_a_plain_window(spark):
     rows = spark.range(50_000).select("id", (F.col("id") % 100).alias("key"))
     numbered = Ordered.of(rows, ["key"], ["id"]).with_measures(number=ordered.row_number()).rows
-    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(numbered)
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 

@@ -4,29 +4,17 @@ import re
 
 import pytest
 
-from tallyhouse.jobs import JOBS, keeps_tables
+from tallyhouse.jobs import JOBS
 from tallyhouse.operators.ranking import one_per_key
 from tallyhouse.sources.catalog import read_table
-from tests.support import settings
+from tests.support import plan_text, settings
 
 TRIMMED_BEFORE_SHUFFLE = r"Exchange .*\n.*WindowGroupLimit .*Partial"
-ITERATIVE = {
-    *("referral_roots", "device_clusters", "duplicate_accounts", "category_rollup", "basket_pairs"),
-    *("buyer_segments", "demand_forecast"),
-}
-SINGLE_PLAN = [name for name, job in JOBS.items() if not keeps_tables(job) and name not in ITERATIVE]
 
 
 def plan_of(spark, name, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return JOBS[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("name", SINGLE_PLAN)
-def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, as_if_large, awkward, name):
-    plan = plan_of(spark, name, awkward)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert ("ArrowEvalPython" in plan) == (name == "normalized_texts")
+        return plan_text(JOBS[name](spark, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -65,7 +53,7 @@ def test_groups_are_trimmed_to_their_top_rows_before_the_shuffle(spark, awkward)
 
 def test_copies_collapse_before_the_shuffle(spark, awkward):
     events = one_per_key(read_table(spark, awkward, "activity_log"), "event_id")
-    assert re.search(TRIMMED_BEFORE_SHUFFLE, events._jdf.queryExecution().executedPlan().toString())
+    assert re.search(TRIMMED_BEFORE_SHUFFLE, plan_text(events))
 
 
 def test_checkouts_meet_small_rates_without_being_shuffled(spark, awkward):
