@@ -13,7 +13,7 @@ from tallyhouse.functions.nulls import with_values
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.statistics import SKETCH_BITS
 from tallyhouse.sources.catalog import read_table
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import MergedTable
 from tallyhouse.sources.workspace import store_folder
 
 
@@ -56,10 +56,17 @@ def rolling_active_accounts(spark: SparkSession, data_dir: str, spans: Sequence[
 
 
 def device_reach(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store a sketch of each day's devices, and from these alone estimate the devices of each day, week and month."""
-    sketches = StoredTable(spark, f"{store_folder(spark, store, 'device-reach')}/daily_sketches")
+    """Store a sketch of each day's devices, and from these alone estimate the devices of each day, week and month.
+
+    New sketches are merged into the stored ones. No device counts twice, so the log may come in parts, or again.
+    """
+    sketches = MergedTable(
+        spark,
+        f"{store_folder(spark, store, 'device-reach')}/daily_sketches",
+        lambda rows: rows.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch")),
+    )
     daily = _visits(spark, data_dir, "device_id").groupBy("day")
-    sketches.replace(daily.agg(F.hll_sketch_agg("device_id", SKETCH_BITS).alias("sketch")))
+    sketches.merge(daily.agg(F.hll_sketch_agg("device_id", SKETCH_BITS).alias("sketch")))
     return reach_by_period(sketches.read())
 
 

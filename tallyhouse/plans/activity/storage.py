@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, moment
-from tallyhouse.operators.ranking import one_per_key
+from tallyhouse.operators.increments import unseen_rows
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable, days_of
 from tallyhouse.sources.workspace import store_folder
@@ -17,11 +17,12 @@ def archive_events(
 ) -> DataFrame:
     """Archive every event once, whole, under the day on which it happened; return ``day`` from its folder alone.
 
-    Events without a time get a folder of their own.
+    Events without a time get a folder of their own. Only events that the archive lacks are written, so the log may
+    be given in parts, or again, and what has since been dropped from it stays archived.
     """
     archive = StoredTable(spark, f"{store_folder(spark, store, 'archive')}/events", day_column="event_date")
-    events = one_per_key(read_table(spark, data_dir, "activity_log"), "event_id")
-    archive.replace(events.withColumn("event_date", day_of("event_time")))
+    events = read_table(spark, data_dir, "activity_log").withColumn("event_date", day_of("event_time"))
+    archive.append(unseen_rows(events, archive, "event_id", "event_date"))
     return archive.read(days=[day.isoformat()]).select(
         "event_id", "event_date", "account_id", "event_type", "event_time", "received_at", "page_url"
     )

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.ranking import latest_per_key, one_per_key
-from tallyhouse.sources.stored import MergedTable, StoredTable, days_of
+from tallyhouse.operators.increments import unseen_rows
+from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.sources.stored import MergedTable, StoredTable
 
 # Every batch adds a folder to each day that it touches. A day with more than this many is rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
@@ -73,7 +74,7 @@ class SeenEvents:
     """Every event of a stream once, stored by a day that all its copies share.
 
     A batch is compared only with the days that it touches. So a copy is recognized however late it comes, yet
-    there is no state that grows with the whole history, and a flood of copies collapses before the shuffle.
+    there is no state that grows with the whole history.
     """
 
     def __init__(self, stream: DataFrame, path: str, day: str):
@@ -90,22 +91,17 @@ class SeenEvents:
         def write(batch: DataFrame, batch_id: int) -> None:
             if self.table.has_batch(batch_id):
                 return
+            new_events = unseen_rows(batch, self.table, "event_id", self._day)
             if on_new is None:
-                self.table.append(self._unseen(batch), batch_id)
+                self.table.append(new_events, batch_id)
             else:
-                with cached(self._unseen(batch)) as new_events:
+                with cached(new_events):
                     on_new(new_events, batch_id)
                     self.table.append(new_events, batch_id)
             self.table.compact_days(MAX_FOLDERS_PER_DAY)
 
         return self._stream.writeStream.foreachBatch(write)
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        events = one_per_key(batch, "event_id")
-        if not self.table.exists():
-            return events
-        return events.join(self.table.read(days_of(batch, self._day)).select("event_id"), "event_id", "left_anti")
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -9,7 +9,7 @@ from tallyhouse.operators.statistics import heavy_hitters
 from tallyhouse.plans.activity.audience import device_reach, reach_by_period
 from tallyhouse.plans.activity.profiles import busiest_products, estimated_profile
 from tallyhouse.sources.stored import StoredTable
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, deliver, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -71,3 +71,10 @@ def test_device_reach_comes_from_small_stored_sketches(spark, data_dir, tmp_path
     assert sorted(result.inputFiles()) == sorted(sketches.inputFiles())
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
     assert_same_rows(reach_by_period(sketches).drop("approx_devices"), result.drop("approx_devices"))
+
+
+def test_device_reach_may_be_fed_in_parts_and_again(spark, awkward, awkward_rows, tmp_path):
+    events = awkward_rows["activity_log"]
+    for number, part in enumerate([events[0::2], events[1::2], events[:100]]):
+        reach = device_reach(spark, deliver(tmp_path / str(number), "activity_log", part), tmp_path / "store")
+    assert_same_rows(reach, device_reach(spark, awkward))

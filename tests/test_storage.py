@@ -137,6 +137,14 @@ def test_the_archive_holds_every_event_once_and_reads_one_folder(spark, awkward,
     assert {Path(file).parent.name for file in day.inputFiles()} == {"event_date=2024-03-15"}
 
 
+def test_a_later_delivery_extends_the_archive(spark, awkward, awkward_rows, tmp_path):
+    for part in range(2):
+        data_dir = deliver(tmp_path / str(part), "activity_log", awkward_rows["activity_log"][part::2])
+        archive_events(spark, data_dir, tmp_path / "store")
+    stored = StoredTable(spark, tmp_path / "store/events").read()
+    assert_same_rows(stored, run_sql("SELECT DISTINCT *, event_time::DATE FROM activity_log", awkward))
+
+
 def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path):
     def event(event_id, happened, received):
         return {"event_id": event_id, "account_id": 1, "event_time": happened, "received_at": received}
