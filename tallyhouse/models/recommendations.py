@@ -68,7 +68,7 @@ def _recommend(purchases: DataFrame, list_length: int, scratch: Scratch) -> Data
     in_order = Ordered.of(purchases, ["account_id"], ["bought_at", "product_id"]).with_measures(place=row_number())
     histories = scratch.save(in_order.rows.drop("bought_at"))
     best_sellers = scratch.save(_best_sellers(histories))
-    alike = scratch.save(_alike_products(histories, best_sellers))
+    alike = scratch.save(lookup_join(scratch.save(_alike_products(histories)), best_sellers, ["candidate"]))
 
     by_likeness = lookup_join(histories.select("account_id", "product_id"), alike, ["product_id"])
     # An account with n products finds a full list among the first n + list_length best sellers.
@@ -95,7 +95,7 @@ def _best_sellers(histories: DataFrame) -> DataFrame:
     return ranked.rows.select("candidate", "sales_rank")
 
 
-def _alike_products(histories: DataFrame, best_sellers: DataFrame) -> DataFrame:
+def _alike_products(histories: DataFrame) -> DataFrame:
     """For each product, the candidates most often bought close to it, with their share of its close purchases."""
 
     def stretch_at(offset: int) -> Column:
@@ -116,5 +116,4 @@ def _alike_products(histories: DataFrame, best_sellers: DataFrame) -> DataFrame:
     evidence = meetings.groupBy("product_id").agg(F.sum("n_close").alias("evidence"))
     strongest = top_k(meetings, ["product_id"], [F.desc("n_close"), "candidate"], ALIKE_PRODUCTS, "_rank")
     likeness = F.floor(F.col("n_close") / (F.col("evidence") + SHRINKAGE) * LIKENESS_UNIT)
-    alike = strongest.join(evidence, "product_id").select("product_id", "candidate", likeness.alias("likeness"))
-    return lookup_join(alike, best_sellers, ["candidate"])
+    return strongest.join(evidence, "product_id").select("product_id", "candidate", likeness.alias("likeness"))

@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
         leaders = scratch.save(_choose_leaders(links, pass_no=len(merges)))
-        half_moved = lookup_join(links, leaders.toDF("a", "leader_a"), ["a"]).select("leader_a", "b")
-        moved = lookup_join(half_moved, leaders.toDF("b", "leader_b"), ["b"]).select("leader_a", "leader_b")
-        older, links = links, scratch.save(_simple_graph(moved))
+        half_moved = lookup_join(links, leaders.toDF("a", "leader_a"), ["a"])
+        moved = lookup_join(half_moved, leaders.toDF("b", "leader_b"), ["b"], row_key=["a"])
+        older, links = links, scratch.save(_simple_graph(moved.select("leader_a", "leader_b")))
         scratch.discard(older)
         merges.append(leaders)
 

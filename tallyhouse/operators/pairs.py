@@ -58,7 +58,7 @@ def _count_meetings(offered: DataFrame, block_items: int) -> DataFrame:
         .agg(F.ceil(F.count("*") / block_items).alias("n_blocks"))
         .filter(F.col("n_blocks") > 1)
     )
-    blocked = lookup_join(offered, block_counts, ["basket"], "left").fillna({"n_blocks": 1})
+    blocked = lookup_join(offered, block_counts, ["basket"], "left", row_key=["item"]).fillna({"n_blocks": 1})
     own_block = F.pmod(F.xxhash64("item"), F.col("n_blocks"))
     each_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1))
 

@@ -58,7 +58,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] =
     """Estimate from a sample which keys exceed a task's fair share. This runs a job.
 
     The estimate only steers how work is divided, never a result. If the columns ``row_key`` tell a key's rows
-    apart, the sample is drawn by them, which Spark can do before a preceding aggregation instead of after it.
+    apart, the sample is drawn by them, which Spark can do before a preceding join or aggregation.
     """
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))

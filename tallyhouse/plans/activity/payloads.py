@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import Member, extract_members
+from tallyhouse.functions.json_text import is_json_object, parse_members, string_member
 from tallyhouse.functions.urls import piece_name, piece_value, query_of, query_pieces
 from tallyhouse.sources.catalog import read_table
 
-PROPERTIES = {
-    "k": Member("integer", "k"),
-    "client_os": Member("string", "client.os"),
-    "client_build": Member("integer", "client.build"),
-    "n_flags": Member("length", "flags"),
-}
+PROPERTIES = "k bigint, client struct<os: string, build: bigint>, flags array<string>"
 
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, whether its properties are a JSON object, and if so the members that have the expected type."""
-    parsed = extract_members(read_table(spark, data_dir, "activity_log"), "props", PROPERTIES)
+    props = F.col("props")
     # Copies are removed after parsing, so that the shuffle moves a few fields instead of the whole text.
-    return parsed.select("event_id", "is_object", *PROPERTIES).distinct()
+    return (
+        read_table(spark, data_dir, "activity_log")
+        .withColumn("is_object", is_json_object(props))
+        .withColumn("members", parse_members(F.when(F.col("is_object"), props), PROPERTIES))
+        .select(
+            "event_id",
+            "is_object",
+            "members.k",
+            string_member(props, F.col("members"), "client", "os").alias("client_os"),
+            F.col("members.client.build").alias("client_build"),
+            F.array_size("members.flags").alias("n_flags"),
+        )
+        .distinct()
+    )
 
 
 def page_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

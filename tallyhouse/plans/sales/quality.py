@@ -1,6 +1,6 @@
 """Checks that the order feeds are fit for use."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import Scratch, store_folder
 
+CHECKOUT_KEY, LINE_KEY = ("checkout_id",), ("checkout_id", "line_no")
+
 
 def check_order_feeds(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Check checkouts and their lines for repeats, gaps, broken links and wrong totals; return a row per check.
@@ -59,21 +61,23 @@ def _checkout_checks() -> dict[str, Column]:
 
 def _find_failures(lines: DataFrame, checkouts: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
     """All checks in one pass over the distinct lines and one over the checkouts."""
-    linked_lines = _mark_known(_mark_known(lines, products, "product_id"), checkouts, "checkout_id")
+    with_products = _mark_known(lines, LINE_KEY, products, "product_id")
+    linked_lines = _mark_known(with_products, LINE_KEY, checkouts, "checkout_id")
     line_cents = F.zeroifnull(F.sum(wide(F.col("unit_cents")) * F.col("quantity"))).alias("line_cents")
-    linked_checkouts = _mark_known(checkouts.select("checkout_id", "account_id", "total_cents"), accounts, "account_id")
+    placed = checkouts.select("checkout_id", "account_id", "total_cents")
+    linked_checkouts = _mark_known(placed, CHECKOUT_KEY, accounts, "account_id")
     totalled = linked_checkouts.join(lines.groupBy("checkout_id").agg(line_cents), "checkout_id", "left")
-    return _failing(linked_lines, ["checkout_id", "line_no"], _line_checks()).unionByName(
-        _failing(totalled, ["checkout_id"], _checkout_checks()), allowMissingColumns=True
+    return _failing(linked_lines, LINE_KEY, _line_checks()).unionByName(
+        _failing(totalled, CHECKOUT_KEY, _checkout_checks()), allowMissingColumns=True
     )
 
 
-def _mark_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add ``known_<key>``, which is null unless ``table`` has the row's key."""
-    return lookup_join(rows, table.select(key, F.lit(True).alias(f"known_{key}")), [key], "left")
+def _mark_known(rows: DataFrame, row_key: Sequence[str], table: DataFrame, link: str) -> DataFrame:
+    """Add ``known_<link>``, which is null unless ``table`` has the row's value of ``link``."""
+    return lookup_join(rows, table.select(link, F.lit(True).alias(f"known_{link}")), [link], "left", row_key)
 
 
-def _failing(rows: DataFrame, keys: list[str], checks: Mapping[str, Column]) -> DataFrame:
+def _failing(rows: DataFrame, keys: Sequence[str], checks: Mapping[str, Column]) -> DataFrame:
     results = [
         F.struct(F.lit(name).alias("check_name"), fails.cast("bigint").alias("n_failed"))
         for name, fails in checks.items()
