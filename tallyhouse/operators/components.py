@@ -40,17 +40,21 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for each node that the two columns of ``edges`` link to another.
 
     A component is named after one of its nodes, not necessarily the least. In each pass every node merges into
-    the first of itself and its neighbours in a hashed order. The graph shrinks by a constant factor in
-    expectation, so even a long chain takes a logarithmic number of ever cheaper passes, and a node with very
-    many neighbours is handled by partial aggregation and salted joins. The result reads tables of ``scratch``.
+    the first of itself and its neighbours in a hashed order, and on into the one that this merges into. The graph
+    shrinks by a constant factor in expectation, so even a long chain takes a logarithmic number of ever cheaper
+    passes, and a node with very many neighbours is handled by partial aggregation and salted joins. The result
+    reads tables of ``scratch``.
     """
-    links = scratch.save(_simple_graph(edges))
+    links, [n_links] = scratch.save_measured(_simple_graph(edges), F.count("*"))
+    if not n_links:
+        return links.toDF("node", "component")
     merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
-        leaders = scratch.save(_choose_leaders(links, pass_no=len(merges)))
+    while n_links:
+        leaders = scratch.save(_follow(_choose_leaders(links, pass_no=len(merges))))
         half_moved = lookup_join(links, leaders.toDF("a", "leader_a"), ["a"])
         moved = lookup_join(half_moved, leaders.toDF("b", "leader_b"), ["b"], row_key=["a"])
-        older, links = links, scratch.save(_simple_graph(moved.select("leader_a", "leader_b")))
+        older = links
+        links, [n_links] = scratch.save_measured(_simple_graph(moved.select("leader_a", "leader_b")), F.count("*"))
         scratch.discard(older)
         merges.append(leaders)
 
@@ -69,6 +73,12 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _follow(leaders: DataFrame) -> DataFrame:
+    """Each node with its leader's leader. That about halves the number of passes."""
+    onward = lookup_join(leaders, leaders.toDF("leader", "its_leader"), ["leader"])
+    return onward.select("node", F.col("its_leader").alias("leader"))
+
+
 def _choose_leaders(links: DataFrame, pass_no: int) -> DataFrame:
     def place(node: str) -> Column:
         # The first pass takes the nodes in their own order, in which a star around its least node collapses at once.

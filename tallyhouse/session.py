@@ -1,9 +1,12 @@
 """A Spark session with settings that suit these jobs."""
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.workspace import SHARED_FOLDER_SETTING, is_single_machine
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,7 +21,13 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit is used.
 
-    The jobs run on any session and never change its settings, so this is only a convenience.
+    The jobs run on any session and never change its settings, so this is only a convenience. On a single
+    machine, a new temporary folder serves as the shared folder unless one is named.
     """
     builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    is_named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not is_named and is_single_machine(context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return spark

@@ -30,6 +30,13 @@ class Files:
         entries = self._system.listStatus(self._resolve(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
+    def change_suffix(self, pattern: str, old: str, new: str) -> None:
+        """Give the files that match the glob ``pattern`` the suffix ``new`` in place of ``old``."""
+        for entry in self._system.globStatus(self._resolve(pattern + old)) or ():
+            source = entry.getPath()
+            if not self._system.rename(source, self._new_path(source.toString().removesuffix(old) + new)):
+                raise OSError(f"{source.toString()} could not be renamed.")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._resolve(name))

@@ -1,27 +1,34 @@
 """Folders for results and intermediate tables, on storage that every executor shares."""
 
 import itertools
-import tempfile
+import os
+import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Stands in for that setting where a launcher runs jobs in a single-machine session that it can't configure.
+LOCAL_FOLDER_VARIABLE = "TALLYHOUSE_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a session on a single machine may go without one."""
+    """The cluster's shared folder. Only a session on a single machine may go without, and then uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and is_single_machine(context.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a Spark master runs all tasks in the process that started it."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -71,6 +78,12 @@ class Scratch:
         self._saved[table] = name
         return table
 
+    def save_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+        """Like ``save``, with the values of aggregate ``measures``, which are taken during the write at no cost."""
+        observation = Observation()
+        table = self.save(rows.observe(observation, *(m.alias(f"m{number}") for number, m in enumerate(measures))))
+        return table, [observation.get[f"m{number}"] for number in range(len(measures))]
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """A table that outlasts the block, because the result reads it. It is saved now unless it has been."""
         table = rows if rows in self._saved else self.save(rows)
