@@ -1,7 +1,7 @@
 """Operators that turn a crawl into training data for language models. Nothing else in the library imports them.
 
 Each module holds one operator, which works on any DataFrame with the columns that it names. ``jobs`` applies them
-to the ``documents`` and ``pages`` tables, and ``stages`` wraps five of them as steps of a pipeline.
+to the ``documents`` and ``pages`` tables, and ``corpus_pipeline.py`` chains five of them.
 """
 
 import sys

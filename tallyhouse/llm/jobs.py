@@ -7,16 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
+from tallyhouse.llm.captures import capture_runs, merge_runs
+from tallyhouse.llm.jaccard import jaccard_classes
 from tallyhouse.llm.language import identify_languages
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.texts import words_of
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
-from tallyhouse.sources.workspace import saved
+from tallyhouse.llm.url_filters import filter_urls, rule_table
+from tallyhouse.llm.warc import write_archives
+from tallyhouse.sources.workspace import new_folder, saved
 
 TOXIC_FROM = 0.3
 
+# Each rule is a verdict, a host and the start of a path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix as large as the corpus, with sources weighing 1, 2, 3 in turn.
@@ -29,6 +42,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their five-word shingles, directly or through others."""
+    classes = jaccard_classes(corpus.spread(corpus.read(spark, data_dir, "documents")))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and list its toxic passages. A quarter of the labels is held out."""
     docs, labels = corpus.read(spark, data_dir, "documents"), corpus.read(spark, data_dir, "labels")
@@ -74,3 +93,16 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode every document and decode it again; report its number of tokens and the digests of both results."""
     docs = corpus.spread(corpus.read(spark, data_dir, "documents"))
     return corpus.tokenised(docs, ["doc_id"], tokenizer_dir).drop("token_ids")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address, by its own rule or else by those of its aliases."""
+    return filter_urls(corpus.read(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC files in the new ``folder``, read them back, and return their merged capture index."""
+    folder = folder or new_folder(spark, "archives")
+    write_archives(corpus.spread(corpus.read(spark, data_dir, "pages")), folder)
+    leading = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return merge_runs(capture_runs(spark, folder)).select(*leading, "url_key", "captured_at", "shard", "position")

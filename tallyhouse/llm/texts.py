@@ -23,6 +23,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def count_words(text: Column) -> Column:
+    """The number of words of ``text``; 0 for null."""
+    # Counting matches would put the loop over a text into generated code, which the JVM is slow to compile.
+    padded = F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" "))
+    return F.size(F.split(padded, r"[\x20\x09-\x0D]+")) - 2
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body and its lambdas use it."""
     return F.transform(F.array(value), lambda computed: body(computed))[0]
@@ -34,6 +41,13 @@ def without(names: Sequence[str], taken: Sequence[str]) -> list[str]:
     return [name for name in names if name.lower() not in folded]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    while not without([name], rows.columns):
+        name += "_"
+    return name
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
     return F.col("`" + name.replace("`", "``") + "`")
