@@ -46,7 +46,10 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _SPELT = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"plus": "+"}
-_SPELT_WORD = "|".join(sorted(_SPELT, key=len, reverse=True))
+_DIGIT_WORD = "|".join(name for names in _DIGIT_NAMES for name in names.split())
+_WORD_BEFORE = re.compile(rf"\b(?:{_DIGIT_WORD}|plus|dot)[ ,-]{{1,2}}\Z", re.IGNORECASE)
+_WORD_AFTER = re.compile(rf"[ ,-]{{1,2}}(?:{_DIGIT_WORD}|dot)\b", re.IGNORECASE)
+_NUMERAL_BEFORE, _NUMERAL_AFTER = re.compile(r"[0-9][ .-]\Z"), re.compile(r"[ .-][0-9]")
 
 # Common top-level domains. A bare "at" is everyday English, so it counts only before a spelt dot and one of these.
 _TOP_DOMAINS = "com org net edu gov info io co uk de fr es eu us ca au nl ch it"
@@ -86,16 +89,23 @@ def _plain_character(match: re.Match) -> str:
     return folded if len(folded) == 1 and folded.isascii() else character
 
 
-_UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-ž]")
-_TWO_SPELT_DIGITS = re.compile(rf"(?:{_SPELT_WORD})[ ,.-]{{1,2}}(?:dot |[0-9]|(?:{_SPELT_WORD})\b)")
-_DIGIT_AND_SPELT = re.compile(rf"[0-9][ ,.-]{{1,2}}(?:{_SPELT_WORD})\b")
+def _plain_digit(match: re.Match) -> str:
+    """A number word is everyday language, so it counts only beside another or between two numerals."""
+    before, after = match.string[max(0, match.start() - 12) : match.start()], match.string[match.end(1) : match.end(1) + 12]
+    word = match[1].lower()
+    is_enclosed = (word == "plus" or _NUMERAL_BEFORE.search(before)) and _NUMERAL_AFTER.match(after)
+    return _SPELT.get(word, match[0]) if is_enclosed or _WORD_BEFORE.search(before) or _WORD_AFTER.match(after) else match[0]
+
+
+_UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
+_SPELT_NUMBER = re.compile(rf"(?:{_DIGIT_WORD}|plus)[ ,.-]{{1,2}}(?:[0-9]|(?:{_DIGIT_WORD}|dot)\b)")
 
 TRANSDUCERS = (
     Transducer(_UNUSUAL_CHARACTER.search, _UNUSUAL_CHARACTER, _plain_character),
     Transducer(
-        lambda text: _TWO_SPELT_DIGITS.search(lower := text.lower()) or _DIGIT_AND_SPELT.search(lower),
-        re.compile(rf"\b({_SPELT_WORD})\b(?:[ ,-]{{1,2}}(?=(?:{_SPELT_WORD})\b|[0-9]))?", re.IGNORECASE),
-        lambda match: _SPELT.get(match[1].lower(), match[0]),
+        lambda text: _SPELT_NUMBER.search(lower := text.lower()) or " dot " in lower,
+        re.compile(rf"\b({_DIGIT_WORD}|plus)\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT_WORD})\b|[0-9]))?", re.IGNORECASE),
+        _plain_digit,
     ),
     Transducer(
         lambda text: "dot" in text.lower() or "@" in text or any(bracket in text for bracket in "[({<"),
