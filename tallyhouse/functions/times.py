@@ -41,16 +41,6 @@ def period_number(time: Column, length: timedelta) -> Column:
     return F.floor((time - moment(EPOCH)).cast("bigint") / length.total_seconds())
 
 
-def to_instant(time: Column) -> Column:
-    """A zoneless time, read as UTC, as the kind of timestamp that a watermark needs."""
-    return F.timestamp_micros(micros_between(moment(EPOCH), time))
-
-
-def from_instant(instant: Column) -> Column:
-    """The zoneless UTC time of an instant."""
-    return moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
-
-
 def duration(length: timedelta) -> str:
-    """A length of time as Spark's windows and watermarks take it."""
+    """A length of time as Spark's windows take it."""
     return f"{length // MICROSECOND} microseconds"

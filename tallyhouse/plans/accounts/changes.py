@@ -11,7 +11,7 @@ from tallyhouse.operators.ordered import Ordered, following, previous
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.catalog import read_table
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import MergedTable, StoredTable
 from tallyhouse.sources.workspace import store_folder
 
 CHANGE_KINDS = ("insert", "update", "delete")
@@ -38,31 +38,33 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def merge_account_updates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the change log into the stored account table, which starts as the export; return the live accounts.
 
-    The table changes in one commit. Merging a log again, or its parts in any order, gives the same table.
+    The table is stored as the export and each account's deciding change. A merge writes only the changes that are
+    new, in one commit, and the two are put together on reading. Merging a log again, or its parts in any order,
+    gives the same table.
     """
-    table = StoredTable(spark, f"{store_folder(spark, store, 'accounts')}/accounts")
+    folder = store_folder(spark, store, "accounts")
     columns = ["account_id", "full_name", *STATE_COLUMNS, "updated_at"]
-    if not table.exists():
-        export = read_table(spark, data_dir, "accounts").select(*columns)
-        table.replace(export.withColumns({"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}))
-    table.replace(apply_changes(table.read(), account_changes(read_table(spark, data_dir, "account_updates"))))
-    return table.read().filter(~F.col("is_deleted")).select(*columns)
-
-
-def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored accounts after ``changes``.
-
-    A deleted account stays as a marked row, so that an older change can't revive it and a newer one finds its
-    name. An exported row has no update id, and so beats a change of the same instant.
-    """
-    deciding = latest_changes(changes).select("account_id", F.struct("*").alias("change"))
+    export = StoredTable(spark, f"{folder}/export")
+    if not export.exists():
+        export.replace(read_table(spark, data_dir, "accounts").select(*columns))
+    deciding = MergedTable(spark, f"{folder}/changes", latest_changes)
+    changes = account_changes(read_table(spark, data_dir, "account_updates"))
+    if deciding.exists():
+        stored = deciding.read().select("account_id", F.struct("changed_at", "update_id").alias("stored"))
+        is_new = F.isnull("stored") | (F.struct("changed_at", "update_id") > F.col("stored"))
+        changes = latest_changes(changes).join(stored, "account_id", "left").filter(is_new).drop("stored")
+    deciding.merge(changes)
+    return apply_changes(export.read(), deciding.read())
+
+
+def apply_changes(accounts: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The live accounts after at most one change each. An exported row beats a change of the same instant."""
     stored_at, changed_at = F.col("updated_at"), F.col("change.changed_at")
-    wins_tie = (changed_at == stored_at) & (F.col("change.update_id") > F.col("update_id"))
-    applies = stored_at.isNull() | (changed_at > stored_at) | wins_tie
-    new_values = {column: F.col("change")[column] for column in (*STATE_COLUMNS, "update_id", "is_deleted")}
-    new_values["updated_at"] = changed_at
+    applies = F.col("change").isNotNull() & (stored_at.isNull() | (changed_at > stored_at))
+    new_values = {column: F.col("change")[column] for column in STATE_COLUMNS} | {"updated_at": changed_at}
     return (
-        accounts.join(deciding, "account_id", "full")
+        accounts.join(deciding.select("account_id", F.struct("*").alias("change")), "account_id", "full")
+        .filter(~(applies & F.col("change.is_deleted")))
         .withColumns({column: F.when(applies, value).otherwise(F.col(column)) for column, value in new_values.items()})
         .select(*accounts.columns)
     )

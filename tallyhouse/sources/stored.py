@@ -50,10 +50,21 @@ class StoredTable:
         self._versions.commit(base, rows.schema, untouched + written)
 
     def compact_days(self, max_folders: int) -> None:
-        """Rewrite, with the same rows, each day that appends have spread over more than ``max_folders`` folders."""
-        folders_per_day = Counter(map(_day_of, self._versions.latest().folders))
-        if scattered := [day for day, n_folders in folders_per_day.items() if n_folders > max_folders]:
-            self.replace_days(self.read(scattered))
+        """Rewrite as one, with the same rows, a day's folders of one level if there are more than ``max_folders``.
+
+        An appended folder is of level 0, and a rewritten one a level above its sources. So after n appends to a day,
+        no row has been rewritten more than log(n) times, to the base ``max_folders + 1``.
+        """
+        base = self._versions.latest()
+        for level in range(max(base.levels.values(), default=0) + 2):
+            alike = [folder for folder in base.folders if base.levels.get(folder, 0) == level]
+            per_day = Counter(map(_day_of, alike))
+            if folded := {folder for folder in alike if per_day[_day_of(folder)] > max_folders}:
+                rows = self._versions.read(base, sorted(folded))
+                written = self._versions.write(base, rows, self._day_column)
+                others = [folder for folder in base.folders if folder not in folded]
+                self._versions.commit(base, rows.schema, others + written, levels=dict.fromkeys(written, level + 1))
+                base = self._versions.latest()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, unless the micro-batch ``batch_id`` has been added already."""
@@ -72,16 +83,26 @@ class MergedTable:
 
     ``combine`` reduces rows to the table's content: the latest row per key, say, or sums per key. It must
     return the columns it is given, and its final result must not depend on how the rows were grouped into
-    calls. Each increment is stored combined, and older ones are folded in as a binary counter carries.
+    calls. Without it, all rows are kept.
+
+    Each increment is stored combined, and older ones are folded in as a binary counter carries.
     After n increments there are at most log2(n) + 1 folders, and no row was rewritten more often than that.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        schema: str | None = None,
     ):
         self._versions = Versions(spark, path, schema)
         self._combine = combine
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._versions.latest().number > 0
+
     def read(self) -> DataFrame:
         """The combination of all increments."""
         version = self._versions.latest()

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes a table before it writes the new one. Here every write goes to a new folder under
 ``data/``, and then publishes ``commits/<number>.json``, which lists the folders that now make up the table. A run
 that stops before that leaves the table as it was, and a reader keeps seeing the version that it opened. Nothing is
-ever overwritten or deleted. A table has one writer at a time.
+ever overwritten, and nothing is deleted unless ``KEEP_VERSIONS_SETTING`` asks for it. A table has one writer at a time.
 """
 
 import json
@@ -16,15 +16,22 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Files
 
+# If set to n, a writer removes the folders that it wrote itself once none of the last n versions names them.
+KEEP_VERSIONS_SETTING = "spark.tallyhouse.store.keepVersions"
+
 
 @dataclass(frozen=True)
 class Version:
-    """The folders and schema of a table at one time, and the last micro-batch in it. Number 0 is no table yet."""
+    """The folders and schema of a table at one time, and the last micro-batch in it. Number 0 is no table yet.
+
+    ``levels`` says how often compaction has rewritten a folder's rows, if it has.
+    """
 
     number: int = 0
     schema: str | None = None
     folders: list[str] = field(default_factory=list)
     last_batch: int = -1
+    levels: dict[str, int] = field(default_factory=dict)
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this micro-batch is in the table, as it is when a restarted stream repeats it."""
@@ -40,6 +47,7 @@ class Versions:
         self._spark = spark
         self._files = Files(spark, path)
         self._declared_schema = schema
+        self._own_writes: set[str] = set()
 
     def latest(self) -> Version:
         """The current version."""
@@ -50,7 +58,7 @@ class Versions:
         while absent - present > 1:
             middle = (present + absent) // 2
             present, absent = (middle, absent) if self._files.exists(_commit_name(middle)) else (present, middle)
-        return Version(**json.loads(self._files.read_text(_commit_name(present)))) if present else Version()
+        return self._version(present) if present else Version()
 
     def read(self, version: Version, folders: list[str]) -> DataFrame:
         """The rows in some of a version's folders."""
@@ -68,6 +76,7 @@ class Versions:
     def write(self, base: Version, rows: DataFrame, partition: str | None = None) -> list[str]:
         """Write ``rows`` to new folders, one for each value of ``partition``. No reader sees them before a commit."""
         folder = f"data/write={base.number + 1:08d}-{uuid.uuid4().hex}"
+        self._own_writes.add(folder)
         if not partition:
             rows.write.parquet(self._files.path(folder))
             return [folder]
@@ -75,16 +84,37 @@ class Versions:
         rows.hint("rebalance", partition).write.partitionBy(partition).parquet(self._files.path(folder))
         return self._files.folders(folder)
 
-    def commit(self, base: Version, schema: StructType, folders: list[str], batch_id: int | None = None) -> None:
+    def commit(
+        self,
+        base: Version,
+        schema: StructType,
+        folders: list[str],
+        batch_id: int | None = None,
+        levels: dict[str, int] | None = None,
+    ) -> None:
         """Publish the version after ``base``. Raise FileExistsError if another writer has done so."""
-        version = Version(base.number + 1, schema.json(), folders, base.last_batch if batch_id is None else batch_id)
+        known = base.levels | (levels or {})
+        last_batch = base.last_batch if batch_id is None else batch_id
+        version = Version(base.number + 1, schema.json(), folders, last_batch, {f: known[f] for f in folders if f in known})
         self._files.publish_text(_commit_name(version.number), json.dumps(asdict(version), indent=1))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and failed writes, for a retention job to clear while nothing writes."""
-        in_use = {"/".join(folder.split("/")[:2]) for folder in self.latest().folders}
+        if keep_versions := int(self._spark.conf.get(KEEP_VERSIONS_SETTING, "0")):
+            for folder in self._own_writes - self._writes_in_use(keep_versions):
+                self._files.remove(folder)
+                self._own_writes.remove(folder)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that none of the last versions names, for a retention job to clear while nothing writes."""
+        in_use = self._writes_in_use(keep_versions)
         return [self._files.path(folder) for folder in self._files.folders("data") if folder not in in_use]
 
+    def _writes_in_use(self, keep_versions: int) -> set[str]:
+        last = self.latest().number
+        versions = map(self._version, range(max(1, last + 1 - max(keep_versions, 1)), last + 1))
+        return {"/".join(folder.split("/")[:2]) for version in versions for folder in version.folders}
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(_commit_name(number))))
+
 
 def _commit_name(number: int) -> str:
     return f"commits/{number:08d}.json"

@@ -4,7 +4,16 @@ WITH hours AS (
            count(*) FILTER (event_type = 'error') AS n_errors
     FROM activity_log
     GROUP BY hour_start
+), learnt AS (
+    SELECT *, sum(n_rows) OVER past AS n_before, (sum(n_errors) OVER past + 0.5::DOUBLE) / (n_before + 1) AS usual_share
+    FROM hours
+    WINDOW past AS (ORDER BY hour_start RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 )
-SELECT *, n_errors > n_rows * 0.06::DOUBLE + 3 * sqrt(n_rows * 0.06::DOUBLE * (1 - 0.06::DOUBLE)) AS is_alert
-FROM hours
+SELECT * EXCLUDE n_before,
+       coalesce(
+           n_errors > n_rows * usual_share + 3 * sqrt(n_rows * usual_share * (1 - usual_share) * (1 + n_rows / n_before)),
+           false
+       ) AS is_alert,
+       0::BIGINT AS n_late_rows
+FROM learnt
 WHERE hour_start + INTERVAL 2 HOUR <= (SELECT max(received_at) FROM activity_log)

@@ -1,48 +1,102 @@
 """A watch on the activity feed, for alerts that must be raised once and never taken back."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import duration, from_instant, to_instant
-from tallyhouse.sources.catalog import stream_table
+from tallyhouse.functions.times import moment
+from tallyhouse.sources.catalog import SCHEMAS, stream_table
+from tallyhouse.sources.stored import MergedTable
 from tallyhouse.sources.workspace import store_folder
-from tallyhouse.streaming.running import drain, read_files, to_files
+from tallyhouse.streaming.running import cached, drain
 
 # An hour raises an alert if its errors exceed the usual share by this many standard deviations of chance.
 ALERT_DEVIATIONS = 3
 
+_HOUR = timedelta(hours=1)
+_COUNTS = "hour_start timestamp_ntz, n_rows bigint, n_unusable bigint, n_errors bigint, last_arrival timestamp_ntz"
+_PUBLISHED = """hour_start timestamp_ntz, n_rows bigint, n_unusable bigint, n_errors bigint, usual_share double,
+    is_alert boolean"""
+
 
 def feed_health(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
     wait: timedelta = timedelta(hours=1),
-    usual_error_share: float = 0.06,
+    memory: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Append each hour of arrival once, when it is final, with its rows, faults and whether its errors are alarming.
+    """Publish each hour of arrival once, when it is final, with its rows, faults and whether its errors are alarming.
+
+    An hour is final once a row has been received ``wait`` after its end. Hours are closed only after all that has
+    arrived is counted, so neither the order of files nor the size of batches matters. A row that a later run brings
+    for a closed hour goes whole to the table ``late_rows``, and ``n_late_rows`` counts it without changing the hour.
 
-    An hour is final once a row has been received ``wait`` after its end. Unlike the other streams, this one has a
-    watermark: it forgets a final hour, and passes over rows of it that a later batch brings, such as old copies.
-    So files must arrive in about the order in which their rows were received.
+    ``usual_share`` is the share of errors in the ``memory`` before the hour. Without rows there, it is null and no
+    alert is raised.
     """
     folder = store_folder(spark, store, "feed-health")
-    n_rows, n_errors = F.col("n_rows"), F.col("n_errors")
-    expected = n_rows * usual_error_share
-    is_alert = n_errors > expected + ALERT_DEVIATIONS * F.sqrt(expected * (1 - usual_error_share))
-    hours = (
-        stream_table(spark, data_dir, "activity_log")
-        .withColumn("arrived", to_instant(F.col("received_at")))
-        .withWatermark("arrived", duration(wait))
-        .groupBy(F.window("arrived", "1 hour"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("event_time") | F.isnull("event_type")).alias("n_unusable"),
-            F.count_if(F.col("event_type") == "error").alias("n_errors"),
-        )
-        .select(from_instant(F.col("window.start")).alias("hour_start"), n_rows, "n_unusable", n_errors)
-        .withColumn("is_alert", is_alert)
+    counts = MergedTable(spark, f"{folder}/counts", _add_up_hours, _COUNTS)
+    published = MergedTable(spark, f"{folder}/hours", schema=_PUBLISHED)
+    late = late_rows_table(spark, folder)
+    last_closed = published.read().agg(F.max("hour_start")).first()[0]
+    is_open = F.col("received_at") >= moment(last_closed + _HOUR if last_closed else datetime.min)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        if counts.has_batch(batch_id):
+            return
+        with cached(batch):
+            if last_closed and not batch.filter(~is_open).isEmpty():
+                late.merge(batch.filter(~is_open), batch_id)
+            counts.merge(batch.filter(is_open).select(_row_counts()), batch_id)
+
+    drain(folder, hours=stream_table(spark, data_dir, "activity_log").writeStream.foreachBatch(count))
+    judged = _judge(counts.read(), memory).filter(F.col("hour_start") + F.lit(_HOUR + wait) <= F.col("now"))
+    closing = judged.filter(F.col("hour_start") > moment(last_closed or datetime.min))
+    published.merge(closing.drop("now", "last_arrival"))
+    n_late = late.read().groupBy(_hour_of_arrival()).agg(F.count("*").alias("n_late_rows"))
+    return published.read().join(n_late, "hour_start", "left").fillna({"n_late_rows": 0})
+
+
+def late_rows_table(spark: SparkSession, store: str) -> MergedTable:
+    """The rows that ``feed_health`` received after their hour, or a later one, had been published."""
+    return MergedTable(spark, f"{store}/late_rows", schema=SCHEMAS["activity_log"])
+
+
+def _hour_of_arrival() -> Column:
+    arrival = F.col("received_at")
+    return (arrival.cast("date").cast("timestamp_ntz") + F.lit(_HOUR) * F.hour(arrival)).alias("hour_start")
+
+
+def _row_counts() -> list[Column]:
+    return [
+        _hour_of_arrival(),
+        F.lit(1).cast("bigint").alias("n_rows"),
+        (F.isnull("event_time") | F.isnull("event_type")).cast("bigint").alias("n_unusable"),
+        F.col("event_type").eqNullSafe("error").cast("bigint").alias("n_errors"),
+        F.col("received_at").alias("last_arrival"),
+    ]
+
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_unusable", "n_errors")]
+    return counts.groupBy("hour_start").agg(*sums, F.max("last_arrival").alias("last_arrival"))
+
+
+def _judge(hours: DataFrame, memory: timedelta) -> DataFrame:
+    """Add ``usual_share``, ``is_alert`` and the latest arrival of all, ``now``. The calendar bounds the windows."""
+    hour_number = F.unix_date(F.col("hour_start").cast("date")) * 24 + F.hour("hour_start")
+    before = Window.orderBy(hour_number).rangeBetween(-(memory // _HOUR), -1)
+    n_rows, n_before = F.col("n_rows"), F.sum("n_rows").over(before)
+    # Half an imagined error keeps a spotless past from making any error alarming.
+    share = (F.sum("n_errors").over(before) + 0.5) / (n_before + 1)
+    # The usual share is itself an estimate, which widens the spread when the past is short.
+    spread = F.sqrt(n_rows * share * (1 - share) * (1 + n_rows / n_before))
+    return hours.withColumns(
+        {
+            "usual_share": share,
+            "is_alert": F.coalesce(F.col("n_errors") > n_rows * share + ALERT_DEVIATIONS * spread, F.lit(False)),
+            "now": F.max("last_arrival").over(before.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    drain(folder, hours=to_files(hours, f"{folder}/hours"))
-    return read_files(hours, f"{folder}/hours")

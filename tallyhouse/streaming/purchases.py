@@ -10,7 +10,7 @@ from tallyhouse.functions.times import day_of, micros_between
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.temporal import interval_join
 from tallyhouse.sources.catalog import read_table, stream_table
-from tallyhouse.sources.stored import MergedTable, StoredTable, days_of
+from tallyhouse.sources.stored import MergedTable, days_of
 from tallyhouse.sources.workspace import store_folder
 from tallyhouse.streaming.running import SeenEvents, drain
 
@@ -62,17 +62,17 @@ def click_conversions(
         .withColumn("event_date", day_of("event_time"))
     )
     seen = SeenEvents(events, f"{folder}/seen", "event_date")
-    pairs = StoredTable(spark, f"{folder}/pairs", CONVERSIONS)
+    pairs = MergedTable(spark, f"{folder}/pairs", schema=CONVERSIONS)
 
     def match(new_events: DataFrame, batch_id: int) -> None:
         if not seen.table.exists():
-            pairs.append(_conversions(new_events, new_events, span), batch_id)
+            pairs.merge(_conversions(new_events, new_events, span), batch_id)
             return
         time = F.col("event_time")
         reach = F.explode(F.sequence(day_of(time - F.lit(span)), day_of(time + F.lit(span))))
         waiting = seen.table.read(days_of(new_events.select(reach.alias("day")), "day"))
         of_new_clicks = _conversions(new_events, waiting.unionByName(new_events), span)
-        pairs.append(of_new_clicks.union(_conversions(waiting, new_events, span)), batch_id)
+        pairs.merge(of_new_clicks.union(_conversions(waiting, new_events, span)), batch_id)
 
     drain(folder, conversions=seen.writer(match))
     return pairs.read()

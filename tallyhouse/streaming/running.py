@@ -11,8 +11,8 @@ from tallyhouse.operators.increments import unseen_rows
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.stored import MergedTable, StoredTable
 
-# Every batch adds a folder to each day that it touches. A day with more than this many is rewritten as one.
-MAX_FOLDERS_PER_DAY = 32
+# Every batch adds a folder to each day that it touches. More than this many of about one size are rewritten as one.
+MAX_ALIKE_FOLDERS = 7
 
 
 def drain(store: str, **streams: DataStreamWriter) -> None:
@@ -98,7 +98,7 @@ class SeenEvents:
                 with cached(new_events):
                     on_new(new_events, batch_id)
                     self.table.append(new_events, batch_id)
-            self.table.compact_days(MAX_FOLDERS_PER_DAY)
+            self.table.compact_days(MAX_ALIKE_FOLDERS)
 
         return self._stream.writeStream.foreachBatch(write)
 

@@ -16,8 +16,8 @@ from tallyhouse.plans.sales.quality import check_order_feeds
 from tallyhouse.sources.exchange import FORMAT_OPTIONS, read_export, write_export
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.stored import MergedTable, StoredTable
-from tallyhouse.sources.versions import Versions
-from tallyhouse.sources.workspace import Scratch, shared_folder
+from tallyhouse.sources.versions import KEEP_VERSIONS_SETTING, Versions
+from tallyhouse.sources.workspace import LOCAL_FOLDER_VARIABLE, Scratch, shared_folder
 from tests.support import assert_matches_sql, assert_same_rows, deliver, rows_of, run_sql, settings
 
 
@@ -80,6 +80,27 @@ def test_compaction_rewrites_only_scattered_days_and_remembers_the_last_batch(sp
     assert table.read(["2024-03-01"]).inputFiles() == untouched and table.has_batch(1)
 
 
+def test_compaction_rewrites_a_row_a_logarithmic_number_of_times(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, day_column="day")
+    for n in range(9):
+        table.append(days(spark, ("2024-03-01", n)))
+        table.compact_days(max_folders=2)
+    assert_same_rows(table.read().select("n"), [(n,) for n in range(9)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    ever_written = spark.read.parquet(str(tmp_path / "data"))
+    assert_same_rows(ever_written.groupBy("n").count(), [(n, 3) for n in range(9)])
+
+
+def test_retention_removes_only_what_the_writer_wrote_and_no_kept_version_names(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(spark.range(1))
+    table = StoredTable(spark, tmp_path)
+    with settings(spark, {KEEP_VERSIONS_SETTING: "2"}):
+        for size in (2, 3, 4, 5):
+            table.replace(spark.range(size))
+    assert sorted(folder.name[6:14] for folder in (tmp_path / "data").iterdir()) == [f"{n:08d}" for n in (1, 4, 5)]
+    assert len(Versions(spark, tmp_path).unused_folders(keep_versions=2)) == 1 and table.read().count() == 5
+
+
 def test_a_repeated_batch_is_skipped_and_an_older_one_refused(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for batch_id in (0, 1, 1):
@@ -108,12 +129,22 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_kept_ones_remain(spark
     assert files[1].is_relative_to(shared_folder(spark).removeprefix("file:")) and kept.count() == 1
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_without_a_shared_folder_uses_the_launchers_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse/"}, sparkContext=context)
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert shared_folder(session) == "/warehouse"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/named")
+    assert shared_folder(session) == "/named"
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_exports_keep_any_text_and_every_digit(spark, tmp_path, file_format):
     rng = random.Random(5)
@@ -171,6 +202,18 @@ def test_a_change_log_may_be_merged_in_parts_and_again(spark, awkward, awkward_r
             assert_matches_sql(merged, expected_sql(merge_account_updates), awkward)
 
 
+def test_one_new_change_writes_one_row(spark, awkward_rows, tmp_path):
+    data_dir, store = tmp_path / "data", tmp_path / "store"
+    deliver(data_dir, "accounts", awkward_rows["accounts"])
+    for _ in range(2):
+        merge_account_updates(spark, deliver(data_dir, "account_updates", awkward_rows["account_updates"]), store)
+    before = set(store.rglob("*.parquet"))
+    change = {"update_id": 10**9, "account_id": 1, "change_kind": "update", "changed_at": datetime(2030, 1, 1)}
+    merged = merge_account_updates(spark, deliver(data_dir, "account_updates", [change]), store)
+    assert spark.read.parquet(*map(str, set(store.rglob("*.parquet")) - before)).count() == 1
+    assert_matches_sql(merged, expected_sql(merge_account_updates), data_dir)
+
+
 def test_partner_files_may_be_loaded_in_parts_and_again(spark, awkward, awkward_rows, tmp_path):
     lines = awkward_rows["partner_files"]
     for number, part in enumerate([lines[0::2], lines[1::2], lines]):

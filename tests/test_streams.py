@@ -133,11 +133,36 @@ def test_a_late_view_moves_the_funnel_earlier_and_later_events_are_forgotten(spa
     assert StoredTable(spark, tmp_path / "store/progress_events").read().count() == 3
 
 
-def test_an_hour_is_published_once_when_it_is_final(spark, tmp_path):
+def test_an_hour_is_published_once_when_it_is_final_and_later_rows_are_set_aside(spark, tmp_path):
     run = partial(run_after, health.feed_health, spark, tmp_path)
     assert_same_rows(run(event(1, "view", 0), event(2, "view", 119)), [])
-    noon = (NOON, 4, 0, 3, True)
-    assert_same_rows(run(*(event(n, "error", 59) for n in (3, 4, 5)), event(6, None, 120)), [noon])
+    noon = (NOON, 4, 0, 3, None, False)
+    assert_same_rows(run(*(event(n, "error", 59) for n in (3, 4, 5)), event(6, None, 120)), [(*noon, 0)])
     forget_last_batch(tmp_path / "store")
-    later = [(NOON + timedelta(hours=1), 1, 0, 0, False), (NOON + timedelta(hours=2), 1, 1, 0, False)]
-    assert_same_rows(run(event(1, "view", 0), event(7, "view", 240)), [noon, *later])
+    later = [(NOON + timedelta(hours=1), 1, 0, 0, 3.5 / 5, False, 0), (NOON + timedelta(hours=2), 1, 1, 0, 3.5 / 6, False, 0)]
+    assert_same_rows(run(event(1, "view", 0), event(8, "error", -90), event(7, "view", 240)), [(*noon, 1), *later])
+    forget_last_batch(tmp_path / "store")
+    assert_same_rows(run(), [(*noon, 1), *later])
+    late = health.late_rows_table(spark, tmp_path / "store").read()
+    assert_same_rows(late.select("event_id", "event_type"), [(1, "view"), (8, "error")])
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 2**30], ids=["three batches", "one batch"])
+def test_a_backlog_gives_the_same_hours_and_alerts_however_it_is_cut(spark, tmp_path, monkeypatch, batch_bytes):
+    # A fifth of the rows are errors as a rule, which raises no alert. In the third hour it is half of them.
+    n_errors = [20, 20, 50, 20, 20, 20]
+    rows = [event(n, "error" if n < errors else "view", 60 * hour) for hour, errors in enumerate(n_errors) for n in range(100)]
+    for part in (rows[400:], rows[:400:2], rows[1:400:2]):
+        deliver(tmp_path, "activity_log", part)
+    monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", batch_bytes)
+    shares = [None, 20.5 / 101, 40.5 / 201, 90.5 / 301]
+    expected = [(NOON + timedelta(hours=n), 100, 0, n_errors[n], shares[n], n == 2, 0) for n in range(4)]
+    assert_same_rows(health.feed_health(spark, str(tmp_path)), expected)
+
+
+def test_many_batches_leave_few_folders_of_pairs(spark, tmp_path, monkeypatch):
+    for n in range(4):
+        deliver(tmp_path, "activity_log", [event(2 * n, "click", 120 * n), event(2 * n + 1, "purchase", 120 * n + 1)])
+    monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", 1)
+    pairs = purchases.click_conversions(spark, str(tmp_path))
+    assert pairs.count() == 4 and len({Path(file).parent for file in pairs.inputFiles()}) == 1
