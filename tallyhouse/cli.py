@@ -15,6 +15,7 @@ _READERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
 }

@@ -7,24 +7,31 @@ is ever gathered in one place.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of, moment
+from tallyhouse.functions.times import EPOCH, day_of, moment
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.catalog import read_once, read_table
 from tallyhouse.sources.workspace import saved
 
 # The days after which a sale weighs half. The one that would have forecast the latest days best is used.
 HALF_LIVES = (3, 7, 14, 28, 112)
+# A product starts out as if it had sold like the average one for this many days, which its own days soon outweigh.
+PRIOR_DAYS = 0.5
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 4, 15), n_days: int = 7) -> DataFrame:
-    """For each product ordered before ``start``, the ``expected_units`` on each of ``n_days`` days from then on.
+def demand_forecast(spark: SparkSession, data_dir: str, start: date | None = None, n_days: int = 7) -> DataFrame:
+    """For each product that has been ordered, the ``expected_units`` on the ``n_days`` days after the last checkout.
 
-    Returns don't lower demand, and checkouts from ``start`` on play no part.
+    For a backtest, give the first day as ``start``; checkouts from then on play no part. Returns don't lower demand.
+    A product's history begins after the day of its first sale: the days before say nothing about it, and that day
+    itself would overstate it.
     """
+    checkouts = read_table(spark, data_dir, "checkouts")
+    start = start or (checkouts.agg(day_of(F.max("placed_at"))).first()[0] or EPOCH) + timedelta(days=1)
     sales = saved(_daily_sales(spark, data_dir, start), "daily-sales")
     rhythm = Rhythm.of(sales, start)
     half_life = _best_half_life(sales, rhythm, start, n_days)
@@ -38,10 +45,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024,
 
 @dataclass(frozen=True)
 class Rhythm:
-    """The days of the shop's history, and the mean units on each day of the week, from Monday."""
+    """The days of the shop's history, its mean units on each day of the week from Monday, and its products sold."""
 
     history: list[date]
     weekday_units: list[float]
+    n_products: int
 
     @classmethod
     def of(cls, sales: DataFrame, end: date) -> "Rhythm":
@@ -53,18 +61,25 @@ class Rhythm:
         def mean_units(days: list[date]) -> float:
             return sum(totals.get(day, 0) for day in days) / max(len(days), 1)
 
-        return cls(history, [mean_units([day for day in history if day.weekday() == n] or history) for n in range(7)])
+        weekday_units = [mean_units([day for day in history if day.weekday() == n] or history) for n in range(7)]
+        return cls(history, weekday_units, sales.select("product_id").distinct().count())
 
     def factor(self, day: date) -> float:
         """The units that the whole shop sells on such a day."""
         return self.weekday_units[day.weekday()]
 
     def level(self, origin: date, half_life: int) -> Column:
-        """An aggregate over a product's sales: its faded share of the shop's units on the days before ``origin``."""
+        """An aggregate over a product's sales: its faded share of the shop's units from its first sale to ``origin``."""
         age = F.datediff(F.lit(origin), "day")
-        faded_units = F.sum(F.when(age > 0, F.col("units") * F.pow(0.5, age / half_life)))
-        usual = sum(self.factor(day) * 0.5 ** ((origin - day).days / half_life) for day in self.history if day < origin)
-        return F.zeroifnull(F.try_divide(faded_units, F.lit(usual)))
+        faded = F.when(age > 0, F.col("units") * F.pow(0.5, age / half_life))
+        first_age = F.max(age)
+        # What the shop sold in the last 0, 1, 2, ... days, faded alike.
+        ages = range(1, sum(day < origin for day in self.history))
+        usual = accumulate((self.factor(origin - timedelta(days=n)) * 0.5 ** (n / half_life) for n in ages), initial=0.0)
+        usual_since_first = F.get(F.from_json(F.lit(str(list(usual))), "array<double>"), first_age - 1)
+        prior = PRIOR_DAYS * sum(self.weekday_units) / 7 * F.pow(0.5, first_age / half_life)
+        units = F.sum(faded) - F.min_by(faded, "day") + prior / max(self.n_products, 1)
+        return F.zeroifnull(F.try_divide(F.greatest(units, F.lit(0.0)), usual_since_first + prior))
 
 
 def _best_half_life(sales: DataFrame, rhythm: Rhythm, start: date, n_days: int) -> int:
