@@ -1,6 +1,8 @@
 WITH RECURSIVE cleaned AS (
     SELECT account_id,
-           nullif(lower(trim(regexp_replace(COLUMNS(* EXCLUDE account_id), '[ \t\n\v\f\r]+', ' ', 'g'), ' ')), '')
+           nullif(lower(nfc_normalize(
+               trim(regexp_replace(COLUMNS(* EXCLUDE account_id), '[ \t\n\v\f\r]+', ' ', 'g'), ' ')
+           )), '')
     FROM (SELECT account_id, email, full_name, address.country, address.postcode FROM accounts)
 ), people (account_id, email, full_name, country, postcode) AS (
     FROM cleaned

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import squeeze_spaces
+from tallyhouse.functions.text import normalize_unicode, squeeze_spaces
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.hierarchy import find_roots
 from tallyhouse.operators.skew import lookup_join
@@ -35,11 +35,11 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that seem to belong to one person, each with the least account id of that person.
 
     Two accounts are linked by the same email address, or by the same name at the same country and postcode.
-    Case and stray white space are ignored, and a blank value links nothing.
+    Case, stray white space and whether accents are composed are ignored, and a blank value links nothing.
     """
 
     def cleaned(column: str) -> Column:
-        return F.nullif(F.lower(squeeze_spaces(F.col(column))), F.lit(""))
+        return F.nullif(squeeze_spaces(F.col(column)), F.lit(""))
 
     # Cleaned values hold no line break, so parts joined by one can't be mistaken for other parts or an email.
     name, country, postcode = map(cleaned, ("full_name", "address.country", "address.postcode"))
@@ -47,7 +47,8 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = read_table(spark, data_dir, "accounts").select(
         "account_id", F.explode(F.array(cleaned("email"), home)).alias("mark")
     )
-    people = linked_groups(marks.filter(F.col("mark").isNotNull()), "account_id", "mark")
+    marks = marks.filter(F.col("mark").isNotNull()).withColumn("mark", F.lower(normalize_unicode(F.col("mark"), "NFC")))
+    people = linked_groups(marks, "account_id", "mark")
     return people.filter(F.col("n_members") > 1).select(
         "account_id", F.col("group_id").alias("person_id"), F.col("n_members").alias("n_accounts")
     )

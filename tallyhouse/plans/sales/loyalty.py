@@ -1,4 +1,4 @@
-"""How soon new buyers order again."""
+"""How soon buyers order again."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,23 +15,29 @@ def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     A plain average would be too low, since recent buyers haven't had the time. This is the Kaplan-Meier estimate:
     a buyer is among ``n_waiting`` until they return or the data ends. There is a row for each day on which either
     happens to someone.
+
+    The checkouts may be an extract of a longer history. ``is_new`` is true only for accounts that were opened after
+    the extract begins, whose first checkout in it is their first ever. All others have a curve of their own.
     """
     checkouts = read_table(spark, data_dir, "checkouts")
-    last_day = checkouts.agg(day_of(F.max("placed_at"))).scalar()
+    begins, last_day = checkouts.agg(F.min("placed_at")).scalar(), checkouts.agg(day_of(F.max("placed_at"))).scalar()
+    openings = read_table(spark, data_dir, "accounts").select("account_id", "created_at")
     first_two = top_k(with_values(checkouts, "account_id"), ["account_id"], ["placed_at", "checkout_id"], 2, "number")
     buyers = first_two.groupBy("account_id").agg(
         F.max(F.when(F.col("number") == 1, F.col("channel"))).alias("first_channel"),
         day_of(F.min("placed_at")).alias("first_day"),
         day_of(F.max(F.when(F.col("number") == 2, F.col("placed_at")))).alias("second_day"),
     )
-    # From here on there is one row per channel and day, so the calendar bounds the windows.
-    in_order = Window.partitionBy("first_channel").orderBy("days")
-    latest_first = Window.partitionBy("first_channel").orderBy(F.desc("days"))
+    # From here on there is one row per curve and day, so the calendar bounds the windows.
+    in_order = Window.partitionBy("is_new", "first_channel").orderBy("days")
+    latest_first = Window.partitionBy("is_new", "first_channel").orderBy(F.desc("days"))
     still_away = F.product(1 - F.col("n_returned") / F.col("n_waiting")).over(in_order)
     return (
-        buyers.select("*", F.datediff(F.coalesce("second_day", last_day), "first_day").alias("days"))
-        .groupBy("first_channel", "days")
+        buyers.join(openings, "account_id", "left")
+        .withColumn("is_new", F.coalesce(F.col("created_at") >= begins, F.lit(False)))
+        .withColumn("days", F.datediff(F.coalesce("second_day", last_day), "first_day"))
+        .groupBy("is_new", "first_channel", "days")
         .agg(F.count("*").alias("n_ended"), F.count("second_day").alias("n_returned"))
         .withColumn("n_waiting", F.sum("n_ended").over(latest_first))
-        .select("first_channel", "days", "n_waiting", "n_returned", (1 - still_away).alias("returned_share"))
+        .select("is_new", "first_channel", "days", "n_waiting", "n_returned", (1 - still_away).alias("returned_share"))
     )

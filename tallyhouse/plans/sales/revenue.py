@@ -9,9 +9,8 @@ from tallyhouse.functions.numbers import wide
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.temporal import asof_join, asof_lookup
-from tallyhouse.plans.accounts.changes import segment_periods
+from tallyhouse.plans.accounts.changes import account_changes
 from tallyhouse.sources.catalog import read_once, read_table
-from tallyhouse.sources.workspace import saved
 
 
 def daily_revenue_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +25,21 @@ def daily_revenue_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, checkouts and their value in US dollars by the segment that the account had when it placed them.
 
-    So a later change of segment never rewrites the past. The segment is null for a guest, and for an account that
-    was deleted or not yet on record at the time. Weeks start on Monday.
+    So a later change of segment never rewrites the past. The state is that of the latest change or export at or
+    before the checkout; the export beats a change of its own instant. ``buyer`` is ``guest`` without an account,
+    ``unknown`` if the account was deleted or not yet on record, and else ``account``. Weeks start on Monday.
     """
-    periods = segment_periods(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_updates"))
-    starts = saved(periods, "segment-periods").select(
-        "account_id", F.col("valid_from").alias("time"), F.xxhash64("valid_from").alias("id"), "valid_to", "segment"
+    changes = account_changes(read_table(spark, data_dir, "account_updates")).select(
+        "account_id", F.col("changed_at").alias("time"), F.col("update_id").alias("id"), "is_deleted", "segment"
     )
-    placed = asof_join(_checkouts_in_dollars(spark, data_dir), starts, ["account_id"], "time", "id", into="period")
-    ends_at = F.col("period.valid_to")
-    segment = F.when(ends_at.isNull() | (F.col("time") < ends_at), F.col("period.segment"))
-    return _add_up_dollars(placed, F.trunc(day_of("time"), "week").alias("order_week"), segment.alias("segment"))
+    exported = read_table(spark, data_dir, "accounts").select(
+        "account_id", "updated_at", F.lit(2**63 - 1), F.lit(False), "segment"
+    )
+    states = changes.distinct().union(exported)
+    placed = asof_join(_checkouts_in_dollars(spark, data_dir), states, ["account_id"], "time", "id", into="state")
+    buyer = F.when(F.isnull("account_id"), "guest").when(~F.col("state.is_deleted"), "account").otherwise("unknown")
+    week = F.trunc(day_of("time"), "week").alias("order_week")
+    return _add_up_dollars(placed, week, buyer.alias("buyer"), F.col("state.segment").alias("segment"))
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, as_if_large, p
             assert_matches_sql(result, expected_sql(JOBS[name]), awkward)
         else:
             assert rows_of(result)
-    # No step of any job pairs all rows, and only one job leaves the JVM.
+    # No step of any job pairs all rows, and only those that normalize Unicode leave the JVM.
     assert plans and not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
-    assert ("ArrowEvalPython" in "".join(plans)) == (name == "normalized_texts")
+    assert ("ArrowEvalPython" in "".join(plans)) == (name in ("normalized_texts", "duplicate_accounts"))
 
 
 @pytest.mark.parametrize("name", JOBS)
