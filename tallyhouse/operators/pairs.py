@@ -1,6 +1,6 @@
 """Exact counts of items that occur together, without enumerating the pairs of a huge basket."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import top_k
@@ -24,8 +24,9 @@ def frequent_pairs(
 
     Items in too few baskets are dropped first. Then comes the prefix filter of set-similarity joins: each item
     is withheld from its ``min_baskets - 1`` largest baskets, if they are large. That hides at most as many of a
-    pair's common baskets, so every frequent pair still meets in one. The withheld baskets are then looked up
-    for those candidates alone, which makes the counts exact.
+    pair's common baskets, so every frequent pair still meets in one. Pairs that can't reach
+    ``min_baskets`` even with their withheld baskets are dropped. Those baskets are looked up for the rest, which
+    makes the counts exact.
     """
     supports = contents.groupBy("item").agg(F.count("*").alias("n")).filter(F.col("n") >= min_baskets)
     with Scratch(contents.sparkSession, "pairs") as scratch:
@@ -33,23 +34,35 @@ def frequent_pairs(
         sizes = frequent.groupBy("basket").agg(F.count("*").alias("size")).filter(F.col("size") > large_basket)
         in_large = scratch.keep(lookup_join(frequent.select("basket", "item"), sizes, ["basket"]))
         meetings = _count_meetings(_withhold(frequent, in_large, min_baskets - 1), block_items)
-        # Items can share a withheld basket only if both are in some large basket.
-        may_meet_more = F.col("withheld_a").isNotNull() & F.col("withheld_b").isNotNull()
-        candidates = scratch.keep(meetings.filter((F.col("n_met") >= min_baskets) | may_meet_more))
+        candidates = scratch.keep(meetings.filter(F.col("n_met") + _most_withheld_meetings() >= min_baskets))
     return _add_withheld_meetings(candidates, in_large).filter(F.col("n_both") >= min_baskets)
 
 
 def _withhold(contents: DataFrame, in_large: DataFrame, n_baskets: int) -> DataFrame:
-    """The contents without each item's largest baskets. ``withheld`` lists these, or is null if it is in none."""
+    """The contents without each item's largest baskets. ``withheld`` lists these, or is null if it is in none.
+
+    ``n_spare`` counts the item's further large baskets, as far as another item can have been withheld from them.
+    """
+    is_first = F.col("rank") <= n_baskets
     withheld = (
-        top_k(in_large, ["item"], [F.desc("size"), "basket"], max(n_baskets, 1), "rank")
+        top_k(in_large, ["item"], [F.desc("size"), "basket"], max(2 * n_baskets, 1), "rank")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("rank") <= n_baskets, F.col("basket")))).alias("withheld"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_first, F.col("basket")))).alias("withheld"),
+            F.count_if(~is_first).alias("n_spare"),
+        )
     )
     is_withheld = F.coalesce(F.array_contains("withheld", F.col("basket")), F.lit(False))
     return lookup_join(contents, withheld, ["item"], "left").filter(~is_withheld)
 
 
+def _most_withheld_meetings() -> Column:
+    """A basket that only one item was withheld from can hold the other only as one of its spare large baskets."""
+    n_common = F.size(F.array_intersect("withheld_a", "withheld_b"))
+    one_sided = [F.least(F.size(f"withheld_{a}") - n_common, F.col(f"n_spare_{b}")) for a, b in ("ab", "ba")]
+    return F.zeroifnull(n_common + one_sided[0] + one_sided[1])
+
+
 def _count_meetings(offered: DataFrame, block_items: int) -> DataFrame:
     """``n_met`` per pair. A basket in n blocks is paired in n * n cells, which spread over the tasks."""
     block_counts = (
@@ -63,14 +76,14 @@ def _count_meetings(offered: DataFrame, block_items: int) -> DataFrame:
     each_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1))
 
     def side(name: str, own: str, other: str) -> DataFrame:
-        described = [F.col(column).alias(f"{column}_{name}") for column in ("item", "n", "withheld")]
+        described = [F.col(column).alias(f"{column}_{name}") for column in ("item", "n", "withheld", "n_spare")]
         return blocked.select("basket", *described, own_block.alias(own), each_block.alias(other))
 
     return (
         side("a", "row", "column")
         .join(side("b", "column", "row"), ["basket", "row", "column"])
         .filter(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "n_a", "n_b", "withheld_a", "withheld_b")
+        .groupBy("item_a", "item_b", "n_a", "n_b", "withheld_a", "withheld_b", "n_spare_a", "n_spare_b")
         .agg(F.count("*").alias("n_met"))
     )
 

@@ -109,3 +109,13 @@ def test_two_baskets_with_the_whole_catalogue_are_never_paired(spark):
     small = items.select(F.floor(F.col("item") / 2).alias("basket"), "item")
     pairs = frequent_pairs(huge.union(small), 3)
     assert_same_rows(pairs, [(n, n + 1, 3, 3, 3) for n in range(0, 100_000, 2)])
+
+
+def test_pairs_that_cannot_become_frequent_are_never_stored(spark, monkeypatch):
+    # Every item is in one catalogue-wide basket, and meets each of its neighbours in one small basket.
+    baskets = [list(range(60)), *([n, (n + 1) % 60] for n in range(60)), [0, 1]]
+    contents = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item")
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: kept.append(keep(scratch, rows)) or kept[-1])
+    assert_same_rows(frequent_pairs(contents, 3), [(0, 1, 3, 4, 4)])
+    assert_same_rows(kept[-1].select("item_a", "item_b"), [(0, 1)])
