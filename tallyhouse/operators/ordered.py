@@ -3,7 +3,8 @@
 A Spark window reads all rows of a key in one task. Here a hot key is cut into slices of about equal size, at
 points drawn from a sample of its own rows, so it doesn't matter how they are spread in time or how many are
 tied. The window runs inside each slice. What a slice needs from the others, such as the sum so far, comes
-from one summary row per slice. Without a hot key, the plan is that of a plain window.
+from one summary row per slice. The rows of hot keys are saved first, so that cuts, summaries and windows don't each
+compute the input again. All other keys take a plain window.
 
     timeline = Ordered.of(events, ["account_id"], ["event_time", "event_id"])
     timeline.with_measures(spent=running_sum(F.col("amount")), before=previous("event_time")).rows
@@ -11,12 +12,14 @@ from one summary row per slice. Without a hot key, the plan is that of a plain w
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.search import count_leading
 from tallyhouse.operators.skew import HotKeys, drawn, find_hot_keys, key_hash
+from tallyhouse.sources.workspace import saved
 
 _SLICE, _PLACE, _ONE_KEY = "_slice", "_place", "_one_key"
 _SAMPLES_PER_SLICE = 32
@@ -100,14 +103,14 @@ def _neighbour(value: Column, shift: Callable[[Column], Column], edge: Callable[
 class Ordered:
     """Rows grouped by ``keys``, where null is a key like any other, and sorted ascending by ``order``."""
 
-    _rows: DataFrame
+    _plain: DataFrame | None
+    _sliced: DataFrame | None
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _hot: HotKeys
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> "Ordered":
-        """Cut the ``hot`` keys into slices. Unless they are given, a job looks for them.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """Look for hot keys, which runs a job, and cut them into slices.
 
         ``order`` must leave no ties within a key, and its last column must be close to unique there. Without
         ``keys``, all rows are one key.
@@ -115,40 +118,54 @@ class Ordered:
         if not keys:
             # Always 0, but not a literal, which Spark would fold away and so turn the joins on it into nested loops.
             rows, keys = rows.withColumn(_ONE_KEY, F.xxhash64(order[-1]) % 1), [_ONE_KEY]
-        if hot is None:
-            hot = find_hot_keys(rows, keys, row_key=order[-1:])
-        return cls(_cut_into_slices(rows, keys, order, hot) if hot else rows, tuple(keys), tuple(order), hot)
+        if not (hot := find_hot_keys(rows, keys, row_key=order[-1:])):
+            return cls(rows, None, tuple(keys), tuple(order))
+        sliced = cls.of_hot(rows.filter(hot.holds(keys)), keys, order, hot)
+        return sliced if _ONE_KEY in keys else replace(sliced, _plain=rows.filter(~hot.holds(keys)))
+
+    @classmethod
+    def of_hot(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> "Ordered":
+        """Like ``of``, for rows that all belong to the ``hot`` keys."""
+        return cls(None, _cut_into_slices(saved(rows, "hot-keys"), keys, order, hot), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all measures added so far."""
-        return self._rows.drop(_SLICE, _ONE_KEY)
+        parts = [part.drop(_SLICE, _ONE_KEY) for part in (self._plain, self._sliced) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
 
     def filter(self, condition: Column) -> "Ordered":
         """Keep some rows for further measures, which need no new shuffle."""
-        return replace(self, _rows=self._rows.filter(condition))
+        return self._changed(lambda rows: rows.filter(condition))
 
     def with_measures(self, **measures: Measure) -> "Ordered":
         """Add a column for each measure."""
-        partition = [*self._keys, _SLICE] if self._hot else self._keys
-        rows = self._rows.withColumns(
+        return self._changed(lambda rows: self._measured(rows, measures))
+
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> "Ordered":
+        plain, sliced = (None if part is None else change(part) for part in (self._plain, self._sliced))
+        return replace(self, _plain=plain, _sliced=sliced)
+
+    def _measured(self, part: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        is_sliced = _SLICE in part.columns
+        partition = [*self._keys, _SLICE] if is_sliced else self._keys
+        rows = part.withColumns(
             {name: m.in_slice(_window(partition, self._order, m.backward)) for name, m in measures.items()}
         )
-        if self._hot:
+        if is_sliced:
             same_slice = [F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in partition]
             # One row per slice, and there are at most a few slices per shuffle partition.
             rows = rows.join(F.broadcast(self._carried(measures)), same_slice, "left")
         combined = [
-            m.combine(F.col(name), F.col(f"_of_{name}") if self._hot else F.lit(None)).alias(name)
+            m.combine(F.col(name), F.col(f"_of_{name}") if is_sliced else F.lit(None)).alias(name)
             for name, m in measures.items()
         ]
-        return replace(self, _rows=rows.select(*self._rows.columns, *combined))
+        return rows.select(*part.columns, *combined)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a hot key, what its measures take over from the key's other slices."""
         summaries = (
-            self._rows.filter(self._hot.holds(self._keys))
-            .withColumn(_PLACE, F.struct(*self._order))
+            self._sliced.withColumn(_PLACE, F.struct(*self._order))
             .groupBy(*self._keys, _SLICE)
             .agg(*(m.summary().alias(name) for name, m in measures.items()))
         )
@@ -166,13 +183,13 @@ def _window(partition: Sequence[str], order: Sequence[str], backward: bool) -> W
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Number each row by the cut points of its key that lie at or before it. Other keys have none."""
+    """Number each row by the cut points of its key that lie at or before it."""
     spacing = min(_SAMPLES_PER_SLICE, hot.piece_rows)
     max_cuts = 2 * max(hot.pieces.values())
     placed = rows.withColumns({"_key_hash": key_hash(keys), _PLACE: F.struct(*order)})
     number = F.col("_number")
     cuts = (
-        placed.filter(hot.holds(keys) & drawn([*keys, order[-1]], spacing / hot.piece_rows))
+        placed.filter(drawn([*keys, order[-1]], spacing / hot.piece_rows))
         .withColumn("_number", F.row_number().over(Window.partitionBy("_key_hash").orderBy(*order)))
         .filter(number <= spacing * max_cuts)
         .filter(number % spacing == 0)

@@ -85,7 +85,7 @@ def _by_sweep(rows: DataFrame, on: Sequence[str], time: str, row_id: str, span:
         .filter(F.when(step == _ASKS, F.col("_asks")).otherwise(F.col("_counts")))
         .withColumn("_at", F.col("_at") + F.when(step == _LEAVES, span + 1).otherwise(0))
     )
-    swept = Ordered.of(timeline, on, ["_at", "_step", row_id], hot.times(3)).with_measures(
+    swept = Ordered.of_hot(timeline, on, ["_at", "_step", row_id], hot.times(3)).with_measures(
         sum_so_far=running_sum(F.when(step == _ASKS, amount)),
         span_rows=running_sum(F.when(step == _ENTERS, 1).when(step == _LEAVES, -1)),
         span_sum=running_sum(F.when(step == _ENTERS, amount).when(step == _LEAVES, -amount)),

@@ -59,3 +59,16 @@ def test_copies_collapse_before_the_shuffle(spark, awkward):
 def test_checkouts_meet_small_rates_without_being_shuffled(spark, awkward):
     plan = plan_of(spark, "daily_revenue_usd", awkward)
     assert "BroadcastHashJoin" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        *((name, "activity_log") for name in ("event_gaps", "running_event_values", "clicks_before_purchases")),
+        ("last_click_attribution", "activity_log"),
+        ("customer_balance_ranks", "customer"),
+    ],
+)
+def test_hot_keys_are_saved_once_instead_of_being_read_again_for_each_step(spark, as_if_large, awkward, name, table):
+    plan = plan_of(spark, name, awkward)
+    assert "hot-keys" in plan and 1 <= plan.count(f"/{table}.parquet") <= 2
