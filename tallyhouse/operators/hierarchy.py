@@ -5,6 +5,7 @@ row per node. Ids are unique. A null or unknown parent makes a root, and links m
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +24,20 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         is_root.alias("at_root"),
     )
     with Scratch(nodes.sparkSession, "roots") as scratch:
-        state = scratch.save(first_steps)
+        # A pass writes only the nodes that were still open. Those at their root stay where they were written.
+        latest, [n_open] = scratch.save_measured(first_steps, F.count_if(~at_root))
+        state, settled, was_open = scratch.keep(latest), [], None
         # A pass that brings no node to its root shows that no deeper node has one either.
-        was_open, n_open = None, state.filter(~at_root).count()
         while n_open and n_open != was_open:
-            older, state = state, scratch.save(_climb(state))
-            scratch.discard(older)
-            was_open, n_open = n_open, state.filter(~at_root).count()
-        return scratch.keep(state).select(
-            F.col("id").alias(node),
-            F.when(at_root, F.col("ancestor")).alias("root_id"),
-            F.when(at_root, F.col("depth")).alias("depth"),
-        )
+            was_open = n_open
+            settled.append(latest.filter(at_root))
+            latest, [n_open] = scratch.save_measured(_climb(latest.filter(~at_root), state), F.count_if(~at_root))
+            state = reduce(DataFrame.union, settled, scratch.keep(latest))
+    return state.select(
+        F.col("id").alias(node),
+        F.when(at_root, F.col("ancestor")).alias("root_id"),
+        F.when(at_root, F.col("depth")).alias("depth"),
+    )
 
 
 def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -> DataFrame:
@@ -47,14 +50,18 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
     values = [F.zeroifnull(name).cast("decimal(38,0)").alias(name) for name in measures]
     with Scratch(nodes.sparkSession, "subtrees") as scratch:
         own = scratch.save(nodes.select(node, parent, *values))
-        state = scratch.save(_links(own, node, parent, *measures).withColumn("least_id", F.col("id")))
-        # Once the set of nodes pointed at stops shrinking, only loops are left in it.
-        n_targets, is_done = None, False
+        first_steps = _links(own, node, parent, *measures).withColumn("least_id", F.col("id"))
+        state, [n_pointing] = scratch.save_measured(first_steps, F.count("ancestor"))
+        span, n_targets, is_done = 1, None, False
         while not is_done:
-            older, state = state, scratch.save(_hand_up(state, measures))
+            older, was_pointing, had_targets, span = state, n_pointing, n_targets, 2 * span
+            progress = F.count("ancestor"), F.count_if("was_target"), F.every(F.isnull("ancestor") | F.col("is_settled"))
+            state, [n_pointing, n_targets, is_settled] = scratch.save_measured(_hand_up(state, measures), *progress)
             scratch.discard(older)
-            n_left, is_settled = _pointing(state).agg(F.count_distinct("ancestor"), F.every("is_settled")).first()
-            n_targets, is_done = n_left, n_left == 0 or (n_left == n_targets and is_settled)
+            # If no pointer has run past a root, all that are left lead into loops. They have gone round those once
+            # they span more nodes than point, or once the nodes pointed at stop getting fewer.
+            are_on_loops = span >= n_pointing or (n_targets == had_targets and is_settled)
+            is_done = n_pointing == 0 or (n_pointing == was_pointing and are_on_loops)
         on_loops = _loop_totals(state, own.withColumnRenamed(node, "id"), measures)
         totals = [F.coalesce(f"loop_{name}", name).cast("bigint").alias(name) for name in measures]
         return scratch.keep(state.join(on_loops, "id", "left").select(F.col("id").alias(node), *totals))
@@ -67,13 +74,12 @@ def _links(nodes: DataFrame, node: str, parent: str, *carried: str) -> DataFrame
     return lookup_join(children, known, [parent], "left").select("id", "ancestor", *carried)
 
 
-def _climb(state: DataFrame) -> DataFrame:
-    """One pass towards the roots: a node that isn't there yet takes over its ancestor's pointer."""
+def _climb(climbing: DataFrame, state: DataFrame) -> DataFrame:
+    """One pass towards the roots: each node that isn't there yet takes over its ancestor's pointer."""
     above = state.toDF("ancestor", "its_ancestor", "its_depth", "its_at_root")
-    advanced = lookup_join(state.filter(~F.col("at_root")), above, ["ancestor"]).select(
-        "id", "its_ancestor", F.col("depth") + F.col("its_depth"), "its_at_root"
-    )
-    return state.filter("at_root").union(advanced)
+    depth = F.col("depth") + F.col("its_depth")
+    advanced = lookup_join(climbing, above, ["ancestor"]).select("id", "its_ancestor", depth, "its_at_root")
+    return advanced.toDF(*state.columns)
 
 
 def _pointing(state: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     handed = (
         _pointing(state)
         .groupBy(F.col("ancestor").alias("id"))
-        .agg(*(F.sum(name).alias(f"handed_{name}") for name in measures))
+        .agg(F.count("*").alias("n_handing"), *(F.sum(name).alias(f"handed_{name}") for name in measures))
     )
     above = state.select("id", "ancestor", "least_id").toDF("ancestor", "its_ancestor", "its_least_id")
     least_id = F.least("least_id", "its_least_id")
@@ -98,6 +104,7 @@ def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
             *((F.col(name) + F.zeroifnull(f"handed_{name}")).alias(name) for name in measures),
             least_id.alias("least_id"),
             (least_id == F.col("least_id")).alias("is_settled"),
+            F.col("n_handing").isNotNull().alias("was_target"),
         )
     )
 
