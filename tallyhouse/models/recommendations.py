@@ -1,13 +1,19 @@
 """Products to offer each buyer next.
 
-Products that many accounts bought close together in their history are alike. An account is offered the products
-most like those it has, and the best sellers where that gives too few. Every step is linear in the purchases: no
-account's history is paired with itself in full, and no account is scored against the whole catalogue.
+Accounts and products are placed in one space by reciprocal averaging: an account lies at the mean of its products,
+and a product at the mean of its buyers. A few passes from random places leave the strongest patterns of what is
+bought together, as in a truncated singular value decomposition. Accounts that lie in the same direction share a
+taste, and each is offered what that taste buys most, or the best sellers where that gives too few.
+
+Every purchase counts, whatever its place in a history. Every step is a join and a sum that is linear in the
+purchases: no history is paired with itself, and no account is scored against the whole catalogue.
 """
 
+import json
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
@@ -18,17 +24,12 @@ from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import Scratch, store_folder
 
-# Two purchases are close if they are at most this many places apart in an account's history.
-CLOSE_PLACES = 5
-# A history is read in stretches of this many purchases, so that a long one spreads over the tasks. The number
-# changes the cost, never the result.
-STRETCH = 4096
-# The model keeps this many of the products most like each product.
-ALIKE_PRODUCTS = 20
-# Added to a product's evidence, so that a likeness seen once or twice weighs little.
-SHRINKAGE = 50
-# Likeness is a whole number of billionths. Its sums, and so the lists, then don't depend on row order.
-LIKENESS_UNIT = 10**9
+DIMENSIONS = 24
+PASSES = 3
+# The directions of this many best sellers stand for the tastes.
+TASTES = 128
+# Places are whole numbers of millionths. Their sums, and so the lists, then don't depend on row order.
+UNIT = 10**6
 
 
 def product_recommendations(
@@ -49,11 +50,7 @@ def product_recommendations(
         .filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
         .select("checkout_id", "product_id")
     )
-    purchases = (
-        lookup_join(lines, checkouts, ["checkout_id"])
-        .groupBy("account_id", "product_id")
-        .agg(F.min("placed_at").alias("bought_at"))
-    )
+    purchases = lookup_join(lines, checkouts, ["checkout_id"]).select("account_id", "product_id").distinct()
     lists = StoredTable(spark, f"{store_folder(spark, store, 'recommendations')}/lists")
     with Scratch(spark, "recommendations") as scratch:
         lists.replace(_recommend(scratch.save(purchases), list_length, scratch))
@@ -61,59 +58,83 @@ def product_recommendations(
 
 
 def _recommend(purchases: DataFrame, list_length: int, scratch: Scratch) -> DataFrame:
-    """Ranked lists from distinct rows of ``account_id`` and ``product_id``, with the time ``bought_at``.
+    """Ranked lists from distinct rows of ``account_id`` and ``product_id``.
 
     A list is short only if the account has bought nearly all that anyone has bought.
     """
-    in_order = Ordered.of(purchases, ["account_id"], ["bought_at", "product_id"]).with_measures(place=row_number())
-    histories = scratch.save(in_order.rows.drop("bought_at"))
-    best_sellers = scratch.save(_best_sellers(histories))
-    alike = scratch.save(lookup_join(scratch.save(_alike_products(histories)), best_sellers, ["candidate"]))
-
-    by_likeness = lookup_join(histories.select("account_id", "product_id"), alike, ["product_id"])
-    # An account with n products finds a full list among the first n + list_length best sellers.
-    place = F.col("place")
-    sales_ranks = F.sequence(F.when(place == 1, place).otherwise(place + list_length), place + list_length)
-    by_sales = lookup_join(
-        histories.select("account_id", F.explode(sales_ranks).alias("sales_rank")), best_sellers, ["sales_rank"]
+    buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("minus_buyers"))
+    by_buyers = Ordered.of(buyers, [], ["minus_buyers", "product_id"]).with_measures(sales_rank=row_number())
+    best_sellers = scratch.save(by_buyers.rows)
+    tastes = scratch.save(_tastes(purchases, best_sellers, scratch))
+    numbered = Ordered.of(purchases, ["account_id"], ["product_id"]).with_measures(number=row_number()).rows
+    histories = scratch.save(lookup_join(numbered, tastes, ["account_id"]))
+
+    # A taste's fans are its accounts and the buyers of its best seller, so even one that few have is well informed.
+    leading = best_sellers.withColumnRenamed("sales_rank", "taste").filter(F.col("taste") <= TASTES)
+    fans = tastes.union(purchases.join(F.broadcast(leading), "product_id").select("account_id", "taste")).distinct()
+    bought_by_fans = lookup_join(purchases, fans, ["account_id"])
+    in_taste = bought_by_fans.groupBy("taste", "product_id").agg((-F.count("*")).alias("minus_fans"))
+    rated = scratch.save(in_taste.join(best_sellers.select("product_id", "sales_rank"), "product_id"))
+    favourites = Ordered.of(rated, ["taste"], ["minus_fans", "sales_rank"]).with_measures(taste_rank=row_number()).rows
+
+    # An account with n products finds a full list among the first n + list_length of a ranking.
+    number = F.col("number")
+    ranks = F.explode(F.sequence(F.when(number == 1, number).otherwise(number + list_length), number + list_length))
+    by_taste = lookup_join(
+        histories.select("account_id", "taste", ranks.alias("taste_rank")), favourites, ["taste", "taste_rank"]
     )
+    by_sales = lookup_join(histories.select("account_id", ranks.alias("sales_rank")), best_sellers, ["sales_rank"])
     candidates = (
-        by_likeness.drop("product_id")
-        .unionByName(by_sales, allowMissingColumns=True)
-        .groupBy("account_id", F.col("candidate").alias("product_id"))
-        .agg(F.sum("likeness").alias("likeness"), F.min("sales_rank").alias("sales_rank"))
-        .join(histories, ["account_id", "product_id"], "left_anti")
+        by_taste.unionByName(by_sales, allowMissingColumns=True)
+        .groupBy("account_id", "product_id")
+        .agg(F.min("taste_rank").alias("taste_rank"), F.min("sales_rank").alias("sales_rank"))
+        .join(purchases, ["account_id", "product_id"], "left_anti")
     )
-    lists = top_k(candidates, ["account_id"], [F.desc_nulls_last("likeness"), "sales_rank"], list_length, "list_rank")
+    lists = top_k(candidates, ["account_id"], [F.asc_nulls_last("taste_rank"), "sales_rank"], list_length, "list_rank")
     return lists.select("account_id", "list_rank", "product_id")
 
 
-def _best_sellers(histories: DataFrame) -> DataFrame:
-    """Each product as a ``candidate`` with its ``sales_rank``: the most buyers first, then the lower id."""
-    buyers = histories.groupBy(F.col("product_id").alias("candidate")).agg((-F.count("*")).alias("minus_buyers"))
-    ranked = Ordered.of(buyers, [], ["minus_buyers", "candidate"]).with_measures(sales_rank=row_number())
-    return ranked.rows.select("candidate", "sales_rank")
+def _tastes(purchases: DataFrame, best_sellers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each account's ``taste``: the number of the best seller whose direction is nearest to its own."""
+    signs = F.transform(
+        F.sequence(F.lit(1), F.lit(DIMENSIONS)), lambda axis: F.pmod(F.xxhash64(axis, "product_id"), F.lit(2)) * 2 - 1
+    )
+    products = best_sellers.select("product_id", F.transform(signs, lambda sign: sign * UNIT).alias("place"))
+    for _ in range(PASSES):
+        accounts = _mean_places(purchases, products, "product_id", "account_id")
+        products = scratch.save(_mean_places(purchases, accounts, "account_id", "product_id"))
+    directions = _taste_directions(products.join(best_sellers, "product_id"))
 
+    def nearness(direction: Column) -> Column:
+        return F.aggregate(F.zip_with(direction, "place", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
-def _alike_products(histories: DataFrame) -> DataFrame:
-    """For each product, the candidates most often bought close to it, with their share of its close purchases."""
+    near = F.transform(F.from_json(F.lit(json.dumps(directions)), "array<array<double>>"), nearness)
+    scored = _mean_places(purchases, products, "product_id", "account_id").withColumn("near", near)
+    return scored.select("account_id", F.array_position("near", F.array_max("near")).alias("taste"))
 
-    def stretch_at(offset: int) -> Column:
-        return F.floor(F.greatest(F.col("place") + offset, F.lit(0)) / STRETCH)
 
-    stretch = Window.partitionBy("account_id", "stretch").orderBy("place")
-    close = [F.lead("product_id", places).over(stretch) for places in range(-CLOSE_PLACES, CLOSE_PLACES + 1) if places]
-    meetings = (
-        # A purchase near the edge of a stretch is also shown to the next one, so that no neighbour is missed.
-        histories.withColumn("stretch", F.explode(F.sequence(stretch_at(-CLOSE_PLACES), stretch_at(CLOSE_PLACES))))
-        .withColumn("close", F.array(*close))
-        .filter(F.col("stretch") == stretch_at(0))
-        .select("product_id", F.explode("close").alias("candidate"))
-        .filter(F.col("candidate").isNotNull())
-        .groupBy("product_id", "candidate")
-        .agg(F.count("*").alias("n_close"))
-    )
-    evidence = meetings.groupBy("product_id").agg(F.sum("n_close").alias("evidence"))
-    strongest = top_k(meetings, ["product_id"], [F.desc("n_close"), "candidate"], ALIKE_PRODUCTS, "_rank")
-    likeness = F.floor(F.col("n_close") / (F.col("evidence") + SHRINKAGE) * LIKENESS_UNIT)
-    return strongest.join(evidence, "product_id").select("product_id", "candidate", likeness.alias("likeness"))
+def _mean_places(purchases: DataFrame, places: DataFrame, known: str, wanted: str) -> DataFrame:
+    """For each value of ``wanted``, the mean ``place`` of the values of ``known`` that its purchases have."""
+    means = [F.call_function("div", F.sum(F.col("place")[axis]), F.count("*")) for axis in range(DIMENSIONS)]
+    return lookup_join(purchases, places, [known]).groupBy(wanted).agg(F.array(*means).alias("place"))
+
+
+def _taste_directions(products: DataFrame) -> list[list[float]]:
+    """For each taste, the weights that turn an account's place into its nearness to that taste.
+
+    Averaging stretches the space along its strongest pattern, so nearness is measured after all axes are given
+    the same spread; those along which next to nothing varies are left out.
+
+    Only their moments and the best sellers' places, both of a fixed size, reach the driver.
+    """
+    outer = F.flatten(F.transform("place", lambda a: F.transform("place", lambda b: a * b)))
+    moments = np.zeros(DIMENSIONS**2)
+    terms = products.select("minus_buyers", F.posexplode(outer).alias("cell", "term"))
+    weighted = -F.col("minus_buyers").cast("decimal(18,0)") * F.col("term").cast("decimal(18,0)")
+    for cell, total in terms.groupBy("cell").agg(F.sum(weighted)).collect():
+        moments[cell] = total
+    evening = np.linalg.pinv(moments.reshape(DIMENSIONS, DIMENSIONS), rcond=1e-4, hermitian=True)
+    leaders = sorted(products.filter(F.col("sales_rank") <= TASTES).select("sales_rank", "place").collect())
+    places = np.array([place for _, place in leaders], float).reshape(-1, DIMENSIONS)
+    lengths = np.sqrt(np.abs((places @ evening * places).sum(axis=1, keepdims=True)))
+    return (places @ evening / np.maximum(lengths, 1e-12)).tolist()

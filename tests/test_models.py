@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from tallyhouse.models import recommendations
 from tallyhouse.models.demand import demand_forecast
 from tallyhouse.models.disputes import dispute_risk, payment_drift
 from tallyhouse.models.recommendations import product_recommendations
@@ -14,6 +13,7 @@ from tallyhouse.models.segments import buyer_segments
 from tests.support import assert_same_rows, deliver, rows_of, run_sql
 
 CUTOFF = datetime(2024, 4, 15)
+START = CUTOFF.date()
 LATER_CAPTURES = "FROM payments WHERE payment_kind = 'capture' AND paid_at >= '2024-04-15'"
 PURCHASES = """
     SELECT DISTINCT account_id, product_id, placed_at < '2024-04-15'
@@ -136,10 +136,16 @@ def test_lists_ignore_later_checkouts_and_how_work_is_divided(spark, awkward, aw
     assert checked_lists(spark, deliver(tmp_path, "checkout_lines", awkward_rows["checkout_lines"]))[0] == lists
 
 
-def test_lists_do_not_depend_on_where_a_history_is_cut(spark, awkward, monkeypatch):
-    lists, *_ = checked_lists(spark, awkward)
-    monkeypatch.setattr(recommendations, "STRETCH", 3)
-    assert checked_lists(spark, awkward)[0] == lists
+def test_products_bought_together_count_however_far_apart_their_ids_are(spark, tmp_path):
+    # Two groups buy 30 products each, with interleaved ids. The last account of each lacks its group's last product.
+    owned = {account: [p for p in range(60) if p % 2 == account % 2] for account in range(12)}
+    owned |= {account: owned[account][:-1] for account in (10, 11)} | {12: [1], 13: [58]}
+    placed_at = datetime(2024, 4, 1)
+    deliver(tmp_path, "checkouts", [{"checkout_id": a, "account_id": a, "placed_at": placed_at} for a in owned])
+    lines = [{"checkout_id": a, "line_no": p, "product_id": p, "quantity": 1} for a in owned for p in owned[a]]
+    lists, *_ = checked_lists(spark, deliver(tmp_path, "checkout_lines", lines))
+    assert (lists[10][0], lists[11][0]) == (58, 59)
+    assert [product % 2 for product in lists[12] + lists[13]] == [1] * 5 + [0] * 5
 
 
 def test_an_account_with_nearly_everything_is_offered_the_rest(spark, tmp_path):
@@ -155,7 +161,7 @@ def test_an_account_with_nearly_everything_is_offered_the_rest(spark, tmp_path):
 def test_forecast_beats_repeating_the_last_week(spark, samples, scale):
     data_dir = str(samples / scale)
     sold = Counter({(product, day): units for product, day, units in rows_of(run_sql(DAILY_UNITS, data_dir))})
-    forecast = {(product, day): units for product, day, units in rows_of(demand_forecast(spark, data_dir))}
+    forecast = {(product, day): units for product, day, units in rows_of(demand_forecast(spark, data_dir, START))}
     error = sum((units - sold[key]) ** 2 for key, units in forecast.items())
     naive_error = sum((sold[product, day - timedelta(days=7)] - sold[product, day]) ** 2 for product, day in forecast)
     assert error < 0.75 * naive_error
@@ -163,7 +169,7 @@ def test_forecast_beats_repeating_the_last_week(spark, samples, scale):
 
 
 def test_forecast_repeats_a_steady_week_and_follows_a_step(spark, tmp_path):
-    week, start = [1, 1, 1, 1, 2, 5, 0], CUTOFF.date()
+    week = [1, 1, 1, 1, 2, 5, 0]
     checkouts = [{"checkout_id": n, "placed_at": CUTOFF + timedelta(days=n)} for n in range(-56, 7)]
     # Product 1 is steady. Product 3 took over from product 2 three weeks ago.
     lines = [
@@ -172,17 +178,36 @@ def test_forecast_repeats_a_steady_week_and_follows_a_step(spark, tmp_path):
         for product in (1, 2 if n < -21 else 3)
     ]
     deliver(tmp_path, "checkouts", checkouts)
-    rows = rows_of(demand_forecast(spark, deliver(tmp_path, "checkout_lines", lines + lines[:9])))
+    rows = rows_of(demand_forecast(spark, deliver(tmp_path, "checkout_lines", lines + lines[:9]), START))
     assert len(rows) == 21
     for product, day, units in rows:
-        assert units == pytest.approx(0 if product == 2 else 10 * week[(day - start).days], abs=0.5)
+        assert units == pytest.approx(0 if product == 2 else 10 * week[(day - START).days], abs=0.5)
 
 
 def test_forecast_ignores_later_checkouts_and_how_work_is_divided(spark, awkward, awkward_rows, tmp_path, request):
-    forecast = rows_of(demand_forecast(spark, awkward))
-    sold = {product for product, day, _ in rows_of(run_sql(DAILY_UNITS, awkward)) if day < CUTOFF.date()}
+    forecast = rows_of(demand_forecast(spark, awkward, START))
+    sold = {product for product, day, _ in rows_of(run_sql(DAILY_UNITS, awkward)) if day < START}
     assert Counter(product for product, *_ in forecast) == dict.fromkeys(sold, 7)
     deliver(tmp_path, "checkouts", [row for row in awkward_rows["checkouts"] if row["placed_at"] < CUTOFF])
     deliver(tmp_path, "checkout_lines", awkward_rows["checkout_lines"])
     request.getfixturevalue("as_if_large")
-    assert_same_rows(demand_forecast(spark, str(tmp_path)), forecast)
+    assert_same_rows(demand_forecast(spark, str(tmp_path), START), forecast)
+
+
+def test_forecast_covers_the_week_after_the_last_checkout_for_every_product_sold(spark, awkward):
+    [(last_day,)] = rows_of(run_sql("SELECT max(placed_at)::DATE FROM checkouts", awkward))
+    sold = {product for product, *_ in rows_of(run_sql(DAILY_UNITS, awkward))}
+    expected = [(product, last_day + timedelta(days=n)) for product in sold for n in range(1, 8)]
+    assert_same_rows(demand_forecast(spark, awkward).drop("expected_units"), expected)
+
+
+def test_a_five_day_old_product_is_forecast_near_its_real_rate(spark, tmp_path):
+    # Product 0 has sold 10 a day for five days, product 1 as many for eight weeks, and the others 5 a day.
+    deliver(tmp_path, "checkouts", [{"checkout_id": n, "placed_at": CUTOFF + timedelta(days=n)} for n in range(-56, 0)])
+    lines = [
+        {"checkout_id": n, "line_no": product, "product_id": product, "quantity": 10 if product < 2 else 5}
+        for n in range(-56, 0)
+        for product in range(0 if n >= -5 else 1, 40)
+    ]
+    forecast = rows_of(demand_forecast(spark, deliver(tmp_path, "checkout_lines", lines)))
+    assert [units for product, _, units in forecast if product < 2] == pytest.approx([10] * 14, abs=1)
