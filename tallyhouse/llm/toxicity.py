@@ -1,20 +1,24 @@
 """Toxic passages, found as the maximum-scoring segments of a text's token log-odds.
 
 Labelled documents give each token its log-odds of coming from toxic rather than clean text, under a Dirichlet prior.
-Any other token costs a little, so a passage ends where toxic tokens thin out, and one linear scan finds all maximal
-segments (Ruzzo and Tompa, ISMB 1999). In clean text of n tokens, segments that score S or more turn up about
-K n exp(-lambda S) times (Karlin and Altschul, PNAS 1990). That extreme-value law is fitted to the clean examples. It
-says which passages are significant, makes long and short texts comparable, and adds passages up to a text's evidence.
+Forms of a word that are too rare to tell on their own are counted together, by their stem. Any other token costs a
+little, so a passage ends where toxic tokens thin out, and one linear scan finds all maximal segments (Ruzzo and
+Tompa, ISMB 1999).
+
+In clean text of n tokens, segments that score S or more turn up about K n exp(-lambda S) times (Karlin and Altschul,
+PNAS 1990). That extreme-value law is fitted to the clean examples. It says which passages are significant, makes long
+and short texts comparable, and adds passages up to a text's evidence.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import shingle_hashes
@@ -22,21 +26,43 @@ from tallyhouse.llm.texts import map_texts, pieces, quoted
 from tallyhouse.sources.workspace import Scratch
 
 _TOKEN = re.compile(r"\w+")
+# The stem of a longer token is its first few characters.
+_STEM = 5
 
 # The Dirichlet prior gives every token this many sightings, shared between the classes by their size.
 _PRIOR_SIGHTINGS = 1.0
 # The prior odds that a token is a sign of toxicity at all. Most that lean that way in a sample do so by chance.
 _PRIOR_ODDS = 1e-3
 _LEAST_WEIGHT = 0.5
+# A token of this weight speaks for itself, and is left out of its stem's counts.
+_SURE_WEIGHT = 2.0
 # The cost of a neutral token: a passage holds together while about one token in a hundred is strongly toxic.
 _DRIFT = 0.05
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The weights of the tokens and stems that are signs of toxicity."""
+
+    tokens: dict[str, float]
+    stems: dict[str, float]
+
+    def segments(self, tokens: Sequence[str]) -> list[tuple[int, int, float]]:
+        """The maximal-scoring segments of a text. A token scores its own weight or its stem's, whichever is more."""
+        known, stems = self.tokens, self.stems
+        hits = [
+            (position, max(known.get(token, 0.0), stems.get(token[:_STEM], 0.0) * (len(token) > _STEM)))
+            for position, token in enumerate(tokens)
+            if token in known or (token[:_STEM] in stems and len(token) > _STEM)
+        ]
+        return maximal_segments(hits)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Token ``weights``; ``rate`` and ``decay``, the K and lambda of clean text; and a logistic curve of evidence."""
+    """A lexicon; ``rate`` and ``decay``, the K and lambda of clean text; and a logistic curve of evidence."""
 
-    weights: dict[str, float]
+    lexicon: Lexicon
     rate: float = 1.0
     decay: float = 1.0
     intercept: float = 0.0
@@ -91,7 +117,7 @@ def train_toxicity_model(
     """Learn from the documents whose ``label`` is 0 or 1: at most ``max_examples`` ids, drawn by their hash.
 
     An id with both labels is toxic. Null ids and texts without words teach nothing, and of copies and near copies
-    that share their least shingle only one counts. The model holds the ``max_tokens`` strongest tokens at most.
+    that share their least shingle only one counts. The model holds at most ``max_tokens`` tokens and stems each.
     Without examples of both classes, every text gets the same score: the smoothed share of toxic ones.
     """
     drawn = (
@@ -109,10 +135,9 @@ def train_toxicity_model(
         examples = scratch.save(families.agg(F.min("tokens").alias("tokens")))
         counts = examples.mapInArrow(_count_tokens, "token string, in_toxic long, in_clean long")
         counts = scratch.save(counts.groupBy("token").agg(*(F.sum(n).alias(n) for n in ("in_toxic", "in_clean"))))
-        lexicon = _lexicon(counts, max_tokens)
-        trials = scratch.save(_leave_one_out_scores(examples, lexicon))
-        model = ToxicityModel({token: weights[-1] for token, weights in lexicon.items() if weights[-1]})
-        return _calibrated(model, trials)
+        sightings = _gather_sightings(counts, max_tokens)
+        trials = scratch.save(_leave_one_out_scores(examples, sightings))
+        return _calibrated(ToxicityModel(sightings.lexicon()), trials)
 
 
 def score_toxicity(
@@ -128,7 +153,7 @@ def score_toxicity(
     def judge(source: str) -> tuple[float, list[tuple]]:
         folded = _fold(source)
         tokens = _TOKEN.findall(folded)
-        segments = maximal_segments(_hits(tokens, model.weights))
+        segments = model.lexicon.segments(tokens)
         e_values = [math.exp(-model.surprise(score, len(tokens))) for _, _, score in segments]
         significant = [(*segment, e_value) for segment, e_value in zip(segments, e_values) if e_value <= level]
         places = [match.span() for match in _TOKEN.finditer(folded)] if significant else []
@@ -147,10 +172,6 @@ def _fold(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
-def _hits(tokens: Sequence[str], weights: dict[str, float]) -> list[tuple[int, float]]:
-    return [(position, weights[token]) for position, token in enumerate(tokens) if token in weights]
-
-
 def _tokenise(texts: pa.Array) -> dict[str, list]:
     tokens = [" ".join(_TOKEN.findall(_fold(text))) for text in texts.to_pylist()]
     return {"tokens": tokens, "family": [shingle_hashes(text.encode(), 5)[0] if text else 0 for text in tokens]}
@@ -168,40 +189,79 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": coded.dictionary, "in_toxic": in_toxic, "in_clean": in_clean})
 
 
-def _lexicon(counts: DataFrame, max_tokens: int) -> dict[str, list[float]]:
-    """Per token, its weight without one clean example, without one toxic example, and with all examples."""
+def _weight(toxic: int, clean: int, share: float) -> float:
+    """A token's log-odds, if ``share`` of all sightings are in toxic text, discounted by the doubt that it's a sign."""
+    toxic, clean = max(toxic, 0), max(clean, 0)
+    own_share = (toxic + _PRIOR_SIGHTINGS * share) / (toxic + clean + _PRIOR_SIGHTINGS)
+    odds_ratio = own_share / (1 - own_share) / (share / (1 - share))
+    # A sign occurs mostly in toxic text. The likelihood ratio weighs that against the token leaning neither way.
+    as_sign = max(own_share, (1 + share) / 2)
+    log_ratio = toxic * math.log(as_sign / share) + clean * math.log((1 - as_sign) / (1 - share))
+    belief = 0.5 + 0.5 * math.tanh((log_ratio + math.log(_PRIOR_ODDS)) / 2)
+    weight = math.log(1 - belief + belief * odds_ratio)
+    return weight if weight >= _LEAST_WEIGHT else 0.0
+
+
+@dataclass(frozen=True)
+class _Sightings:
+    """How often the tokens and stems that may be signs were seen in toxic and in clean examples."""
+
+    share: float
+    tokens: dict[str, tuple[int, int]]
+    stems: dict[str, tuple[int, int]]
+    sure: frozenset[str]
+
+    def lexicon(self) -> Lexicon:
+        """The weights that all examples give."""
+        return Lexicon(*(self._weights(counts, dict.fromkeys(counts, 0), 0) for counts in (self.tokens, self.stems)))
+
+    def lexicon_without(self, example: set[str], label: int) -> Lexicon:
+        """The weights that the other examples give to the tokens of this one."""
+        tokens = Counter(token for token in example if token in self.tokens)
+        stems = Counter(t[:_STEM] for t in example - self.sure if t[:_STEM] in self.stems and len(t) > _STEM)
+        return Lexicon(self._weights(self.tokens, tokens, label), self._weights(self.stems, stems, label))
+
+    def _weights(self, counts: dict[str, tuple[int, int]], left_out: dict[str, int], label: int) -> dict[str, float]:
+        weights = {
+            name: _weight(counts[name][0] - n * label, counts[name][1] - n * (1 - label), self.share)
+            for name, n in left_out.items()
+        }
+        return {name: weight for name, weight in weights.items() if weight}
+
+
+def _gather_sightings(counts: DataFrame, max_tokens: int) -> _Sightings:
     n_toxic, n_clean = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not n_toxic or not n_clean:
-        return {}
+        return _Sightings(0.5, {}, {}, frozenset())
     share, toxic, clean = n_toxic / (n_toxic + n_clean), F.col("in_toxic"), F.col("in_clean")
-    variants = (toxic, F.greatest(clean - 1, F.lit(0))), (toxic - 1, clean), (toxic, clean)
-    weighted = counts.filter(toxic > 0).select("token", F.array(*(_weight(*v, share) for v in variants)).alias("w"))
-    strongest = weighted.filter(F.array_max("w") > 0).orderBy(F.array_max("w").desc(), "token").limit(max_tokens)
-    return dict(strongest.collect())
-
 
-def _weight(toxic: Column, clean: Column, share: float) -> Column:
-    """A token's log-odds, if ``share`` of all sightings are in toxic text, discounted by the doubt that it's a sign."""
-    own_share = (toxic + _PRIOR_SIGHTINGS * share) / (toxic + clean + _PRIOR_SIGHTINGS)
-    log_odds = F.log(own_share / (1 - own_share)) - math.log(share / (1 - share))
-    # A sign occurs mostly in toxic text. The likelihood ratio weighs that against the token leaning neither way.
-    as_sign = F.greatest(own_share, F.lit((1 + share) / 2))
-    log_ratio = toxic * F.log(as_sign / share) + clean * F.log((1 - as_sign) / (1 - share))
-    belief = 1 / (1 + F.exp(F.least(-log_ratio - math.log(_PRIOR_ODDS), F.lit(100.0))))
-    weight = F.log(1 - belief + belief * F.exp(log_odds))
-    return F.when(weight >= _LEAST_WEIGHT, weight).otherwise(0.0)
+    def strongest(table: DataFrame) -> dict[str, tuple[int, int]]:
+        lean = F.log(toxic / (toxic + clean) / share)
+        rows = table.filter(toxic > 1).filter(lean > 0).orderBy((toxic * lean).desc(), "token").limit(max_tokens)
+        # One clean sighting less is the most that leaving an example out can favour a token.
+        return {name: (a, b) for name, a, b in rows.collect() if _weight(a, b - 1, share)}
+
+    tokens = strongest(counts)
+    sure = frozenset(token for token, seen in tokens.items() if _weight(*seen, share) >= _SURE_WEIGHT)
+    listed = counts.sparkSession.createDataFrame(pa.table({"token": pa.array(sorted(sure), pa.string())}))
+    stems = (
+        counts.filter(F.length("token") > _STEM)
+        .join(F.broadcast(listed), "token", "left_anti")
+        .groupBy(F.substring("token", 1, _STEM).alias("token"))
+        .agg(F.sum(toxic).alias("in_toxic"), F.sum(clean).alias("in_clean"))
+    )
+    return _Sightings(share, tokens, strongest(stems), sure)
 
 
-def _leave_one_out_scores(examples: DataFrame, lexicon: dict[str, list[float]]) -> DataFrame:
+def _leave_one_out_scores(examples: DataFrame, sightings: _Sightings) -> DataFrame:
     """Each example's segment scores under the weights that the other examples give, as a new text would get."""
-    by_label = [{token: weights[label] for token, weights in lexicon.items() if weights[label]} for label in (0, 1)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "tokens"):
             n_tokens, scores = [], []
             for label, text in zip(piece["toxic"].to_pylist(), piece["tokens"].to_pylist()):
                 n_tokens.append(len(tokens := text.split()))
-                scores.append([score for _, _, score in maximal_segments(_hits(tokens, by_label[label]))])
+                scores.append([score for *_, score in sightings.lexicon_without(set(tokens), label).segments(tokens)])
             yield pa.record_batch(
                 {"toxic": piece["toxic"], "n_tokens": n_tokens, "scores": pa.array(scores, pa.list_(pa.float64()))}
             )

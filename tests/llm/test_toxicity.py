@@ -54,6 +54,14 @@ def test_each_passage_of_a_long_text_is_found_at_its_place(spark, model):
     assert toxic.score > 0.9 and all(row.score < 0.1 and not row.passages for row in clean)
 
 
+def test_a_new_form_of_a_word_is_known_by_the_stem_of_other_rare_forms(spark):
+    rng = random.Random(4)
+    rows = [(n, " ".join(prose(rng, 60, "abcd") + [f"grunk{n}", f"grunk{n}s"] * (n < 20))) for n in range(150)]
+    by_stem = train_toxicity_model(documents(spark, rows), frame(spark, LABELS, [(n, int(n < 20)) for n in range(150)]))
+    scored = score_toxicity(documents(spark, [(1, "ab grunkish grunked cd"), (2, "ab grunk grunted cd")]), by_stem)
+    assert [row.score > 0.5 for row in sorted(scored.collect())] == [True, False]
+
+
 def test_odd_rows_get_the_least_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model, keep=["doc_id", "score"]).collect()
     assert len(scored) == len(odd_rows()) and {row.score for row in scored} == {model.probability(0)}
@@ -63,7 +71,8 @@ def test_odd_rows_get_the_least_score(spark, model):
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 0)], 0, 0.3), ([(1, 1)], 0.7, 1)])
 def test_without_both_classes_every_text_scores_alike(spark, labels, low, high):
     docs = documents(spark, [(1, "some words"), (2, "zork")])
-    scores = {row.score for row in score_toxicity(docs, train_toxicity_model(docs, frame(spark, LABELS, labels))).collect()}
+    blind = train_toxicity_model(docs, frame(spark, LABELS, labels))
+    scores = {row.score for row in score_toxicity(docs, blind).collect()}
     assert len(scores) == 1 and low <= scores.pop() <= high
 
 
