@@ -4,7 +4,7 @@ A change carries the account's whole new state. Changes arrive late, twice and o
 time, and then their update id, decides which is the later.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import Ordered, following, previous
@@ -38,38 +38,52 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def merge_account_updates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the change log into the stored account table, which starts as the export; return the live accounts.
 
-    The table is stored as the export and each account's deciding change. A merge writes only the changes that are
-    new, in one commit, and the two are put together on reading. Merging a log again, or its parts in any order,
-    gives the same table.
+    The first merge writes the table whole. A later one writes only the changes that apply, as an increment that is
+    put on top when the table is read. Each is one commit, and merging a log again, or its parts in any order, gives
+    the same table.
     """
     folder = store_folder(spark, store, "accounts")
-    columns = ["account_id", "full_name", *STATE_COLUMNS, "updated_at"]
-    export = StoredTable(spark, f"{folder}/export")
-    if not export.exists():
-        export.replace(read_table(spark, data_dir, "accounts").select(*columns))
-    deciding = MergedTable(spark, f"{folder}/changes", latest_changes)
+    base, increments = StoredTable(spark, f"{folder}/accounts"), MergedTable(spark, f"{folder}/changes", latest_changes)
     changes = account_changes(read_table(spark, data_dir, "account_updates"))
-    if deciding.exists():
-        stored = deciding.read().select("account_id", F.struct("changed_at", "update_id").alias("stored"))
-        is_new = F.isnull("stored") | (F.struct("changed_at", "update_id") > F.col("stored"))
-        changes = latest_changes(changes).join(stored, "account_id", "left").filter(is_new).drop("stored")
-    deciding.merge(changes)
-    return apply_changes(export.read(), deciding.read())
+    columns = ["account_id", "full_name", *STATE_COLUMNS, "updated_at"]
 
+    def current() -> DataFrame:
+        return apply_changes(base.read(), increments.read()) if increments.exists() else base.read()
 
-def apply_changes(accounts: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The live accounts after at most one change each. An exported row beats a change of the same instant."""
-    stored_at, changed_at = F.col("updated_at"), F.col("change.changed_at")
-    applies = F.col("change").isNotNull() & (stored_at.isNull() | (changed_at > stored_at))
-    new_values = {column: F.col("change")[column] for column in STATE_COLUMNS} | {"updated_at": changed_at}
+    if base.exists():
+        increments.merge(_deciding(changes).join(current(), "account_id", "left").filter(_applies()).select("change.*"))
+    else:
+        export = read_table(spark, data_dir, "accounts").select(*columns)
+        base.replace(export.withColumns({"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}))
+        base.replace(apply_changes(base.read(), changes))
+    return current().filter(~F.col("is_deleted")).select(*columns)
+
+
+def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored accounts after ``changes``.
+
+    A deleted account stays as a marked row, so that an older change can't revive it and a newer one finds its name.
+    """
+    new_values = {column: F.col("change")[column] for column in (*STATE_COLUMNS, "update_id", "is_deleted")}
+    new_values["updated_at"] = F.col("change.changed_at")
     return (
-        accounts.join(deciding.select("account_id", F.struct("*").alias("change")), "account_id", "full")
-        .filter(~(applies & F.col("change.is_deleted")))
-        .withColumns({column: F.when(applies, value).otherwise(F.col(column)) for column, value in new_values.items()})
+        accounts.join(_deciding(changes), "account_id", "full")
+        .withColumns({name: F.when(_applies(), value).otherwise(F.col(name)) for name, value in new_values.items()})
         .select(*accounts.columns)
     )
 
 
+def _deciding(changes: DataFrame) -> DataFrame:
+    return latest_changes(changes).select("account_id", F.struct("*").alias("change"))
+
+
+def _applies() -> Column:
+    """Whether ``change`` is later than the stored row. An exported row has no update id, and so wins a tie."""
+    stored_at, changed_at = F.col("updated_at"), F.col("change.changed_at")
+    wins_tie = (changed_at == stored_at) & (F.col("change.update_id") > F.col("update_id"))
+    return stored_at.isNull() | (changed_at > stored_at) | wins_tie
+
+
 def segment_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store and return the periods in which each account had one segment, for reports as of any past moment.
 
