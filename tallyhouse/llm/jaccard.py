@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.shingles import shingle_hashes, starts_run
-from tallyhouse.llm.texts import map_texts, offsets_and_bytes, pieces, quoted, ranges, run_sums, unused_name
+from tallyhouse.llm.texts import (
+    map_texts,
+    offsets_and_bytes,
+    pieces,
+    quoted,
+    ranges,
+    release_memory,
+    run_sums,
+    unused_name,
+)
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ranking import one_per_key
 from tallyhouse.operators.skew import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING, lookup_join
@@ -161,7 +170,7 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack a piece's shingles into one row per bucket, in which a set's id is written once."""
-        for piece in pieces(batches, "text", 2**23):
+        for piece in pieces(batches, "text", 2**22):
             sets = dict(_sets(piece["text"], width))
             hashes = np.concatenate(list(sets.values()))
             owners = np.repeat(np.fromiter(sets, np.int64), list(map(len, sets.values())))
@@ -191,6 +200,8 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
         # Copies that lie in different pieces are still one set.
         order = order[starts_run(hashes[order]) | starts_run(owners[order])]
         hashes, owners = hashes[order], owners[order]
+        del batches, ordered
+        release_memory()
         n_holders = np.diff(np.append(np.flatnonzero(starts_run(hashes)), len(hashes)))
         frequency = np.where((estimate := estimated(hashes)) > 0, estimate, np.repeat(n_holders, n_holders))
         yield pa.record_batch({"set_id": owners, "shingle": hashes, "frequency": frequency}).filter(frequency > 1)

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import map_texts, offsets_and_bytes, pieces, quoted, run_sums
+from tallyhouse.llm.texts import map_texts, offsets_and_bytes, pieces, quoted, release_memory, run_sums
 from tallyhouse.sources.workspace import Scratch
 
 UNDETERMINED = "und"
@@ -28,7 +28,7 @@ _WORD_BYTES = 28
 _SMOOTHING = 1e-3
 _WORD_START = ord(" ")
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _WORD_START for byte in range(256)], np.uint8)
-_CELLS_AT_ONCE = 2**21
+_CELLS_AT_ONCE = 2**20
 
 
 class PieceTrie:
@@ -134,7 +134,7 @@ def identify_languages(
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return {"lang_pred": names[np.where(has_letter, totals.argmax(axis=1), -1)], "score": posterior * has_letter}
 
-    return map_texts(docs, text, keep, identify, "lang_pred string, score double", max_bytes=2**23)
+    return map_texts(docs, text, keep, identify, "lang_pred string, score double")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -223,6 +223,7 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, probabilities: np.ndarra
                 # The logarithm keeps a text that is repeated very often from shaping its language.
                 weights = np.log1p(own["n"].to_numpy())
                 uses[:, language] += _piece_uses(own["word"], weights, transitions, probabilities[:, [language]])
+        release_memory()
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 

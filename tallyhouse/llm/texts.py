@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 # A word is a longest run of characters other than the six kinds of ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-PIECE_BYTES = 4 * 2**20
+PIECE_BYTES = 2 * 2**20
 
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
 
@@ -61,15 +61,20 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = PIEC
         starts = np.flatnonzero(np.diff(piece_of_row, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
-def map_texts(
-    docs: DataFrame, text: str, keep: Sequence[str], kernel: Kernel, adds: str, max_bytes: int = PIECE_BYTES
-) -> DataFrame:
+def release_memory() -> None:
+    """Hand back what a task has freed. A Python worker outlives its tasks, and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_texts(docs: DataFrame, text: str, keep: Sequence[str], kernel: Kernel, adds: str) -> DataFrame:
     """One row per row of ``docs``: the columns ``keep``, then those that ``kernel`` makes of the column ``text``.
 
     ``adds`` is the schema of the kernel's columns; they replace kept columns of the same name. The kernel is given
-    whole texts, about ``max_bytes`` at a time, with null as the empty text. Nothing is shuffled.
+    whole texts, about ``PIECE_BYTES`` at a time, with null as the empty text. Nothing is shuffled.
     """
     added = StructType.fromDDL(adds)
     kept = without(keep, added.names)
@@ -79,7 +84,7 @@ def map_texts(
     arrow_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "c0", max_bytes):
+        for piece in pieces(batches, "c0"):
             made = kernel(pc.fill_null(piece["c0"], pa.scalar("").cast(piece["c0"].type)))
             columns = [piece.column(sent.index(name)) for name in kept]
             columns += [_as_array(made[field.name], field.type) for field in arrow_fields]
