@@ -11,7 +11,7 @@
    (Sandes, Teodoro and Melo, "Bitmap filter", 2020), and only pairs that pass have their sorted arrays intersected.
 6. A tile reports its local components and link counts, never its pairs. Connected components join them up.
 
-Shingles and sets are identified by 64-bit hashes; apart from their collisions, the result is exact.
+Shingles and sets are identified by hashes of at least 56 bits; apart from their collisions, the result is exact.
 """
 
 import math
@@ -44,6 +44,7 @@ from tallyhouse.sources.workspace import Scratch
 _SHINGLES_PER_BUCKET = 2_000_000
 _SHINGLES_PER_BLOCK = 500_000
 _BITS_PER_SHINGLE = 4
+_HASH_BITS = 56
 
 # Frequent shingles are counted in a sample and spread over all buckets. This steers work and changes no result.
 _SAMPLED_SIGHTINGS = 50
@@ -80,6 +81,8 @@ def jaccard_classes(
         )
         shared = _shared_shingles(rows.select("text"), width, n_shingles or 0)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
+        # The largest shuffle is done with, but Spark deletes its files only once the JVM has collected its plan.
+        docs.sparkSession._jvm.System.gc()
         tiles = _tiles(candidates, _neighbourhoods(candidates, scratch), min_percent, block_size, scratch)
         linked = scratch.save(
             tiles.groupBy("tile").applyInArrow(
@@ -157,7 +160,10 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
 
 def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """``set_id``, ``shingle`` and its ``frequency``, once for each set and each shingle that another set may hold."""
+    """``set_id`` and ``shingle``, once for each set and each shingle that another set may hold.
+
+    The top bits of a shingle's hash are replaced by the logarithm of its frequency, so the rarest sort first.
+    """
     frequent, frequencies = _frequent_shingles(texts, width)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(min(tasks, 1 + n_shingles // 10_000), math.ceil(n_shingles / _SHINGLES_PER_BUCKET))
@@ -204,10 +210,11 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
         release_memory()
         n_holders = np.diff(np.append(np.flatnonzero(starts_run(hashes)), len(hashes)))
         frequency = np.where((estimate := estimated(hashes)) > 0, estimate, np.repeat(n_holders, n_holders))
-        yield pa.record_batch({"set_id": owners, "shingle": hashes, "frequency": frequency}).filter(frequency > 1)
+        rarest_first = (3 * np.log2(frequency)).astype(np.int64) << _HASH_BITS | hashes & (1 << _HASH_BITS) - 1
+        yield pa.record_batch({"set_id": owners, "shingle": rarest_first}).filter(frequency > 1)
 
     dealt = texts.mapInArrow(deal, "bucket int, hashes binary, owners binary, runs binary")
-    return dealt.repartitionById(n_buckets, "bucket").mapInArrow(count, "set_id long, shingle long, frequency long")
+    return dealt.repartitionById(n_buckets, "bucket").mapInArrow(count, "set_id long, shingle long")
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -221,20 +228,11 @@ def _unpacked(batches: list[pa.RecordBatch], column: str, dtype: type) -> np.nda
 
 def _candidates(shared: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The sets that share enough to link: their shared ``shingles`` in order, and the rarest of them as ``prefix``."""
-    gathered = shared.groupBy("set_id").agg(F.collect_list(F.struct("frequency", "shingle")).alias("shared"))
+    gathered = shared.groupBy("set_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
     least_overlap = F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))
-    n_spare = (F.size("shared") - least_overlap).cast("int")
-    return (
-        gathered.join(sets.drop("first"), "set_id")
-        .filter(n_spare >= 0)
-        .select(
-            "set_id",
-            "size",
-            "n_docs",
-            F.sort_array(F.col("shared.shingle")).alias("shingles"),
-            F.slice(F.sort_array("shared")["shingle"], 1, n_spare + 1).alias("prefix"),
-        )
-    )
+    n_spare = (F.size("shingles") - least_overlap).cast("int")
+    enough = gathered.join(sets.drop("first"), "set_id").filter(n_spare >= 0)
+    return enough.withColumn("prefix", F.slice("shingles", 1, n_spare + 1))
 
 
 def _neighbourhoods(candidates: DataFrame, scratch: Scratch) -> DataFrame:
