@@ -258,10 +258,11 @@ def _tiles(
         .select("set_id", "neighbourhood", "size", "is_home", (own_band - (~F.col("is_home")).cast("int")).alias("band"))
     )
     n_blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _SHINGLES_PER_BLOCK))
-    bands = (
+    bands = scratch.save(
         banded.groupBy("neighbourhood", "band")
         .agg(n_blocks.alias("n_blocks"), (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs"))
         .filter("has_pairs")
+        .drop("has_pairs")
     )
     block, other = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")), F.col("other_block")
     placed = lookup_join(banded.drop("size"), bands, ["neighbourhood", "band"]).join(candidates, "set_id")
