@@ -26,6 +26,8 @@ MAX_LANGUAGES = 512
 # least probability that smoothing leaves a piece, no word's likelihood can then underflow.
 _WORD_BYTES = 28
 _SMOOTHING = 1e-3
+# The prior odds that a text is in none of the model's languages. Such text is modelled by equally likely pieces.
+_FOREIGN_ODDS = 1e-3
 _WORD_START = ord(" ")
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _WORD_START for byte in range(256)], np.uint8)
 _CELLS_AT_ONCE = 2**20
@@ -115,10 +117,13 @@ def identify_languages(
 ) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score``, its posterior probability, for each whole text.
 
+    The posterior allows that the text is in no known language, so one in another script scores near 0.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     A tie goes to the language that sorts first. Repeated rows stay, and new columns replace kept ones of their name.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
+    foreign = _normalised(model.trie, np.ones((model.trie.n_nodes, 1)))
+    log_priors = np.append(model.log_priors, np.log(_FOREIGN_ODDS))
     transitions = []
 
     def identify(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -127,12 +132,12 @@ def identify_languages(
         if not transitions:
             transitions.append(model.trie.transitions())
         words, word_numbers, n_words = split_words(texts)
-        likelihoods = log_likelihoods(words, transitions[0], model.probabilities)
-        totals = np.stack([run_sums(column[word_numbers], n_words) for column in likelihoods.T], axis=1)
-        totals += model.log_priors
-        posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        likelihoods = log_likelihoods(words, transitions[0], np.hstack([model.probabilities, foreign]))
+        totals = np.stack([run_sums(column[word_numbers], n_words) for column in likelihoods.T], axis=1) + log_priors
+        known = totals[:, :-1]
+        posterior = np.exp(known.max(axis=1) - np.logaddexp.reduce(totals, axis=1)).clip(max=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        return {"lang_pred": names[np.where(has_letter, totals.argmax(axis=1), -1)], "score": posterior * has_letter}
+        return {"lang_pred": names[np.where(has_letter, known.argmax(axis=1), -1)], "score": posterior * has_letter}
 
     return map_texts(docs, text, keep, identify, "lang_pred string, score double")
 

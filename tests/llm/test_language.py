@@ -20,7 +20,8 @@ WORDS = ["a", "abab", "ababababa", "baé", "c", "ab" * 7]
 def segmentations(word):
     if not word:
         return [[]]
-    return [[piece, *rest] for piece in VOCABULARY if word.startswith(piece) for rest in segmentations(word[len(piece) :])]
+    firsts = [piece for piece in VOCABULARY if word.startswith(piece)]
+    return [[piece, *rest] for piece in firsts for rest in segmentations(word[len(piece) :])]
 
 
 @pytest.fixture
@@ -65,11 +66,20 @@ def test_odd_rows_and_a_tie(spark):
     rows = identify_languages(documents(spark, odd_rows()), model, keep=["text", "score"]).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
     for text, predicted, score in rows:
-        assert (predicted == "und") == (score == 0) == (not any(map(str.isalpha, text or "")))
+        assert (predicted == "und") == (not any(map(str.isalpha, text or "")))
+        assert score == 0 or predicted != "und"
     found = {text[:2]: (predicted, score) for text, predicted, score in rows if len(text or "") > 1000}
     assert found == {"ab": ("aa", pytest.approx(0.5, abs=1e-4)), "xx": ("xx", 1.0)}
 
 
+def test_text_in_none_of_the_languages_scores_near_zero(spark):
+    rng = random.Random(1)
+    model = train_language_model(documents(spark, [(1, " ".join(prose(rng, 500)), "aa")]), VOCABULARY)
+    docs = documents(spark, [(1, " ".join(prose(rng, 5))), (2, " ".join(prose(rng, 5, "джзлп")))])
+    scores = [(row.lang_pred, row.score) for row in sorted(identify_languages(docs, model).collect())]
+    assert scores == [("aa", pytest.approx(1)), ("aa", pytest.approx(0))]
+
+
 def test_without_examples_no_language_is_known(spark):
     model = train_language_model(documents(spark, []), VOCABULARY)
     assert_same_rows(identify_languages(documents(spark, [(1, "words")]), model), [(1, "und", 0.0)])
