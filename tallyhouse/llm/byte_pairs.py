@@ -32,7 +32,11 @@ _SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE} | {b: chr(256 + i) fo
 _BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in _SYMBOL_OF_BYTE.items()}
 
 # The preparation that a tokenizer file must ask for: NFC, single spaces, lower case.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 # Printable Latin text needs no NFC, and every version of Unicode classes and lower-cases it alike.
 _BEYOND_LATIN = r"[^!-~\x{A1}-\x{24F}]"
@@ -198,7 +202,8 @@ def decode_documents(
         offsets, data = offsets_and_bytes(packed)
         if (offsets % 4).any():
             raise ValueError(f"{token_ids} holds a value that is not a whole number of 32-bit ids.")
-        return {"decoded": codec.decode(pa.LargeListArray.from_arrays(offsets // 4, np.frombuffer(data.tobytes(), "<u4")))}
+        ids = pa.LargeListArray.from_arrays(offsets // 4, np.frombuffer(data.tobytes(), "<u4"))
+        return {"decoded": codec.decode(ids)}
 
     return map_texts(encoded, token_ids, keep, decode, "decoded string")
 

@@ -149,7 +149,8 @@ def _peel(cells: Column, width: Column) -> Column:
 
         def take_out(found: Column) -> Column:
             left = _summed(F.concat(before["cells"], _entries(found[0], -1, width), _entries(found[1], 1, width)))
-            peeled = state(left, F.concat(before["removed"], found[0]), F.concat(before["added"], found[1]), F.lit(False))
+            removed, added = F.concat(before["removed"], found[0]), F.concat(before["added"], found[1])
+            peeled = state(left, removed, added, F.lit(False))
             return F.when(F.size(F.flatten(found)) > 0, peeled).otherwise(before.withField("is_stuck", F.lit(True)))
 
         return F.when(before["is_stuck"], before).otherwise(bound(F.array(alone(1), alone(-1)), take_out))

@@ -255,7 +255,8 @@ def _tiles(
     banded = scratch.save(
         candidates.join(neighbourhoods, "set_id")
         .withColumn("is_home", F.explode(F.array(F.lit(True), F.lit(False))))
-        .select("set_id", "neighbourhood", "size", "is_home", (own_band - (~F.col("is_home")).cast("int")).alias("band"))
+        .withColumn("band", F.when(F.col("is_home"), own_band).otherwise(own_band - 1))
+        .select("set_id", "neighbourhood", "size", "is_home", "band")
     )
     n_blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _SHINGLES_PER_BLOCK))
     bands = scratch.save(
@@ -299,7 +300,8 @@ def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
         differing_bits = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
         others = others[suffices((n_shared[one] + n_shared[others] - differing_bits) // 2, one, others)]
         if len(others):
-            own, theirs = flat[starts[one] : starts[one] + n_shared[one]], flat[ranges(starts[others], n_shared[others])]
+            own = flat[starts[one] : starts[one] + n_shared[one]]
+            theirs = flat[ranges(starts[others], n_shared[others])]
             is_common = own[np.searchsorted(own, theirs).clip(max=len(own) - 1)] == theirs
             others = others[suffices(run_sums(is_common.astype(np.int64), n_shared[others]), one, others)]
             n_links[one] += n_docs[others].sum()

@@ -91,10 +91,11 @@ def _plain_character(match: re.Match) -> str:
 
 def _plain_digit(match: re.Match) -> str:
     """A number word is everyday language, so it counts only beside another or between two numerals."""
-    before, after = match.string[max(0, match.start() - 12) : match.start()], match.string[match.end(1) : match.end(1) + 12]
-    word = match[1].lower()
+    word, (start, end) = match[1].lower(), match.span(1)
+    before, after = match.string[max(0, start - 12) : start], match.string[end : end + 12]
     is_enclosed = (word == "plus" or _NUMERAL_BEFORE.search(before)) and _NUMERAL_AFTER.match(after)
-    return _SPELT.get(word, match[0]) if is_enclosed or _WORD_BEFORE.search(before) or _WORD_AFTER.match(after) else match[0]
+    is_digit = is_enclosed or _WORD_BEFORE.search(before) or _WORD_AFTER.match(after)
+    return _SPELT.get(word, match[0]) if is_digit else match[0]
 
 
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u017e]")

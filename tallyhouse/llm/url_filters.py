@@ -54,7 +54,8 @@ def address_key(url: Column) -> Column:
     """An address without scheme, default port, campaign parameters and fragment; null if it has no host."""
     parameters = F.split(F.regexp_extract(url, r"://[^?#]*\?([^#]*)", 1), "&")
     query = F.array_join(F.filter(parameters, lambda p: (p != "") & ~p.startswith("utm_")), "&")
-    host, path = F.regexp_replace(host_of(url), ":(80|443)$", ""), F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
+    host = F.regexp_replace(host_of(url), ":(80|443)$", "")
+    path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
     return F.when(host != "", F.concat(host, path, F.lit("?"), query))
 
 
@@ -135,7 +136,7 @@ def filter_urls(
 
 
 def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``url`` with its winning ``rule`` and ``verdict``, if any. Rules are looked up by each suffix of its host."""
+    """Each ``url`` with its winning ``rule`` and ``verdict``, if any, looked up by each suffix of its host."""
     rules = rules.filter(F.col("verdict").isin(ALLOW, BLOCK)).select(
         host_of(F.concat(F.lit("://"), "host")).alias("suffix"), F.coalesce("path", F.lit("")).alias("start"), "verdict"
     )

@@ -85,7 +85,8 @@ def write_archives(
     id is less than any other. Null HTML is an empty payload, a null address is left out of the record, and a null
     time is the start of 1970. Control characters and spaces in an address are percent-encoded.
     """
-    date = F.lit(None) if fetched_at is None else F.regexp_replace(F.substring(fetched_at.cast("string"), 1, 19), " ", "T")
+    time = (F.lit(None) if fetched_at is None else fetched_at).cast("string")
+    date = F.regexp_replace(F.substring(time, 1, 19), " ", "T")
     payload = F.coalesce(quoted(html), F.lit("")).cast("binary")
     rows = pages.select(
         quoted(page_id).cast("bigint").alias("page_id"),
@@ -104,8 +105,8 @@ def write_archives(
             .drop("n_pages")
         )
         is_revisit = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-        joined = lookup_join(rows, originals, ["content"], "left")
-        records = joined.select("page_id", "url", "date", "payload", F.when(is_revisit, F.col("original")).alias("original"))
+        joined = lookup_join(rows, originals, ["content"], "left").drop("content")
+        records = joined.withColumn("original", F.when(is_revisit, F.col("original")))
         members = records.mapInArrow(_members, "member binary").select(F.col("member").cast("string"))
         members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     Files(pages.sparkSession, folder).change_suffix("part-*", ".txt", SUFFIX)

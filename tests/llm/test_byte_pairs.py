@@ -22,8 +22,8 @@ FOLDER = Path(os.environ[TOKENIZER_VARIABLE])
 LIBRARY = Tokenizer.from_file(str(FOLDER / WORD_TOKENIZER))
 CODEC = BytePairCodec(FOLDER / WORD_TOKENIZER)
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "e\u0301", "ΟΣ", "İ", "the", "aa"]
-FRAGMENTS += [*" \n\x00\x1c\x85\u00a0\u00ad\u2028\u3000²ªµ1!🎁日"]
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "e\u0301", "ΟΣ", "İ"]
+FRAGMENTS += ["the", "aa", *" \n\x00\x1c\x85\u00a0\u00ad\u2028\u3000²ªµ1!🎁日"]
 
 
 def by_library(text):
@@ -49,8 +49,8 @@ def test_every_character_of_the_first_blocks_alone_and_within_a_word():
 
 def test_words_on_both_sides_of_the_length_at_which_a_heap_takes_over():
     rng = random.Random(9)
-    lengths = [*range(120, 136), 1000, 20_000]
-    assert_like_library(["".join(rng.choices(letters, k=n)) for letters in ("a", "theanig", "!.-", "éж") for n in lengths])
+    lengths, alphabets = [*range(120, 136), 1000, 20_000], ("a", "theanig", "!.-", "éж")
+    assert_like_library(["".join(rng.choices(letters, k=n)) for letters in alphabets for n in lengths])
 
 
 def test_odd_rows_encode_and_decode_in_separate_steps(spark):
@@ -62,7 +62,8 @@ def test_odd_rows_encode_and_decode_in_separate_steps(spark):
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = [(1, None), (2, np.array([2**32 - 1, 49_407, 60_000], "<u4").tobytes())]
-    assert_same_rows(decode_documents(frame(spark, "doc_id long, token_ids binary", rows), CODEC), [(1, ""), (2, "<|endoftext|>")])
+    encoded = frame(spark, "doc_id long, token_ids binary", rows)
+    assert_same_rows(decode_documents(encoded, CODEC), [(1, ""), (2, "<|endoftext|>")])
 
 
 def test_another_kind_of_tokenizer_is_refused():

@@ -21,14 +21,14 @@ def paragraphs(text):
 
 def test_peeling_recovers_the_differing_paragraphs_and_retries_larger(spark):
     rng = random.Random(6)
-    sizes = [(rng.randrange(40), rng.randrange(40), rng.randrange(40)) for _ in range(150)] + [(5000, 1, 1), (9, 900, 700)]
+    sizes = [rng.choices(range(40), k=3) for _ in range(150)] + [(5000, 1, 1), (9, 900, 700)]
     pairs = [(text_of(range(-gone, shared)), text_of(range(shared + new))) for shared, gone, new in sizes]
     pairs += [(one, other) for one in ODD_TEXTS for other in (None, one, "a\n\na\nb")]
     rows = [*((n, *pair) for n, pair in enumerate(pairs)), (None, "a", "a"), (None, "a", "a")]
     compared = compare_versions(with_clashes(frame(spark, VERSIONS, rows)), "old", "new", ["old", "new", "likeness"])
     old, new = paragraph_digests(F.col("old")), paragraph_digests(F.col("new"))
-    expected = [F.sort_array(F.array_except(*sides)) for sides in ((old, new), (new, old))]
-    results = compared.withColumns({"gone": expected[0], "come": expected[1], "own": fingerprint(F.col("old"))}).collect()
+    gone, come = (F.sort_array(F.array_except(*sides)) for sides in ((old, new), (new, old)))
+    results = compared.withColumns({"gone": gone, "come": come, "own": fingerprint(F.col("old"))}).collect()
     assert len(results) == len(rows)
     for row in results:
         one, other = paragraphs(row.old), paragraphs(row.new)
@@ -41,7 +41,7 @@ def test_peeling_recovers_the_differing_paragraphs_and_retries_larger(spark):
 
 def test_stored_fingerprints_alone_decode_a_small_difference_and_admit_a_large_one(spark):
     rows = [(1, text_of(range(300)), text_of(range(2, 303))), (2, text_of(range(300)), None), (3, None, "")]
-    stored = frame(spark, VERSIONS, rows).select("doc_id", *(fingerprint(F.col(name)).alias(name) for name in ("old", "new")))
+    stored = frame(spark, VERSIONS, rows).withColumns({name: fingerprint(F.col(name)) for name in ("old", "new")})
     found = stored.select("doc_id", fingerprint_difference(F.col("old"), F.col("new")).alias("d"))
     sizes = found.select("doc_id", F.size("d.removed"), F.size("d.added"), "d.is_decoded")
     assert_same_rows(sizes, [(1, 2, 3, True), (2, 0, 0, False), (3, 0, 0, True)])

@@ -65,7 +65,8 @@ def test_other_widths_and_thresholds(spark):
 def test_exactly_the_threshold_links_and_less_does_not(spark):
     text = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(text)), (2, " ".join(text[:84])), (3, " ".join(text[21:]))]
-    assert_same_rows(jaccard_classes(documents(spark, rows)).select(RESULT), [(1, 100, 1, 1), (2, 80, 1, 1), (3, 79, 3, 0)])
+    classes = jaccard_classes(documents(spark, rows))
+    assert_same_rows(classes.select(RESULT), [(1, 100, 1, 1), (2, 80, 1, 1), (3, 79, 3, 0)])
 
 
 def test_the_sample(spark, samples):
@@ -76,7 +77,8 @@ def test_the_sample(spark, samples):
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = " ".join(f"w{n}" for n in range(100))
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (3, "other"), (7, None), (8, ""), (None, "z")]
+    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    rows += [(3, "other"), (7, None), (8, ""), (None, "z")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -28,7 +28,8 @@ PATTERNS = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
-FRAGMENTS = [*"@.-+ _(a0é", "b.c", "1.2", "256", "0255", "4111111111111111", "+1 555", "010 999", " at ", " dot ", "one "]
+FRAGMENTS = [*"@.-+ _(a0é", "b.c", "1.2", "256", "0255", "4111111111111111", "+1 555", "010 999"]
+FRAGMENTS += [" at ", " dot ", "one "]
 
 
 def by_patterns(text):
@@ -62,7 +63,8 @@ def test_plain_spans_are_the_leftmost_valid_matches(text):
 )
 def test_a_disguise_maps_back_to_exactly_its_characters(kind, disguise):
     text = f"\U0001f381 Z\u200be\u200bro one two, [dot] write: {disguise}; thanks"
-    assert [(found, text[start:end]) for found, start, end in disguised_spans(text, plain_spans(text))] == [(kind, disguise)]
+    spans = disguised_spans(text, plain_spans(text))
+    assert [(found, text[start:end]) for found, start, end in spans] == [(kind, disguise)]
 
 
 @pytest.mark.parametrize(

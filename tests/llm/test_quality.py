@@ -58,6 +58,6 @@ def test_the_sample_keeps_clean_documents_and_stays_in_the_jvm(spark, samples, p
     expected = [by_hand(*row) for row in sample_rows(samples, "documents", "doc_id", "text")]
     assert_same_rows(judged.select("doc_id", *MEASURES, "base_failed"), expected)
     labels = dict(sample_rows(samples, "labels", "doc_id", "quality"))
-    verdicts = [(row.kept, labels[row.doc_id]) for row in judged.collect() if row.doc_id in labels and not row.base_failed]
-    assert all(kept == label for kept, label in verdicts)
+    passing_base = [row for row in judged.collect() if row.doc_id in labels and not row.base_failed]
+    assert len(passing_base) > 300 and all(row.kept == labels[row.doc_id] for row in passing_base)
     assert not any(word in "".join(plans) for word in ("Python", "Arrow", "NestedLoop"))

@@ -25,9 +25,9 @@ def canonical(target):
 
 def test_odd_addresses(spark, at_both_sizes):
     urls = [None, "", "example.org/es/", "://", "a://b://example.org/es/", "HTTP://M.Example.ORG/es/É?x#y", "x://org"]
-    urls += ["x://org/", "x://notexample.org/es/", "x://example.org/ES/", "x://example.org/en/10", "x://example.org:81/es/"]
-    urls += ["x://É.com/de/\n1", "x://a.com?/de/", "x://" + "a." * 50_000 + "com/fr/", *[BLOCKED] * 40]
-    rows = [*enumerate(urls), (None, BLOCKED), (1, "")]
+    urls += ["x://org/", "x://notexample.org/es/", "x://example.org/ES/", "x://example.org/en/10"]
+    urls += ["x://example.org:81/es/", "x://É.com/de/\n1", "x://a.com?/de/", "x://" + "a." * 50_000 + "com/fr/"]
+    rows = [*enumerate(urls + [BLOCKED] * 40), (None, BLOCKED), (1, "")]
     judged = filter_urls(pages(spark, rows), rule_table(spark, URL_RULES), keep=["page_id", "host"])
     assert_same_rows(judged, [by_hand(*row) for row in rows])
 

@@ -39,8 +39,9 @@ def test_the_loser_tree_merges_like_a_stable_sort(runs):
 def test_odd_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path, at_both_sizes):
     large, small, hostile = "é" * 500, "a" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0" * 40
     rows = [(n, "http://example.com/same", large) for n in range(30)] + [(None, None, large), (29, "", large)]
-    rows += [(40, "x://a\r\nWARC-Type: revisit", small), (41, None, small), (42, "no host", None), (42, "no host", None)]
-    rows += [(43, "x://b", hostile), (44, "x://c", hostile), (45, "x://huge", "ab" * 2**23), (None, "x://d", "z" * 1000)]
+    rows += [(40, "x://a\r\nWARC-Type: revisit", small), (41, None, small), *[(42, "no host", None)] * 2]
+    rows += [(43, "x://b", hostile), (44, "x://c", hostile), (45, "x://huge", "ab" * 2**23)]
+    rows += [(None, "x://d", "z" * 1000)]
     folder = tmp_path / "archives"
     write_archives(pages(spark, rows), str(folder), records_per_file=9)
     captures = merge_runs(capture_runs(spark, str(folder)))
@@ -58,7 +59,7 @@ def test_odd_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_p
 
 
 def test_histories_are_in_global_order_and_a_hot_address_spans_shards(spark, tmp_path):
-    urls = ["http://example.com/hot" if n % 3 == 0 else f"https://www.site{n % 37}.example.org/{n % 5}" for n in range(900)]
+    urls = [f"https://www.site{n % 37}.example.org/{n % 5}" if n % 3 else "http://example.com/hot" for n in range(900)]
     rows = [(n, url, "", datetime(2024, 3, 1 + n * 7 % 28, n % 24)) for n, url in enumerate(urls)]
     fetched = frame(spark, "page_id long, url string, html string, at timestamp_ntz", rows, partitions=7)
     write_archives(fetched, str(tmp_path / "archives"), fetched_at=F.col("at"))
