@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that its predecessor kept, and the data folder. Its result is written as
 Parquet to the shared folder and read back, so a lost executor costs part of one stage at most. All stages but the
 last return the columns of ``documents`` and drop any others. A table without rows passes through as one.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tallyhouse.llm.language import UNDETERMINED, identify_languages
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.personal_data import find_personal_data
 from tallyhouse.llm.texts import count_words
+from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import Scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -77,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.discard(*written)
             written = [docs]
         return scratch.keep(docs)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
