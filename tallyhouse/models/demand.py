@@ -69,13 +69,14 @@ class Rhythm:
         return self.weekday_units[day.weekday()]
 
     def level(self, origin: date, half_life: int) -> Column:
-        """An aggregate over a product's sales: its faded share of the shop's units from its first sale to ``origin``."""
+        """An aggregate: a product's faded share of the shop's units between its first sale and ``origin``."""
         age = F.datediff(F.lit(origin), "day")
         faded = F.when(age > 0, F.col("units") * F.pow(0.5, age / half_life))
         first_age = F.max(age)
         # What the shop sold in the last 0, 1, 2, ... days, faded alike.
         ages = range(1, sum(day < origin for day in self.history))
-        usual = accumulate((self.factor(origin - timedelta(days=n)) * 0.5 ** (n / half_life) for n in ages), initial=0.0)
+        daily = (self.factor(origin - timedelta(days=n)) * 0.5 ** (n / half_life) for n in ages)
+        usual = accumulate(daily, initial=0.0)
         usual_since_first = F.get(F.from_json(F.lit(str(list(usual))), "array<double>"), first_age - 1)
         prior = PRIOR_DAYS * sum(self.weekday_units) / 7 * F.pow(0.5, first_age / half_life)
         units = F.sum(faded) - F.min_by(faded, "day") + prior / max(self.n_products, 1)

@@ -94,8 +94,9 @@ class Versions:
     ) -> None:
         """Publish the version after ``base``. Raise FileExistsError if another writer has done so."""
         known = base.levels | (levels or {})
+        levels = {folder: known[folder] for folder in folders if folder in known}
         last_batch = base.last_batch if batch_id is None else batch_id
-        version = Version(base.number + 1, schema.json(), folders, last_batch, {f: known[f] for f in folders if f in known})
+        version = Version(base.number + 1, schema.json(), folders, last_batch, levels)
         self._files.publish_text(_commit_name(version.number), json.dumps(asdict(version), indent=1))
         if keep_versions := int(self._spark.conf.get(KEEP_VERSIONS_SETTING, "0")):
             for folder in self._own_writes - self._writes_in_use(keep_versions):

@@ -97,6 +97,6 @@ def _judge(hours: DataFrame, memory: timedelta) -> DataFrame:
         {
             "usual_share": share,
             "is_alert": F.coalesce(F.col("n_errors") > n_rows * share + ALERT_DEVIATIONS * spread, F.lit(False)),
-            "now": F.max("last_arrival").over(before.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "now": F.max("last_arrival").over(Window.partitionBy()),
         }
     )

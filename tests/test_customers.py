@@ -37,10 +37,11 @@ def test_a_checkout_gets_the_segment_of_its_moment_and_guests_are_told_from_unkn
         for day, kind, segment in changes
     ]
     deliver(tmp_path, "account_updates", updates + updates)
-    deliver(tmp_path, "fx_rates", [{"rate_id": 1, "currency": "USD", "valid_from": march(1), "usd_per_unit": Decimal(1)}])
+    dollar = {"currency": "USD"}
+    deliver(tmp_path, "fx_rates", [dollar | {"rate_id": 1, "valid_from": march(1), "usd_per_unit": Decimal(1)}])
     placed = [(1, 4, 1), (1, 6, 2), (1, 7, 4), (1, 10, 8), (None, 6, 16), (2, 6, 32)]
     checkouts = [
-        {"checkout_id": usd, "account_id": account, "placed_at": march(day), "currency": "USD", "total_cents": 100 * usd}
+        dollar | {"checkout_id": usd, "account_id": account, "placed_at": march(day), "total_cents": 100 * usd}
         for account, day, usd in placed
     ]
     revenue = weekly_revenue_by_segment(spark, deliver(tmp_path, "checkouts", checkouts))

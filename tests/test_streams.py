@@ -139,7 +139,8 @@ def test_an_hour_is_published_once_when_it_is_final_and_later_rows_are_set_aside
     noon = (NOON, 4, 0, 3, None, False)
     assert_same_rows(run(*(event(n, "error", 59) for n in (3, 4, 5)), event(6, None, 120)), [(*noon, 0)])
     forget_last_batch(tmp_path / "store")
-    later = [(NOON + timedelta(hours=1), 1, 0, 0, 3.5 / 5, False, 0), (NOON + timedelta(hours=2), 1, 1, 0, 3.5 / 6, False, 0)]
+    later = [(NOON + timedelta(hours=1), 1, 0, 0, 3.5 / 5, False, 0)]
+    later += [(NOON + timedelta(hours=2), 1, 1, 0, 3.5 / 6, False, 0)]
     assert_same_rows(run(event(1, "view", 0), event(8, "error", -90), event(7, "view", 240)), [(*noon, 1), *later])
     forget_last_batch(tmp_path / "store")
     assert_same_rows(run(), [(*noon, 1), *later])
@@ -151,7 +152,7 @@ def test_an_hour_is_published_once_when_it_is_final_and_later_rows_are_set_aside
 def test_a_backlog_gives_the_same_hours_and_alerts_however_it_is_cut(spark, tmp_path, monkeypatch, batch_bytes):
     # A fifth of the rows are errors as a rule, which raises no alert. In the third hour it is half of them.
     n_errors = [20, 20, 50, 20, 20, 20]
-    rows = [event(n, "error" if n < errors else "view", 60 * hour) for hour, errors in enumerate(n_errors) for n in range(100)]
+    rows = [event(n, "error" if n < n_errors[hour] else "view", 60 * hour) for hour in range(6) for n in range(100)]
     for part in (rows[400:], rows[:400:2], rows[1:400:2]):
         deliver(tmp_path, "activity_log", part)
     monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", batch_bytes)
