@@ -81,8 +81,6 @@ def jaccard_classes(
         )
         shared = _shared_shingles(rows.select("text"), width, n_shingles or 0)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
-        # The largest shuffle is done with, but Spark deletes its files only once the JVM has collected its plan.
-        docs.sparkSession._jvm.System.gc()
         tiles = _tiles(candidates, _neighbourhoods(candidates, scratch), min_percent, block_size, scratch)
         linked = scratch.save(
             tiles.groupBy("tile").applyInArrow(
@@ -101,6 +99,8 @@ def jaccard_classes(
             )
         )
         members = scratch.keep(members)
+    # The shuffles so far are done with, but Spark deletes their files only once the JVM has collected their plans.
+    docs.sparkSession._jvm.System.gc()
     firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
     classes = lookup_join(classes.drop("first"), firsts, ["component"])
     is_empty = F.col("size") == 0
