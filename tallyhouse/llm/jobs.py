@@ -13,7 +13,7 @@ from tallyhouse.llm.language import identify_languages
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
 from tallyhouse.llm.quality import judge_quality
-from tallyhouse.llm.texts import words_of
+from tallyhouse.llm.texts import count_words
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyhouse.llm.url_filters import filter_urls, rule_table
 from tallyhouse.llm.warc import write_archives
@@ -37,8 +37,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     No source is repeated more than three times.
     """
     docs = corpus.read(spark, data_dir, "documents")
-    sized = saved(docs.select("doc_id", "source", F.size(words_of(F.col("text"))).alias("n_words")), "word-counts")
-    mixed = mix_sources(sized, cyclic_weights(sized, corpus.SOURCE_WEIGHTS), F.col("n_words"), keep=["doc_id", "source"])
+    sized = saved(docs.select("doc_id", "source", count_words(F.col("text")).alias("n_words")), "word-counts")
+    weights = cyclic_weights(sized, corpus.SOURCE_WEIGHTS)
+    mixed = mix_sources(sized, weights, F.col("n_words"), keep=["doc_id", "source"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
