@@ -31,15 +31,18 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(_UNPRINTABLE)}
 _BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in _SYMBOL_OF_BYTE.items()}
 
-# The preparation that a tokenizer file must ask for: NFC, single spaces, lower case.
+# The preparation that a tokenizer file must ask for: NFC, single spaces and lower case, then a split into words.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Printable Latin text needs no NFC, and every version of Unicode classes and lower-cases it alike.
 _BEYOND_LATIN = r"[^!-~\x{A1}-\x{24F}]"
+# Letters alone are one word, unless they hold the dotted capital I, whose lower case ends in a mark.
+_ONE_WORD = r"^[^\PLİ]+$"
 
 
 class BytePairCodec:
@@ -51,7 +54,9 @@ class BytePairCodec:
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model, suffix = spec["model"], spec["model"].get("end_of_word_suffix")
-        if not suffix or spec["decoder"] or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
+        splitter = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        preparation = (spec["normalizer"] or {}).get("normalizers"), splitter.get("pattern")
+        if not suffix or spec["decoder"] or preparation != (_NORMALIZERS, {"Regex": _WORD}):
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends.")
         ids = model["vocab"]
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -62,7 +67,6 @@ class BytePairCodec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
-        self._word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._special_token = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) or r"[^\s\S]"
         # Other scripts are normalised and split by the library, whose Unicode tables the vocabulary was made with.
         bare = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
@@ -88,13 +92,12 @@ class BytePairCodec:
         return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
 
     def _words(self, chunks: pa.Array) -> list[list[str]]:
-        is_unusual = pc.match_substring_regex(chunks, f"{_BEYOND_LATIN}|{self._special_token}").to_pylist()
-        find = self._word.findall
+        are_unusual = pc.match_substring_regex(chunks, f"{_BEYOND_LATIN}|{self._special_token}").to_pylist()
+        are_one_word = pc.match_substring_regex(chunks, _ONE_WORD).to_pylist()
+        find_words = regex.compile(_WORD).findall
         return [
-            self._unusual_words(chunk) if unusual else [chunk.lower()] if is_plain else find(chunk.lower())
-            for chunk, unusual, is_plain in zip(
-                chunks.to_pylist(), is_unusual, pc.match_substring_regex(chunks, r"^[^\PLİ]+$").to_pylist()
-            )
+            self._unusual_words(chunk) if is_unusual else [chunk.lower()] if is_one_word else find_words(chunk.lower())
+            for chunk, is_unusual, is_one_word in zip(chunks.to_pylist(), are_unusual, are_one_word)
         ]
 
     def _unusual_words(self, chunk: str) -> list[str]:

@@ -124,6 +124,7 @@ def identify_languages(
     names = np.array([*model.languages, UNDETERMINED], object)
     foreign = _normalised(model.trie, np.ones((model.trie.n_nodes, 1)))
     log_priors = np.append(model.log_priors, np.log(_FOREIGN_ODDS))
+    # Filled by a task's first piece, so that the large table isn't shipped.
     transitions = []
 
     def identify(texts: pa.Array) -> dict[str, np.ndarray]:
