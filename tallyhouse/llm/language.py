@@ -219,7 +219,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _expected_counts(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
-    """How often each language is expected to use each piece. Only this table of fixed size reaches the driver."""
+    """How often each language is expected to use each piece. Only this table of fixed size is collected."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transitions, uses = trie.transitions(), np.zeros(probabilities.shape)
