@@ -125,7 +125,7 @@ def _taste_directions(products: DataFrame) -> list[list[float]]:
     Averaging stretches the space along its strongest pattern, so nearness is measured after all axes are given
     the same spread; those along which next to nothing varies are left out.
 
-    Only their moments and the best sellers' places, both of a fixed size, reach the driver.
+    Only their moments and the best sellers' places, both of a fixed size, are collected.
     """
     outer = F.flatten(F.transform("place", lambda a: F.transform("place", lambda b: a * b)))
     moments = np.zeros(DIMENSIONS**2)
