@@ -43,6 +43,9 @@ from tallyhouse.sources.workspace import Scratch
 # What one task holds in memory: shingles while they are counted, and the shingles of a block.
 _SHINGLES_PER_BUCKET = 2_000_000
 _SHINGLES_PER_BLOCK = 500_000
+# With more buckets than this, a task takes several in turn, and Spark spills those that wait.
+_MOST_TASKS = 100_000
+
 _BITS_PER_SHINGLE = 4
 _HASH_BITS = 56
 
@@ -194,11 +197,9 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
                 }
             )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        hashes = _unpacked(batches, "hashes", np.int64)
-        owners = np.repeat(_unpacked(batches, "owners", np.int64), _unpacked(batches, "runs", np.int32))
+    def count(bucket: pa.Table) -> pa.Table:
+        hashes = _unpacked(bucket["hashes"], np.int64)
+        owners = np.repeat(_unpacked(bucket["owners"], np.int64), _unpacked(bucket["runs"], np.int32))
         order = np.argsort(hashes)
         is_new = starts_run(ordered := hashes[order])
         order = order[~(is_new & np.append(is_new[1:], True)) | (estimated(ordered) > 0)]
@@ -206,15 +207,16 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
         # Copies that lie in different pieces are still one set.
         order = order[starts_run(hashes[order]) | starts_run(owners[order])]
         hashes, owners = hashes[order], owners[order]
-        del batches, ordered
+        del ordered
         release_memory()
         n_holders = np.diff(np.append(np.flatnonzero(starts_run(hashes)), len(hashes)))
         frequency = np.where((estimate := estimated(hashes)) > 0, estimate, np.repeat(n_holders, n_holders))
         rarest_first = (3 * np.log2(frequency)).astype(np.int64) << _HASH_BITS | hashes & (1 << _HASH_BITS) - 1
-        yield pa.record_batch({"set_id": owners, "shingle": rarest_first}).filter(frequency > 1)
+        return pa.table({"set_id": owners, "shingle": rarest_first}).filter(frequency > 1)
 
     dealt = texts.mapInArrow(deal, "bucket int, hashes binary, owners binary, runs binary")
-    return dealt.repartitionById(n_buckets, "bucket").mapInArrow(count, "set_id long, shingle long")
+    by_bucket = dealt.repartitionById(min(n_buckets, max(tasks, _MOST_TASKS)), "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(count, "set_id long, shingle long")
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -222,8 +224,8 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _unpacked(batches: list[pa.RecordBatch], column: str, dtype: type) -> np.ndarray:
-    return np.concatenate([offsets_and_bytes(batch[column])[1] for batch in batches]).view(dtype)
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([offsets_and_bytes(chunk)[1] for chunk in column.chunks]).view(dtype)
 
 
 def _candidates(shared: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import jaccard
 from tallyhouse.llm.jaccard import bitmap_signatures, drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.jobs import near_duplicate_classes
 from tests.llm.support import documents, odd_rows, prose, sample_rows, words
@@ -62,6 +63,14 @@ def test_other_widths_and_thresholds(spark):
     assert_same_rows(classes.select(RESULT), by_all_pairs(rows, 2, 55))
 
 
+def test_a_task_may_count_many_buckets_after_one_shuffle(spark, monkeypatch, plans):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_BUCKET", 500)
+    monkeypatch.setattr(jaccard, "_MOST_TASKS", 1)
+    rows = tangled_corpus()
+    assert_same_rows(jaccard_classes(documents(spark, rows)).select(RESULT), by_all_pairs(rows))
+    assert len(re.findall(r"Exchange [^\n]*bucket", "".join(plans))) == 1
+
+
 def test_exactly_the_threshold_links_and_less_does_not(spark):
     text = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(text)), (2, " ".join(text[:84])), (3, " ".join(text[21:]))]
