@@ -3,7 +3,8 @@
 Spark's own overwrite deletes a table before it writes the new one. Here every write goes to a new folder under
 ``data/``, and then publishes ``commits/<number>.json``, which lists the folders that now make up the table. A run
 that stops before that leaves the table as it was, and a reader keeps seeing the version that it opened. Nothing is
-ever overwritten, and nothing is deleted unless ``KEEP_VERSIONS_SETTING`` asks for it. A table has one writer at a time.
+ever overwritten, and nothing is deleted unless the writer or ``KEEP_VERSIONS_SETTING`` asks for it. A table has one
+writer at a time.
 """
 
 import json
@@ -99,9 +100,13 @@ class Versions:
         version = Version(base.number + 1, schema.json(), folders, last_batch, levels)
         self._files.publish_text(_commit_name(version.number), json.dumps(asdict(version), indent=1))
         if keep_versions := int(self._spark.conf.get(KEEP_VERSIONS_SETTING, "0")):
-            for folder in self._own_writes - self._writes_in_use(keep_versions):
-                self._files.remove(folder)
-                self._own_writes.remove(folder)
+            self.remove_own_unused(keep_versions)
+
+    def remove_own_unused(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this writer made and that none of the last versions names."""
+        for folder in self._own_writes - self._writes_in_use(keep_versions):
+            self._files.remove(folder)
+            self._own_writes.remove(folder)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions names, for a retention job to clear while nothing writes."""
