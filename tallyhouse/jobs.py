@@ -7,9 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import demand, disputes, recommendations, segments
-from tallyhouse.plans.accounts import changes, networks
+from tallyhouse.plans.accounts import changes, erasure, networks
 from tallyhouse.plans.activity import account_days, audience, campaigns, payloads, profiles, storage, timelines
-from tallyhouse.plans.catalogue import content, rollups
+from tallyhouse.plans.catalogue import browsing, content, rollups, searches
 from tallyhouse.plans.orders import extracts, rankings, reports
 from tallyhouse.plans.partners import order_files
 from tallyhouse.plans.sales import baskets, loyalty, quality, revenue
@@ -20,8 +20,8 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(reports, extracts, rankings),
     *(profiles, audience, account_days, timelines, campaigns, payloads, storage),
-    *(changes, networks),
-    *(content, rollups),
+    *(changes, erasure, networks),
+    *(content, rollups, searches, browsing),
     *(revenue, baskets, loyalty, quality),
     order_files,
     *(traffic, health, ingestion, journeys, purchases),

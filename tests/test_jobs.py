@@ -12,9 +12,11 @@ WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 # Each of these has tests of its own: against a brute-force version, an error bound or held-out data.
 WITHOUT_SQL = {
     *("event_properties", "page_parameters", "normalized_texts", "campaign_attribution"),
+    *("search_catalogue", "product_centrality"),
     *("estimated_profile", "busiest_products", "device_reach"),
     *("dispute_risk", "buyer_segments", "product_recommendations", "demand_forecast"),
 }
+NORMALIZING = {"normalized_texts", "duplicate_accounts", "search_catalogue"}
 
 
 def test_no_job_goes_unchecked():
@@ -37,7 +39,7 @@ def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, as_if_large, p
             assert rows_of(result)
     # No step of any job pairs all rows, and only those that normalize Unicode leave the JVM.
     assert plans and not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
-    assert ("ArrowEvalPython" in "".join(plans)) == (name in ("normalized_texts", "duplicate_accounts"))
+    assert ("ArrowEvalPython" in "".join(plans)) == (name in NORMALIZING)
 
 
 @pytest.mark.parametrize("name", JOBS)
