@@ -1,9 +1,9 @@
 """Finding and masking email addresses, IP addresses, card numbers and phone numbers, plain or disguised.
 
-The text is searched as it stands, and again after each of three transducers has undone a kind of disguise:
-look-alike and invisible characters, digits spelt as words, and "at" and "dot" written out. A transducer records its
-edits, so a span found in the normalised text maps back to exactly the characters of the source that produced it.
-All patterns run in time linear in the text.
+The text is searched as it stands, and again after each of four transducers has undone a kind of disguise: the escapes
+of HTML and of web addresses, look-alike and invisible characters, digits spelt as words, and "at" and "dot" written
+out. A transducer records its edits, so a span found in the normalised text maps back to exactly the characters of the
+source that produced it. All patterns run in time linear in the text.
 """
 
 import re
@@ -12,6 +12,8 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,9 +56,11 @@ _NUMERAL_BEFORE, _NUMERAL_AFTER = re.compile(r"[0-9][ .-]\Z"), re.compile(r"[ .-
 # Common top-level domains. A bare "at" is everyday English, so it counts only before a spelt dot and one of these.
 _TOP_DOMAINS = "com org net edu gov info io co uk de fr es eu us ca au nl ch it"
 _BRACKETED = r" {0,3}[\[({<] ?(?:%s) ?[\])}>] {0,3}"
-_DOT = rf"(?:{_BRACKETED % 'dot'}| dot )"
+_DOT = rf"(?:{_BRACKETED % 'dot'}| dot |_dot_)"
 _LABEL = "[a-z0-9-]{1,63}"
 _SPELT_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT})){{0,6}}{_LABEL}{_DOT}(?:{_TOP_DOMAINS.replace(' ', '|')})\b"
+# An "AT" in capitals between lower-case words isn't prose, so any domain may follow it.
+_CAPITAL_AT = rf"(?-i:(?<=[a-z0-9]) AT (?={_LABEL}\.[a-z]))"
 
 
 @dataclass(frozen=True)
@@ -79,9 +83,14 @@ class Transducer:
         return "".join([*parts, text[copied:]]), edits
 
 
+def _unescaped(match: re.Match) -> str:
+    return unescape(match[0]) if match[0].startswith("&") else unquote(match[0])
+
+
 def _plain_character(match: re.Match) -> str:
     character = match[0]
-    if unicodedata.category(character) == "Cf":
+    # Invisible characters, and marks that are drawn on another, such as a stroke or a keycap.
+    if unicodedata.category(character) in ("Cf", "Mn", "Me"):
         return ""
     if character.isdecimal():
         return str(int(character))
@@ -98,10 +107,13 @@ def _plain_digit(match: re.Match) -> str:
     return _SPELT.get(word, match[0]) if is_digit else match[0]
 
 
+# Numeric character references, and the named and percent escapes of the characters that identifiers are built with.
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:40|2[BbEe])")
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
 _SPELT_NUMBER = re.compile(rf"(?:{_DIGIT_WORD}|plus)[ ,.-]{{1,2}}(?:[0-9]|(?:{_DIGIT_WORD}|dot)\b)")
 
 TRANSDUCERS = (
+    Transducer(lambda text: "&" in text or "%" in text, _ESCAPE, _unescaped),
     Transducer(_UNUSUAL_CHARACTER.search, _UNUSUAL_CHARACTER, _plain_character),
     Transducer(
         lambda text: _SPELT_NUMBER.search(lower := text.lower()) or " dot " in lower,
@@ -109,10 +121,11 @@ TRANSDUCERS = (
         _plain_digit,
     ),
     Transducer(
-        lambda text: "dot" in text.lower() or "@" in text or any(bracket in text for bracket in "[({<"),
+        lambda text: "dot" in text.lower() or any(sign in text for sign in (" AT ", *"@[({<")),
         re.compile(
-            rf"(?P<at>{_BRACKETED % 'at|@'}| at (?={_SPELT_DOMAIN})| @ (?={_LABEL}(?:\.[a-z]|{_DOT})))"
-            rf"|{_BRACKETED % 'dot|[.]'}|(?<=[a-z0-9]) dot (?=[a-z0-9])",
+            rf"(?P<at>{_BRACKETED % 'at|@'}|(?: at |_at_)(?={_SPELT_DOMAIN})|{_CAPITAL_AT}"
+            rf"| @ (?={_LABEL}(?:\.[a-z]|{_DOT})))"
+            rf"|{_BRACKETED % 'dot|[.]'}|(?<=[a-z0-9])(?: dot |_dot_)(?=[a-z0-9])",
             re.IGNORECASE,
         ),
         lambda match: "@" if match["at"] else ".",

@@ -29,7 +29,7 @@ PATTERNS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
 FRAGMENTS = [*"@.-+ _(a0é", "b.c", "1.2", "256", "0255", "4111111111111111", "+1 555", "010 999"]
-FRAGMENTS += [" at ", " dot ", "one "]
+FRAGMENTS += [" at ", " dot ", "one ", " AT ", "&#64;", "&#1;", "&#xD800;", "%2E", "\u0336"]
 
 
 def by_patterns(text):
@@ -52,6 +52,13 @@ def test_plain_spans_are_the_leftmost_valid_matches(text):
         ("email", "jane(at)example.com"),
         ("email", "j\u0430n\u200be\uff20ex\u0430mple.com"),
         ("email", "j\u043ehn@example.com"),
+        ("email", "&#106;ane&#x40;example&period;co&#109;"),
+        ("email", "jane%40example.com"),
+        ("email", "j&#1072;ne&nbsp;[at]&nbsp;example.com"),
+        ("email", "jane AT example.com"),
+        ("email", "jane_at_example_dot_com"),
+        ("email", "j\u0336a\u0336n\u0336e\u0336@example.com"),
+        ("phone", "%2B1 5\ufe0f\u20e35\ufe0f\u20e35 010 9999"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111 1111 one one one one"),
@@ -74,6 +81,7 @@ def test_a_disguise_maps_back_to_exactly_its_characters(kind, disguise):
         "One, two, three, four: version 1 dot 2 is out.",
         "Un chat et deux chiens, plus un oiseau.",
         "Привет, как дела?",
+        "SHOP AT example.com or AT&T; 50%40 off at look_at_this.com &#169; Cafe\u0301",
         "un 4111111111111111 one, plus 4111111111111111",
         "un +1 (555) 010-9999 un",
     ],
@@ -82,7 +90,9 @@ def test_ordinary_text_gains_no_span(text):
     assert disguised_spans(text, plain_spans(text)) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", " ", "one ", "a dot ", " at a", "("])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "+1", "a@", " ", "one ", "a dot ", " at a", "(", "&#1", "a_at_"]
+)
 def test_time_is_linear_in_a_hostile_text(unit):
     text, began = unit * 100_000 + "@ [dot]", time.process_time()
     disguised_spans(text, plain_spans(text))
