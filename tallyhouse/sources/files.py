@@ -1,9 +1,12 @@
 """Small file operations on whatever file system Spark is set up to reach (HDFS, object store, local)."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_REQUESTS = 32
+
 
 class Files:
     """The Hadoop file system that holds ``root``. All names are relative to it."""
@@ -31,12 +34,16 @@ class Files:
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
     def change_suffix(self, pattern: str, old: str, new: str) -> None:
-        """Give the files that match the glob ``pattern`` the suffix ``new`` in place of ``old``."""
-        for entry in self._system.globStatus(self._resolve(pattern + old)) or ():
+        """Give the files that match the glob ``pattern`` the suffix ``new`` in place of ``old``, many at a time."""
+
+        def rename(entry) -> None:
             source = entry.getPath()
             if not self._system.rename(source, self._new_path(source.toString().removesuffix(old) + new)):
                 raise OSError(f"{source.toString()} could not be renamed.")
 
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            list(pool.map(rename, self._system.globStatus(self._resolve(pattern + old)) or ()))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._resolve(name))

@@ -4,6 +4,7 @@ import itertools
 import os
 import re
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -70,10 +71,10 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.discard(*self._saved)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as read back from storage."""
+    def save(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` now and return them as read back from storage. ``options`` go to the Parquet writer."""
         name = str(next(self._numbers))
-        rows.write.parquet(self._files.path(name))
+        rows.write.options(**(options or {})).parquet(self._files.path(name))
         table = rows.sparkSession.read.schema(rows.schema).parquet(self._files.path(name))
         self._saved[table] = name
         return table
