@@ -3,10 +3,3 @@
 Each module holds one operator, which works on any DataFrame with the columns that it names. ``jobs`` applies them
 to the ``documents`` and ``pages`` tables, and ``corpus_pipeline.py`` chains five of them.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs inside tasks travels with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
