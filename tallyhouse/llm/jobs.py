@@ -1,6 +1,6 @@
 """The operators applied to the ``documents``, ``labels`` and ``pages`` tables, with their production settings.
 
-Each job returns one row per input row. Bulky outputs, such as token ids, are reported by their digests.
+All but the phrase list return one row per input row. Bulky outputs, such as token ids, are reported by their digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.captures import capture_runs, merge_runs
+from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.jaccard import jaccard_classes
 from tallyhouse.llm.language import identify_languages
+from tallyhouse.llm.main_text import extract_main_text
+from tallyhouse.llm.manifest import build_manifest, fold_proof, proof_digest, record_digest
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
 from tallyhouse.llm.quality import judge_quality
@@ -20,6 +23,7 @@ from tallyhouse.llm.warc import write_archives
 from tallyhouse.sources.workspace import new_folder, saved
 
 TOXIC_FROM = 0.3
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # Each rule is a verdict, a host and the start of a path.
 URL_RULES = (
@@ -107,3 +111,24 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     write_archives(corpus.spread(corpus.read(spark, data_dir, "pages")), folder)
     leading = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return merge_runs(capture_runs(spark, folder)).select(*leading, "url_key", "captured_at", "shard", "position")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article and the title of every page."""
+    return extract_main_text(corpus.spread(corpus.read(spark, data_dir, "pages")))
+
+
+def audit_copies(docs: DataFrame, copied_text: str) -> DataFrame:
+    """Build the documents' manifest, and say of each whether it is ``verified`` with ``copied_text`` for its text."""
+    copied_leaf = record_digest([F.col(copied_text if name == "text" else name) for name in MANIFEST_FIELDS])
+    manifest = build_manifest(docs.withColumn("copy", copied_leaf), MANIFEST_FIELDS, keep=["doc_id", "copy"])
+    return manifest.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        fold_proof(F.col("copy"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def leading_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two to five words, of those that occur 100 times or more."""
+    return mine_collocations(corpus.spread(corpus.read(spark, data_dir, "documents")))

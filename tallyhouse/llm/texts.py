@@ -118,3 +118,14 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     if filled.any():
         sums[filled] = np.add.reduceat(values, (np.cumsum(lengths) - lengths)[filled], axis=0)
     return sums
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values[bounds[i]:bounds[i + 1]]`` as the i-th binary value, which Spark moves as a whole."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(column: pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
+    """All values of a ``packed`` column, one row after the other."""
+    return np.concatenate([offsets_and_bytes(chunk)[1] for chunk in column.chunks]).view(dtype)
