@@ -214,7 +214,7 @@ def _scores(page: Page, tallies: dict[Element, _Tally]) -> dict[Element, float]:
 
 
 def _around_headline(page: Page, tallies: dict[Element, _Tally]) -> Element | None:
-    """The smallest element with prose around the headline: the first h1 that starts like the title, else the first."""
+    """The smallest part of the body with prose and the headline: the h1 that begins the title, else the first."""
     headlines = [
         (element, " ".join(text.split()))
         for _, element, text in page.runs
@@ -223,7 +223,7 @@ def _around_headline(page: Page, tallies: dict[Element, _Tally]) -> Element | No
     element, _ = max(headlines, key=lambda headline: page.title.startswith(headline[1]), default=(None, ""))
     while element and not tallies[element].has_prose:
         element = element.parent
-    return element
+    return element if element and element.parent else None
 
 
 def _widened(best: Element, tallies: dict[Element, _Tally]) -> Element:
