@@ -3,9 +3,11 @@
 Each language has a probability for every piece of one fixed, public vocabulary. A word can be spelt with those
 pieces in many ways; its likelihood is the sum over all of them, which the forward algorithm finds in one pass. The
 probabilities are learnt by expectation maximisation (Kudo, "Subword Regularization", ACL 2018). Pieces don't cross
-words, so a task scores each of its distinct words once, all words of one length in the same array operations.
+words, so a task scores each of its distinct words once, all words of about one length in the same array operations.
+A word is a whole run of letters, however long; the sums are rescaled as they go, so that none underflows.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,15 +24,16 @@ from tallyhouse.sources.workspace import Scratch
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-# A longer run of letters, as in scripts without spaces, is read as several words of this many bytes. With the
-# least probability that smoothing leaves a piece, no word's likelihood can then underflow.
-_WORD_BYTES = 28
+# Sums are rescaled after this many bytes. With the least probability that smoothing leaves, they can't vanish sooner.
+_STRIDE = 16
 _SMOOTHING = 1e-3
 # The prior odds that a text is in none of the model's languages. Such text is modelled by equally likely pieces.
 _FOREIGN_ODDS = 1e-3
 _WORD_START = ord(" ")
+# Fills words up to a common length. No word or longer piece holds this byte.
+_PADDING = 0
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _WORD_START for byte in range(256)], np.uint8)
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**17
 
 
 class PieceTrie:
@@ -120,6 +123,7 @@ def identify_languages(
     The posterior allows that the text is in no known language, so one in another script scores near 0.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     A tie goes to the language that sorts first. Repeated rows stay, and new columns replace kept ones of their name.
+    An empty table gives an empty one. Time and memory are linear in a text, even if it is a single run of letters.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     foreign = _normalised(model.trie, np.ones((model.trie.n_nodes, 1)))
@@ -157,55 +161,63 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def log_likelihoods(words: pa.Array, transitions: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     """For each word and language, the logarithm of the summed probability of all the word's segmentations."""
-    totals = np.zeros((len(words), probabilities.shape[1]))
+    totals, probabilities = np.zeros((len(words), probabilities.shape[1])), _with_padding(probabilities, transitions)
     for owners, spelling in _spellings(words, probabilities.shape[1]):
-        forward = _forward(_lattice(spelling, transitions), spelling.shape, probabilities)
-        np.add.at(totals, owners, np.log(forward[-1]))
+        [(sums, log_scale)] = deque(_forward(_lattice(spelling, transitions), probabilities), maxlen=1)
+        totals[owners] = np.log(sums[0]) + log_scale
     return totals
 
 
+def _with_padding(probabilities: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    padded = probabilities.copy()
+    padded[transitions[256 + _PADDING]] = 1
+    return padded
+
+
 def _spellings(words: pa.Array, n_languages: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of equal length as the columns of a byte matrix, each after a word-start mark, with their numbers."""
+    """Words of about one length as the columns of a byte matrix, each after a word-start mark, with their numbers."""
     offsets, data = offsets_and_bytes(words)
-    n_parts = -(-np.diff(offsets) // _WORD_BYTES)
-    owners = np.repeat(np.arange(len(words)), n_parts)
-    starts = offsets[owners] + _WORD_BYTES * (np.arange(len(owners)) - (np.cumsum(n_parts) - n_parts)[owners])
-    lengths = np.minimum(offsets[owners + 1] - starts, _WORD_BYTES)
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        step = max(1, _CELLS_AT_ONCE // ((length + 2) * n_languages))
+    lengths = np.diff(offsets)
+    units = 1 << (np.frexp(lengths)[1] - 3).clip(min=0)
+    padded_lengths = -(-lengths // units) * units
+    for length in np.unique(padded_lengths[lengths > 0]):
+        alike, places = np.flatnonzero(padded_lengths == length), np.arange(length)[:, None]
+        step = max(1, _CELLS_AT_ONCE // max(length, _STRIDE * n_languages))
         for block in (alike[first : first + step] for first in range(0, len(alike), step)):
             spelling = np.full((length + 1, len(block)), _WORD_START, np.int32)
-            spelling[1:] = data[starts[block] + np.arange(length)[:, None]]
-            yield owners[block], spelling
+            spelling[1:] = np.where(places < lengths[block], data.take(offsets[block] + places, mode="clip"), _PADDING)
+            yield block, spelling
 
 
-Edges = tuple[int, int, np.ndarray | slice, np.ndarray]
+def _lattice(spelling: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:
+    """``lattice[size - 1][start, word]``: the node that so many bytes from there lead to, or the dead end."""
+    nodes, lattice = np.ones(spelling.shape, np.int32), []
+    while (nodes := transitions[nodes[: len(spelling) - len(lattice)] * np.int32(256) + spelling[len(lattice) :]]).any():
+        lattice.append(nodes)
+    return lattice
 
 
-def _lattice(spelling: np.ndarray, transitions: np.ndarray) -> Iterator[Edges]:
-    """By ascending start: a start, an end, the words whose bytes between them are in the trie, and their nodes."""
-    length, n_words = spelling.shape
-    for start in range(length):
-        words, nodes = slice(None), np.ones(n_words, np.int32)
-        for end in range(start + 1, length + 1):
-            nodes = transitions[nodes * 256 + spelling[end - 1, words]].astype(np.int32)
-            # A dead end has probability 0, so dead words are set aside only once that saves work.
-            if (n_alive := np.count_nonzero(nodes)) == 0:
-                break
-            if 3 * n_alive < len(nodes):
-                alive = np.flatnonzero(nodes)
-                words, nodes = alive if isinstance(words, slice) else words[alive], nodes[alive]
-            yield start, end, words, nodes
+def _forward(lattice: list[np.ndarray], probabilities: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``sums[end, word, language]`` over all ways to spell a word up to ``end``, in units of e^``log_scale``.
 
-
-def _forward(lattice: Iterator[Edges], shape: tuple[int, int], probabilities: np.ndarray) -> np.ndarray:
-    """``forward[end, word, language]``: the summed probability of all ways to spell the word up to ``end``."""
-    forward = np.zeros((shape[0] + 1, shape[1], probabilities.shape[1]))
-    forward[0] = 1
-    for start, end, words, nodes in lattice:
-        forward[end, words] += forward[start, words] * probabilities.take(nodes, axis=0)
-    return forward
+    They come a stride of ends at a time, and last for the words' own end alone.
+    """
+    (length, n_words), reach = lattice[0].shape, len(lattice)
+    carried = np.ones((1, n_words, probabilities.shape[1]))
+    log_scale = np.zeros(carried.shape[1:])
+    for first in range(0, length, _STRIDE):
+        n_starts = min(_STRIDE, length - first)
+        sums, nodes = np.zeros((n_starts + reach, *log_scale.shape)), np.zeros((n_starts, reach, n_words), np.intp)
+        sums[: len(carried)] = carried
+        for size, layer in enumerate(lattice):
+            nodes[: max(0, len(layer) - first), size] = layer[first : first + n_starts]
+        for start in range(n_starts):
+            leaving = nodes[start, : length - first - start]
+            sums[start + 1 : start + 1 + len(leaving)] += sums[start] * probabilities.take(leaving, axis=0)
+        yield sums[:n_starts], log_scale
+        peak = sums[n_starts:].max(axis=0)
+        carried, log_scale = sums[n_starts:] / peak, log_scale + np.log(peak)
+    yield carried[:1], log_scale
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,16 +253,20 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, probabilities: np.ndarra
 
 def _piece_uses(words: pa.Array, weights: np.ndarray, transitions: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     """The forward-backward algorithm for one language: each node's posterior count over the weighted words."""
-    uses = np.zeros(len(probabilities))
-    for owners, spelling in _spellings(words, n_languages=8):
-        lattice = list(_lattice(spelling, transitions))
-        forward = _forward(lattice, spelling.shape, probabilities)[:, :, 0]
-        backward = np.zeros_like(forward)
-        backward[-1] = weights[owners] / forward[-1]
-        for start, end, alive, nodes in reversed(lattice):
-            onward = probabilities[nodes, 0] * backward[end, alive]
-            backward[start, alive] += onward
-            np.add.at(uses, nodes, forward[start, alive] * onward)
+    uses, padded = np.zeros(len(probabilities)), _with_padding(probabilities, transitions)
+
+    def log_sums(lattice: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate([np.log(sums) + log_scale for sums, log_scale in _forward(lattice, padded)])[:, :, 0]
+
+    with np.errstate(divide="ignore"):
+        log_probabilities = np.log(padded[:, 0])
+        for owners, spelling in _spellings(words, n_languages=1):
+            lattice = _lattice(spelling, transitions)
+            forward, backward = log_sums(lattice), log_sums([layer[::-1] for layer in lattice])[::-1]
+            for size, nodes in enumerate(lattice, start=1):
+                shares = np.exp(forward[:-size] + log_probabilities[nodes] + backward[size:] - forward[-1])
+                uses += np.bincount(nodes.ravel(), (shares * weights[owners]).ravel(), len(uses))
+    uses[transitions[256 + _PADDING]] = 0
     return uses
 
 

@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import language
+from tallyhouse.llm import corpus, language
 from tallyhouse.llm.jobs import document_languages
 from tallyhouse.llm.language import PieceTrie, identify_languages, log_likelihoods, split_words, train_language_model
 from tests.llm.support import documents, odd_rows, prose, sample_rows
@@ -24,6 +27,38 @@ def segmentations(word):
     return [[piece, *rest] for piece in firsts for rest in segmentations(word[len(piece) :])]
 
 
+def log_forward(spelt, of_piece):
+    """For each end, the logarithm of the summed probability of all ways to spell the bytes up to it."""
+    sums = [0.0]
+    for end in range(1, len(spelt) + 1):
+        starts = (start for start in range(max(0, end - 16), end) if spelt[start:end] in of_piece)
+        sums.append(np.logaddexp.reduce([sums[start] + np.log(of_piece[spelt[start:end]]) for start in starts]))
+    return sums
+
+
+def plain_uses(spelt, of_piece):
+    forward, uses = log_forward(spelt, of_piece), Counter()
+    backward = log_forward(spelt[::-1], {piece[::-1]: p for piece, p in of_piece.items()})[::-1]
+    for piece, p in of_piece.items():
+        for start in (start for start in range(len(spelt)) if spelt.startswith(piece, start)):
+            uses[piece] += p * np.exp(forward[start] + backward[start + len(piece)] - forward[-1])
+    return uses
+
+
+def plain_words(text):
+    return [f" {word}".encode() for word in re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())]
+
+
+def plain_model(texts, vocabulary):
+    of_piece = dict.fromkeys(vocabulary, 1 / len(vocabulary))
+    for _ in range(3):
+        uses = Counter()
+        for word, n in Counter(word for text in texts for word in plain_words(text)).items():
+            uses.update({piece: math.log1p(n) * use for piece, use in plain_uses(word, of_piece).items()})
+        of_piece = {piece: 0.999 * uses[piece] / uses.total() + 0.001 / len(vocabulary) for piece in vocabulary}
+    return of_piece
+
+
 @pytest.fixture
 def tables():
     trie = PieceTrie(VOCABULARY)
@@ -51,6 +86,47 @@ def test_expected_counts_weigh_each_segmentation_by_its_share(tables):
     assert uses[trie.piece_nodes] == pytest.approx(list(expected.values()))
 
 
+@pytest.mark.parametrize("word", ["достопримечательности", "日本語の文章には単語の間に空白がありません" * 9, "ab" * 700], ids=len)
+def test_a_long_run_of_letters_is_scored_and_counted_whole(word):
+    spelt = f" {word}".encode()
+    vocabulary = sorted({*VOCABULARY, *(word[n : n + size].encode() for n in range(20) for size in (1, 2, 5))})
+    trie, weights = PieceTrie(vocabulary), np.random.default_rng(0).random(len(vocabulary)) / 1e6 + 4e-8
+    probabilities, of_piece = np.zeros((trie.n_nodes, 1)), dict(zip(vocabulary, weights))
+    probabilities[trie.piece_nodes, 0] = weights
+    [[found]] = log_likelihoods(pa.array([word]), trie.transitions(), probabilities)
+    assert found == pytest.approx(log_forward(spelt, of_piece)[-1], rel=1e-12)
+    uses = language._piece_uses(pa.array([word]), np.ones(1), trie.transitions(), probabilities)
+    assert uses[trie.piece_nodes] == pytest.approx(list(map(plain_uses(spelt, of_piece).__getitem__, vocabulary)))
+
+
+def test_training_and_scores_equal_a_plain_version(spark):
+    rng, alphabets = random.Random(5), {"aa": "aabé", "bb": "abbé"}
+    rows = [(n, " ".join(prose(rng, 12, alphabets[lang])), lang) for n, lang in enumerate(["aa", "aa", "bb"] * 2)]
+    rows.append((9, "Ab" * 40, "bb"))
+    models = [plain_model([text for _, text, own in rows if own == lang], VOCABULARY) for lang in alphabets]
+    models.append(dict.fromkeys(VOCABULARY, 1 / len(VOCABULARY)))
+    texts = [" ".join(prose(rng, n_words, "abé")) for n_words in (1, 1, 2, 3, 5)] + ["abé" * 30]
+    model = train_language_model(documents(spark, rows), VOCABULARY)
+    for text, row in zip(texts, sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())):
+        totals = np.log([4 / 7, 3 / 7, 1e-3]) + [sum(log_forward(w, m)[-1] for w in plain_words(text)) for m in models]
+        assert row.lang_pred == list(alphabets)[totals[:2].argmax()]
+        assert row.score == pytest.approx(np.exp(totals[:2].max() - np.logaddexp.reduce(totals)))
+
+
+def test_a_large_language_is_sampled_and_a_small_one_is_not(spark):
+    rows = [(n, chr(0x100 + n), "many") for n in range(64)] + [(99, "z", "few")]
+    model = train_language_model(documents(spark, rows), VOCABULARY, max_examples_per_language=8)
+    n_seen = dict(zip(model.languages, (model.probabilities > 1e-4).sum(axis=0)))
+    assert n_seen["few"] == 2 and 4 <= n_seen["many"] <= 20
+
+
+def test_held_out_labels_change_nothing(spark):
+    docs = documents(spark, [(n, " ".join(prose(random.Random(n), 9)), "ab"[n % 2]) for n in range(30)])
+    relabelled = docs.withColumn("lang", F.when(corpus.held_out_of_language_model(), "c").otherwise(F.col("lang")))
+    one, other = corpus.language_model(docs), corpus.language_model(relabelled)
+    assert one.languages == other.languages and np.allclose(one.probabilities, other.probabilities, atol=0)
+
+
 def test_words_are_lower_cased_and_parted_by_ascii_other_than_letters():
     distinct, numbers, counts = split_words(pa.array(["skipped", "ÉA,b2c", "", "b"])[1:])
     assert [word for word in distinct.take(numbers).to_pylist() if word] == ["éa", "b", "c", "b"]
