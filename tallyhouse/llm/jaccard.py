@@ -3,15 +3,16 @@
 1. Copies collapse into one set.
 2. One shuffle counts how many sets hold each shingle. A set keeps only those that it shares, as no other can be in
    an intersection, and leaves the join if they are too few. Most sets leave here.
-3. Two similar sets have a shingle in common among their rarest (the prefix filter). Sets that are connected in this
-   way form a neighbourhood, and no link can leave one.
-4. A neighbourhood is cut into bands by size, and a band into blocks. A tile is two blocks, so its size is bounded
-   however large a group of near copies is, and each pair that could link meets in exactly one.
-5. In a tile, every set is hashed into a bitmap. The bits in which two bitmaps differ bound the overlap from above
-   (Sandes, Teodoro and Melo, "Bitmap filter", 2020), and only pairs that pass have their sorted arrays intersected.
+3. Two similar sets have a shingle in common among their rarest (the prefix filter). Such a shingle is named after the
+   first set that holds it, and the holders of all shingles of one name are a circle. So the shingles of one passage
+   make one circle, a crowd of near copies is nearly all in its first, and circles don't chain into ever larger ones.
+4. A circle is cut into bands by size, and a band into blocks. A tile is two blocks, so its size is bounded however
+   large a crowd is. A pair is judged in one tile: that of the first circle which it shares.
+5. Tiles are first sent only sizes and bitmaps, which bound each overlap from above. The sets that may then still link
+   are sent their sorted arrays, to be intersected.
 6. A tile reports its local components and link counts, never its pairs. Connected components join them up.
 
-Shingles and sets are identified by hashes of at least 56 bits; apart from their collisions, the result is exact.
+Sets are identified by hashes of 128 bits and shingles by 56; apart from their collisions, the result is exact.
 """
 
 import math
@@ -22,20 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.shingles import shingle_hashes, starts_run
-from tallyhouse.llm.texts import (
-    map_texts,
-    offsets_and_bytes,
-    pieces,
-    quoted,
-    ranges,
-    release_memory,
-    run_sums,
-    unused_name,
-)
+from tallyhouse.llm.texts import map_texts, packed, pieces, quoted, release_memory, unpacked, unused_name
+from tallyhouse.llm.tiles import bitmap_signatures, join_tile, screen_tile
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.membership import sparse_join
 from tallyhouse.operators.ranking import one_per_key
 from tallyhouse.operators.skew import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING, lookup_join
 from tallyhouse.sources.workspace import Scratch
@@ -46,8 +40,8 @@ _SHINGLES_PER_BLOCK = 500_000
 # With more buckets than this, a task takes several in turn, and Spark spills those that wait.
 _MOST_TASKS = 100_000
 
-_BITS_PER_SHINGLE = 4
 _HASH_BITS = 56
+_SET_ID = np.dtype([("high", np.int64), ("low", np.int64)])
 
 # Frequent shingles are counted in a sample and spread over all buckets. This steers work and changes no result.
 _SAMPLED_SIGHTINGS = 50
@@ -60,7 +54,7 @@ def jaccard_classes(
     doc_id: str = "doc_id",
     width: int = 5,
     min_percent: int = 80,
-    block_size: int = 512,
+    block_size: int = 256,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have at least ``min_percent`` Jaccard similarity.
 
@@ -69,13 +63,14 @@ def jaccard_classes(
     document that stands for its component. ``block_size`` is the number of sets that a block aims at.
 
     A text with fewer words than ``width`` is one shingle. One that is null or has no word is empty and links with
-    nothing. Repeated rows are copies of each other. A null id sorts last. Other columns are ignored.
+    nothing. Repeated rows are copies of each other. A null id sorts last. Other columns are ignored, and an empty
+    table gives an empty one. A very long text costs eight bytes a word, and is never split between tasks.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100.")
     rows = docs.select(quoted(doc_id).alias("doc_id"), quoted(text).alias("text"), _row_key(doc_id, text).alias("key"))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        described = map_texts(rows, "text", ["doc_id", "key"], partial(_describe, width), "set_id long, size long")
+        described = map_texts(rows, "text", ["doc_id", "key"], partial(_describe, width), "set_id binary, size long")
         members, [n_shingles] = scratch.save_measured(described, F.sum("size"))
         sets = scratch.save(
             members.filter(F.col("size") > 0)
@@ -84,28 +79,29 @@ def jaccard_classes(
         )
         shared = _shared_shingles(rows.select("text"), width, n_shingles or 0)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
-        tiles = _tiles(candidates, _neighbourhoods(candidates, scratch), min_percent, block_size, scratch)
+        tiles = _tiles(scratch.save(_signed(candidates)), min_percent, block_size, scratch)
+        screened = tiles.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, min_percent), tiles.schema)
         linked = scratch.save(
-            tiles.groupBy("tile").applyInArrow(
-                lambda tile: _join_tile(tile, min_percent), "set_id long, root long, n_links long"
-            )
+            screened.join(candidates.select("number", "n_docs", "shingles"), "number")
+            .groupBy("tile")
+            .applyInArrow(lambda tile: join_tile(tile, min_percent), "number long, root long, n_links long")
+        )
+        components = connected_components(linked.select("number", "root"), scratch).toDF("number", "component")
+        linked = scratch.save(
+            linked.groupBy("number")
+            .agg(F.sum("n_links").alias("n_links"))
+            .join(components, "number")
+            .join(candidates.select("number", "set_id", "first"), "number")
         )
-        components = connected_components(linked.select("set_id", "root"), scratch).toDF("set_id", "component")
+        firsts = linked.groupBy("component").agg(F.min("first").alias("first_linked"))
         classes = scratch.keep(
-            sets.join(components, "set_id", "left")
-            .join(linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-            .select(
+            sets.join(lookup_join(linked.drop("first"), firsts, ["component"]), "set_id", "left").select(
                 "set_id",
-                "first",
-                F.coalesce("component", "set_id").alias("component"),
+                F.coalesce("first_linked", "first").alias("first"),
                 (F.zeroifnull("n_links") + F.col("n_docs") - 1).alias("n_links"),
             )
         )
         members = scratch.keep(members)
-    # The shuffles so far are done with, but Spark deletes their files only once the JVM has collected their plans.
-    docs.sparkSession._jvm.System.gc()
-    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
-    classes = lookup_join(classes.drop("first"), firsts, ["component"])
     is_empty = F.col("size") == 0
     return lookup_join(members, classes, ["set_id"], "left").select(
         "doc_id",
@@ -120,12 +116,20 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options: int) -> DataFrame:
     """The rows of ``docs``, unchanged, that stand for their components in ``jaccard_classes``: one of each.
 
-    Documents without words all stay. Of rows that agree in id and text, one stays.
+    Documents without words all stay. Of rows that agree in id and text, one stays. A row is shuffled only if it may be
+    one of those that go, or is repeated.
     """
-    key = unused_name(docs, "row_key")
-    firsts = jaccard_classes(docs, text, doc_id, **options).filter("is_first").select(F.col("row_key").alias(key))
-    distinct = one_per_key(docs.withColumn(key, _row_key(doc_id, text)), key)
-    return distinct.join(firsts.distinct(), key, "left_semi").drop(key)
+    key, stays = unused_name(docs, "row_key"), F.col("is_first")
+    classes = jaccard_classes(docs, text, doc_id, **options).groupBy(F.col("row_key").alias(key), stays).count()
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        contested, [n_repeated] = scratch.save_measured(classes.filter(~stays | (F.col("count") > 1)), F.count_if(stays))
+        scratch.keep(contested)
+    keyed = docs.withColumn(key, _row_key(doc_id, text))
+    kept = sparse_join(keyed, contested.select(key), [key], "left_anti")
+    if n_repeated:
+        repeated = lookup_join(keyed, contested.filter(stays).select(key), [key], "left_semi")
+        kept = kept.unionByName(one_per_key(repeated, key))
+    return kept.drop(key)
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -133,10 +137,10 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.concat_ws(":", quoted(doc_id).cast("string"), F.hex(F.xxhash64(quoted(text))))
 
 
-def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
+def _sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes, np.ndarray]]:
     for text in texts.cast(pa.large_binary()).to_pylist():
         hashes = shingle_hashes(text or b"", width)
-        yield xxh3_64_intdigest(hashes.tobytes()) - 2**63, hashes
+        yield xxh3_128_digest(hashes.tobytes()), hashes
 
 
 def _describe(width: int, texts: pa.Array) -> dict[str, tuple]:
@@ -163,7 +167,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
 
 def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """``set_id`` and ``shingle``, once for each set and each shingle that another set may hold.
+    """``set_id`` and, spread over several rows, those of its ``shingles`` that another set may hold.
 
     The top bits of a shingle's hash are replaced by the logarithm of its frequency, so the rarest sort first.
     """
@@ -182,8 +186,10 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
         for piece in pieces(batches, "text", 2**22):
             sets = dict(_sets(piece["text"], width))
             hashes = np.concatenate(list(sets.values()))
-            owners = np.repeat(np.fromiter(sets, np.int64), list(map(len, sets.values())))
-            buckets = (np.where(estimated(hashes) > 0, hashes ^ owners, hashes) % n_buckets).astype(np.int32)
+            set_ids = np.frombuffer(b"".join(sets), _SET_ID)
+            owners = np.repeat(np.arange(len(sets)), list(map(len, sets.values())))
+            spread = hashes ^ set_ids["low"][owners]
+            buckets = (np.where(estimated(hashes) > 0, spread, hashes) % n_buckets).astype(np.int32)
             order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
             hashes, owners, buckets = hashes[order], owners[order], buckets[order]
             rows = np.append(np.flatnonzero(starts_run(buckets)), len(buckets))
@@ -191,137 +197,112 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
             yield pa.record_batch(
                 {
                     "bucket": buckets[rows[:-1]],
-                    "hashes": _packed(hashes, rows),
-                    "owners": _packed(owners[runs[:-1]], np.searchsorted(runs, rows)),
-                    "runs": _packed(np.diff(runs).astype(np.int32), np.searchsorted(runs, rows)),
+                    "hashes": packed(hashes, rows),
+                    "owners": packed(set_ids[owners[runs[:-1]]], np.searchsorted(runs, rows)),
+                    "runs": packed(np.diff(runs).astype(np.int32), np.searchsorted(runs, rows)),
                 }
             )
 
     def count(bucket: pa.Table) -> pa.Table:
-        hashes = _unpacked(bucket["hashes"], np.int64)
-        owners = np.repeat(_unpacked(bucket["owners"], np.int64), _unpacked(bucket["runs"], np.int32))
+        hashes, run_lengths = unpacked(bucket["hashes"], np.int64), unpacked(bucket["runs"], np.int32)
         order = np.argsort(hashes)
         is_new = starts_run(ordered := hashes[order])
         order = order[~(is_new & np.append(is_new[1:], True)) | (estimated(ordered) > 0)]
-        order = order[np.lexsort((owners[order], hashes[order]))]
-        # Copies that lie in different pieces are still one set.
-        order = order[starts_run(hashes[order]) | starts_run(owners[order])]
-        hashes, owners = hashes[order], owners[order]
+        runs = np.repeat(np.arange(len(run_lengths), dtype=np.int32), run_lengths)[order]
+        hashes, owners = hashes[order], unpacked(bucket["owners"], _SET_ID)[runs]
         del ordered
         release_memory()
-        n_holders = np.diff(np.append(np.flatnonzero(starts_run(hashes)), len(hashes)))
-        frequency = np.where((estimate := estimated(hashes)) > 0, estimate, np.repeat(n_holders, n_holders))
+        order = np.lexsort((owners["low"], owners["high"]))
+        # Copies that lie in different pieces are still one set.
+        order = order[starts_run(hashes[order]) | _starts_set(owners[order])]
+        hashes, owners = hashes[order], owners[order]
+        _, distinct, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        frequency = np.where((estimate := estimated(hashes)) > 0, estimate, n_holders[distinct])
         rarest_first = (3 * np.log2(frequency)).astype(np.int64) << _HASH_BITS | hashes & (1 << _HASH_BITS) - 1
-        return pa.table({"set_id": owners, "shingle": rarest_first}).filter(frequency > 1)
+        rarest_first, owners = rarest_first[frequency > 1], owners[frequency > 1]
+        firsts = np.flatnonzero(_starts_set(owners))
+        shingles = pa.ListArray.from_arrays(np.append(firsts, len(owners)), rarest_first)
+        return pa.table({"set_id": packed(owners[firsts], np.arange(len(firsts) + 1)), "shingles": shingles})
 
     dealt = texts.mapInArrow(deal, "bucket int, hashes binary, owners binary, runs binary")
     by_bucket = dealt.repartitionById(min(n_buckets, max(tasks, _MOST_TASKS)), "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(count, "set_id long, shingle long")
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return by_bucket.applyInArrow(count, "set_id binary, shingles array<long>")
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([offsets_and_bytes(chunk)[1] for chunk in column.chunks]).view(dtype)
+def _starts_set(set_ids: np.ndarray) -> np.ndarray:
+    return starts_run(set_ids["high"]) | starts_run(set_ids["low"])
 
 
 def _candidates(shared: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The sets that share enough to link: their shared ``shingles`` in order, and the rarest of them as ``prefix``."""
-    gathered = shared.groupBy("set_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
+    """The sets that share enough to link: their shared ``shingles`` in order, and how many make up their ``prefix``.
+
+    Each gets a short ``number``, which is final once the table is saved.
+    """
+    gathered = shared.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles"))
     least_overlap = F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))
     n_spare = (F.size("shingles") - least_overlap).cast("int")
-    enough = gathered.join(sets.drop("first"), "set_id").filter(n_spare >= 0)
-    return enough.withColumn("prefix", F.slice("shingles", 1, n_spare + 1))
+    enough = gathered.join(sets, "set_id").filter(n_spare >= 0)
+    return enough.withColumns({"prefix": n_spare + 1, "number": F.monotonically_increasing_id()})
 
 
-def _neighbourhoods(candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """``set_id`` and ``neighbourhood``, for the sets whose prefix meets another's."""
-    held = candidates.select("set_id", F.explode("prefix").alias("shingle"))
-    anchors = held.groupBy("shingle").agg(F.min("set_id").alias("anchor"))
-    edges = lookup_join(held, anchors, ["shingle"]).select("set_id", "anchor")
-    return connected_components(edges, scratch).toDF("set_id", "neighbourhood")
+def _signed(candidates: DataFrame) -> DataFrame:
+    """The sets whose prefix meets another's, with their ``circles`` in order and a ``bitmap`` for their shingles."""
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_shared = batch["shingles"].value_lengths().to_numpy().astype(np.int64)
+            bitmaps = bitmap_signatures(batch["shingles"].flatten().to_numpy(), n_shared)
+            yield pa.record_batch({"number": batch["number"], "size": batch["size"], "n_shared": n_shared, "bitmap": bitmaps})
 
-def _tiles(
-    candidates: DataFrame, neighbourhoods: DataFrame, min_percent: int, block_size: int, scratch: Scratch
-) -> DataFrame:
-    """Each set once for every ``tile`` that it takes part in.
+    held = candidates.select("number", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
+    names = held.groupBy("shingle").agg(F.min("number").alias("circle"), F.count("*").alias("n_holders"))
+    placed = lookup_join(held, names.filter(F.col("n_holders") > 1), ["shingle"])
+    circles = placed.groupBy("number").agg(F.sort_array(F.collect_set("circle")).alias("circles"))
+    schema = "number long, size long, n_shared long, bitmap binary"
+    return candidates.select("number", "size", "shingles").mapInArrow(sign, schema).join(circles, "number")
+
+
+def _tiles(signed: DataFrame, min_percent: int, block_size: int, scratch: Scratch) -> DataFrame:
+    """Each set once for every ``tile`` that it takes part in, with the ``earlier`` circles that it is in.
 
     Sizes that can link lie in the same band or in adjacent ones, so a set is at home in its own band and a guest in
-    the band below. Guests don't meet each other there.
+    the band below. Guests needn't meet each other, and nor need sets whose first circle is one and the same earlier one.
+    The largest such party of a band gets blocks of its own, which form tiles only with the other blocks.
     """
     own_band = F.floor(F.log("size") / (math.log(100 / min_percent) + 1e-6))
-    banded = scratch.save(
-        candidates.join(neighbourhoods, "set_id")
+    banded = (
+        signed.select("*", F.posexplode("circles").alias("place", "circle"))
+        .withColumn("earlier", F.slice("circles", 1, F.col("place")))
         .withColumn("is_home", F.explode(F.array(F.lit(True), F.lit(False))))
         .withColumn("band", F.when(F.col("is_home"), own_band).otherwise(own_band - 1))
-        .select("set_id", "neighbourhood", "size", "is_home", "band")
+        .withColumn("party", F.coalesce(F.get("earlier", 0), F.when(~F.col("is_home"), -1)))
+        .drop("circles", "place")
     )
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _SHINGLES_PER_BLOCK))
-    bands = scratch.save(
-        banded.groupBy("neighbourhood", "band")
-        .agg(n_blocks.alias("n_blocks"), (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs"))
-        .filter("has_pairs")
-        .drop("has_pairs")
+    load = F.greatest(F.lit(1 / block_size), F.least(F.col("size") / _SHINGLES_PER_BLOCK, F.lit(1.0)))
+    parties = banded.groupBy("circle", "band", "party").agg(
+        F.sum(load).alias("load"), F.count("*").alias("n_sets"), F.bool_or("is_home").alias("has_home")
     )
-    block, other = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")), F.col("other_block")
-    placed = lookup_join(banded.drop("size"), bands, ["neighbourhood", "band"]).join(candidates, "set_id")
-    return placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        F.concat_ws(":", "neighbourhood", "band", F.least(block, other), F.greatest(block, other)).alias("tile"),
-        F.signum(block - other).cast("int").alias("side"),
-        "is_home",
-        "set_id",
-        "size",
-        "n_docs",
-        "shingles",
+    largest = F.max(F.when(F.isnotnull("party"), F.struct("load", "party")))
+    bands = scratch.save(
+        parties.groupBy("circle", "band")
+        .agg(
+            largest["party"].alias("largest_party"),
+            F.ceil(F.zeroifnull(largest["load"])).alias("n_party_blocks"),
+            F.ceil(F.sum("load") - F.zeroifnull(largest["load"])).alias("n_mixed_blocks"),
+            (F.bool_or("has_home") & (F.sum("n_sets") > 1)).alias("has_pairs"),
+        )
+        .filter(F.col("has_pairs") & (F.col("n_mixed_blocks") > 0))
     )
-
-
-def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    """For each set with a link in this tile: the least set that links here connect it to, and its linked documents.
-
-    ``side`` is 0 where a block meets itself, and otherwise -1 or 1 by block.
-    """
-    set_ids, sizes, n_docs, side, is_home = (
-        tile[name].to_numpy() for name in ("set_id", "size", "n_docs", "side", "is_home")
+    n_mixed, n_party, other = F.col("n_mixed_blocks"), F.col("n_party_blocks"), F.col("other_block")
+    in_party, draw = F.col("party") == F.col("largest_party"), F.xxhash64("number")
+    block = F.when(in_party, n_mixed + F.pmod(draw, n_party)).otherwise(F.pmod(draw, n_mixed))
+    n_met = F.when(in_party, n_mixed).otherwise(n_mixed + n_party)
+    return (
+        lookup_join(banded, bands, ["circle", "band"])
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .select(
+            F.concat_ws(":", "circle", "band", F.least(block, other), F.greatest(block, other)).alias("tile"),
+            F.signum(block - other).cast("int").alias("side"),
+            *("is_home", "earlier", "number", "size", "n_shared", "bitmap"),
+        )
     )
-    shingles = tile["shingles"].combine_chunks()
-    flat, n_shared = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy().astype(np.int64)
-    starts, bitmaps = np.cumsum(n_shared) - n_shared, bitmap_signatures(flat, n_shared)
-    roots, n_links = set_ids.copy(), np.zeros(len(tile), np.int64)
-
-    def suffices(overlap: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= min_percent * (sizes[one] + sizes[others] - overlap)
-
-    for one in range(len(tile) - 1):
-        others = one + 1 + np.flatnonzero((side[one + 1 :] == -side[one]) & (is_home[one + 1 :] | is_home[one]))
-        others = others[suffices(np.minimum(n_shared[one], n_shared[others]), one, others)]
-        differing_bits = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
-        others = others[suffices((n_shared[one] + n_shared[others] - differing_bits) // 2, one, others)]
-        if len(others):
-            own = flat[starts[one] : starts[one] + n_shared[one]]
-            theirs = flat[ranges(starts[others], n_shared[others])]
-            is_common = own[np.searchsorted(own, theirs).clip(max=len(own) - 1)] == theirs
-            others = others[suffices(run_sums(is_common.astype(np.int64), n_shared[others]), one, others)]
-            n_links[one] += n_docs[others].sum()
-            n_links[others] += n_docs[one]
-            joined = np.unique(np.append(roots[others], roots[one]))
-            if len(joined) > 1:
-                roots[np.isin(roots, joined)] = joined[0]
-    return pa.table({"set_id": set_ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def bitmap_signatures(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A row of 64-bit words for each run of ``hashes``, in which every hash flips one bit.
-
-    A hash in both of two sets flips the same bit in both, so their rows differ in no more bits than the sets do
-    in elements.
-    """
-    n_words = -(-int(lengths.max()) * _BITS_PER_SHINGLE // 64)
-    bitmaps = np.zeros(len(lengths) * n_words, np.uint64)
-    words = np.repeat(np.arange(len(lengths)) * n_words, lengths) + (hashes >> 6) % n_words
-    np.bitwise_xor.at(bitmaps, words, np.uint64(1) << (hashes & 63).astype(np.uint64))
-    return bitmaps.reshape(len(lengths), n_words)

@@ -5,13 +5,15 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jaccard
-from tallyhouse.llm.jaccard import bitmap_signatures, drop_near_duplicates, jaccard_classes
+from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.jobs import near_duplicate_classes
+from tallyhouse.llm.tiles import bitmap_signatures, folded
 from tests.llm.support import documents, odd_rows, prose, sample_rows, words
 from tests.support import assert_same_rows
 
@@ -71,6 +73,37 @@ def test_a_task_may_count_many_buckets_after_one_shuffle(spark, monkeypatch, pla
     assert len(re.findall(r"Exchange [^\n]*bucket", "".join(plans))) == 1
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each join sends to its tiles."""
+    counts, tiles = [], jaccard._tiles
+
+    def count_tiles(*arguments):
+        counts.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tiles", count_tiles)
+    return counts
+
+
+def test_work_grows_linearly_when_shared_paragraphs_chain_all_documents_together(spark, tile_rows):
+    rng = random.Random(2)
+    for n_docs in (500, 2000):
+        paragraphs = [" ".join(prose(rng, 50)) for _ in range(n_docs // 4)]
+        rows = [(n, " ".join(rng.sample(paragraphs, 6))) for n in range(n_docs)]
+        classes = jaccard_classes(documents(spark, [*rows, (n_docs, rows[7][1] + " more")]), block_size=64)
+        assert_same_rows(classes.filter("n_links > 0").select("doc_id", "component_id"), [(7, 7), (n_docs, 7)])
+    assert tile_rows[1] < 4.6 * tile_rows[0]
+
+
+def test_a_crowd_of_near_copies_is_tiled_about_once(spark, tile_rows):
+    text = prose(random.Random(3), 150)
+    rows = [(n, " ".join([*text[: n % 150], f"edit{n}", *text[n % 150 + 1 :]])) for n in range(400)]
+    classes = jaccard_classes(documents(spark, rows), block_size=32)
+    assert_same_rows(classes.select("component_id", "n_links").distinct(), [(0, 399)])
+    assert tile_rows[0] < 1.5 * 400 * 400 / 32
+
+
 def test_exactly_the_threshold_links_and_less_does_not(spark):
     text = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(text)), (2, " ".join(text[:84])), (3, " ".join(text[21:]))]
@@ -84,7 +117,7 @@ def test_the_sample(spark, samples):
     assert_same_rows(near_duplicate_classes(spark, str(samples / "sf0.01")), expected)
 
 
-def test_one_row_of_each_group_stays_unchanged(spark):
+def test_one_row_of_each_group_stays_unchanged(spark, at_both_sizes):
     text = " ".join(f"w{n}" for n in range(100))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
     rows += [(3, "other"), (7, None), (8, ""), (None, "z")]
@@ -101,5 +134,6 @@ def test_no_rows_and_no_words(spark, rows):
 
 @given(*[st.sets(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300), min_size=1)] * 2)
 def test_bitmaps_never_differ_in_more_bits_than_their_sets(one, other):
-    bitmaps = bitmap_signatures(np.array([*one, *other], np.int64), np.array([len(one), len(other)]))
+    lengths = np.array([len(one), len(other)])
+    bitmaps = folded(pa.chunked_array([bitmap_signatures(np.array([*one, *other], np.int64), lengths)]), lengths)
     assert np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum() <= len(one ^ other)
