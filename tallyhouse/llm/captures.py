@@ -1,16 +1,18 @@
 """One index of many WARC files, in order of URL key and time, by an external merge.
 
 The captures of each file are sorted where the file is read, which makes a run. Splitters drawn from all runs cut the
-key space into shards of bounded size, and every run into one sorted segment per shard. A shard merges its segments
-with a loser tree. The shards in turn are then in global order, so each address's history is a contiguous stretch,
-and an address with a third of all captures simply spans many shards.
+key space into shards, and every run into short sorted blocks that each lie in one shard. A shard is given its blocks
+in the order of their first keys, which is the order in which a merge needs them (Knuth's forecasting). It merges them
+with a loser tree as they come, and so holds about one block per run however large it is. The shards in turn are in
+global order, so an address's history is a contiguous stretch, and one with a third of all captures spans many shards.
 """
 
 import math
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import chain
+from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
@@ -31,6 +33,7 @@ _CAPTURE = """url_key string, captured_at string, record_id string, archive stri
 
 _SAMPLES_PER_SHARD = 16
 _MAX_SHARDS = 50_000
+_LONGEST_BLOCK = 1024
 _ADDRESS = re.compile(r"://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)([^?#]*)\??([^#]*)")
 
 Item = TypeVar("Item")
@@ -72,11 +75,32 @@ def loser_tree_merge(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
             node //= 2
 
 
+def forecast_merge(blocks: Iterable[list[tuple[tuple, Item]]], at_once: int) -> Iterator[list[Item]]:
+    """Merge sorted blocks of keys and items, which come in the order of their first keys, a stretch of items at a time.
+
+    Whenever ``at_once`` more have been read, all that lie before the next block's first key are final.
+    """
+
+    def merged(runs: list[list[tuple[tuple, Item]]]) -> list[Item]:
+        keys = [[(key, number, place) for place, (key, _) in enumerate(run)] for number, run in enumerate(runs)]
+        return [runs[number][place][1] for _, number, place in loser_tree_merge(keys)]
+
+    open_runs, n_read = [], 0
+    for block in blocks:
+        if n_read >= at_once:
+            ends = [bisect_left(run, block[0][0], key=itemgetter(0)) for run in open_runs]
+            yield merged([run[:end] for run, end in zip(open_runs, ends)])
+            open_runs, n_read = [run[end:] for run, end in zip(open_runs, ends) if end < len(run)], 0
+        open_runs.append(block)
+        n_read += len(block)
+    yield merged(open_runs)
+
+
 def capture_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per WARC file in ``folder``: its responses and revisits as the sorted array ``captures``.
+    """One row per WARC file under ``folder``: its responses and revisits as the sorted array ``captures``.
 
-    A task holds a file in memory, so files should be of some hundred megabytes at most. Every payload is checked
-    against its digest, and a damaged file fails the job with its name. A folder without files gives no row.
+    A task holds one file in memory, whose size ``write_archives`` bounds. Every payload is checked against its
+    digest, and a damaged file fails the job with its name. A folder without files gives no row.
     """
     schema = StructType.fromDDL(f"captures array<struct<{_CAPTURE}>>")
     run_type = to_arrow_type(schema["captures"].dataType)
@@ -90,41 +114,45 @@ def capture_runs(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError(f"{path}: {error}") from error
                 yield pa.record_batch({"captures": pa.array([run], run_type)})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return files.select("path", "content").mapInArrow(index, schema)
 
 
-def merge_runs(runs: DataFrame, captures_per_shard: int = 200_000) -> DataFrame:
+def merge_runs(runs: DataFrame, captures_per_shard: int = 2_000_000, captures_at_once: int = 50_000) -> DataFrame:
     """All captures of ``runs``, with the ``shard`` and ``position`` that put them in order of URL key and time.
 
     Each shard is one sorted partition of the result. Captures without an address come first. Those that tie in key
-    and time are ordered by record id and then by their place in the archives, so repeated records all stay.
+    and time are ordered by record id and then by their place in the archives, so repeated records all stay. A task
+    holds a small multiple of ``captures_at_once`` at a time.
     """
     with Scratch(runs.sparkSession, "capture-runs") as scratch:
-        runs, [n_captures] = scratch.save_measured(runs, F.sum(F.size("captures")))
+        runs, [n_runs, n_captures] = scratch.save_measured(runs, F.count("*"), F.sum(F.size("captures")))
         runs = scratch.keep(runs)
     splitters = _splitters(runs, n_captures or 0, captures_per_shard)
+    block_size = min(1 + captures_at_once // max(n_runs, 1), _LONGEST_BLOCK)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch["captures"]:
-                shards = np.array([bisect_right(splitters, key) for key in _keys(run.values)], np.int32)
-                starts = np.flatnonzero(starts_run(shards))
-                segments = pa.ListArray.from_arrays(np.append(starts, len(shards)), run.values)
-                yield pa.record_batch({"shard": shards[starts], "captures": segments})
+                shards = np.array([bisect_right(splitters, key) for key in _tuples(run.values, _ORDER)], np.int32)
+                starts = np.flatnonzero(starts_run(shards) | (np.arange(len(shards)) % block_size == 0))
+                blocks = pa.ListArray.from_arrays(np.append(starts, len(shards)), run.values)
+                yield pa.record_batch({"shard": shards[starts], "captures": blocks})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := [batch for batch in batches if len(batch)]):
+        if (first := next(filter(len, batches), None)) is None:
             return
-        segments = pa.concat_arrays([batch["captures"] for batch in batches])
-        numbers = count()
-        keyed = [[(*key, next(numbers)) for key in _keys(segment.values)] for segment in segments]
-        merged = pa.RecordBatch.from_struct_array(segments.flatten().take([key[-1] for key in loser_tree_merge(keyed)]))
-        shard = pa.repeat(batches[0]["shard"][0], len(merged))
-        yield merged.append_column("shard", shard).append_column("position", pa.array(np.arange(len(merged))))
-
-    segments = runs.mapInArrow(cut, f"shard int, captures array<struct<{_CAPTURE}>>")
-    by_shard = segments.repartitionById(len(splitters) + 1, "shard")
+        capture_type, n_merged = first["captures"].type.value_type, 0
+        blocks = (block.values for batch in chain([first], batches) for block in batch["captures"])
+        keyed = (list(zip(_tuples(block, _ORDER), _tuples(block, capture_type.names))) for block in blocks)
+        for stretch in forecast_merge(keyed, captures_at_once):
+            merged = pa.RecordBatch.from_struct_array(pa.array(stretch, capture_type))
+            merged = merged.append_column("shard", pa.repeat(first["shard"][0], len(merged)))
+            yield merged.append_column("position", pa.array(np.arange(n_merged, n_merged := n_merged + len(merged))))
+
+    blocks = runs.mapInArrow(cut, f"shard int, captures array<struct<{_CAPTURE}>>")
+    first_key = (F.col("captures")[0][name] for name in _ORDER)
+    by_shard = blocks.repartitionById(len(splitters) + 1, "shard").sortWithinPartitions(*first_key)
     return by_shard.mapInArrow(merge, f"{_CAPTURE}, shard int, position long")
 
 
@@ -137,8 +165,8 @@ def _captures(path: str, content: memoryview) -> Iterator[tuple]:
             yield *order, record.length, url, kind, *record.payload_summary(), record.page_id, record.refers_to
 
 
-def _keys(captures: pa.StructArray) -> Iterator[tuple]:
-    return zip(*(captures.field(name).to_pylist() for name in _ORDER))
+def _tuples(captures: pa.StructArray, fields: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(captures.field(name).to_pylist() for name in fields))
 
 
 def _splitters(runs: DataFrame, n_captures: int, captures_per_shard: int) -> list[tuple]:

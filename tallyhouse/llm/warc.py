@@ -11,13 +11,14 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import pieces, quoted
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.membership import sparse_join
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.workspace import Scratch
 
@@ -34,7 +35,7 @@ _READ_BYTES = 8192
 
 @dataclass(frozen=True)
 class Record:
-    """A record's headers by lower-case name, its block, and the ``offset`` and ``length`` of its gzip member."""
+    """A record's headers by lower-case name, its block, and the ``offset`` and ``length`` of it or its gzip member."""
 
     headers: dict[str, str]
     block: bytes
@@ -76,7 +77,8 @@ def write_archives(
     html: str = "html",
     fetched_at: Column | None = None,
     min_revisit_bytes: int = 1000,
-    records_per_file: int = 10_000,
+    records_per_file: int = 50_000,
+    max_file_bytes: int = 2**26,
 ) -> None:
     """Write one record per page to files in the new ``folder``. ``fetched_at`` is a time without zone, in UTC.
 
@@ -84,6 +86,9 @@ def write_archives(
     the others are revisits of it. Rows that tie for the largest id, as repeated rows do, are all responses. A null
     id is less than any other. Null HTML is an empty payload, a null address is left out of the record, and a null
     time is the start of 1970. Control characters and spaces in an address are percent-encoded.
+
+    A file has at most ``max_file_bytes``, unless it is one larger record. Each task's n-th such stretch goes to the
+    subfolder ``volume=n``. An empty table gives no file. Only pages that may be repeats are ever shuffled.
     """
     time = (F.lit(None) if fetched_at is None else fetched_at).cast("string")
     date = F.regexp_replace(F.substring(time, 1, 19), " ", "T")
@@ -105,11 +110,12 @@ def write_archives(
             .drop("n_pages")
         )
         is_revisit = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-        joined = lookup_join(rows, originals, ["content"], "left").drop("content")
+        joined = sparse_join(rows, originals, ["content"]).drop("content")
         records = joined.withColumn("original", F.when(is_revisit, F.col("original")))
-        members = records.mapInArrow(_members, "member binary").select(F.col("member").cast("string"))
-        members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    Files(pages.sparkSession, folder).change_suffix("part-*", ".txt", SUFFIX)
+        members = records.mapInArrow(partial(_members, max_file_bytes), "volume long, member binary")
+        writer = members.withColumn("member", F.col("member").cast("string")).write.partitionBy("volume")
+        writer.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+    Files(pages.sparkSession, folder).change_suffix("volume=*/part-*", ".txt", SUFFIX)
 
 
 def format_record(page: dict) -> bytes:
@@ -141,32 +147,38 @@ def format_record(page: dict) -> bytes:
 
 def parse_archive(content: bytes | memoryview) -> Iterator[Record]:
     """The records of a WARC file, compressed or not. A file that is cut short or malformed raises ValueError."""
-    for data, offset, length in _inflated(memoryview(content)):
+    is_compressed = bytes(memoryview(content)[:2]) == _GZIP_MAGIC
+    for data, member in _inflated(memoryview(content)) if is_compressed else [(bytes(content), None)]:
         position = 0
         while position < len(data):
             block_start = data.find(_BLANK_LINE, position) + len(_BLANK_LINE)
             headers = _parse_headers(data[position:block_start])
             size = headers.get("content-length", "")
             end = block_start + int(size) if size.isdecimal() else len(data)
+            offset, length = member or (position, end + len(_BLANK_LINE) - position)
             if not data.startswith(b"WARC/", position) or not data.startswith(_BLANK_LINE, end):
                 raise ValueError(f"The record at offset {offset} is malformed.")
             yield Record(headers, data[block_start:end], offset, length)
             position = end + len(_BLANK_LINE)
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _members(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each record as a gzip member less its last byte, a zero, which the writer puts back as its line separator."""
+    volume, n_bytes = 0, 0
     for piece in pieces(batches, "payload"):
-        members = [zlib.compress(format_record(page), 3, _GZIP) for page in piece.to_pylist()]
+        members, volumes = [zlib.compress(format_record(page), 3, _GZIP) for page in piece.to_pylist()], []
         # That byte is the top one of the record's size. Where it isn't zero, an empty member follows.
         members = [member + zlib.compress(b"", 3, _GZIP) if member[-1] else member for member in members]
-        yield pa.record_batch({"member": pa.array([member[:-1] for member in members], pa.binary())})
+        for member in members:
+            if n_bytes and n_bytes + len(member) > max_bytes:
+                volume, n_bytes = volume + 1, 0
+            n_bytes += len(member)
+            volumes.append(volume)
+        yield pa.record_batch({"volume": volumes, "member": [member[:-1] for member in members]})
 
 
-def _inflated(content: memoryview) -> Iterator[tuple[bytes, int, int]]:
-    if bytes(content[:2]) != _GZIP_MAGIC:
-        yield bytes(content), 0, len(content)
-        return
+def _inflated(content: memoryview) -> Iterator[tuple[bytes, tuple[int, int]]]:
+    """The data of each gzip member, with the member's offset and length."""
     start = 0
     while start < len(content):
         inflater, parts, end = zlib.decompressobj(_GZIP), [], start
@@ -179,7 +191,7 @@ def _inflated(content: memoryview) -> Iterator[tuple[bytes, int, int]]:
                 raise ValueError(f"The record at offset {start} is malformed.") from error
             end = min(end + _READ_BYTES, len(content))
         end -= len(inflater.unused_data)
-        yield b"".join(parts), start, end - start
+        yield b"".join(parts), (start, end - start)
         start = end
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.captures import capture_runs, loser_tree_merge, merge_runs, url_key
+from tallyhouse.llm.captures import capture_runs, forecast_merge, loser_tree_merge, merge_runs, url_key
 from tallyhouse.llm.jobs import archived_pages
 from tallyhouse.llm.warc import format_record, parse_archive, write_archives
 from tests.llm.support import frame, pages, sample_rows
@@ -36,6 +37,37 @@ def test_the_loser_tree_merges_like_a_stable_sort(runs):
     assert list(loser_tree_merge(runs)) == sorted(item for run in runs for item in run)
 
 
+def test_the_merge_holds_little_more_than_a_block_of_each_run():
+    rng, n_read = random.Random(0), 0
+    runs = [sorted(rng.choices(range(3_000), k=1_000)) for _ in range(7)]
+
+    def blocks():
+        nonlocal n_read
+        for block in sorted(run[start : start + 10] for run in runs for start in range(0, 1_000, 10)):
+            n_read += len(block)
+            yield [((key,), key) for key in block]
+
+    merged = []
+    for stretch in forecast_merge(blocks(), at_once=50):
+        assert n_read - len(merged) <= 50 + 10 * (len(runs) + 2)
+        merged += stretch
+    assert merged == sorted(sum(runs, []))
+
+
+def test_large_pages_give_files_of_bounded_size_and_every_offset_leads_to_its_record(spark, tmp_path):
+    rows = [(n, f"x://{n}", random.Random(n).randbytes(20_000).hex()) for n in range(40)]
+    write_archives(pages(spark, rows), str(folder := tmp_path / "archives"), max_file_bytes=100_000)
+    files = list(folder.glob("*/part-*"))
+    assert 10 <= len(files) <= 13 and max(file.stat().st_size for file in files) <= 100_000
+    (folder / "plain.warc").write_bytes(gzip.decompress(b"".join(file.read_bytes() for file in files)))
+    captures = merge_runs(capture_runs(spark, str(folder))).collect()
+    assert len(captures) == 2 * len(rows)
+    for capture in captures:
+        content = Path(capture.archive.removeprefix("file:")).read_bytes()
+        [record] = parse_archive(content[capture.offset : capture.offset + capture.length])
+        assert record.page_id == capture.page_id
+
+
 def test_odd_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path, at_both_sizes):
     large, small, hostile = "é" * 500, "a" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0" * 40
     rows = [(n, "http://example.com/same", large) for n in range(30)] + [(None, None, large), (29, "", large)]
@@ -47,7 +79,7 @@ def test_odd_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_p
     captures = merge_runs(capture_runs(spark, str(folder)))
     assert_same_rows(captures.select(RESULT), by_hand(rows))
 
-    files = list(folder.glob("part-*"))
+    files = list(folder.glob("*/part-*"))
     assert len(files) > 4 and all(file.name.endswith(".warc.gz") for file in files)
     records = [record for file in files for record in parse_archive(gzip.decompress(file.read_bytes()))]
     responses = {record.headers["warc-record-id"] for record in records if record.headers["warc-type"] == "response"}
@@ -63,7 +95,7 @@ def test_histories_are_in_global_order_and_a_hot_address_spans_shards(spark, tmp
     rows = [(n, url, "", datetime(2024, 3, 1 + n * 7 % 28, n % 24)) for n, url in enumerate(urls)]
     fetched = frame(spark, "page_id long, url string, html string, at timestamp_ntz", rows, partitions=7)
     write_archives(fetched, str(tmp_path / "archives"), fetched_at=F.col("at"))
-    merged = merge_runs(capture_runs(spark, str(tmp_path / "archives")), captures_per_shard=60).collect()
+    merged = merge_runs(capture_runs(spark, str(tmp_path / "archives")), captures_per_shard=60, captures_at_once=9).collect()
     assert merged == sorted(merged, key=lambda row: (row.shard, row.position))
     expected = sorted((url_key(url), f"{at.isoformat()}Z") for _, url, _, at in rows)
     assert [(row.url_key, row.captured_at) for row in merged] == expected
