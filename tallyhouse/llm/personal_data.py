@@ -1,9 +1,10 @@
 """Finding and masking email addresses, IP addresses, card numbers and phone numbers, plain or disguised.
 
-The text is searched as it stands, and again after each of four transducers has undone a kind of disguise: the escapes
-of HTML and of web addresses, look-alike and invisible characters, digits spelt as words, and "at" and "dot" written
-out. A transducer records its edits, so a span found in the normalised text maps back to exactly the characters of the
-source that produced it. All patterns run in time linear in the text.
+The text is searched as it stands, and again after each of five transducers has undone a kind of disguise: the escapes
+of HTML and of web addresses, look-alike and invisible characters, digits spelt as words, letters that stand for digits,
+and "at" and "dot" written out. A transducer records its edits, so a span found in the normalised text maps back to
+exactly the characters of the source that produced it. Passwords, keys and tokens can be searched for in the same way.
+All patterns run in time linear in the text.
 """
 
 import re
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.texts import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
+_ALL_KINDS = (*KINDS, SECRET)
 
 Span = tuple[str, int, int]
 
@@ -32,9 +35,33 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Cyrillic and Greek letters, and dashes, that look like ASCII but have no compatibility decomposition to it.
+# Secrets, each after the texts of which it needs one, in lower case: a value that is assigned to a telling name, a long
+# hexadecimal string in quotes, the documented forms of common keys and tokens, and a private key in PEM form.
+_SECRET_NAMES = tuple("token secret password passwd apikey api_key api-key access_key secret_key private_key".split())
+_SECRETS = (
+    (
+        _SECRET_NAMES,
+        re.compile(
+            rf"""(?:{"|".join(_SECRET_NAMES)})["']? {{0,3}}[:=] {{0,3}}"""
+            r"""(?:"([^\s"]{6,})"|'([^\s']{6,})'|(?=[a-z_+/-]{0,64}[0-9])([\w+/=-]{8,}))""",
+            re.IGNORECASE,
+        ),
+    ),
+    (("'", '"'), re.compile(r"""["']([0-9A-Fa-f]{32,})["']""")),
+    (("bearer ",), re.compile(r"\bBearer ([\w.~+/=-]{20,})")),
+    (
+        ("akia", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_"),
+        re.compile(r"\b(AKIA[0-9A-Z]{16}|(?:gh[po]_|xox[bp]-|sk_live_)[\w-]{20,})"),
+    ),
+    (("private key-",), re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=]*(?:-----END [A-Z ]{0,32}-----)?)")),
+)
+
+# Cyrillic, Greek, Armenian and phonetic letters, and dashes, that look like ASCII but don't decompose to it.
 _LOOK_ALIKES = {
     **dict(zip("аеіјорсухѕАВЕІЈКМНОРСТХЅ", "aeijopcyxsABEIJKMHOPCTXS")),
+    **dict(zip("ԁһкӏԛԝԀҺԚԜУүҮѵѴ", "dhklqwDHQWYyYvV")),
+    **dict(zip("ցհոօզսՏՕɑɡɩ", "ghnoquSOagi")),
+    **dict(zip("κτχϲϳϹ", "ktxcjC")),
     **dict(zip("αινορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aivopuABEZHIKMNOPTYX")),
     **dict.fromkeys("‐‑‒–−", "-"),
     "。": ".",
@@ -54,7 +81,10 @@ _WORD_AFTER = re.compile(rf"[ ,-]{{1,2}}(?:{_DIGIT_WORD}|dot)\b", re.IGNORECASE)
 _NUMERAL_BEFORE, _NUMERAL_AFTER = re.compile(r"[0-9][ .-]\Z"), re.compile(r"[ .-][0-9]")
 
 # Common top-level domains. A bare "at" is everyday English, so it counts only before a spelt dot and one of these.
-_TOP_DOMAINS = "com org net edu gov info io co uk de fr es eu us ca au nl ch it"
+_TOP_DOMAINS = (
+    "com org net edu gov mil int info biz app dev xyz ai io co eu ar au br ca ch cl cn cz de dk ee es fi fr gr hk hu ie "
+    "il ir it jp kr lt lv mx ng nl nz ph pk pl pt ro rs ru se sg sk tr tv tw ua uk us vn za"
+)
 _BRACKETED = r" {0,3}[\[({<] ?(?:%s) ?[\])}>] {0,3}"
 _DOT = rf"(?:{_BRACKETED % 'dot'}| dot |_dot_)"
 _LABEL = "[a-z0-9-]{1,63}"
@@ -111,6 +141,10 @@ def _plain_digit(match: re.Match) -> str:
 _ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:40|2[BbEe])")
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
 _SPELT_NUMBER = re.compile(rf"(?:{_DIGIT_WORD}|plus)[ ,.-]{{1,2}}(?:[0-9]|(?:{_DIGIT_WORD}|dot)\b)")
+_DIGIT = re.compile("[0-9]")
+# A group of digits and letters that look like them, if it has a digit itself or one on either side.
+_LETTERS_FOR_DIGITS = re.compile(r"\b(?=[OoIl]*[0-9])[0-9OoIl]+\b|(?<=[0-9][.-])[OoIl]+(?=[.-][0-9])")
+_DIGIT_OF_LETTER = str.maketrans("OoIl", "0011")
 
 TRANSDUCERS = (
     Transducer(lambda text: "&" in text or "%" in text, _ESCAPE, _unescaped),
@@ -120,6 +154,7 @@ TRANSDUCERS = (
         re.compile(rf"\b({_DIGIT_WORD}|plus)\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT_WORD})\b|[0-9]))?", re.IGNORECASE),
         _plain_digit,
     ),
+    Transducer(_DIGIT.search, _LETTERS_FOR_DIGITS, lambda match: match[0].translate(_DIGIT_OF_LETTER)),
     Transducer(
         lambda text: "dot" in text.lower() or any(sign in text for sign in (" AT ", *"@[({<")),
         re.compile(
@@ -133,28 +168,28 @@ TRANSDUCERS = (
 )
 
 
-def plain_spans(text: str) -> list[Span]:
+def plain_spans(text: str, secrets: bool = False) -> list[Span]:
     """The identifiers written plainly in ``text``: per kind the leftmost matches, less those that fail its check."""
     spans = [("email", start, end) for start, end in _emails(text)]
     for run in _NUMERIC_RUN.finditer(text):
         for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
             spans += [(kind, *match.span()) for match in pattern.finditer(text, *run.span()) if is_valid(match[0])]
-    return spans
+    return spans + _secrets(text) if secrets else spans
 
 
-def disguised_spans(text: str, plain: Sequence[Span]) -> list[Span]:
+def disguised_spans(text: str, plain: Sequence[Span], secrets: bool = False) -> list[Span]:
     """The identifiers that appear only once disguises are undone, as spans of ``text`` outside the ``plain`` ones."""
     found, history = [], []
     for transducer in TRANSDUCERS:
         text, edits = transducer.rewrite(text)
         if edits:
             history.insert(0, edits)
-            for kind, start, end in plain_spans(text):
+            for kind, start, end in plain_spans(text, secrets):
                 for step in history:
                     start, end = _source_of(step, start)[0], _source_of(step, end - 1)[1]
                 found.append((kind, start, end))
     # A span is new unless a plain or longer one of its kind covers it.
-    known, reach, new = set(plain), dict.fromkeys(KINDS, 0), []
+    known, reach, new = set(plain), dict.fromkeys(_ALL_KINDS, 0), []
     for kind, start, end in sorted({*plain, *found}, key=lambda span: (span[1], -span[2])):
         if end > reach[kind] and (kind, start, end) not in known:
             new.append((kind, start, end))
@@ -173,22 +208,23 @@ def masked(text: str, spans: Sequence[Span]) -> str:
 
 
 def find_personal_data(
-    docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",), mask: bool = False
+    docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",), mask: bool = False, secrets: bool = False
 ) -> DataFrame:
     """The columns ``keep`` with the ``spans`` of each whole text; with ``mask``, also its ``masked_text``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says if it was ``disguised``.
-    Spans are sorted by kind, as in ``KINDS``, and then by start. A null or empty text has none, and is empty when
-    masked. Repeated rows stay, and new columns replace kept ones of their name.
+    Spans are sorted by kind, as in ``KINDS``, and then by start; with ``secrets``, those of that kind follow. A null or
+    empty text has none, and is empty when masked. Repeated rows stay, and new columns replace kept ones of their name.
+    An empty table gives an empty one, and a very long text costs time and memory in proportion to its length.
     """
 
     def find(texts: pa.Array) -> dict[str, list]:
         all_spans, masked_texts = [], []
         for source in texts.to_pylist():
-            plain = plain_spans(source)
-            hidden = disguised_spans(source, plain)
+            plain = plain_spans(source, secrets)
+            hidden = disguised_spans(source, plain, secrets)
             flagged = [(*span, False) for span in plain] + [(*span, True) for span in hidden]
-            all_spans.append(sorted(flagged, key=lambda span: (KINDS.index(span[0]), span[1:])))
+            all_spans.append(sorted(flagged, key=lambda span: (_ALL_KINDS.index(span[0]), span[1:])))
             if mask:
                 masked_texts.append(masked(source, plain + hidden))
         return {"spans": all_spans, "masked_text": masked_texts}
@@ -209,6 +245,12 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             floor = at + 1
 
 
+def _secrets(text: str) -> list[Span]:
+    lower = text.lower()
+    patterns = (pattern for hints, pattern in _SECRETS if any(hint in lower for hint in hints))
+    return sorted({(SECRET, *match.span(match.lastindex)) for pattern in patterns for match in pattern.finditer(text)})
+
+
 def _is_ip(match: str) -> bool:
     return all(len(part := number.lstrip("0")) < 3 or (len(part) == 3 and part <= "255") for number in match.split("."))
 

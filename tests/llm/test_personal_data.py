@@ -121,3 +121,22 @@ def test_the_sample(spark, samples):
 
     expected = [summary(*row) for row in sample_rows(samples, "documents", "doc_id", "text", scale="sf0.1")]
     assert_same_rows(personal_data_spans(spark, str(samples / "sf0.1")), expected)
+
+
+# These keys, tokens and passwords are made up.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("jane@ԁomain.com", "<EMAIL>"),
+        ("jane at example dot ru", "<EMAIL>"),
+        ("call +1 555 O1O 9999 or l92.O.2.1O", "call <PHONE> or <IP>"),
+        ('token = "' + "0f" * 20 + '" here', 'token = "<SECRET>" here'),
+        ("DB_PASSWORD=hunter2hunter2 {'api_key': 'made-up'}", "DB_PASSWORD=<SECRET> {'api_key': '<SECRET>'}"),
+        ('tоkеn: "made-up-value"', 'tоkеn: "<SECRET>"'),
+        ("Bearer " + "x" * 30 + " and AKIA" + "X" * 16, "Bearer <SECRET> and <SECRET>"),
+        ("-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY----- after", "<SECRET> after"),
+        ("The secret: patience. A token of thanks, Oil 10 lO", "The secret: patience. A token of thanks, Oil 10 lO"),
+    ],
+)
+def test_secrets_and_rarer_disguises_are_masked(spark, text, expected):
+    assert find_personal_data(documents(spark, [(1, text)]), mask=True, secrets=True).first().masked_text == expected
