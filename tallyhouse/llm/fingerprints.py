@@ -53,39 +53,37 @@ def compare_versions(docs: DataFrame, text: str, other_text: str, keep: Sequence
     ``removed`` and ``added`` are the sorted digests of the paragraphs that only the first or only the other has, and
     ``likeness`` is the share of all their distinct paragraphs that both have. ``n_cells`` is the size of the table
     that sufficed; ``is_decoded`` is false only if the largest failed too. A null text is empty, two empty texts are
-    alike, and a repeated paragraph counts once. Repeated rows stay; new columns replace kept ones of their name.
+    alike, and a repeated paragraph counts once. Repeated rows stay; new columns replace kept ones of their name. An
+    empty table gives an empty one, and a very long text of n paragraphs costs n log n steps for each size tried.
     """
+    return docs.select(*map(quoted, without(keep, _COMPARED)), F.inline(comparisons(quoted(text), quoted(other_text))))
 
-    def compare(versions: Column) -> Column:
-        old, new = versions[0], versions[1]
-
-        def attempt(tables: Column, width: Column) -> Column:
-            return _peel(_subtract(tables[0], tables[1]), width)
-
-        def retry(state: Column, _: Column) -> Column:
-            wider = state["width"] * _GROWTH
-            again = attempt(F.array(_table(old, wider), _table(new, wider)), wider)
-            return F.when(F.size(state["cells"]) == 0, state).otherwise(again)
-
-        def report(tables: Column, state: Column) -> Column:
-            outcome, n_all = _outcome(state), F.size(old) + F.size(state["added"])
-            likeness = F.coalesce(F.try_divide(F.size(old) - F.size(state["removed"]), n_all), F.lit(1.0))
-            values = (_spelt(tables[0]), _spelt(tables[1]), likeness, outcome["removed"], outcome["added"])
-            values += (state["width"] * _SECTIONS, outcome["is_decoded"])
-            return F.struct(*(value.alias(name) for name, value in zip(_COMPARED, values)))
-
-        return bound(
-            F.transform(versions, lambda digests: _table(digests, F.lit(FIRST_WIDTH))),
-            lambda tables: F.aggregate(
-                F.sequence(F.lit(2), F.lit(_ATTEMPTS)),
-                attempt(tables, F.lit(FIRST_WIDTH)),
-                retry,
-                lambda state: report(tables, state),
-            ),
-        )
-
-    digests = F.transform(F.array(quoted(text), quoted(other_text)), paragraph_digests)
-    return docs.select(*map(quoted, without(keep, _COMPARED)), F.inline(F.array(bound(digests, compare))))
+
+def comparisons(text: Column, *others: Column) -> Column:
+    """An array with what ``compare_versions`` says of ``text`` and each of ``others``. Each text is read once."""
+
+    def with_table(digests: Column) -> Column:
+        return F.struct(digests.alias("digests"), _table(digests, F.lit(FIRST_WIDTH)).alias("table"))
+
+    versions = F.transform(F.transform(F.array(text, *others), paragraph_digests), with_table)
+    return bound(versions, lambda own: F.transform(F.slice(own, 2, len(others)), lambda other: _compare(own[0], other)))
+
+
+def _compare(old: Column, new: Column) -> Column:
+    def retry(state: Column, _: Column) -> Column:
+        wider = state["width"] * _GROWTH
+        again = _peel(_subtract(_table(old["digests"], wider), _table(new["digests"], wider)), wider)
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(again)
+
+    def report(state: Column) -> Column:
+        outcome, n_old = _outcome(state), F.size(old["digests"])
+        likeness = F.coalesce(F.try_divide(n_old - F.size(state["removed"]), n_old + F.size(state["added"])), F.lit(1.0))
+        values = (_spelt(old["table"]), _spelt(new["table"]), likeness, outcome["removed"], outcome["added"])
+        values += (state["width"] * _SECTIONS, outcome["is_decoded"])
+        return F.struct(*(value.alias(name) for name, value in zip(_COMPARED, values)))
+
+    first_attempt = _peel(_subtract(old["table"], new["table"]), F.lit(FIRST_WIDTH))
+    return F.aggregate(F.sequence(F.lit(2), F.lit(_ATTEMPTS)), first_attempt, retry, report)
 
 
 def _cell(cell: Column, n: Column, digests: Column, checks: Column) -> Column:
