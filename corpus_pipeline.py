@@ -29,7 +29,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is undetermined or less likely than not, and fill in a missing ``lang``.
 
-    Null and empty texts, and those without a letter, go. So do all if none has a ``lang`` to learn from.
+    Null and empty texts, and those without a letter, go. So do all if none has a ``lang`` to learn from. Repeated
+    rows stay or go together.
     """
     identified = identify_languages(corpus.spread(docs), corpus.language_model(docs), keep=COLUMNS)
     accepted = identified.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
@@ -42,9 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each identifier by its kind, and count the characters anew. No row goes, and a null text stays null."""
+    """Replace each identifier and secret by its kind, and count the characters anew.
+
+    No row goes, not even a repeated one, and a null text stays null.
+    """
     rows = docs.select("doc_id", "text", "lang", "source", F.isnull("text").alias("has_no_text"))
-    masked = find_personal_data(rows, keep=["doc_id", "lang", "source", "has_no_text"], mask=True)
+    masked = find_personal_data(rows, keep=["doc_id", "lang", "source", "has_no_text"], mask=True, secrets=True)
     text = F.when(~F.col("has_no_text"), F.col("masked_text"))
     return masked.withColumns({"text": text, "n_chars": F.length(text).cast("bigint")}).select(COLUMNS)
 
@@ -60,7 +64,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, with digests of them and of their decoded text. A null text has no token."""
+    """Each row's packed token ids, with digests of them and of their decoded text.
+
+    A null text has no token, and a repeated row is encoded each time.
+    """
     return corpus.tokenised(docs, ["doc_id", "lang", "source"])
 
 
