@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import shingle_hashes
 from tallyhouse.llm.texts import map_texts, pieces, quoted
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.workspace import Scratch
 
 _TOKEN = re.compile(r"\w+")
@@ -38,6 +39,16 @@ _LEAST_WEIGHT = 0.5
 _SURE_WEIGHT = 2.0
 # The cost of a neutral token: a passage holds together while about one token in a hundred is strongly toxic.
 _DRIFT = 0.05
+# A text is judged as if it had this many tokens more, so that one doubtful word doesn't condemn a very short one.
+_ADDED_TOKENS = 300
+
+# A text's sketch is its least shingles. The first few propose families, and the whole sketch confirms a resemblance.
+_SKETCH_SIZE, _PROPOSALS, _LEAST_RESEMBLANCE = 64, 3, 0.6
+# An example's weight is counted in whole parts, so that no sum depends on the order of the rows.
+_PARTS = 2**24
+
+# By token or stem, its sightings in toxic and in clean examples.
+_Counts = dict[str, tuple[float, float]]
 
 
 @dataclass(frozen=True)
@@ -74,7 +85,7 @@ class ToxicityModel:
 
     def evidence(self, scores: Sequence[float], n_tokens: int) -> float:
         """The surprise of all passages that chance explains less than once, on a scale that flattens large sums."""
-        return math.log1p(sum(max(0.0, self.surprise(score, n_tokens)) for score in scores))
+        return math.log1p(sum(max(0.0, self.surprise(score, n_tokens + _ADDED_TOKENS)) for score in scores))
 
     def probability(self, evidence: float) -> float:
         """How likely a text with this evidence is to be labelled toxic."""
@@ -112,12 +123,11 @@ def train_toxicity_model(
     doc_id: str = "doc_id",
     label: str = "toxic",
     max_examples: int = 50_000,
-    max_tokens: int = 200_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 0 or 1: at most ``max_examples`` ids, drawn by their hash.
 
-    An id with both labels is toxic. Null ids and texts without words teach nothing, and of copies and near copies
-    that share their least shingle only one counts. The model holds at most ``max_tokens`` tokens and stems each.
+    An id with both labels is toxic. Null ids and texts without words teach nothing. Every other drawn row counts, but
+    copies and near copies of one text share one example's weight. The model keeps all tokens that earn a weight.
     Without examples of both classes, every text gets the same score: the smoothed share of toxic ones.
     """
     drawn = (
@@ -129,13 +139,14 @@ def train_toxicity_model(
         .limit(max_examples)
     )
     labelled = docs.select(quoted(doc_id).alias("id"), quoted(text).alias("text")).join(F.broadcast(drawn), "id")
-    tokenised = map_texts(labelled, "text", ["toxic"], _tokenise, "family long, tokens string")
+    tokenised = map_texts(labelled, "text", ["toxic"], _tokenise, "tokens string, sketch array<long>")
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        families = tokenised.filter(F.col("tokens") != "").groupBy("toxic", "family")
-        examples = scratch.save(families.agg(F.min("tokens").alias("tokens")))
-        counts = examples.mapInArrow(_count_tokens, "token string, in_toxic long, in_clean long")
-        counts = scratch.save(counts.groupBy("token").agg(*(F.sum(n).alias(n) for n in ("in_toxic", "in_clean"))))
-        sightings = _gather_sightings(counts, max_tokens)
+        examples = scratch.save(tokenised.filter(F.col("tokens") != "").withColumn("digest", F.xxhash64("tokens")))
+        shares = scratch.save(_family_shares(examples.select("toxic", "digest", "sketch")))
+        examples = lookup_join(examples, shares, ["toxic", "digest"]).select("toxic", "tokens", "parts")
+        counts = examples.mapInArrow(_count_tokens, "token string, in_toxic long, in_clean long").groupBy("token")
+        counts = scratch.save(counts.agg(*((F.sum(n) / _PARTS).alias(n) for n in ("in_toxic", "in_clean"))))
+        sightings = _gather_sightings(counts)
         trials = scratch.save(_leave_one_out_scores(examples, sightings))
         return _calibrated(ToxicityModel(sightings.lexicon()), trials)
 
@@ -147,7 +158,8 @@ def score_toxicity(
 
     A passage has a ``start`` and an exclusive ``end`` in code points, its summed ``log_odds``, and an ``e_value``
     of at most ``level``: how many as strong a clean text of that length is expected to have. A null or empty text
-    has none, and the least score. Repeated rows stay, and new columns replace kept ones of their name.
+    has none, and the least score. Repeated rows stay, and new columns replace kept ones of their name. An empty table
+    gives an empty one, and a very long text costs time and memory in proportion to its length.
     """
 
     def judge(source: str) -> tuple[float, list[tuple]]:
@@ -174,7 +186,29 @@ def _fold(text: str) -> str:
 
 def _tokenise(texts: pa.Array) -> dict[str, list]:
     tokens = [" ".join(_TOKEN.findall(_fold(text))) for text in texts.to_pylist()]
-    return {"tokens": tokens, "family": [shingle_hashes(text.encode(), 5)[0] if text else 0 for text in tokens]}
+    return {"tokens": tokens, "sketch": [shingle_hashes(text.encode(), 5)[:_SKETCH_SIZE] for text in tokens]}
+
+
+def _family_shares(examples: DataFrame) -> DataFrame:
+    """The ``parts`` of one example's weight that each row with this ``toxic`` and ``digest`` has.
+
+    Otherwise every word of a much-copied toxic text would seem a sign. Texts of one class that have a least shingle in
+    common are compared with one of them, and join its family only if their sketches show that they resemble it.
+    """
+    texts = examples.groupBy("toxic", "digest", "sketch").agg(F.count("*").alias("n_rows"))
+    held = texts.withColumn("shingle", F.explode(F.slice("sketch", 1, _PROPOSALS)))
+    head = F.min(F.struct("digest", "sketch"))
+    heads = held.groupBy("toxic", "shingle").agg(head.alias("head"), F.count("*").alias("n"))
+    least = F.slice(F.sort_array(F.array_union("sketch", "head.sketch")), 1, _SKETCH_SIZE)
+    resemblance = F.size(F.array_intersect(F.array_intersect(least, "sketch"), "head.sketch")) / F.size(least)
+    largest = F.max(F.when(resemblance >= _LEAST_RESEMBLANCE, F.struct("n", "head.digest")))["digest"]
+    members = (
+        lookup_join(held, heads, ["toxic", "shingle"])
+        .groupBy("toxic", "digest", "n_rows")
+        .agg(F.coalesce(largest, "digest").alias("family"))
+    )
+    parts = members.groupBy("toxic", "family").agg(F.floor(_PARTS / F.sum("n_rows")).alias("parts"))
+    return members.join(parts, ["toxic", "family"]).select("toxic", "digest", "parts")
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,14 +216,15 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for piece in pieces(batches, "tokens"):
         distinct = pa.array([list(set(text.split())) for text in piece["tokens"].to_pylist()], pa.list_(pa.string()))
         coded = distinct.flatten().dictionary_encode()
-        is_toxic = np.repeat(piece["toxic"].to_numpy() == 1, distinct.value_lengths().to_numpy())
+        parts, toxic, sizes = piece["parts"].to_numpy(), piece["toxic"].to_numpy(), distinct.value_lengths().to_numpy()
         in_toxic, in_clean = (
-            np.bincount(coded.indices.to_numpy()[own], minlength=len(coded.dictionary)) for own in (is_toxic, ~is_toxic)
+            np.bincount(coded.indices.to_numpy(), np.repeat(parts * own, sizes)).astype(np.int64)
+            for own in (toxic, 1 - toxic)
         )
         yield pa.record_batch({"token": coded.dictionary, "in_toxic": in_toxic, "in_clean": in_clean})
 
 
-def _weight(toxic: int, clean: int, share: float) -> float:
+def _weight(toxic: float, clean: float, share: float) -> float:
     """A token's log-odds, if ``share`` of all sightings are in toxic text, discounted by the doubt that it's a sign."""
     toxic, clean = max(toxic, 0), max(clean, 0)
     own_share = (toxic + _PRIOR_SIGHTINGS * share) / (toxic + clean + _PRIOR_SIGHTINGS)
@@ -207,8 +242,8 @@ class _Sightings:
     """How often the tokens and stems that may be signs were seen in toxic and in clean examples."""
 
     share: float
-    tokens: dict[str, tuple[int, int]]
-    stems: dict[str, tuple[int, int]]
+    tokens: _Counts
+    stems: _Counts
     sure: frozenset[str]
 
     def lexicon(self) -> Lexicon:
@@ -221,7 +256,7 @@ class _Sightings:
         stems = Counter(t[:_STEM] for t in example - self.sure if t[:_STEM] in self.stems and len(t) > _STEM)
         return Lexicon(self._weights(self.tokens, tokens, label), self._weights(self.stems, stems, label))
 
-    def _weights(self, counts: dict[str, tuple[int, int]], left_out: dict[str, int], label: int) -> dict[str, float]:
+    def _weights(self, counts: _Counts, left_out: dict[str, int], label: int) -> dict[str, float]:
         weights = {
             name: _weight(counts[name][0] - n * label, counts[name][1] - n * (1 - label), self.share)
             for name, n in left_out.items()
@@ -229,19 +264,23 @@ class _Sightings:
         return {name: weight for name, weight in weights.items() if weight}
 
 
-def _gather_sightings(counts: DataFrame, max_tokens: int) -> _Sightings:
+def _gather_sightings(counts: DataFrame) -> _Sightings:
     n_toxic, n_clean = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not n_toxic or not n_clean:
         return _Sightings(0.5, {}, {}, frozenset())
     share, toxic, clean = n_toxic / (n_toxic + n_clean), F.col("in_toxic"), F.col("in_clean")
 
-    def strongest(table: DataFrame) -> dict[str, tuple[int, int]]:
-        lean = F.log(toxic / (toxic + clean) / share)
-        rows = table.filter(toxic > 1).filter(lean > 0).orderBy((toxic * lean).desc(), "token").limit(max_tokens)
-        # One clean sighting less is the most that leaving an example out can favour a token.
-        return {name: (a, b) for name, a, b in rows.collect() if _weight(a, b - 1, share)}
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = zip(batch["in_toxic"].to_pylist(), batch["in_clean"].to_pylist())
+            # One clean sighting less is the most that leaving an example out can favour a token.
+            yield batch.filter(pa.array([_weight(a, b - 1, share) > 0 for a, b in seen], pa.bool_()))
+
+    def signs(table: DataFrame) -> _Counts:
+        leaning = table.filter((toxic > 1) & (toxic > share * (toxic + clean)))
+        return {name: (a, b) for name, a, b in leaning.mapInArrow(weighted, table.schema).collect()}
 
-    tokens = strongest(counts)
+    tokens = signs(counts)
     sure = frozenset(token for token, seen in tokens.items() if _weight(*seen, share) >= _SURE_WEIGHT)
     listed = counts.sparkSession.createDataFrame(pa.table({"token": pa.array(sorted(sure), pa.string())}))
     stems = (
@@ -250,7 +289,7 @@ def _gather_sightings(counts: DataFrame, max_tokens: int) -> _Sightings:
         .groupBy(F.substring("token", 1, _STEM).alias("token"))
         .agg(F.sum(toxic).alias("in_toxic"), F.sum(clean).alias("in_clean"))
     )
-    return _Sightings(share, tokens, strongest(stems), sure)
+    return _Sightings(share, tokens, signs(stems), sure)
 
 
 def _leave_one_out_scores(examples: DataFrame, sightings: _Sightings) -> DataFrame:
@@ -262,27 +301,28 @@ def _leave_one_out_scores(examples: DataFrame, sightings: _Sightings) -> DataFra
             for label, text in zip(piece["toxic"].to_pylist(), piece["tokens"].to_pylist()):
                 n_tokens.append(len(tokens := text.split()))
                 scores.append([score for *_, score in sightings.lexicon_without(set(tokens), label).segments(tokens)])
-            yield pa.record_batch(
-                {"toxic": piece["toxic"], "n_tokens": n_tokens, "scores": pa.array(scores, pa.list_(pa.float64()))}
-            )
+            scanned = {"n_tokens": n_tokens, "scores": pa.array(scores, pa.list_(pa.float64()))}
+            yield pa.record_batch({"toxic": piece["toxic"], "parts": piece["parts"], **scanned})
 
-    return examples.mapInArrow(scan, "toxic int, n_tokens long, scores array<double>")
+    return examples.mapInArrow(scan, "toxic int, parts long, n_tokens long, scores array<double>")
 
 
 def _calibrated(model: ToxicityModel, trials: DataFrame) -> ToxicityModel:
     """Fit the tail of clean segment scores as peaks over a threshold, and then the curve from evidence to label."""
     summed = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
-    totals = trials.filter(F.col("toxic") == 0).agg(F.sum("n_tokens"), F.sum(F.size("scores")), F.sum(summed)).first()
-    n_tokens, n_segments, score_sum = (value or 0 for value in totals)
+    weight = F.col("parts") / _PARTS
+    totals = (F.sum(weight * value) for value in (F.col("n_tokens"), F.size("scores"), summed))
+    n_tokens, n_segments, score_sum = (value or 0 for value in trials.filter(F.col("toxic") == 0).agg(*totals).first())
     # One imagined segment of score 1 keeps both defined where clean text has none.
     model = replace(model, rate=(n_segments + 1) / (n_tokens + 1), decay=(n_segments + 1) / (score_sum + 1))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             evidence = list(map(model.evidence, batch["scores"].to_pylist(), batch["n_tokens"].to_pylist()))
-            yield pa.record_batch({"toxic": batch["toxic"], "evidence": np.round(np.array(evidence, float), 2)})
+            yield pa.record_batch({"toxic": batch["toxic"], "parts": batch["parts"], "evidence": np.round(evidence, 2)})
 
-    histogram = trials.mapInArrow(weigh, "toxic int, evidence double").groupBy("toxic", "evidence").count()
+    weighed = trials.mapInArrow(weigh, "toxic int, parts long, evidence double")
+    histogram = weighed.groupBy("toxic", "evidence").agg(F.sum(weight))
     intercept, slope = _logistic_fit(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T)
     return replace(model, intercept=intercept, slope=slope)
 

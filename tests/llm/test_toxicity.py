@@ -1,14 +1,21 @@
 """Toxicity: the scan against its definition, and the model on documents that it didn't learn from."""
 
+import math
 import random
+import zlib
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import toxicity
 from tallyhouse.llm.jobs import toxicity_scores
 from tallyhouse.llm.toxicity import maximal_segments, score_toxicity, train_toxicity_model
 from tests.llm.support import documents, frame, odd_rows, prose, sample_rows
+from tests.support import assert_same_rows
 
 LABELS = "doc_id long, toxic int"
 # Made-up words that stand in for insults.
@@ -62,6 +69,69 @@ def test_a_new_form_of_a_word_is_known_by_the_stem_of_other_rare_forms(spark):
     assert [row.score > 0.5 for row in sorted(scored.collect())] == [True, False]
 
 
+def short_texts(n_texts, footer=()):
+    """Every fourth text has one of forty made-up insults, twice."""
+    rng = random.Random(6)
+    insults = ([f"z{n % 160}"] * 2 * (n % 4 == 0) for n in range(n_texts))
+    return [(n, " ".join([*prose(rng, 90, "abcdef"), *own, *footer])) for n, own in enumerate(insults)]
+
+
+def plain_scores(examples, texts):
+    """Train on distinct ``examples`` of tokens and label, and score ``texts``, with the scan's definition."""
+    toxic, clean = (Counter(t for tokens, own in examples if own == label for t in set(tokens)) for label in (1, 0))
+    share = toxic.total() / (toxic.total() + clean.total())
+
+    def segments(tokens, less_toxic=0, less_clean=0):
+        weights = (
+            toxic[t] > 1 and toxicity._weight(toxic[t] - less_toxic, clean[t] - less_clean, share) for t in tokens
+        )
+        scores = [weight or -0.05 for weight in weights]
+        return [score for *_, score in segments_by_definition(scores)] if max(scores) > 0 else []
+
+    trials = [(segments(tokens, label, 1 - label), len(tokens), label) for tokens, label in examples]
+    in_clean = [score for scores, _, label in trials if not label for score in scores]
+    rate = (len(in_clean) + 1) / (sum(size for _, size, label in trials if not label) + 1)
+    decay = (len(in_clean) + 1) / (sum(in_clean) + 1)
+
+    def evidence(scores, size):
+        return math.log1p(sum(max(0, decay * score - math.log(rate * (size + 300))) for score in scores))
+
+    fitted = np.array([(label, round(evidence(scores, size), 2), 1) for scores, size, label in trials], float)
+    intercept, slope = toxicity._logistic_fit(*fitted.T)
+    return [1 / (1 + math.exp(-intercept - slope * evidence(segments(tokens), len(tokens)))) for tokens in texts]
+
+
+@pytest.mark.parametrize("flipped", [False, True], ids=["as labelled", "held-out labels flipped"])
+def test_the_job_equals_a_plain_version(spark, tmp_path, flipped):
+    rows = [(n, " ".join(word[:5] for word in text.split()[60:])) for n, text in short_texts(2000)]
+    held_out = {n for n, _ in rows if zlib.crc32(str(n).encode()) % 4 == 2}
+    labels = {n: int((n % 4 == 0 and n % 100 != 0) != (flipped and n in held_out)) for n, _ in rows}
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, LABELS, labels.items()).write.parquet(str(tmp_path / "labels.parquet"))
+    examples = [(text.split(), labels[n]) for n, text in rows if n not in held_out]
+    expected = plain_scores(examples, [text.split() for _, text in rows])
+    assert min(expected) < 0.1 and max(expected) > 0.9
+    assert_same_rows(toxicity_scores(spark, str(tmp_path)).select("doc_id", "score"), enumerate(expected))
+
+
+def test_a_shared_footer_costs_no_example_its_weight_but_near_copies_share_theirs(spark):
+    rows = short_texts(200, footer=prose(random.Random(7), 60))
+    copied = " ".join(prose(random.Random(8), 200))
+    rows += [(200 + n, f"{copied} edit{n // 2}") for n in range(16)]
+    tokenised = toxicity._tokenise(pa.array([text for _, text in rows]))
+    examples = [(0, hash(text), sketch.tolist()) for text, sketch in zip(*tokenised.values())]
+    shares = toxicity._family_shares(frame(spark, "toxic int, digest long, sketch array<long>", examples))
+    assert Counter(row.parts / toxicity._PARTS for row in shares.collect()) == {1: 200, 1 / 16: 8}
+
+
+def test_every_sign_is_kept_and_only_the_bound_on_examples_limits_them(spark):
+    docs = documents(spark, short_texts(1600))
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(1600)])
+    insults = {f"z{n}" for n in range(0, 160, 4)}
+    assert insults <= set(train_toxicity_model(docs, labels).lexicon.tokens)
+    assert not insults & set(train_toxicity_model(docs, labels, max_examples=20).lexicon.tokens)
+
+
 def test_odd_rows_get_the_least_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model, keep=["doc_id", "score"]).collect()
     assert len(scored) == len(odd_rows()) and {row.score for row in scored} == {model.probability(0)}
