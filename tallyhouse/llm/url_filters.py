@@ -2,7 +2,8 @@
 
 A blocked page tends to come back under other addresses: a short link that redirects to it, or a mirror that names
 it as canonical. Such links make addresses equivalent, and the classes are the connected components of their graph.
-If a rule blocks any address of a class, all its addresses are blocked, except those that a rule explicitly allows.
+If a rule blocks any address of a class, all its addresses are blocked. An address that a rule explicitly allows is in
+no class: it stays allowed and passes no block on, so a blocked page can't harm its aliases by claiming to be one.
 """
 
 import re
@@ -107,7 +108,8 @@ def filter_urls(
     fetched. An address without a rule is allowed, unless it has a ``blocked_alias``: the least such is named.
 
     A null address, or one without ``://``, has an empty host and path, no rule and no alias, and is allowed. Null
-    HTML has no links. Repeated rows stay, and new columns replace kept ones of their name.
+    HTML has no links. Repeated rows stay, and new columns replace kept ones of their name. An empty table gives an
+    empty one. A very long page is scanned once and never shuffled.
     """
     kept = without(keep, _ADDED)
     rows = pages.select(quoted(url).alias("url"), *(quoted(name).alias(f"kept_{n}") for n, name in enumerate(kept)))
@@ -115,10 +117,13 @@ def filter_urls(
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     with Scratch(pages.sparkSession, "url-filters") as scratch:
-        links = scratch.save(links)
+        links, [n_links] = scratch.save_measured(links, F.count("*"))
         addresses = rows.select("url").union(links.select(F.explode(F.array("url", "target")))).distinct()
         ruled = scratch.save(_apply_rules(addresses, rules).withColumn("key", address_key(F.col("url"))))
-        edges = links.select(address_key(F.col("url")), address_key(F.col("target")))
+        allowed = ruled.filter(F.col("verdict") == ALLOW).select("key").distinct()
+        edges = links.select(address_key(F.col("url")), address_key(F.col("target"))).toDF("from", "to")
+        for end in edges.columns if n_links else ():
+            edges = lookup_join(edges, allowed.toDF(end), [end], "left_anti")
         components = connected_components(edges, scratch).toDF("key", "component")
         classed = lookup_join(ruled.filter(F.col("key").isNotNull()), components, ["key"], "left")
         classed = scratch.keep(classed.select("url", "rule", "verdict", F.coalesce("component", "key").alias("class")))

@@ -1,5 +1,6 @@
 """URL filters, against a search through all rules and chains of aliases written by hand. The sites are made up."""
 
+import random
 import re
 
 import pytest
@@ -53,6 +54,34 @@ def test_a_block_reaches_all_aliases_but_those_that_are_explicitly_allowed(spark
     assert_same_rows(judged.select("page_id", "verdict", "blocked_alias"), expected)
 
 
+def test_an_allowed_address_passes_no_block_on(spark):
+    claim = canonical("http://example.org/ok")
+    rows = [(1, BLOCKED, claim), (2, "http://example.net/mirror", claim)]
+    judged = filter_urls(pages(spark, rows), rule_table(spark, URL_RULES))
+    assert_same_rows(judged.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
+
+
+def test_a_random_web_of_aliases_against_a_search_from_every_page(spark):
+    rng = random.Random(0)
+    sites = ["http://example.net/"] * 8 + ["http://example.org/", "http://example.com/de/"]
+    urls = [f"{rng.choice(sites)}{n}" for n in range(400)]
+    targets = {url: rng.choice(urls) for url in urls[:300] if rng.random() < 0.8}
+    links = [*targets.items(), *((b, a) for a, b in targets.items())]
+    ruled = {url: by_hand(0, url)[3:5] for url in urls}
+
+    def blocked_alias(url):
+        reached = [] if ruled[url][0] else [url]
+        for known in reached:
+            reached += {b for a, b in links if a == known and b not in reached and ruled[b] != ("org/", "allow")}
+        return min((other for other in reached if ruled[other][1] == "block"), default=None)
+
+    rows = [(n, url, canonical(targets[url]) if url in targets else None) for n, url in enumerate(urls[:300])]
+    expected = [(n, "block" if blocked_alias(url) else ruled[url][1], blocked_alias(url)) for n, url, _ in rows]
+    assert sum(alias is not None for *_, alias in expected) > 30
+    judged = filter_urls(pages(spark, rows), rule_table(spark, URL_RULES))
+    assert_same_rows(judged.select("page_id", "verdict", "blocked_alias"), expected)
+
+
 def test_an_allow_wins_a_tie_and_nothing_needs_rules_or_pages(spark):
     rules = rule_table(spark, [("block", "COM", "/de/"), ("allow", "com", "/de/"), (None, "example.com", "/de/")])
     assert_same_rows(filter_urls(pages(spark, [(1, BLOCKED)]), rules).select("rule", "verdict"), [("com/de/", "allow")])
