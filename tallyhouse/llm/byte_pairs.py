@@ -184,7 +184,8 @@ def encode_documents(
     """The columns ``keep`` with ``n_tokens`` and ``token_ids`` for each whole text; with ``decode``, also ``decoded``.
 
     The ids are packed as little-endian unsigned 32-bit integers, as a trainer maps them into memory. A null or
-    empty text has no token. Repeated rows stay, and new columns replace kept ones of their name.
+    empty text has no token. Repeated rows stay, and new columns replace kept ones of their name. An empty table
+    gives an empty one. A very long text costs time in proportion to its length, and one word of n bytes n log n.
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:

@@ -58,8 +58,10 @@ def mine_collocations(
     candidate is left out. Equal scores are ranked by descending count and then by the phrase's bytes.
 
     The first wave covers at least ``first_wave_words`` of a language's text, as a smaller one wouldn't repay its
-    passes. This changes no result. A null language is ``und``, a null text is empty, repeated rows each count, and other
-    columns are ignored. An empty table gives an empty one. A very long text is one block, held whole by one task.
+    passes. This changes no result.
+
+    A null language is ``und``, a null text is empty, repeated rows each count, and other columns are ignored. An empty
+    table gives an empty one. A very long text is one block, held whole by one task.
     """
     if top < 1 or min_count < 1 or max_words < 2:
         raise ValueError("top and min_count must be at least 1, and max_words at least 2.")
@@ -140,7 +142,7 @@ def _score(a: Column, n: Column, first: Column, rest: Column) -> Column:
 
 
 def _roots(vocabulary: DataFrame, min_count: int, first_wave_words: int) -> DataFrame:
-    """The frequent words, each with its ``hash``, its language's ``n``, its ``bound`` and the ``wave`` that it is in."""
+    """The frequent words, each with its ``hash``, its language's ``n``, its ``bound`` and its ``wave``."""
     count, n = F.col("count"), F.col("n")
     tier = F.when(count >= min_count, F.floor(F.log2(count) * _TIERS_PER_DOUBLING))
     tiered = vocabulary.withColumn("tier", tier)

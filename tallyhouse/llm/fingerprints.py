@@ -77,7 +77,8 @@ def _compare(old: Column, new: Column) -> Column:
 
     def report(state: Column) -> Column:
         outcome, n_old = _outcome(state), F.size(old["digests"])
-        likeness = F.coalesce(F.try_divide(n_old - F.size(state["removed"]), n_old + F.size(state["added"])), F.lit(1.0))
+        n_common, n_all = n_old - F.size(state["removed"]), n_old + F.size(state["added"])
+        likeness = F.coalesce(F.try_divide(n_common, n_all), F.lit(1.0))
         values = (_spelt(old["table"]), _spelt(new["table"]), likeness, outcome["removed"], outcome["added"])
         values += (state["width"] * _SECTIONS, outcome["is_decoded"])
         return F.struct(*(value.alias(name) for name, value in zip(_COMPARED, values)))

@@ -192,7 +192,10 @@ def _spellings(words: pa.Array, n_languages: int) -> Iterator[tuple[np.ndarray,
 def _lattice(spelling: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:
     """``lattice[size - 1][start, word]``: the node that so many bytes from there lead to, or the dead end."""
     nodes, lattice = np.ones(spelling.shape, np.int32), []
-    while (nodes := transitions[nodes[: len(spelling) - len(lattice)] * np.int32(256) + spelling[len(lattice) :]]).any():
+    for depth in range(len(spelling)):
+        nodes = transitions[nodes[: len(spelling) - depth] * np.int32(256) + spelling[depth:]]
+        if not nodes.any():
+            break
         lattice.append(nodes)
     return lattice
 

@@ -47,7 +47,7 @@ def build_manifest(
     arity: int = 3,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The columns ``keep`` with each row's ``leaf`` of ``fields``, its group's ``subroot``, the ``root`` and a ``proof``.
+    """The columns ``keep`` with each row's ``leaf`` of ``fields``, its group's ``subroot``, ``root`` and ``proof``.
 
     A group's leaves ascend by ``order``. While it has several nodes, every run of ``arity`` becomes one, and so does a
     shorter last run, even of one node. Subroots ascend by the UTF-8 bytes of their group. The proof lists, from the

@@ -54,6 +54,7 @@ def mix_sources(
     A null source is a source like any other, and one without a positive weight is left out of the mix. A null or
     negative size is 0. Rows that agree in id and source, as repeated rows do, are taken or left together; rows
     without an id are told apart by their size. New columns replace kept ones of their name. Reruns agree.
+    An empty table gives an empty one. A very long text costs only what ``size`` does, as no text is shuffled for it.
     """
     kept = without(keep, _ADDED)
     own_size = F.greatest(size.cast("bigint"), F.lit(0).cast("bigint"))

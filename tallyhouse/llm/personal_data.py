@@ -53,7 +53,10 @@ _SECRETS = (
         ("akia", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_"),
         re.compile(r"\b(AKIA[0-9A-Z]{16}|(?:gh[po]_|xox[bp]-|sk_live_)[\w-]{20,})"),
     ),
-    (("private key-",), re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=]*(?:-----END [A-Z ]{0,32}-----)?)")),
+    (
+        ("private key-",),
+        re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=]*(?:-----END [A-Z ]{0,32}-----)?)"),
+    ),
 )
 
 # Cyrillic, Greek, Armenian and phonetic letters, and dashes, that look like ASCII but don't decompose to it.
@@ -82,7 +85,8 @@ _NUMERAL_BEFORE, _NUMERAL_AFTER = re.compile(r"[0-9][ .-]\Z"), re.compile(r"[ .-
 
 # Common top-level domains. A bare "at" is everyday English, so it counts only before a spelt dot and one of these.
 _TOP_DOMAINS = (
-    "com org net edu gov mil int info biz app dev xyz ai io co eu ar au br ca ch cl cn cz de dk ee es fi fr gr hk hu ie "
+    "com org net edu gov mil int info biz app dev xyz ai io co eu "
+    "ar au br ca ch cl cn cz de dk ee es fi fr gr hk hu ie "
     "il ir it jp kr lt lv mx ng nl nz ph pk pl pt ro rs ru se sg sk tr tv tw ua uk us vn za"
 )
 _BRACKETED = r" {0,3}[\[({<] ?(?:%s) ?[\])}>] {0,3}"

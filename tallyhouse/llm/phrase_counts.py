@@ -178,7 +178,8 @@ def count_phrases(blocks: DataFrame, trail: Sequence[Broadcast]) -> DataFrame:
     def is_fixed(side: str) -> Column:
         """Whether all blocks name one neighbour. Two hashes stand for it, so that the aggregation needn't sort."""
         hashes = (F.xxhash64(side), F.xxhash64(F.lit(side), side))
-        return (F.min(hashes[0]) == F.max(hashes[0])) & (F.min(hashes[1]) == F.max(hashes[1])) & F.every(F.isnotnull(side))
+        agree = [F.min(own) == F.max(own) for own in hashes]
+        return agree[0] & agree[1] & F.every(F.isnotnull(side))
 
     schema = "lang string, phrase string, count long, before string, after string"
     return (

@@ -78,7 +78,8 @@ def judge_quality(
     ``failed_rules`` names the rules that the text fails, and ``base_failed`` says if it is too short or repetitive.
     ``host_failure_rate`` is the host's shrunk rate. A document is ``kept`` if it fails no rule and its host isn't
     ``host_blocked``. A null or empty text is too short. A document with a null host answers only for itself, and
-    has no rate. Repeated rows stay and count each time. New columns replace kept ones of their name.
+    has no rate. Repeated rows stay and count each time. New columns replace kept ones of their name. An empty
+    table gives an empty one. A very long text of n words costs n log n steps, and is never shuffled unless it is kept.
     """
     kept = without(keep, MEASURES + _VERDICTS)
     failures = rules.failures()

@@ -44,7 +44,8 @@ def idiomatic_corpus():
         idioms = [" ".join(rng.choices(vocabulary + prose(rng, 200), k=rng.randint(2, 7))) for _ in range(30)]
         for _ in range(60):
             words = rng.choices(vocabulary + idioms, weights + [0.02] * len(idioms), k=80)
-            rows.append((len(rows), "".join(word + rng.choice([*" " * 20, "\t", ", ", "!\n", "\r"]) for word in words), lang))
+            text = "".join(word + rng.choice([*" " * 20, "\t", ", ", "!\n", "\r"]) for word in words)
+            rows.append((len(rows), text, lang))
     return rows
 
 

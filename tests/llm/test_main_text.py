@@ -88,7 +88,7 @@ def test_commas_and_link_density_decide_between_containers_of_one_length():
     assert text_of(page(f"<a href=x>{listing}</a>".replace("b", "c"), listing)) == listing.strip()
 
 
-@pytest.mark.parametrize("unit", ["<div>a ", "<b></i>", "<", "<a x='", "<p a=\"b' ", "<!--", "<h2>Comments</h2>", "<li>a"])
+@pytest.mark.parametrize("unit", ["<div>a ", "<b></i>", "<", "<a x='", "<p a=\"b' ", "<!--", "<h2>Comments", "<li>a"])
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
     text_of(unit * 30_000)

@@ -83,7 +83,8 @@ def test_changed_copies_of_the_sample_fail_and_all_others_are_verified(spark, sa
     docs = corpus.read(spark, str(samples / "sf0.01"), "documents")
     audited = audit_copies(docs.withColumn("leaf", F.replace("text", F.lit(" the "), F.lit(" a "))), "leaf")
     expected = by_hand(
-        sample_rows(samples, "documents", *COLUMNS), copy=lambda row: row | {"text": row["text"].replace(" the ", " a ")}
+        sample_rows(samples, "documents", *COLUMNS),
+        copy=lambda row: row | {"text": row["text"].replace(" the ", " a ")},
     )
     assert {row[3] == row[5] for row in expected} == {True, False}
     assert_same_rows(audited, [(*row, row[3] == row[5]) for row in expected])

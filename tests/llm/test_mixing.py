@@ -27,6 +27,17 @@ def totals(rows):
     return {s: (own[0].target, sum(r.taken for r in own), max(r.size for r in own)) for s, own in by_source.items()}
 
 
+def plain_targets(sizes):
+    """Share all words by the weights 1, 2, 3 in turn, and again whatever exceeds three times a source's size."""
+    weights, full = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes))}, {}
+    while True:
+        unit = (sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in weights.keys() - full)
+        targets = {source: full.get(source, weight * unit) for source, weight in weights.items()}
+        if not (over := {source: 3 * sizes[source] for source in sizes if targets[source] > 3 * sizes[source]}):
+            return targets
+        full |= over
+
+
 def test_sources_take_weights_in_turn_by_code_point_with_null_last(spark, at_both_sizes):
     docs = frame(spark, SIZED, [(n, s) for n, s in enumerate([None, "b", "B", "é", "", "b", "\U0001f381", "\uffff"])])
     expected = zip(["", "B", "b", "é", "\uffff", "\U0001f381", None], [1.0, 2.0, 3.0, 1.0, 2.0, 3.0, 1.0])
@@ -81,6 +92,8 @@ def test_the_sample_comes_near_its_targets_natively_and_reruns_agree(spark, samp
     assert {row.doc_id: row.size for row in rows} == sizes
     assert all(abs(taken - target) <= largest / 2 for target, taken, largest in totals(rows).values())
     assert sum(target for target, *_ in totals(rows).values()) == pytest.approx(sum(sizes.values()))
+    expected = plain_targets({row.source: sum(r.size for r in rows if r.source == row.source) for row in rows})
+    assert {row.source: row.target for row in rows} == pytest.approx(expected)
     assert {row.copies for row in rows} <= {0, 1, 2, 3}
     assert not any(word in "".join([*plans, plan_text(mixed)]) for word in ("Python", "Arrow", "NestedLoop"))
     request.getfixturevalue("as_if_large")

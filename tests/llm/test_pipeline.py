@@ -1,14 +1,19 @@
 """The corpus pipeline, stage by stage, on a small corpus whose fate is known. Its texts and addresses are made up."""
 
+import os
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
+from tallyhouse.llm import corpus
 from tallyhouse.sources.workspace import saved
-from tests.llm.support import documents, odd_rows, prose, words
+from tests.llm.support import documents, odd_rows, prose, sample_rows, words
 from tests.support import assert_same_rows, rows_of
 
 TEXTS = [" ".join(prose(random.Random(n), 100, "abcde" if n % 2 else "uvwxy")) for n in range(60)]
@@ -55,3 +60,14 @@ def test_each_stage_takes_odd_rows(spark, name, n_rows):
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_no_copy_secret_or_address_of_the_sample_reaches_the_tokens(spark, samples):
+    given = dict(sample_rows(samples, "documents", "doc_id", "text"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ[corpus.TOKENIZER_VARIABLE], corpus.WORD_TOKENIZER))
+    rows = corpus_pipeline.run(spark, str(samples / "sf0.01")).collect()
+    texts = {row.doc_id: tokenizer.decode(np.frombuffer(row.token_ids, "<u4").tolist()) for row in rows}
+    assert len({given[doc_id] for doc_id in texts}) == len(texts) > len(given) / 2
+    private = [(doc_id, found) for doc_id in texts for found in re.findall(r"[0-9a-f]{40}|\w+@\w+\.\w+", given[doc_id])]
+    assert {"@" in found for _, found in private} == {True, False}
+    assert not any(found.lower() in texts[doc_id].replace(" ", "").lower() for doc_id, found in private)

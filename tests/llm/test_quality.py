@@ -1,6 +1,7 @@
 """Quality rules, against counts in plain Python and hosts whose rates are known."""
 
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -46,6 +47,22 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_or_null_one_does_not(spark,
     assert rates[None] is None and rates["small"] < 0.55 and 0.85 < rates["spam"] < 0.9
 
 
+def test_shrunk_rates_and_verdicts_of_random_hosts_equal_a_plain_version(spark):
+    rng = random.Random(9)
+    rates = [rng.betavariate(2, 3) for _ in range(60)]
+    hosts = {f"host{n}": [rng.random() < rate for _ in range(rng.randint(1, 30))] for n, rate in enumerate(rates)}
+    observed = list(map(statistics.fmean, hosts.values()))
+    noise = statistics.fmean(1 / len(own) for own in hosts.values())
+    mean = statistics.fmean(observed)
+    strength = (1 - noise) / (statistics.variance(observed) / (mean * (1 - mean)) - noise) - 1
+    shrunk = {host: (sum(own) + mean * strength) / (len(own) + strength) for host, own in hosts.items()}
+    pages = [(host, fails) for host, own in hosts.items() for fails in own]
+    assert any(shrunk[host] > 0.6 and not fails for host, fails in pages)
+    docs = documents(spark, [(n, BAD if fails else GOOD, None, host) for n, (host, fails) in enumerate(pages)])
+    expected = [(n, shrunk[host], not fails and shrunk[host] <= 0.6) for n, (host, fails) in enumerate(pages)]
+    assert_same_rows(judge_quality(docs, F.col("source")).select("doc_id", "host_failure_rate", "kept"), expected)
+
+
 def test_the_prior_recovers_the_spread_of_the_hosts(spark):
     rng = random.Random(8)
     rates = [rng.betavariate(2, 8) for _ in range(3000)]

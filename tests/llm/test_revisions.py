@@ -27,7 +27,8 @@ def test_every_document_gets_the_next_and_the_last_the_first(spark, rows):
 
 def test_likenesses_are_those_of_the_sets_of_paragraphs(spark, samples):
     rows = sample_rows(samples, "documents", "doc_id", "text") + odd_rows(first_id=5000)
-    versions = with_next_text(documents(spark, rows)).withColumn("edited", F.replace("text", F.lit(" of "), F.lit("\n")))
+    edit = F.replace("text", F.lit(" of "), F.lit("\n"))
+    versions = with_next_text(documents(spark, rows)).withColumn("edited", edit)
     expected = []
     for doc_id, text, following in with_successors(rows):
         digest = hashlib.sha256((edited := text.replace(" of ", "\n")).encode()).hexdigest()

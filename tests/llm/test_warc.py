@@ -95,7 +95,8 @@ def test_histories_are_in_global_order_and_a_hot_address_spans_shards(spark, tmp
     rows = [(n, url, "", datetime(2024, 3, 1 + n * 7 % 28, n % 24)) for n, url in enumerate(urls)]
     fetched = frame(spark, "page_id long, url string, html string, at timestamp_ntz", rows, partitions=7)
     write_archives(fetched, str(tmp_path / "archives"), fetched_at=F.col("at"))
-    merged = merge_runs(capture_runs(spark, str(tmp_path / "archives")), captures_per_shard=60, captures_at_once=9).collect()
+    runs = capture_runs(spark, str(tmp_path / "archives"))
+    merged = merge_runs(runs, captures_per_shard=60, captures_at_once=9).collect()
     assert merged == sorted(merged, key=lambda row: (row.shard, row.position))
     expected = sorted((url_key(url), f"{at.isoformat()}Z") for _, url, _, at in rows)
     assert [(row.url_key, row.captured_at) for row in merged] == expected
