@@ -36,6 +36,16 @@ def micros_between(start: Column, end: Column) -> Column:
     return seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
+def to_micros(time: Column) -> Column:
+    """A timestamp as microseconds since the start of 1970."""
+    return micros_between(moment(EPOCH), time)
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of ``to_micros``."""
+    return moment(EPOCH) + F.lit(MICROSECOND) * micros
+
+
 def period_number(time: Column, length: timedelta) -> Column:
     """The number of the period, of a whole number of seconds, that holds ``time``. It never falls as time rises."""
     return F.floor((time - moment(EPOCH)).cast("bigint") / length.total_seconds())

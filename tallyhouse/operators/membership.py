@@ -39,7 +39,7 @@ class BloomFilter:
         return cls(by_word.agg(F.bit_or(_bits_of(value)).alias(_BITS)), n_words)
 
     def mark(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the column ``name``, which is true for every row whose hash ``value`` is in the filter, and few others."""
+        """Add the column ``name``: true for every row whose hash ``value`` is in the filter, and for few others."""
         found = rows.join(F.broadcast(self.words), _word_of(value, self.n_words) == F.col(_WORD), "left")
         passes = F.col(_BITS).bitwiseAND(_bits_of(value)).eqNullSafe(_bits_of(value))
         return found.withColumn(name, passes).drop(_WORD, _BITS)
@@ -60,13 +60,11 @@ def may_hold(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def sparse_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or left_anti join of bulky ``facts``, few of which have a match, to a stored ``table``.
+    """A ``lookup_join`` of bulky ``facts``, few of which have a match, to a stored ``table``.
 
-    If the table is too large to broadcast, a filter of its keys is broadcast instead. The facts are then read twice,
-    and only those that pass the filter are shuffled.
+    If the table is too large to broadcast, a filter of its keys is broadcast instead, and only the facts that pass it
+    are shuffled. A join that keeps the facts without a match then reads them twice.
     """
-    if how not in ("left", "left_anti"):
-        raise ValueError(f"A {how} join doesn't keep the facts without a match.")
     if facts.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"The join columns {list(on)} must have the same types on both sides.")
     if is_small(table):
@@ -74,6 +72,8 @@ def sparse_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     keys = BloomFilter.of(table.select(key_hash(on)), table.count())
     marked = BloomFilter(saved(keys.words, "key-filter"), keys.n_words).mark(facts, _PASSES, key_hash(on))
     joined = lookup_join(marked.filter(_PASSES).drop(_PASSES), table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
     return joined.unionByName(marked.filter(~F.col(_PASSES)).drop(_PASSES), allowMissingColumns=True)
 
 

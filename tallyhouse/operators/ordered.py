@@ -50,6 +50,16 @@ def running_sum(value: Column) -> Measure:
     )
 
 
+def running_max(value: Column) -> Measure:
+    """The greatest ``value`` up to and including the row."""
+    return Measure(
+        lambda window: F.max(value).over(window.rowsBetween(*_UP_TO_HERE)),
+        lambda: F.max(value),
+        lambda maxima, window: F.max(maxima).over(window.rowsBetween(*_BEFORE_HERE)),
+        F.greatest,
+    )
+
+
 def row_number() -> Measure:
     """The row's place in its key, from 1, as a 64-bit number."""
     return running_sum(F.lit(1))
@@ -119,10 +129,15 @@ class Ordered:
             # Always 0, but not a literal, which Spark would fold away and so turn the joins on it into nested loops.
             rows, keys = rows.withColumn(_ONE_KEY, F.xxhash64(order[-1]) % 1), [_ONE_KEY]
         if not (hot := find_hot_keys(rows, keys, row_key=order[-1:])):
-            return cls(rows, None, tuple(keys), tuple(order))
+            return cls.of_even(rows, keys, order)
         sliced = cls.of_hot(rows.filter(hot.holds(keys)), keys, order, hot)
         return sliced if _ONE_KEY in keys else replace(sliced, _plain=rows.filter(~hot.holds(keys)))
 
+    @classmethod
+    def of_even(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """Like ``of``, for rows that are known to have no hot key."""
+        return cls(rows, None, tuple(keys), tuple(order))
+
     @classmethod
     def of_hot(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> "Ordered":
         """Like ``of``, for rows that all belong to the ``hot`` keys."""

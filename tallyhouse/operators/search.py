@@ -1,6 +1,7 @@
 """Binary search in an array column."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +22,17 @@ def count_leading(
         step = 1 << bit
         rows = rows.withColumn(name, found + F.when(holds(F.get(array, found + (step - 1))), step).otherwise(0))
     return rows
+
+
+def with_rank(rows: DataFrame, name: str, value: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``name``: how many of the ascending ``cuts`` lie at or below the numeric column ``value``; 0 for null."""
+    # One JSON literal reaches the JVM in one call, where a list would take a call for each element.
+    listed = F.from_json(F.lit(json.dumps(list(cuts))), f"array<{rows.schema[value].dataType.simpleString()}>")
+    ranked = count_leading(rows.withColumn("_cuts", listed), name, "_cuts", lambda cut: cut <= F.col(value), len(cuts))
+    return ranked.drop("_cuts")
+
+
+def quantile_cuts(value: Column, n_ranks: int) -> Column:
+    """An aggregate: the cuts that part the non-null values into ``n_ranks`` ranks of about equal size; null if none."""
+    shares = ", ".join(f"{rank / n_ranks}D" for rank in range(1, n_ranks))
+    return F.percentile_approx(value, F.expr(f"array({shares})"), 10 * n_ranks)

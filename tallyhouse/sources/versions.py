@@ -61,23 +61,31 @@ class Versions:
             present, absent = (middle, absent) if self._files.exists(_commit_name(middle)) else (present, middle)
         return self._version(present) if present else Version()
 
+    def schema(self, version: Version) -> StructType:
+        """The columns of a version."""
+        if version.schema:
+            return StructType.fromJson(json.loads(version.schema))
+        if self._declared_schema:
+            return StructType.fromDDL(self._declared_schema)
+        raise FileNotFoundError(f"No table has been written at {self._files.root}.")
+
     def read(self, version: Version, folders: list[str]) -> DataFrame:
         """The rows in some of a version's folders."""
-        if version.schema:
-            schema = StructType.fromJson(json.loads(version.schema))
-        elif self._declared_schema:
-            schema = StructType.fromDDL(self._declared_schema)
-        else:
-            raise FileNotFoundError(f"No table has been written at {self._files.root}.")
+        schema = self.schema(version)
         if not folders:
             return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
         reader = self._spark.read.schema(schema).option("basePath", self._files.path("data"))
         return reader.parquet(*map(self._files.path, folders)).select(*schema.names)
 
-    def write(self, base: Version, rows: DataFrame, partition: str | None = None) -> list[str]:
-        """Write ``rows`` to new folders, one for each value of ``partition``. No reader sees them before a commit."""
+    def new_folder(self, base: Version) -> str:
+        """A folder for rows of the version after ``base``."""
         folder = f"data/write={base.number + 1:08d}-{uuid.uuid4().hex}"
         self._own_writes.add(folder)
+        return folder
+
+    def write(self, base: Version, rows: DataFrame, partition: str | None = None) -> list[str]:
+        """Write ``rows`` to new folders, one for each value of ``partition``. No reader sees them before a commit."""
+        folder = self.new_folder(base)
         if not partition:
             rows.write.parquet(self._files.path(folder))
             return [folder]

@@ -64,12 +64,20 @@ class Scratch:
         self._files = Files(spark, new_folder(spark, label))
         self._numbers = itertools.count()
         self._saved: dict[DataFrame, str] = {}
+        self._lent: list[str] = []
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
         self.discard(*self._saved)
+        for name in self._lent:
+            self._files.remove(name)
+
+    def folder(self) -> str:
+        """The path of a new folder for a table that the caller writes itself. It lasts as long as the block."""
+        self._lent.append(str(next(self._numbers)))
+        return self._files.path(self._lent[-1])
 
     def save(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Compute ``rows`` now and return them as read back from storage. ``options`` go to the Parquet writer."""
@@ -79,10 +87,13 @@ class Scratch:
         self._saved[table] = name
         return table
 
-    def save_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    def save_measured(
+        self, rows: DataFrame, *measures: Column, options: Mapping[str, str] | None = None
+    ) -> tuple[DataFrame, list]:
         """Like ``save``, with the values of aggregate ``measures``, which are taken during the write at no cost."""
         observation = Observation()
-        table = self.save(rows.observe(observation, *(m.alias(f"m{number}") for number, m in enumerate(measures))))
+        named = (measure.alias(f"m{number}") for number, measure in enumerate(measures))
+        table = self.save(rows.observe(observation, *named), options)
         return table, [observation.get[f"m{number}"] for number in range(len(measures))]
 
     def keep(self, rows: DataFrame) -> DataFrame:
