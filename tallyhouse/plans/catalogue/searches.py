@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import normalize_unicode
 from tallyhouse.functions.urls import piece_name, piece_value, query_of, query_pieces
 from tallyhouse.operators.retrieval import best_matches, inverted_index
+from tallyhouse.operators.spelling import closest_words
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import Scratch, store_folder
@@ -36,23 +37,45 @@ def search_catalogue(spark: SparkSession, data_dir: str, store: str | None = Non
     )
 
 
+def suggest_spellings(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Suggest the closest word of the catalogue for every searched word that no title or description has.
+
+    An edit inserts, deletes or replaces one character. Of the closest words, that in most products wins, and then the
+    first by code point. A word with none within ``max_edits`` keeps its row, with nulls. ``n_events`` says in how many
+    events the word was searched for.
+    """
+    texts = read_table(spark, data_dir, "products").select(search_words(F.concat_ws(" ", "title", "description")))
+    in_products = texts.toDF("words").select(F.explode(F.array_distinct("words")).alias("word"))
+    searched = _searched_words(read_table(spark, data_dir, "activity_log")).select("event_id", F.explode("words"))
+    counted = searched.toDF("event_id", "word").groupBy("word").agg(F.count_distinct("event_id").alias("n_events"))
+    with Scratch(spark, "spellings") as scratch:
+        vocabulary = scratch.save(in_products.groupBy("word").count())
+        unknown = scratch.keep(counted.join(vocabulary, "word", "left_anti"))
+        closest = closest_words(unknown.select("word"), vocabulary, max_edits)
+    return unknown.join(closest.withColumnRenamed("weight", "n_products"), "word", "left")
+
+
 def visitor_searches(events: DataFrame) -> DataFrame:
     """Each ``search_text``, the words of a search parameter joined by spaces, with its distinct events ``n_events``.
 
     An address may hold several searches. One without a word is skipped.
     """
-    pieces = events.filter(F.col("page_url").contains("?")).select(
-        "event_id", F.explode(query_pieces(query_of(F.col("page_url")))).alias("piece")
-    )
-    search_text = F.array_join(search_words(piece_value(F.col("piece"))), " ")
     return (
-        pieces.filter(piece_name(F.col("piece")) == SEARCH_PARAMETER)
-        .groupBy(search_text.alias("search_text"))
+        _searched_words(events)
+        .groupBy(F.array_join("words", " ").alias("search_text"))
         .agg(F.count_distinct("event_id").alias("n_events"))
         .filter(F.col("search_text") != "")
     )
 
 
+def _searched_words(events: DataFrame) -> DataFrame:
+    pieces = events.filter(F.col("page_url").contains("?")).select(
+        "event_id", F.explode(query_pieces(query_of(F.col("page_url")))).alias("piece")
+    )
+    searches = pieces.filter(piece_name(F.col("piece")) == SEARCH_PARAMETER)
+    return searches.select("event_id", search_words(piece_value(F.col("piece"))).alias("words"))
+
+
 def search_words(text: Column) -> Column:
     """The longest runs of letters and numerals of ``text`` in NFKC and lower case; null for null."""
     return F.regexp_extract_all(F.lower(normalize_unicode(text)), F.lit(r"[\p{L}\p{N}]+"), 0)

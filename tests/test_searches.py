@@ -8,10 +8,11 @@ from itertools import groupby
 from urllib.parse import parse_qsl
 
 from tallyhouse.operators.retrieval import bounded_terms, contenders, inverted_index
-from tallyhouse.plans.catalogue.searches import search_catalogue
+from tallyhouse.plans.catalogue.searches import search_catalogue, suggest_spellings
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import Scratch
 from tests.support import assert_same_rows, deliver, rows_of, run_sql
+from tests.test_joins import closest_by_hand
 
 
 def words(text):
@@ -75,3 +76,15 @@ def test_a_word_that_all_have_is_not_paired_with_every_search(spark):
         terms = scratch.save(bounded_terms(searches, index, 10, scratch))
         assert rows_of(terms.filter("is_minor").groupBy("word").count()) == [("the", 50)]
         assert contenders(terms, index).count() == 50 * 20
+
+
+def test_every_unknown_word_of_the_sample_gets_its_closest_known_one(spark, samples):
+    texts = rows_of(run_sql("SELECT title, description FROM products", data_dir := str(samples / "sf0.001")))
+    holders, events = Counter(word for pair in texts for word in {*words(pair[0]), *words(pair[1])}), defaultdict(set)
+    for event_id, url in rows_of(run_sql("SELECT event_id, page_url FROM activity_log", data_dir)):
+        for name, value in parse_qsl((url or "").partition("#")[0].partition("?")[2]):
+            for word in words(value) if name == "q" else ():
+                events[word].add(event_id)
+    expected = [(word, len(events[word]), *closest_by_hand(word, holders)) for word in events.keys() - holders]
+    assert {row[3] for row in expected} == {None, 1, 2}
+    assert_same_rows(suggest_spellings(spark, data_dir), expected)
