@@ -20,6 +20,7 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.ordered import Ordered, row_number
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources.bucketed import Bucketed, Layout
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import Scratch, store_folder
@@ -100,23 +101,27 @@ def _tastes(purchases: DataFrame, best_sellers: DataFrame, scratch: Scratch) ->
         F.sequence(F.lit(1), F.lit(DIMENSIONS)), lambda axis: F.pmod(F.xxhash64(axis, "product_id"), F.lit(2)) * 2 - 1
     )
     products = best_sellers.select("product_id", F.transform(signs, lambda sign: sign * UNIT).alias("place"))
+    # Stored once by each of their keys, the purchases need no shuffle to meet the places of a pass.
+    by_product, by_account = (
+        Bucketed.write(purchases, scratch.folder(), Layout.of(key, purchases)) for key in ("product_id", "account_id")
+    )
     for _ in range(PASSES):
-        accounts = _mean_places(purchases, products, "product_id", "account_id")
-        products = scratch.save(_mean_places(purchases, accounts, "account_id", "product_id"))
+        accounts = _mean_places(by_product, products, "account_id")
+        products = scratch.save(_mean_places(by_account, accounts, "product_id"))
     directions = _taste_directions(products.join(best_sellers, "product_id"))
 
     def nearness(direction: Column) -> Column:
         return F.aggregate(F.zip_with(direction, "place", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
     near = F.transform(F.from_json(F.lit(json.dumps(directions)), "array<array<double>>"), nearness)
-    scored = _mean_places(purchases, products, "product_id", "account_id").withColumn("near", near)
+    scored = _mean_places(by_product, products, "account_id").withColumn("near", near)
     return scored.select("account_id", F.array_position("near", F.array_max("near")).alias("taste"))
 
 
-def _mean_places(purchases: DataFrame, places: DataFrame, known: str, wanted: str) -> DataFrame:
-    """For each value of ``wanted``, the mean ``place`` of the values of ``known`` that its purchases have."""
+def _mean_places(purchases: Bucketed, places: DataFrame, wanted: str) -> DataFrame:
+    """For each value of ``wanted``, the mean ``place`` that its purchases have by their other key."""
     means = [F.call_function("div", F.sum(F.col("place")[axis]), F.count("*")) for axis in range(DIMENSIONS)]
-    return lookup_join(purchases, places, [known]).groupBy(wanted).agg(F.array(*means).alias("place"))
+    return purchases.lookup(places).groupBy(wanted).agg(F.array(*means).alias("place"))
 
 
 def _taste_directions(products: DataFrame) -> list[list[float]]:

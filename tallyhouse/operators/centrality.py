@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources.bucketed import Bucketed, Layout
 from tallyhouse.sources.workspace import Scratch
 
 
@@ -18,14 +19,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     Each score is within the share ``tolerance`` of its true value. In the true scores, jumps bring every node the
     same amount. What an estimate leaves to jumps at a node is its score less what the edges bring, and no score is
     further off than the largest of those amounts is from the smallest. So passes end as soon as these agree, which
-    the write of each pass measures. Every pass is a saved table, and a lost executor costs a part of one.
+    the write of each pass measures. Every pass is a saved table, and a lost executor costs a part of one. The
+    edges are stored once in buckets by their source, so a pass moves only scores.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("The damping and the tolerance must lie between 0 and 1.")
     with Scratch(nodes.sparkSession, "page-rank") as scratch:
         table, [n_nodes] = scratch.save_measured(nodes.toDF("node"), F.count("*"))
         scores = table.withColumn("score", F.lit(1 / max(n_nodes, 1)))
-        links = scratch.save(_followed_shares(edges.toDF("node", "target", "weight"), damping))
+        edges = edges.toDF("node", "target", "weight")
+        links = Bucketed.write(_followed_shares(edges, damping), scratch.folder(), Layout.of("node", edges))
         by_jumps = F.col("score") - F.col("inflow")
         for _ in range(_most_passes(n_nodes, damping, tolerance)):
             older = table
@@ -47,9 +50,9 @@ def _followed_shares(edges: DataFrame, damping: float) -> DataFrame:
     return lookup_join(edges, totals, ["node"]).select("node", "target", share.alias("share"))
 
 
-def _with_inflow(scores: DataFrame, links: DataFrame) -> DataFrame:
+def _with_inflow(scores: DataFrame, links: Bucketed) -> DataFrame:
     """Each node's ``score`` beside the ``inflow`` that one step along the edges brings it."""
-    sent = lookup_join(links, scores, ["node"]).select(
+    sent = links.lookup(scores).select(
         F.col("target").alias("node"), F.lit(0.0).alias("score"), (F.col("score") * F.col("share")).alias("inflow")
     )
     both = sent.unionByName(scores.withColumn("inflow", F.lit(0.0)))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import with_values
 from tallyhouse.operators.centrality import page_rank
+from tallyhouse.operators.communities import modularity_communities
 from tallyhouse.operators.ordered import Ordered, following
 from tallyhouse.sources.catalog import read_once
-from tallyhouse.sources.workspace import saved
+from tallyhouse.sources.workspace import Scratch, saved
 
 
 def product_centrality(
@@ -21,8 +22,7 @@ def product_centrality(
     need a device, a product and a time, and redelivered ones count once. Every product of such an event gets a row
     with its moves in and out, whether or not it is in the catalogue. Scores add up to 1, each within 0.05%.
     """
-    events = read_once(spark, data_dir, "activity_log", "event_id", "device_id", "event_time", "product_id")
-    steps = saved(count_steps(with_values(events, "device_id", "event_time", "product_id"), gap), "product-steps")
+    steps = saved(count_steps(_product_events(spark, data_dir), gap), "product-steps")
     moves = with_values(steps, "next_id")
     none, n_steps = F.lit(0), F.col("n_steps")
     leaving = steps.select("product_id", none.alias("n_in"), F.when(F.isnotnull("next_id"), n_steps).otherwise(none))
@@ -36,6 +36,23 @@ def product_centrality(
     return counts.join(scores.withColumnRenamed("node", "product_id"), "product_id")
 
 
+def product_communities(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Divide the products into communities that visitors browse together, although best sellers link nearly all.
+
+    Moves are those of ``product_centrality``, in either direction. Communities are chosen to hold more moves than the
+    popularity of their products explains. Each is connected, and named after its least product, so a product without
+    moves is alone.
+    """
+    with Scratch(spark, "product-communities") as scratch:
+        steps = scratch.save(count_steps(_product_events(spark, data_dir), gap))
+        communities = modularity_communities(with_values(steps, "next_id"), scratch).toDF("product_id", "community_id")
+        n_moves = F.when(F.isnull("next_id"), 0).otherwise(F.col("n_steps"))
+        end = F.explode(F.array_compact(F.array("product_id", "next_id")))
+        ends = steps.select(end.alias("product_id"), n_moves.alias("n"))
+        products = ends.groupBy("product_id").agg(F.sum("n").alias("n_moves")).join(communities, "product_id", "left")
+        return scratch.keep(products.withColumn("community_id", F.coalesce("community_id", "product_id")))
+
+
 def count_steps(events: DataFrame, gap: timedelta) -> DataFrame:
     """How often each ``product_id`` leads to each ``next_id``, which is null for events that start no move."""
     timeline = Ordered.of(events, ["device_id"], ["event_time", "event_id"])
@@ -46,3 +63,8 @@ def count_steps(events: DataFrame, gap: timedelta) -> DataFrame:
         .rows.groupBy("product_id", next_id.alias("next_id"))
         .agg(F.count("*").alias("n_steps"))
     )
+
+
+def _product_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_once(spark, data_dir, "activity_log", "event_id", "device_id", "event_time", "product_id")
+    return with_values(events, "device_id", "event_time", "product_id")

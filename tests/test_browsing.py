@@ -1,12 +1,16 @@
-"""PageRank against the exact solution of its linear system."""
+"""PageRank against the exact solution of its linear system, and communities against the sequential method."""
 
+import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tallyhouse.operators.centrality import page_rank
-from tallyhouse.plans.catalogue.browsing import product_centrality
+from tallyhouse.operators.communities import modularity_communities, sequential_communities
+from tallyhouse.plans.catalogue.browsing import product_centrality, product_communities
+from tallyhouse.sources.workspace import Scratch
 from tests.support import rows_of, run_sql
 
 STEPS = """
@@ -55,3 +59,44 @@ def test_a_hub_a_closed_loop_a_dead_end_and_a_lone_node(spark):
 def test_a_walker_must_jump_at_times(spark):
     with pytest.raises(ValueError):
         page_rank(spark.range(1), spark.range(1).selectExpr("id", "id", "1"), damping=1)
+
+
+def test_a_pass_shuffles_only_scores(spark, as_if_large, plans):
+    edges = spark.createDataFrame([(n % 7 * (n % 3), n % 20, 1) for n in range(100)], "a long, b long, weight long")
+    page_rank(spark.range(20), edges, tolerance=0.5)
+    passes = [plan for plan in plans if "inflow" in plan]
+    edge_scans = [re.search(r"SortMergeJoin(.*?)FileScan ([^\n]*)", plan, re.DOTALL) for plan in passes]
+    assert edge_scans and all("Exchange" not in scan[1] and "Bucketed: true" in scan[2] for scan in edge_scans)
+
+
+def modularity(moves, community):
+    volumes = Counter(community[end] for move in moves for end in move)
+    inside = sum(community[a] == community[b] for a, b in moves)
+    return inside / len(moves) - sum((volume / 2 / len(moves)) ** 2 for volume in volumes.values())
+
+
+def both_ways(moves):
+    return [(*ends, 1) for move in moves for ends in (move, move[::-1])]
+
+
+def test_communities_of_the_sample_are_connected_and_about_as_good_as_sequential_ones(spark, samples):
+    steps = rows_of(run_sql(STEPS, data_dir := str(samples / "sf0.01")))
+    moves, rows = [step for step in steps if step[1] is not None], rows_of(product_communities(spark, data_dir))
+    n_moves, community = Counter(end for move in moves for end in move), {row[0]: row[2] for row in rows}
+    assert sorted(row[:2] for row in rows) == sorted({(product, n_moves[product]) for product, _ in steps})
+    reached, inner = set(community.values()), [(a, b) for a, b, _ in both_ways(moves) if community[a] == community[b]]
+    while further := {b for a, b in inner if a in reached} - reached:
+        reached |= further
+    assert reached == set(community) and all(community[own] == own <= product for product, own in community.items())
+    assert modularity(moves, community) > 0.92 * modularity(moves, sequential_communities(both_ways(moves)))
+
+
+def test_planted_groups_are_found_over_several_levels_although_a_hub_links_them_all(spark):
+    rng = random.Random(0)
+    moves = [tuple(rng.sample(range(first, first + 20), 2)) for first in range(0, 120, 20) for _ in range(200)]
+    moves += [(999, node) for node in range(120)]
+    planted, sequential = {node: node - node % 20 for node in range(120)}, sequential_communities(both_ways(moves))
+    assert len({(planted[node], sequential[node]) for node in planted}) == len(set(sequential.values())) == 6
+    with Scratch(spark, "test") as scratch:
+        edges = spark.createDataFrame([(*move, 1) for move in moves], "a long, b long, weight long")
+        assert planted.items() <= dict(rows_of(modularity_communities(edges, scratch, max_last_links=40))).items()
