@@ -14,7 +14,7 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.operators.statistics import SKETCH_BITS
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import MergedTable
-from tallyhouse.sources.workspace import store_folder
+from tallyhouse.sources.workspace import saved, store_folder
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,43 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
+def audience_overlap(spark: SparkSession, data_dir: str, store: str | None = None, sample_bits: int = 16) -> DataFrame:
+    """Store a theta sketch of each day's devices, and from these alone estimate what weeks share, lose and gain.
+
+    A sketch keeps the 2^``sample_bits`` least hashes of its devices, so smaller audiences are counted exactly. For
+    larger ones, a count c among u devices of both weeks has a standard error of sqrt(c u / 2^``sample_bits``) at most.
+    New sketches are merged into the stored ones, so the log may come in parts, or again.
+    """
+    sketches = MergedTable(
+        spark,
+        f"{store_folder(spark, store, 'audience-overlap')}/daily_sketches",
+        lambda rows: rows.groupBy("day").agg(F.theta_union_agg("sketch", sample_bits).alias("sketch")),
+    )
+    daily = _visits(spark, data_dir, "device_id").groupBy("day")
+    sketches.merge(daily.agg(F.theta_sketch_agg("device_id", sample_bits).alias("sketch")))
+    return overlap_by_week(sketches.read(), sample_bits)
+
+
+def overlap_by_week(sketches: DataFrame, sample_bits: int) -> DataFrame:
+    """For each pair of weeks (from Monday) with daily sketches, the devices in both and in only one of them."""
+    weekly = sketches.groupBy(F.trunc("day", "week").alias("week")).agg(F.theta_union_agg("sketch", sample_bits))
+    weekly = saved(weekly.toDF("week", "sketch"), "weekly-sketches")
+    # Only the dates, which the calendar bounds, pass through this window.
+    earlier = F.collect_list("week").over(Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1))
+    pairs = weekly.select(earlier.alias("earlier"), F.col("week").alias("week_b"))
+    pairs = pairs.select(F.explode("earlier").alias("week_a"), "week_b")
+    return (
+        pairs.join(weekly.toDF("week_a", "a"), "week_a")
+        .join(weekly.toDF("week_b", "b"), "week_b")
+        .select(
+            *("week_a", "week_b"),
+            F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("approx_both"),
+            F.theta_sketch_estimate(F.theta_difference("a", "b")).alias("approx_only_a"),
+            F.theta_sketch_estimate(F.theta_difference("b", "a")).alias("approx_only_b"),
+        )
+    )
+
+
 def _visits(spark: SparkSession, data_dir: str, visitor: str) -> DataFrame:
     events = with_values(read_table(spark, data_dir, "activity_log"), visitor, "event_time")
     return events.select(visitor, day_of("event_time").alias("day"))

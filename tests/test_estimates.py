@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.statistics import heavy_hitters
-from tallyhouse.plans.activity.audience import device_reach, reach_by_period
+from tallyhouse.plans.activity.audience import audience_overlap, device_reach, reach_by_period
 from tallyhouse.plans.activity.profiles import busiest_products, estimated_profile
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import MergedTable
 from tests.support import assert_same_rows, deliver, rows_of, run_sql
 
 
@@ -78,3 +79,20 @@ def test_device_reach_may_be_fed_in_parts_and_again(spark, awkward, awkward_rows
     for number, part in enumerate([events[0::2], events[1::2], events[:100]]):
         reach = device_reach(spark, deliver(tmp_path / str(number), "activity_log", part), tmp_path / "store")
     assert_same_rows(reach, device_reach(spark, awkward))
+
+
+@pytest.mark.parametrize("sample_bits", [10, 16])
+def test_overlaps_of_weeks_come_from_bounded_daily_sketches_alone(spark, samples, empty, tmp_path, sample_bits):
+    sql = """SELECT date_trunc('week', event_time)::DATE, list(DISTINCT device_id) FROM activity_log
+             WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1"""
+    audiences = {week: set(devices) for week, devices in rows_of(run_sql(sql, samples / "sf0.1"))}
+    audience_overlap(spark, str(samples / "sf0.1"), str(tmp_path), sample_bits)
+    rows = rows_of(audience_overlap(spark, empty, str(tmp_path), sample_bits))
+    assert sorted(row[:2] for row in rows) == [(a, b) for a in sorted(audiences) for b in sorted(audiences) if a < b]
+    for week_a, week_b, *estimates in rows:
+        a, b = audiences[week_a], audiences[week_b]
+        for estimate, count in zip(estimates, map(len, (a & b, a - b, b - a))):
+            error = (count * len(a | b) / 2**sample_bits) ** 0.5 if len(a | b) > 2**sample_bits else 0
+            assert abs(estimate - count) <= 4 * error + 2 * bool(error)
+    sketches = MergedTable(spark, f"{tmp_path}/daily_sketches").read().collect()
+    assert max(len(row.sketch) for row in sketches) <= 8 * 2**sample_bits + 32
