@@ -1,6 +1,7 @@
-"""Tables of the activity log that are stored in one folder per day."""
+"""Stored tables of the activity log: in one folder per day, or clustered by time and value."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_of, moment
 from tallyhouse.operators.increments import unseen_rows
 from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.clustered import ClusteredTable
 from tallyhouse.sources.stored import StoredTable, days_of
 from tallyhouse.sources.workspace import store_folder
 
+# The standing lookups of the clustered log. A range includes its start and excludes its end.
+LOOKUPS = {
+    "by_time": {"event_time": (datetime(2024, 4, 6, 18), datetime(2024, 4, 8, 6))},
+    "by_value": {"event_value": (100.0, 500.0)},
+    "by_both": {"event_time": (datetime(2024, 3, 18), datetime(2024, 4, 1)), "event_value": (10.0, 50.0)},
+}
+
 
 def archive_events(
     spark: SparkSession, data_dir: str, store: str | None = None, day: date = date(2024, 3, 15)
@@ -28,6 +37,21 @@ def archive_events(
     )
 
 
+def cluster_events(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rewrite the log so that lookups by time, by value or by both skip most of it, and answer ``LOOKUPS`` from that.
+
+    Every event is stored once and whole, also with a null or non-finite value. The result has a row for each lookup
+    and event that it finds, and the table ``skipping`` says how many stored files and rows each lookup passes over.
+    """
+    folder = store_folder(spark, store, "clustered-events")
+    events = ClusteredTable(spark, f"{folder}/events", ["event_time", "event_value"])
+    events.replace(read_table(spark, data_dir, "activity_log"), "event_id")
+    StoredTable(spark, f"{folder}/skipping").replace(events.skipping(LOOKUPS))
+    columns = ("event_id", "account_id", "event_type", "event_time", "event_value")
+    found = (events.lookup(box).select(F.lit(name).alias("lookup_name"), *columns) for name, box in LOOKUPS.items())
+    return reduce(DataFrame.union, found)
+
+
 def daily_activity(
     spark: SparkSession, data_dir: str, store: str | None = None, delivery_start: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
