@@ -2,9 +2,11 @@
 
 A purge destroys the changes that asked for it and the rows that its receipts count. So the receipts are first written
 to a ledger, the tables are purged by that ledger, and only after a check are the receipts issued. Every step is one
-commit and is skipped once it is done, so a purge that stopped anywhere can be run again.
+commit and is skipped once it is done. Rows that name an erased account are only ever stored under a key that dies with
+the process. So a purge that was stopped anywhere, even killed, leaves no readable copy and can simply be run again.
 """
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 
@@ -15,7 +17,10 @@ from tallyhouse.functions.nulls import with_values
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.accounts.changes import account_changes, latest_changes
 from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.sealed import Seal
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.versions import Versions
 from tallyhouse.sources.workspace import Scratch, store_folder
 
 # The tables that name accounts, each with the key that tells its rows from their copies.
@@ -28,7 +33,7 @@ ROW_KEYS = {
 
 
 class OlderCopiesRemain(RuntimeError):
-    """The current tables are purged, but ``folders`` that another run wrote may still hold what was erased."""
+    """The current tables are purged, but ``folders`` from before the erasure may still hold what was erased."""
 
     def __init__(self, folders: list[str]):
         super().__init__(f"Remove these superseded folders, then purge again to get the receipts: {', '.join(folders)}")
@@ -42,38 +47,35 @@ def erase_accounts(spark: SparkSession, data_dir: str, store: str | None = None)
     changes and events go. Its checkouts and the accounts that it referred stay, with null in place of its id. A receipt
     counts each of these once, however often it was delivered. The input files are never touched.
 
-    Tables that ``store`` already holds are purged as they are, and an erased id stays erased. A run removes the
-    unpurged copies that it made, also when it fails. It never removes another run's files, such as those of a process
-    that was killed: it then raises ``OlderCopiesRemain`` with their folders, and issues no receipt until they are gone.
+    Tables that ``store`` already holds are purged as they are, and an erased id stays erased. The job never removes
+    another run's files. So if a table was stored while an account in it was still live, the purge ends by raising
+    ``OlderCopiesRemain`` with the superseded folders, and issues no receipt until they are gone.
     """
-    folder = store_folder(spark, store, "erasure")
-    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in ROW_KEYS}
-    ledger, receipts = StoredTable(spark, f"{folder}/ledger"), StoredTable(spark, f"{folder}/receipts")
-    unpurged = set()
-    try:
-        for name, table in tables.items():
-            if not table.has_files():
-                unpurged.add(name)
-                table.replace(read_table(spark, data_dir, name))
-        with Scratch(spark, "erasure") as scratch:
-            # Once saved, the accounts have a known size, and if they are few the log's ids need no shuffle.
-            due = scratch.save(due_accounts(tables["accounts"].read(), tables["account_updates"].read()))
-            _add_new(ledger, planned_receipts(due, _contents(tables)))
-        erased = ledger.read().select("account_id")
-        affected = tables_naming(erased, _contents(tables))
-        unpurged &= affected
+    files = Files(spark, store_folder(spark, store, "erasure"))
+    tables = {name: StoredTable(spark, files.path(name)) for name in ROW_KEYS}
+    ledger, receipts = StoredTable(spark, files.path("ledger")), StoredTable(spark, files.path("receipts"))
+    given = {name: read_table(spark, data_dir, name) for name, table in tables.items() if not table.exists()}
+    unpurged = {name: given[name] if name in given else table.read() for name, table in tables.items()}
+    with Scratch(spark, "erasure") as scratch:
+        # Once saved, the accounts have a known size, and if they are few the log's ids need no shuffle.
+        due = scratch.save(_lacking(ledger, due_accounts(unpurged["accounts"], unpurged["account_updates"])))
+        if not (ledger.exists() and due.isEmpty()):
+            _note_present_folders(spark, files)
+            ledger.append(planned_receipts(due, unpurged))
+
+    erased = ledger.read().select("account_id")
+    for name, rows in given.items():
+        _store_and_purge(files, name, rows, erased)
+    if affected := tables_naming(erased, _contents(tables)):
         for name in sorted(affected):
             tables[name].replace(purged(name, tables[name].read(), erased))
-            unpurged.discard(name)
-    finally:
-        for name in unpurged:
-            tables[name].withdraw()
-        older_copies = [path for table in tables.values() for path in table.drop_own_history()]
-    if left := tables_naming(erased, _contents(tables)):
-        raise RuntimeError(f"Erased accounts are still named in {', '.join(sorted(left))}.")
-    if older_copies:
+        if left := tables_naming(erased, _contents(tables)):
+            raise RuntimeError(f"Erased accounts are still named in {', '.join(sorted(left))}.")
+    if older_copies := _older_copies(spark, files):
         raise OlderCopiesRemain(older_copies)
-    _add_new(receipts, ledger.read())
+    issued = _lacking(receipts, ledger.read())
+    if not (receipts.exists() and issued.isEmpty()):
+        receipts.append(issued)
     return receipts.read()
 
 
@@ -143,9 +145,43 @@ def _contents(tables: Mapping[str, StoredTable]) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items()}
 
 
-def _add_new(table: StoredTable, receipts: DataFrame) -> None:
-    """Add the receipts of accounts that have none in ``table``. If there are no such, nothing is written."""
-    if not table.exists():
-        table.replace(receipts)
-    elif not (new := receipts.join(table.read(), "account_id", "left_anti")).isEmpty():
-        table.append(new)
+def _lacking(table: StoredTable, accounts: DataFrame) -> DataFrame:
+    return accounts.join(table.read(), "account_id", "left_anti") if table.exists() else accounts
+
+
+def _store_and_purge(files: Files, name: str, rows: DataFrame, erased: DataFrame) -> None:
+    """Store a table with the rows that name an erased account apart and sealed, and then rewrite only those."""
+    spark, marked, is_affected = rows.sparkSession, rows, F.lit(False)
+    for column in ("account_id", "referrer_id") if name == "accounts" else ("account_id",):
+        marked = lookup_join(marked, erased.toDF(column).withColumn(f"erased_{column}", F.lit(True)), [column], "left")
+        is_affected |= F.isnotnull(f"erased_{column}")
+    table, seal = Versions(spark, files.path(name)), Seal(spark)
+    base = table.latest()
+    try:
+        untouched = table.write(base, marked.filter(~is_affected).select(*rows.columns))
+        [sealed] = table.write(base, seal.close(marked.filter(is_affected).select(*rows.columns)))
+        affected = seal.open(spark.read.schema("sealed binary").parquet(files.path(f"{name}/{sealed}")), rows.schema)
+        table.commit(base, rows.schema, untouched + table.write(base, purged(name, affected, erased)))
+    finally:
+        table.remove_own_unused()
+
+
+def _note_present_folders(spark: SparkSession, files: Files) -> None:
+    """Before the ledger grows, list the folders that may hold its new accounts. All later ones are written by it."""
+    note = _note_name(Versions(spark, files.path("ledger")).latest().number + 1)
+    if not files.exists(note):
+        files.publish_text(note, json.dumps([folder for name in ROW_KEYS for folder in files.folders(f"{name}/data")]))
+
+
+def _older_copies(spark: SparkSession, files: Files) -> list[str]:
+    """The folders of superseded versions, and those that stopped runs left before the ledger last grew."""
+    noted = json.loads(files.read_text(_note_name(Versions(spark, files.path("ledger")).latest().number)))
+    older = []
+    for table in (Versions(spark, files.path(name)) for name in ROW_KEYS):
+        harmless = set(table.unused_folders(keep_versions=table.latest().number)) - set(map(files.path, noted))
+        older += [folder for folder in table.unused_folders() if folder not in harmless]
+    return older
+
+
+def _note_name(ledger_version: int) -> str:
+    return f"ledger/earlier_folders/{ledger_version:08d}.json"

@@ -39,21 +39,6 @@ class StoredTable:
         base = self._versions.latest()
         self._versions.commit(base, rows.schema, self._versions.write(base, rows, self._day_column))
 
-    def has_files(self) -> bool:
-        """Whether the current version names any folder, which it doesn't before a write or after ``withdraw``."""
-        return bool(self._versions.latest().folders)
-
-    def withdraw(self) -> None:
-        """Commit a version without rows or files."""
-        base = self._versions.latest()
-        if base.folders:
-            self._versions.commit(base, self.read().schema, [])
-
-    def drop_own_history(self) -> list[str]:
-        """Remove the superseded folders that this object wrote, and return the paths of those that others did."""
-        self._versions.remove_own_unused()
-        return self._versions.unused_folders()
-
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the files of all other days untouched."""
         if not self._day_column:

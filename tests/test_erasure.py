@@ -1,5 +1,6 @@
 """Erasing accounts: what the stored tables hold afterwards, and purges that stop half-way."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,9 @@ import pytest
 from tallyhouse.plans.accounts import erasure
 from tallyhouse.plans.accounts.erasure import ROW_KEYS, OlderCopiesRemain, erase_accounts
 from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.sealed import Seal
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.versions import Versions
 from tests.support import as_table, assert_same_rows, deliver
 
 EARLY, EXPORT, LATE = (datetime(2024, 3, day) for day in (1, 10, 20))
@@ -90,6 +93,36 @@ def test_a_purge_that_fails_leaves_no_copy_and_can_be_repeated(spark, given, tmp
     assert_purged(spark, store)
 
 
+def test_a_process_killed_at_any_step_leaves_no_readable_copy_and_a_rerun_finishes(spark, given, tmp_path, monkeypatch):
+    stores = []
+
+    def with_snapshot(step):
+        def run_and_copy_the_store(*arguments, **options):
+            result = step(*arguments, **options)
+            stores.append(shutil.copytree(tmp_path / "store", tmp_path / f"killed-{len(stores)}"))
+            return result
+
+        return run_and_copy_the_store
+
+    with monkeypatch.context() as patch:
+        for step in ("write", "commit"):
+            patch.setattr(Versions, step, with_snapshot(getattr(Versions, step)))
+        erase_accounts(spark, given, str(tmp_path / "store"))
+    assert len(stores) == 20 and not any(accounts_in_any_file(store) & {1, 2, 9} for store in stores)
+    # Every third meets each kind of step: the ledger, a table's three writes and its commit, and the receipts.
+    for store in stores[::3]:
+        assert_same_rows(erase_accounts(spark, given, str(store)), RECEIPTS)
+        assert_purged(spark, store)
+        assert accounts_in_any_file(store) == {3, 4, 5, None}
+
+
+def test_sealed_rows_come_back_exactly_and_only_under_their_own_key(spark, awkward):
+    accounts, seal = read_table(spark, awkward, "accounts"), Seal(spark)
+    assert_same_rows(seal.open(seal.close(accounts), accounts.schema), accounts.toArrow())
+    with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
+        Seal(spark).open(seal.close(accounts), accounts.schema).collect()
+
+
 def test_copies_of_another_run_are_reported_and_hold_back_the_receipts(spark, given, tmp_path):
     store = tmp_path / "store"
     StoredTable(spark, str(store / "checkouts")).replace(read_table(spark, given, "checkouts"))
