@@ -15,6 +15,7 @@ from tallyhouse.streaming.running import cached, drain
 ALERT_DEVIATIONS = 3
 
 _HOUR = timedelta(hours=1)
+_SUMS = ("n_rows", "n_unusable", "n_errors")
 _COUNTS = "hour_start timestamp_ntz, n_rows bigint, n_unusable bigint, n_errors bigint, last_arrival timestamp_ntz"
 _PUBLISHED = """hour_start timestamp_ntz, n_rows bigint, n_unusable bigint, n_errors bigint, usual_share double,
     is_alert boolean"""
@@ -32,6 +33,7 @@ def feed_health(
     An hour is final once a row has been received ``wait`` after its end. Hours are closed only after all that has
     arrived is counted, so neither the order of files nor the size of batches matters. A row that a later run brings
     for a closed hour goes whole to the table ``late_rows``, and ``n_late_rows`` counts it without changing the hour.
+    An hour in which nothing arrived is published with zeros, so an outage and its catch-up both show.
 
     ``usual_share`` is the share of errors in the ``memory`` before the hour. Without rows there, it is null and no
     alert is raised.
@@ -52,11 +54,15 @@ def feed_health(
             counts.merge(batch.filter(is_open).select(_row_counts()), batch_id)
 
     drain(folder, hours=stream_table(spark, data_dir, "activity_log").writeStream.foreachBatch(count))
-    judged = _judge(counts.read(), memory).filter(F.col("hour_start") + F.lit(_HOUR + wait) <= F.col("now"))
+    judged = _judge(_with_silent_hours(counts.read()), memory)
+    judged = judged.filter(F.col("hour_start") + F.lit(_HOUR + wait) <= F.col("now"))
     closing = judged.filter(F.col("hour_start") > moment(last_closed or datetime.min))
     published.merge(closing.drop("now", "last_arrival"))
+    if not late.exists():
+        return published.read().withColumn("n_late_rows", F.lit(0).cast("bigint"))
     n_late = late.read().groupBy(_hour_of_arrival()).agg(F.count("*").alias("n_late_rows"))
-    return published.read().join(n_late, "hour_start", "left").fillna({"n_late_rows": 0})
+    nothing = dict.fromkeys((*_SUMS, "n_late_rows"), 0) | {"is_alert": False}
+    return published.read().join(n_late, "hour_start", "full").fillna(nothing)
 
 
 def late_rows_table(spark: SparkSession, store: str) -> MergedTable:
@@ -80,15 +86,28 @@ def _row_counts() -> list[Column]:
 
 
 def _add_up_hours(counts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_unusable", "n_errors")]
+    sums = [F.sum(name).alias(name) for name in _SUMS]
     return counts.groupBy("hour_start").agg(*sums, F.max("last_arrival").alias("last_arrival"))
 
 
+def _with_silent_hours(hours: DataFrame) -> DataFrame:
+    """Add the hours without rows between the first and the last. The calendar bounds the window."""
+    start, step = F.col("hour_start"), F.col("step")
+    n_silent = (F.lead(start).over(Window.orderBy(start)) - start).cast("bigint") / _HOUR.seconds - 1
+    return (
+        hours.withColumn("n_silent", F.zeroifnull(n_silent.cast("int")))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "n_silent")))
+        .withColumns({name: F.when(step == 0, F.col(name)).otherwise(0) for name in _SUMS})
+        .withColumn("hour_start", start + F.lit(_HOUR) * step)
+        .select(*hours.columns)
+    )
+
+
 def _judge(hours: DataFrame, memory: timedelta) -> DataFrame:
     """Add ``usual_share``, ``is_alert`` and the latest arrival of all, ``now``. The calendar bounds the windows."""
     hour_number = F.unix_date(F.col("hour_start").cast("date")) * 24 + F.hour("hour_start")
     before = Window.orderBy(hour_number).rangeBetween(-(memory // _HOUR), -1)
-    n_rows, n_before = F.col("n_rows"), F.sum("n_rows").over(before)
+    n_rows, n_before = F.col("n_rows"), F.nullifzero(F.sum("n_rows").over(before))
     # Half an imagined error keeps a spotless past from making any error alarming.
     share = (F.sum("n_errors").over(before) + 0.5) / (n_before + 1)
     # The usual share is itself an estimate, which widens the spread when the past is short.

@@ -141,6 +141,7 @@ def test_an_hour_is_published_once_when_it_is_final_and_later_rows_are_set_aside
     forget_last_batch(tmp_path / "store")
     later = [(NOON + timedelta(hours=1), 1, 0, 0, 3.5 / 5, False, 0)]
     later += [(NOON + timedelta(hours=2), 1, 1, 0, 3.5 / 6, False, 0)]
+    later += [(NOON - timedelta(hours=2), 0, 0, 0, None, False, 1)]
     assert_same_rows(run(event(1, "view", 0), event(8, "error", -90), event(7, "view", 240)), [(*noon, 1), *later])
     forget_last_batch(tmp_path / "store")
     assert_same_rows(run(), [(*noon, 1), *later])
@@ -148,6 +149,14 @@ def test_an_hour_is_published_once_when_it_is_final_and_later_rows_are_set_aside
     assert_same_rows(late.select("event_id", "event_type"), [(1, "view"), (8, "error")])
 
 
+def test_an_outage_is_published_and_its_catch_up_is_counted(spark, tmp_path):
+    run = partial(run_after, health.feed_health, spark, tmp_path)
+    hours, columns = [NOON + timedelta(hours=n) for n in range(3)], ["hour_start", "n_rows", "n_late_rows"]
+    assert_same_rows(run(event(1, "view", 0), event(2, "view", 240)).select(columns), zip(hours, [1, 0, 0], [0, 0, 0]))
+    caught_up = run(event(3, "view", 1), event(4, "view", 61), event(5, "view", 62))
+    assert_same_rows(caught_up.select(columns), zip(hours, [1, 0, 0], [1, 2, 0]))
+
+
 @pytest.mark.parametrize("batch_bytes", [1, 2**30], ids=["three batches", "one batch"])
 def test_a_backlog_gives_the_same_hours_and_alerts_however_it_is_cut(spark, tmp_path, monkeypatch, batch_bytes):
     # A fifth of the rows are errors as a rule, which raises no alert. In the third hour it is half of them.
