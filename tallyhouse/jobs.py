@@ -7,24 +7,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import demand, disputes, recommendations, segments
-from tallyhouse.plans.accounts import changes, erasure, networks
-from tallyhouse.plans.activity import account_days, audience, campaigns, payloads, profiles, storage, timelines
-from tallyhouse.plans.catalogue import browsing, content, rollups, searches
+from tallyhouse.plans.accounts import changes, erasure, networks, promotions
+from tallyhouse.plans.activity import account_days, audience, campaigns, payloads, profiles, storage, timelines, traces
+from tallyhouse.plans.catalogue import browsing, content, embeddings, rollups, searches
 from tallyhouse.plans.orders import extracts, rankings, reports
 from tallyhouse.plans.partners import order_files
-from tallyhouse.plans.sales import baskets, loyalty, quality, revenue
-from tallyhouse.streaming import health, ingestion, journeys, purchases, traffic
+from tallyhouse.plans.sales import baskets, ledger, loyalty, quality, revenue
+from tallyhouse.streaming import deadlines, health, ingestion, journeys, purchases, traffic
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(reports, extracts, rankings),
-    *(profiles, audience, account_days, timelines, campaigns, payloads, storage),
-    *(changes, erasure, networks),
-    *(content, rollups, searches, browsing),
-    *(revenue, baskets, loyalty, quality),
+    *(profiles, audience, account_days, timelines, campaigns, payloads, storage, traces),
+    *(changes, erasure, networks, promotions),
+    *(content, rollups, searches, browsing, embeddings),
+    *(revenue, ledger, baskets, loyalty, quality),
     order_files,
-    *(traffic, health, ingestion, journeys, purchases),
+    *(traffic, health, ingestion, journeys, purchases, deadlines),
     *(disputes, segments, recommendations, demand),
 )
 

@@ -12,11 +12,12 @@ WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 # Each of these has tests of its own: against a brute-force version, an error bound or held-out data.
 WITHOUT_SQL = {
     *("event_properties", "page_parameters", "normalized_texts", "campaign_attribution"),
-    *("search_catalogue", "product_centrality"),
-    *("estimated_profile", "busiest_products", "device_reach"),
+    *("search_catalogue", "suggest_spellings", "product_centrality", "product_communities"),
+    *("match_returns", "archive_traces", "similar_vectors", "label_axes"),
+    *("estimated_profile", "busiest_products", "device_reach", "audience_overlap"),
     *("dispute_risk", "buyer_segments", "product_recommendations", "demand_forecast"),
 }
-NORMALIZING = {"normalized_texts", "duplicate_accounts", "search_catalogue"}
+CALLING_PYTHON = {"normalized_texts", "duplicate_accounts", "search_catalogue", "suggest_spellings", "archive_traces"}
 
 
 def test_no_job_goes_unchecked():
@@ -37,9 +38,9 @@ def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, as_if_large, p
             assert_matches_sql(result, expected_sql(JOBS[name]), awkward)
         else:
             assert rows_of(result)
-    # No step of any job pairs all rows, and only those that normalize Unicode leave the JVM.
+    # No step of any job pairs all rows, and only those that normalize Unicode or cut chunks call a Python function.
     assert plans and not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
-    assert ("ArrowEvalPython" in "".join(plans)) == (name in NORMALIZING)
+    assert ("ArrowEvalPython" in "".join(plans)) == (name in CALLING_PYTHON)
 
 
 @pytest.mark.parametrize("name", JOBS)
