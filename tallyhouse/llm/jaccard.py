@@ -1,8 +1,9 @@
 """An exact Jaccard join on word shingles, in size-banded tiles with bitmap signatures.
 
-1. Copies collapse into one set.
-2. One shuffle counts how many sets hold each shingle. A set keeps only those that it shares, as no other can be in
-   an intersection, and leaves the join if they are too few. Most sets leave here.
+1. Copies collapse into one set. Two similar sets have several shingles in common among their least, which are their
+   heads. One shuffle of the heads, under a third of all shingles, finds the sets that have. Most sets leave here.
+2. Another counts how many of the rest hold each of their shingles. A set keeps only those that it shares, as no other
+   can be in an intersection, and leaves if they are too few.
 3. Two similar sets have a shingle in common among their rarest (the prefix filter). Such a shingle is named after the
    first set that holds it, and the holders of all shingles of one name are a circle. So the shingles of one passage
    make one circle, a crowd of near copies is nearly all in its first, and circles don't chain into ever larger ones.
@@ -18,6 +19,7 @@ Sets are identified by hashes of 128 bits and shingles by 56; apart from their c
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,9 @@ _SHINGLES_PER_BLOCK = 500_000
 # With more buckets than this, a task takes several in turn, and Spark spills those that wait.
 _MOST_TASKS = 100_000
 
+_DESCRIBED = "set_id binary, size long, hashes binary"
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**24)}
+_HEAD_DIVISOR = 10
 _HASH_BITS = 56
 _SET_ID = np.dtype([("high", np.int64), ("low", np.int64)])
 
@@ -70,14 +75,20 @@ def jaccard_classes(
         raise ValueError("min_percent must be from 1 to 100.")
     rows = docs.select(quoted(doc_id).alias("doc_id"), quoted(text).alias("text"), _row_key(doc_id, text).alias("key"))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        described = map_texts(rows, "text", ["doc_id", "key"], partial(_describe, width), "set_id binary, size long")
-        members, [n_shingles] = scratch.save_measured(described, F.sum("size"))
+        heads = map_texts(rows, "text", ["doc_id", "key"], partial(_describe, width, min_percent), _DESCRIBED)
+        members, [n_in_heads] = scratch.save_measured(heads, F.sum(F.length("hashes") / 8), options=_SMALL_ROW_GROUPS)
         sets = scratch.save(
             members.filter(F.col("size") > 0)
             .groupBy("set_id", "size")
             .agg(F.count("*").alias("n_docs"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
         )
-        shared = _shared_shingles(rows.select("text"), width, n_shingles or 0)
+        frequent = _frequent_shingles(rows.select("text"), width)
+        suspects, [n_in_suspects] = scratch.save_measured(
+            _suspects(_shared_shingles(members, n_in_heads, *frequent), sets, min_percent), F.sum("size")
+        )
+        texts = sparse_join(rows, suspects.select("key"), ["key"], "left_semi")
+        whole = map_texts(texts, "text", [], partial(_describe, width, 0), _DESCRIBED)
+        shared = _shared_shingles(whole, n_in_suspects, *frequent)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
         tiles = _tiles(scratch.save(_signed(candidates)), min_percent, block_size, scratch)
         screened = tiles.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, min_percent), tiles.schema)
@@ -94,23 +105,24 @@ def jaccard_classes(
             .join(candidates.select("number", "set_id", "first"), "number")
         )
         firsts = linked.groupBy("component").agg(F.min("first").alias("first_linked"))
-        classes = scratch.keep(
+        classes = scratch.save(
             sets.join(lookup_join(linked.drop("first"), firsts, ["component"]), "set_id", "left").select(
                 "set_id",
                 F.coalesce("first_linked", "first").alias("first"),
                 (F.zeroifnull("n_links") + F.col("n_docs") - 1).alias("n_links"),
             )
         )
-        members = scratch.keep(members)
-    is_empty = F.col("size") == 0
-    return lookup_join(members, classes, ["set_id"], "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(is_empty, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-        F.col("key").alias("row_key"),
-        (is_empty | (F.col("key") == F.col("first.key"))).alias("is_first"),
-    )
+        is_empty = F.col("size") == 0
+        return scratch.keep(
+            lookup_join(members.drop("hashes"), classes, ["set_id"], "left").select(
+                "doc_id",
+                F.col("size").alias("n_shingles"),
+                F.when(is_empty, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                F.zeroifnull("n_links").alias("n_links"),
+                F.col("key").alias("row_key"),
+                (is_empty | (F.col("key") == F.col("first.key"))).alias("is_first"),
+            )
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options: int) -> DataFrame:
@@ -122,7 +134,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     key, stays = unused_name(docs, "row_key"), F.col("is_first")
     classes = jaccard_classes(docs, text, doc_id, **options).groupBy(F.col("row_key").alias(key), stays).count()
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        contested, [n_repeated] = scratch.save_measured(classes.filter(~stays | (F.col("count") > 1)), F.count_if(stays))
+        contested = classes.filter(~stays | (F.col("count") > 1))
+        contested, [n_repeated] = scratch.save_measured(contested, F.count_if(stays))
         scratch.keep(contested)
     keyed = docs.withColumn(key, _row_key(doc_id, text))
     kept = sparse_join(keyed, contested.select(key), [key], "left_anti")
@@ -143,8 +156,28 @@ def _sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes, np.ndarray]]:
         yield xxh3_128_digest(hashes.tobytes()), hashes
 
 
-def _describe(width: int, texts: pa.Array) -> dict[str, tuple]:
-    return dict(zip(("set_id", "size"), zip(*((set_id, len(hashes)) for set_id, hashes in _sets(texts, width)))))
+def _describe(width: int, min_percent: int, texts: pa.Array) -> dict[str, tuple]:
+    """Each text's set with the ``hashes`` of its head, which is all of it for a ``min_percent`` of 0."""
+
+    def described(set_id: bytes, hashes: np.ndarray) -> tuple[bytes, int, bytes]:
+        n_spare = len(hashes) * (100 - min_percent) // 100
+        return set_id, len(hashes), hashes[: n_spare + 1 + len(hashes) // _HEAD_DIVISOR].tobytes()
+
+    return dict(zip(("set_id", "size", "hashes"), zip(*starmap(described, _sets(texts, width)))))
+
+
+def _least_overlap(min_percent: int) -> Column:
+    return F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))
+
+
+def _suspects(shared: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``key`` of a document and the ``size`` of each set whose head shares enough for a link.
+
+    A head has as many shingles as its set can spare, and a tenth of the set and one more. So the least common shingles
+    of two linked sets are in both heads, as many as the smaller has beyond its spare ones.
+    """
+    counted = shared.groupBy("set_id").count().join(sets, "set_id")
+    return counted.filter(F.col("count") * _HEAD_DIVISOR > _least_overlap(min_percent)).select("first.key", "size")
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,13 +199,14 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
     return table["shingle"].to_numpy(), table["n"].to_numpy()
 
 
-def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """``set_id`` and, spread over several rows, those of its ``shingles`` that another set may hold.
+def _shared_shingles(
+    described: DataFrame, n_shingles: float | None, frequent: np.ndarray, frequencies: np.ndarray
+) -> DataFrame:
+    """``set_id`` and ``shingle``, once for each set and each of its ``hashes`` that another set may hold.
 
     The top bits of a shingle's hash are replaced by the logarithm of its frequency, so the rarest sort first.
     """
-    frequent, frequencies = _frequent_shingles(texts, width)
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, n_shingles = int(described.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(n_shingles or 0)
     n_buckets = max(min(tasks, 1 + n_shingles // 10_000), math.ceil(n_shingles / _SHINGLES_PER_BUCKET))
 
     def estimated(hashes: np.ndarray) -> np.ndarray:
@@ -183,11 +217,10 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack a piece's shingles into one row per bucket, in which a set's id is written once."""
-        for piece in pieces(batches, "text", 2**22):
-            sets = dict(_sets(piece["text"], width))
-            hashes = np.concatenate(list(sets.values()))
-            set_ids = np.frombuffer(b"".join(sets), _SET_ID)
-            owners = np.repeat(np.arange(len(sets)), list(map(len, sets.values())))
+        for piece in pieces(batches, "hashes", 2**22):
+            sets = dict(zip(piece["set_id"].to_pylist(), piece["hashes"].to_pylist()))
+            set_ids, hashes = np.frombuffer(b"".join(sets), _SET_ID), np.frombuffer(b"".join(sets.values()), np.int64)
+            owners = np.repeat(np.arange(len(sets)), [len(own) // hashes.itemsize for own in sets.values()])
             spread = hashes ^ set_ids["low"][owners]
             buckets = (np.where(estimated(hashes) > 0, spread, hashes) % n_buckets).astype(np.int32)
             order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
@@ -219,14 +252,13 @@ def _shared_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
         _, distinct, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
         frequency = np.where((estimate := estimated(hashes)) > 0, estimate, n_holders[distinct])
         rarest_first = (3 * np.log2(frequency)).astype(np.int64) << _HASH_BITS | hashes & (1 << _HASH_BITS) - 1
-        rarest_first, owners = rarest_first[frequency > 1], owners[frequency > 1]
-        firsts = np.flatnonzero(_starts_set(owners))
-        shingles = pa.ListArray.from_arrays(np.append(firsts, len(owners)), rarest_first)
-        return pa.table({"set_id": packed(owners[firsts], np.arange(len(firsts) + 1)), "shingles": shingles})
+        set_ids = packed(owners, np.arange(len(owners) + 1))
+        return pa.table({"set_id": set_ids, "shingle": rarest_first}).filter(frequency > 1)
 
-    dealt = texts.mapInArrow(deal, "bucket int, hashes binary, owners binary, runs binary")
+    schema = "bucket int, hashes binary, owners binary, runs binary"
+    dealt = described.select("set_id", "hashes").mapInArrow(deal, schema)
     by_bucket = dealt.repartitionById(min(n_buckets, max(tasks, _MOST_TASKS)), "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(count, "set_id binary, shingles array<long>")
+    return by_bucket.applyInArrow(count, "set_id binary, shingle long")
 
 
 def _starts_set(set_ids: np.ndarray) -> np.ndarray:
@@ -238,9 +270,8 @@ def _candidates(shared: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
 
     Each gets a short ``number``, which is final once the table is saved.
     """
-    gathered = shared.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles"))
-    least_overlap = F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))
-    n_spare = (F.size("shingles") - least_overlap).cast("int")
+    gathered = shared.groupBy("set_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
+    n_spare = (F.size("shingles") - _least_overlap(min_percent)).cast("int")
     enough = gathered.join(sets, "set_id").filter(n_spare >= 0)
     return enough.withColumns({"prefix": n_spare + 1, "number": F.monotonically_increasing_id()})
 
@@ -252,7 +283,8 @@ def _signed(candidates: DataFrame) -> DataFrame:
         for batch in batches:
             n_shared = batch["shingles"].value_lengths().to_numpy().astype(np.int64)
             bitmaps = bitmap_signatures(batch["shingles"].flatten().to_numpy(), n_shared)
-            yield pa.record_batch({"number": batch["number"], "size": batch["size"], "n_shared": n_shared, "bitmap": bitmaps})
+            signed = {"number": batch["number"], "size": batch["size"], "n_shared": n_shared, "bitmap": bitmaps}
+            yield pa.record_batch(signed)
 
     held = candidates.select("number", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
     names = held.groupBy("shingle").agg(F.min("number").alias("circle"), F.count("*").alias("n_holders"))
@@ -266,7 +298,7 @@ def _tiles(signed: DataFrame, min_percent: int, block_size: int, scratch: Scratc
     """Each set once for every ``tile`` that it takes part in, with the ``earlier`` circles that it is in.
 
     Sizes that can link lie in the same band or in adjacent ones, so a set is at home in its own band and a guest in
-    the band below. Guests needn't meet each other, and nor need sets whose first circle is one and the same earlier one.
+    the band below. Guests needn't meet each other, and nor need sets whose first circle is the same earlier one.
     The largest such party of a band gets blocks of its own, which form tiles only with the other blocks.
     """
     own_band = F.floor(F.log("size") / (math.log(100 / min_percent) + 1e-6))

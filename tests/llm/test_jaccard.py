@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import jaccard
 from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.jobs import near_duplicate_classes
+from tallyhouse.llm.shingles import shingle_hashes
 from tallyhouse.llm.tiles import bitmap_signatures, folded
 from tests.llm.support import documents, odd_rows, prose, sample_rows, words
 from tests.support import assert_same_rows
@@ -70,7 +71,7 @@ def test_a_task_may_count_many_buckets_after_one_shuffle(spark, monkeypatch, pla
     monkeypatch.setattr(jaccard, "_MOST_TASKS", 1)
     rows = tangled_corpus()
     assert_same_rows(jaccard_classes(documents(spark, rows)).select(RESULT), by_all_pairs(rows))
-    assert len(re.findall(r"Exchange [^\n]*bucket", "".join(plans))) == 1
+    assert max(len(re.findall(r"Exchange [^\n]*bucket", plan)) for plan in plans) == 1
 
 
 @pytest.fixture
@@ -111,6 +112,14 @@ def test_exactly_the_threshold_links_and_less_does_not(spark):
     assert_same_rows(classes.select(RESULT), [(1, 100, 1, 1), (2, 80, 1, 1), (3, 79, 3, 0)])
 
 
+def test_no_link_is_lost_where_all_spare_shingles_lie_in_the_head(spark):
+    rows = []
+    for size in range(1, 60):
+        ordered = sorted((f"w{size}x{n}" for n in range(size)), key=lambda word: shingle_hashes(word.encode(), 1)[0])
+        rows += [(2 * size, " ".join(ordered)), (2 * size + 1, " ".join(ordered[size // 5 :]))]
+    assert jaccard_classes(documents(spark, rows), width=1).filter("n_links = 1").count() == len(rows)
+
+
 def test_the_sample(spark, samples):
     expected = by_all_pairs(sample_rows(samples, "documents", "doc_id", "text"))
     assert sum(doc_id != component for doc_id, _, component, _ in expected) > 50
