@@ -27,7 +27,8 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, n_vectors: float) -> "Quantiser":
         """Learn from distinct unit vectors in random order, drawn from ``n_vectors``, with a list per root of those."""
-        centres = _k_means(sample, max(1, min(math.isqrt(int(n_vectors)), len(sample) // _SAMPLES_PER_CENTRE)))
+        n_lists = min(math.isqrt(int(n_vectors)), len(sample) // _SAMPLES_PER_CENTRE)
+        centres = _neighbours_together(_k_means(sample, n_lists))
         some = sample[: _POINTS * _SAMPLES_PER_CENTRE]
         remainders = _pairs(some - centres[_nearest(some, centres)])
         return cls(centres, np.stack([_k_means(points, _POINTS) for points in remainders]))
@@ -86,6 +87,14 @@ def _pairs(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors, ((0, 0), (0, vectors.shape[1] % 2))).reshape(len(vectors), -1, 2).swapaxes(0, 1).copy()
 
 
+def _neighbours_together(points: np.ndarray) -> np.ndarray:
+    """The points halved again and again along their widest direction, so that near ones get near numbers."""
+    if len(points) < 3:
+        return points
+    widest = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[2][0]
+    return np.vstack(list(map(_neighbours_together, np.array_split(points[np.argsort(points @ widest)], 2))))
+
+
 def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     centres = points[:k]
     for _ in range(_PASSES):

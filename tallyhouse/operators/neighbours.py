@@ -1,16 +1,13 @@
-"""Every vector's nearest neighbours by cosine, from an inverted-file index, at a measured recall.
+"""Nearest neighbours by cosine, from an inverted-file index, at a measured recall.
 
-1. Equal vectors ask once, and only as many of them as fit in an answer can be found.
-2. Lists are cut into blocks of bounded size. A block of queries is sent the codes of the lists that any of them
-   probes, which is far less than sending each query to each of its lists. It keeps a shortlist while they stream by.
-3. The shortlisted vectors are fetched and ranked by their exact cosine.
+Equal vectors ask once, and only as many of them as fit in an answer can be found. The codes of the nearest lists give
+each a shortlist, whose vectors are then fetched and ranked by their exact cosine.
 
-How many lists must be probed depends on how clustered the vectors are. So a few are first compared with all others.
-Half of them set the share of lists to probe, and the other half measure the recall. If that falls short, the search is
-repeated more widely.
+How many lists must be probed depends on how clustered the vectors are. So a few queries are first compared with all
+entries. Half of them set the share of lists to probe, and the other half measure the recall. If that falls short, the
+search is repeated more widely.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -20,20 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.quantisers import remoteness, unit_vectors
 from tallyhouse.functions.vectors import dot
-from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.ranking import one_per_key, top_k
+from tallyhouse.operators.shortlists import Scan, Shards
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.operators.vector_index import Quantisers, VectorIndex, units_by_length
+from tallyhouse.operators.vector_index import Quantisers, VectorIndex, units_by_length, usable_vectors
 from tallyhouse.sources.workspace import Scratch
 
-_SHORTLIST_FACTOR = 3
-_BLOCK = ["n_elements", "list_no", "part"]
-_ROUTE = "n_elements int, list_no int, part bigint, probed int"
-_ROWS_AT_ONCE = 1024
+_SHORTLIST_FACTOR = 2
 # Cosines that differ by less are equally good answers. The audit computes in single precision.
 _TIE = 2e-6
 
+# By the digest of a query, the cosine and the list of each true neighbour, nearest first.
+_Truth = dict[str, list[tuple[float, int]]]
+
 
 @dataclass(frozen=True)
 class Neighbours:
@@ -45,131 +42,55 @@ class Neighbours:
     recall: float
 
 
-@dataclass(frozen=True)
-class _Probing:
-    """How widely to search. ``sizes`` gives, for each length of vector, the number of entries in each list."""
-
-    quantisers: Quantisers
-    sizes: dict[int, np.ndarray]
-    share: float
-    shortlist: int
-
-    def probes(self, units: np.ndarray) -> np.ndarray:
-        """``[vector, list]``: whether it is one of the nearest lists, which hold a shortlist's worth at least."""
-        order, sizes = self.quantisers[units.shape[1]].lists_by_nearness(units), self.sizes[units.shape[1]]
-        n_ahead = np.cumsum(sizes[order], axis=1) - sizes[order]
-        is_probed = np.empty(order.shape, bool)
-        is_near = (np.arange(len(sizes)) < math.ceil(self.share * len(sizes))) | (n_ahead < self.shortlist)
-        np.put_along_axis(is_probed, order, is_near, axis=1)
-        return is_probed
-
-
 def nearest_neighbours(
-    index: VectorIndex, k: int, min_recall: float = 0.94, n_audited: int = 400, block_size: int = 1024
+    index: VectorIndex,
+    k: int,
+    queries: DataFrame | None = None,
+    min_recall: float = 0.94,
+    n_audited: int = 400,
+    shard_bytes: int = 2**23,
 ) -> Neighbours:
-    """``vec_id``, ``list_rank``, ``neighbour_id`` and exact ``similarity`` of each vector's ``k`` nearest others.
+    """``vec_id``, ``list_rank``, ``neighbour_id`` and exact ``similarity`` of each query's ``k`` nearest entries.
 
-    Only vectors of one length are compared, and one with fewer than ``k`` such others gets them all. Equal similarities
-    go by id. Recall is the share of answers that are as near as a true neighbour, on half of ``n_audited`` vectors.
+    ``queries`` has two columns, an id and a vector. Without them, every entry asks for its nearest others. Only
+    vectors of one length are compared, and a query with fewer than ``k`` such entries gets them all. Equal similarities
+    go by id. Recall is the share of answers that are as near as a true neighbour, on half of ``n_audited`` queries.
     """
-    with Scratch(index.entries.sparkSession, "neighbours") as scratch:
-        findable = scratch.save(top_k(index.entries, ["digest"], ["vec_id"], k + 1, "copy_no"))
-        lists = findable.groupBy("n_elements", "list_no").count().toArrow()
-        parts = findable.sparkSession.createDataFrame(lists).withColumn("n_parts", F.ceil(F.col("count") / block_size))
+    # An entry finds itself first, which counts neither as an answer nor towards the recall.
+    askers, n_own = (index.entries, 1) if queries is None else (usable_vectors(queries), 0)
+    with Scratch(askers.sparkSession, "neighbours") as scratch:
+        findable = scratch.save(top_k(index.entries, ["digest"], ["vec_id"], k + n_own, "copy_no"))
+        shards = Shards.of(findable, index.quantisers, shard_bytes)
+        asking = findable.filter(F.col("copy_no") == 1) if n_own else scratch.save(one_per_key(askers, "digest"))
+        asking = asking.filter(F.size("embedding").isin(list(shards.lists))).select("digest", "embedding")
 
-        asking = findable.filter(F.col("copy_no") == 1).select("digest", "embedding")
         audited = asking.orderBy(F.xxhash64("digest")).limit(n_audited).toArrow()
-        truth = _true_neighbours(audited, findable, k + 1)
+        truth = {digest: own[n_own:] for digest, own in _true_neighbours(audited, findable, k + n_own).items()}
         tuning, held_out = audited[: len(audited) // 2], audited["digest"][len(audited) // 2 :].to_pylist()
         share = _share_to_probe(tuning, truth, index.quantisers, (1 + min_recall) / 2)
-        probing = _Probing(index.quantisers, _list_sizes(lists, index.quantisers), share, _SHORTLIST_FACTOR * (k + 1))
+        scan = Scan(index.quantisers, shards, share, _SHORTLIST_FACTOR * (k + n_own))
         while True:
-            found = scratch.save(_reranked(_shortlists(findable, parts, probing), findable, k + 1))
-            recall = _recall(found, {digest: truth[digest] for digest in held_out})
-            is_exhaustive = probing.shortlist >= max((sizes.sum() for sizes in probing.sizes.values()), default=0)
-            if recall >= min_recall or is_exhaustive:
+            found = scratch.save(_reranked(scan.shortlists(asking, findable, scratch), asking, findable, k + n_own))
+            recall = _recall(found.filter(F.col("digest").isin(held_out)), truth, n_own)
+            if recall >= min_recall or scan.shortlist >= shards.most_entries():
                 break
-            scratch.discard(found)
-            probing = replace(probing, share=min(1.0, 1.5 * probing.share), shortlist=3 * probing.shortlist)
+            scan = replace(scan, share=min(1.0, 1.5 * scan.share), shortlist=3 * scan.shortlist)
         scratch.keep(found)
 
-    others = F.slice(F.filter("nearest", lambda near: near["neighbour_id"] != F.col("vec_id")), 1, k)
+    others = F.filter("nearest", lambda near: near["neighbour_id"] != F.col("vec_id")) if n_own else F.col("nearest")
     rows = (
-        lookup_join(index.entries.select("vec_id", "digest"), found, ["digest"])
-        .select("vec_id", F.posexplode(others).alias("place", "near"))
+        lookup_join(askers.select("vec_id", "digest"), found, ["digest"])
+        .select("vec_id", F.posexplode(F.slice(others, 1, k)).alias("place", "near"))
         .select("vec_id", (F.col("place") + 1).alias("list_rank"), "near.neighbour_id", "near.similarity")
     )
-    return Neighbours(rows, probing.share, probing.shortlist, recall)
-
-
-def _list_sizes(lists: pa.Table, quantisers: Quantisers) -> dict[int, np.ndarray]:
-    sizes = {n: np.zeros(len(quantisers[n].centres), np.int64) for n in lists["n_elements"].unique().to_pylist()}
-    for row in lists.to_pylist():
-        sizes[row["n_elements"]][row["list_no"]] = row["count"]
-    return sizes
+    return Neighbours(rows, scan.share, scan.shortlist, recall)
 
 
-def _shortlists(findable: DataFrame, parts: DataFrame, probing: _Probing) -> DataFrame:
-    """For each distinct vector, its ``digest`` and ``embedding`` and the ids whose codes lie nearest."""
-    part = F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))
-    blocked = findable.join(F.broadcast(parts), ["n_elements", "list_no"]).withColumn("part", part)
-    queries = blocked.filter(F.col("copy_no") == 1)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_small_batches(batches):
-            for rows, units in units_by_length(batch):
-                asking, probed = np.nonzero(probing.probes(units))
-                routes = pa.table(rows.select(_BLOCK)).take(asking).append_column("probed", [probed.astype(np.int32)])
-                yield from routes.group_by(routes.column_names, use_threads=False).aggregate([]).to_batches()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
-        for _, block in groupby(rows, key=lambda row: [row[name][0].as_py() for name in _BLOCK]):
-            yield _scanned(pa.RecordBatch.from_struct_array(next(block)["queries"].flatten()), block, probing)
-
-    asked = queries.groupBy(_BLOCK).agg(F.collect_list(F.struct("digest", "embedding")).alias("queries"))
-    coded = blocked.groupBy(_BLOCK).agg(F.collect_list(F.struct("vec_id", "code")).alias("codes"))
-    routes = queries.select(*_BLOCK, "embedding").mapInArrow(route, _ROUTE)
-    offered = coded.select("n_elements", F.col("list_no").alias("probed"), F.col("part").alias("probed_part"), "codes")
-    sent = (
-        routes.distinct()
-        .join(F.broadcast(parts.withColumnRenamed("list_no", "probed")), ["n_elements", "probed"])
-        .withColumn("probed_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .join(offered, ["n_elements", "probed", "probed_part"])
-        .select(*_BLOCK, "probed", "codes")
-    )
-    tasks = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        asked.unionByName(sent, allowMissingColumns=True)
-        .repartition(tasks, *_BLOCK)
-        .sortWithinPartitions(*_BLOCK, F.asc_nulls_first("probed"))
-        .mapInArrow(scan, "digest string, embedding array<float>, shortlist array<bigint>")
-    )
-
-
-def _scanned(queries: pa.RecordBatch, code_blocks: Iterator[pa.RecordBatch], probing: _Probing) -> pa.RecordBatch:
-    """``queries`` with their ``shortlist``. Only that and one block of codes are held at a time."""
-    units = unit_vectors(queries["embedding"].flatten().to_numpy().reshape(len(queries), -1))
-    quantiser, shape = probing.quantisers[units.shape[1]], (len(units), probing.shortlist)
-    is_probed, best, best_ids = probing.probes(units), np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64)
-    for block in code_blocks:
-        list_no, (ids, codes) = block["probed"][0].as_py(), block["codes"].flatten().flatten()
-        asking = np.flatnonzero(is_probed[:, list_no])
-        decoded = quantiser.decode(list_no, np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(ids), -1))
-        remote = np.hstack([best[asking], remoteness(units[asking], decoded)])
-        offered = np.hstack([best_ids[asking], np.broadcast_to(ids.to_numpy(), (len(asking), len(ids)))])
-        kept = np.argpartition(remote, probing.shortlist - 1, axis=1)[:, : probing.shortlist]
-        best[asking], best_ids[asking] = np.take_along_axis(remote, kept, 1), np.take_along_axis(offered, kept, 1)
-    is_filled = np.isfinite(best)
-    offsets = np.append(0, np.cumsum(is_filled.sum(axis=1)))
-    return queries.append_column("shortlist", pa.ListArray.from_arrays(offsets, best_ids[is_filled]))
-
-
-def _reranked(shortlists: DataFrame, findable: DataFrame, n_kept: int) -> DataFrame:
+def _reranked(shortlists: DataFrame, asking: DataFrame, findable: DataFrame, n_kept: int) -> DataFrame:
     """For each ``digest``, the array of its ``nearest`` shortlisted vectors by exact cosine."""
     norm = F.sqrt(dot(F.col("embedding"), F.col("embedding")))
     others = findable.select("vec_id", "embedding", norm).toDF("neighbour_id", "other", "other_norm")
-    pairs = shortlists.withColumn("norm", norm).withColumn("neighbour_id", F.explode("shortlist")).drop("shortlist")
+    pairs = shortlists.join(asking.withColumn("norm", norm), "digest")
     cosine = dot(F.col("embedding"), F.col("other")) / F.col("norm") / F.col("other_norm")
     similarity = F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)).alias("similarity")
     # Both sides come straight from their shuffles, so adaptive execution splits the pairs of a much-wanted vector.
@@ -179,8 +100,8 @@ def _reranked(shortlists: DataFrame, findable: DataFrame, n_kept: int) -> DataFr
     return ranked.groupBy("digest").agg(nearest.alias("nearest"))
 
 
-def _true_neighbours(audited: pa.Table, findable: DataFrame, n_kept: int) -> dict[str, list[tuple[float, int]]]:
-    """By digest, the cosine and list of the nearest vectors but for the very nearest, which is the vector itself."""
+def _true_neighbours(audited: pa.Table, findable: DataFrame, n_kept: int) -> _Truth:
+    """Compare the audited queries with all entries, a batch at a time."""
     queries = {units.shape[1]: (rows["digest"].to_pylist(), units) for rows, units in units_by_length(audited)}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +117,10 @@ def _true_neighbours(audited: pa.Table, findable: DataFrame, n_kept: int) -> dic
     compared = comparable.mapInArrow(compare, "digest string, list_no int, cosine float")
     nearest = top_k(compared, ["digest"], [F.desc("cosine")], n_kept, "place")
     ordered = sorted(nearest.select("digest", "place", "cosine", "list_no").collect())
-    return {digest: [row[2:] for row in rows][1:] for digest, rows in groupby(ordered, key=lambda row: row.digest)}
+    return {digest: [row[2:] for row in rows] for digest, rows in groupby(ordered, key=lambda row: row.digest)}
 
 
-def _share_to_probe(tuning: pa.Table, truth: dict, quantisers: Quantisers, coverage: float) -> float:
+def _share_to_probe(tuning: pa.Table, truth: _Truth, quantisers: Quantisers, coverage: float) -> float:
     """The least share of lists, nearest first, that holds the share ``coverage`` of these vectors' true neighbours."""
     shares = []
     for rows, units in units_by_length(tuning):
@@ -209,11 +130,7 @@ def _share_to_probe(tuning: pa.Table, truth: dict, quantisers: Quantisers, cover
     return float(np.quantile(shares or [0.0], coverage, method="higher"))
 
 
-def _recall(found: DataFrame, truth: dict[str, list[tuple[float, int]]]) -> float:
-    answers = found.filter(F.col("digest").isin(list(truth))).select("digest", "nearest.similarity").collect()
-    hits = [cosine >= truth[digest][-1][0] - _TIE for digest, cosines in answers for cosine in cosines[1:]]
+def _recall(found: DataFrame, truth: _Truth, n_own: int) -> float:
+    answers = found.select("digest", "nearest.similarity").collect()
+    hits = [cosine >= truth[digest][-1][0] - _TIE for digest, cosines in answers for cosine in cosines[n_own:]]
     return sum(hits) / len(hits) if hits else 1.0
-
-
-def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))

@@ -47,20 +47,26 @@ class VectorIndex:
         return cls(entries, Quantisers(table.sparkSession.sparkContext.broadcast(stored)))
 
 
-def index_table(vectors: DataFrame, max_training_values: int = 2**23) -> DataFrame:
-    """The index of all usable rows of ``vectors``, whose two columns are a unique id and an array of floats.
-
-    A vector is usable if its elements are all finite and not all zero. Each length has its own lists. They are learnt
-    from distinct vectors with about ``max_training_values`` elements in all, drawn by their hash.
-    """
-    spark, embedding = vectors.sparkSession, F.col("embedding")
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``digest`` and ``embedding`` for the rows of an id and floats that are all finite and not all zero."""
+    embedding = F.col("embedding")
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), embedding)) for seed in range(2)))
-    usable = (
+    return (
         vectors.toDF("vec_id", "embedding")
+        .withColumn("embedding", embedding.cast("array<float>"))
         .filter(F.isnotnull("vec_id") & is_complete(embedding) & F.exists(embedding, lambda element: element != 0))
         .select(F.col("vec_id").cast("bigint"), digest.alias("digest"), embedding)
     )
-    fraction = min(1.0, max_training_values / (usable.agg(F.sum(F.size(embedding))).first()[0] or 1))
+
+
+def index_table(vectors: DataFrame, max_training_values: int = 2**23) -> DataFrame:
+    """The index of all usable rows of ``vectors``, whose two columns are a unique id and an array of floats.
+
+    Each length of vector has its own lists. They are learnt from distinct vectors with about ``max_training_values``
+    elements in all, drawn by their hash.
+    """
+    spark, usable = vectors.sparkSession, usable_vectors(vectors)
+    fraction = min(1.0, max_training_values / (usable.agg(F.sum(F.size("embedding"))).first()[0] or 1))
     sample = usable.filter(drawn(["digest"], fraction)).drop("vec_id").distinct().toArrow().sort_by("digest")
     fitted = {
         units.shape[1]: Quantiser.fit(units, len(units) / fraction).to_bytes()

@@ -66,7 +66,7 @@ def test_clustered_vectors_need_few_lists_and_a_third_may_be_copies(spark, as_if
     rng = np.random.default_rng(0)
     clustered = rng.normal(size=(60, 15)).repeat(50, axis=0) + rng.normal(size=(3000, 15)) / 5
     data_dir = delivered(tmp_path, [*clustered, *[clustered[0]] * 1500, *rng.normal(size=(30, 4))], n_files=3)
-    found = nearest_neighbours(index_of(spark, data_dir, max_training_values=30_000), k=10, block_size=40)
+    found = nearest_neighbours(index_of(spark, data_dir, max_training_values=30_000), k=10, shard_bytes=1_200)
     assert recall_of(found.rows, data_dir) >= 0.93 and found.probed_share < 0.1
 
 
@@ -74,7 +74,19 @@ def test_a_search_that_misses_its_recall_is_widened(spark, tmp_path, monkeypatch
     monkeypatch.setattr(neighbours, "_share_to_probe", lambda *_: 0.0)
     data_dir = delivered(tmp_path, np.random.default_rng(1).normal(size=(400, 32)))
     found = nearest_neighbours(index_of(spark, data_dir), k=10)
-    assert found.shortlist > 33 and recall_of(found.rows, data_dir) >= 0.93
+    assert found.shortlist > 22 and recall_of(found.rows, data_dir) >= 0.93
+
+
+def test_other_vectors_can_ask_too(spark, samples):
+    data_dir, rng = str(samples / "sf0.01"), np.random.default_rng(3)
+    ids, _, entries = map(np.array, zip(*complete_vectors(data_dir)))
+    asked = [entries[7], *rng.normal(size=(99, 64))]
+    rows = [(n, vector.tolist()) for n, vector in enumerate(asked)] + [(100, [1.0]), (101, None)]
+    found = nearest_neighbours(index_of(spark, data_dir), 5, spark.createDataFrame(rows, "id int, v array<double>"))
+    cosines = np.stack(asked) @ entries.T / np.linalg.norm(entries, axis=1)
+    expected = {(n, other) for n, own in enumerate(cosines) for other in ids[np.argsort(-own)[:5]]}
+    pairs = rows_of(found.rows.select("vec_id", "neighbour_id"))
+    assert len(pairs) == 500 and (0, ids[7]) in pairs and len(expected.intersection(pairs)) >= 0.92 * 500
 
 
 def test_odd_vectors_of_many_lengths(spark, awkward):
