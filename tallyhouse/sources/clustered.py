@@ -8,6 +8,7 @@ own for zoneless times, and has to open a file to read them.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -19,15 +20,18 @@ from pyspark.sql.types import FractionalType, TimestampNTZType
 from tallyhouse.functions.times import moment, to_micros
 from tallyhouse.operators.ranking import latest_per_key, one_per_key
 from tallyhouse.operators.search import quantile_cuts, with_rank
-from tallyhouse.operators.skew import estimated_bytes, find_hot_keys
+from tallyhouse.operators.skew import drawn, estimated_bytes, find_hot_keys
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.workspace import Scratch
 
 # For some columns, the start and the exclusive end of the values wanted.
 Box = Mapping[str, tuple[float, float] | tuple[datetime, datetime]]
 
-_PLACE, _FILE = "_place", "_file"
+_PLACE, _FILE, _FILE_NAME = "_place", "_file", "_metadata.file_name"
 # The last bits of a place are a hash of the key, so that files can part rows which agree in all columns.
 _TIE_BITS = 20
+# The sample only steers where files are cut.
+_SAMPLES_PER_FILE, _MOST_SAMPLES = 200, 4_000_000
 
 
 class ClusteredTable:
@@ -42,11 +46,14 @@ class ClusteredTable:
     def replace(self, rows: DataFrame, key: str, file_bytes: int = 2**28, min_files: int = 64) -> None:
         """Make ``rows`` the whole table in one shuffle, with one row of each ``key``, whose rows are copies."""
         n_files = max(min_files, math.ceil(estimated_bytes(rows) / file_bytes))
+        n_drawn = min(_SAMPLES_PER_FILE * n_files, _MOST_SAMPLES)
+        with Scratch(rows.sparkSession, "clustering") as scratch:
+            sample = rows.filter(drawn([key], n_drawn / max(rows.count(), 1))).select(key, *self._columns).distinct()
+            curve = _Curve.through(sample := scratch.save(sample), self._columns, key, n_files)
+            cuts = curve.cuts(sample, n_files)
         if hot := find_hot_keys(rows, [key]):
             rows = rows.filter(~hot.holds([key])).union(one_per_key(rows.filter(hot.holds([key])), key))
-        placed, class_starts = _with_places(rows, self._columns, key, n_files)
-        cuts = sorted({*class_starts, *(placed.agg(quantile_cuts(F.col(_PLACE), n_files)).first()[0] or ())})
-        dealt = with_rank(placed, _FILE, _PLACE, cuts).repartitionById(len(cuts) + 1, _FILE)
+        dealt = with_rank(curve.placed(rows), _FILE, _PLACE, cuts).repartitionById(len(cuts) + 1, _FILE)
         self.rows.replace(latest_per_key(dealt, [_FILE, _PLACE, key], [key]).select(*rows.columns))
 
         stored = self.rows.read()
@@ -54,13 +61,14 @@ class ClusteredTable:
             F.struct(F.min(value).alias("least"), F.max(value).alias("greatest")).alias(name)
             for name, value in ((name, _comparable(stored, name)) for name in self._columns)
         )
-        self._bounds.replace(stored.groupBy(_file_name().alias(_FILE)).agg(F.count("*").alias("_n_rows"), *bounds))
+        self._bounds.replace(stored.groupBy(F.col(_FILE_NAME).alias(_FILE)).agg(F.count("*").alias("_n_rows"), *bounds))
 
     def lookup(self, box: Box) -> DataFrame:
         """The rows in ``box``. Null and NaN lie in no range. A file is skipped only if its bounds are known."""
         skipped = self._bounds.read().filter(~_may_hold(box)).select(_FILE).toArrow()[_FILE].to_pylist()
         is_inside = reduce(and_, ((column >= start) & (column < end) for column, start, end in _ranges(box)))
-        return self.rows.read().filter(~_file_name().isin(skipped) & is_inside)
+        names = ", ".join(f"'{name}'" for name in ["", *skipped])
+        return self.rows.read().filter(F.expr(f"{_FILE_NAME} NOT IN ({names})") & is_inside)
 
     def skipping(self, boxes: Mapping[str, Box]) -> DataFrame:
         """For each ``lookup_name``, how many files and rows are stored, and how many of them it skips."""
@@ -81,10 +89,6 @@ class ClusteredTable:
         )
 
 
-def _file_name() -> Column:
-    return F.col("_metadata.file_name")
-
-
 def _ranges(box: Box) -> Iterator[tuple[Column, Column, Column]]:
     for name, ends in box.items():
         yield F.col(name), *(moment(end) if isinstance(end, datetime) else F.lit(end) for end in ends)
@@ -101,19 +105,38 @@ def _comparable(rows: DataFrame, name: str) -> Column:
     return F.when(~F.isnan(name), F.col(name)) if may_be_nan else F.col(name)
 
 
-def _with_places(rows: DataFrame, columns: Sequence[str], key: str, n_files: int) -> tuple[DataFrame, list[int]]:
-    """``rows`` with their place on the curve, and the places at which the rows that lack certain columns begin."""
-    n_columns, numbers, ranks = len(columns), [f"_number_{c}" for c in columns], [f"_rank_{c}" for c in columns]
-    # Some eight ranks to a file's side.
-    n_bits = min(3 + math.ceil(math.log2(n_files) / n_columns), (52 - _TIE_BITS) // n_columns - 1)
-    for name, number in zip(columns, numbers):
-        is_time = isinstance(rows.schema[name].dataType, TimestampNTZType)
-        rows = rows.withColumn(number, (to_micros(F.col(name)) if is_time else _comparable(rows, name)).cast("double"))
-    all_cuts = rows.agg(*(quantile_cuts(F.col(number), 2**n_bits) for number in numbers)).first()
-    for number, rank, cuts in zip(numbers, ranks, all_cuts):
-        rows = with_rank(rows, rank, number, cuts or ())
-    digits = [F.isnull(number).cast("bigint") for number in numbers]
-    digits += [F.getbit(rank, F.lit(bit)) for bit in reversed(range(n_bits)) for rank in ranks]
-    curve = reduce(lambda high, digit: high * 2 + digit, digits)
-    place = curve * 2**_TIE_BITS + F.pmod(F.xxhash64(key), F.lit(2**_TIE_BITS))
-    return rows.withColumn(_PLACE, place), [n << (n_columns * n_bits + _TIE_BITS) for n in range(1, 2**n_columns)]
+def _number(rows: DataFrame, name: str) -> Column:
+    is_time = isinstance(rows.schema[name].dataType, TimestampNTZType)
+    return (to_micros(F.col(name)) if is_time else _comparable(rows, name)).cast("double")
+
+
+@dataclass(frozen=True)
+class _Curve:
+    """A Z-order curve over the ranks, of ``n_bits`` each, that ``rank_cuts`` give to the values of some columns."""
+
+    rank_cuts: dict[str, list[float]]
+    n_bits: int
+    key: str
+
+    @classmethod
+    def through(cls, sample: DataFrame, columns: Sequence[str], key: str, n_files: int) -> "_Curve":
+        """A curve with some eight ranks to the side of a file."""
+        n_bits = min(3 + math.ceil(math.log2(n_files) / len(columns)), (52 - _TIE_BITS) // len(columns) - 1)
+        cuts = sample.agg(*(quantile_cuts(_number(sample, name), 2**n_bits) for name in columns)).first()
+        return cls({name: own or [] for name, own in zip(columns, cuts)}, n_bits, key)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add each row's place. Its first bits say which columns the row lacks."""
+        numbers, ranks = ([f"_{kind}_{name}" for name in self.rank_cuts] for kind in ("number", "rank"))
+        for (name, cuts), number, rank in zip(self.rank_cuts.items(), numbers, ranks):
+            rows = with_rank(rows.withColumn(number, _number(rows, name)), rank, number, cuts)
+        digits = [F.isnull(number).cast("bigint") for number in numbers]
+        digits += [F.getbit(rank, F.lit(bit)) for bit in reversed(range(self.n_bits)) for rank in ranks]
+        cell = reduce(lambda high, digit: high * 2 + digit, digits)
+        return rows.withColumn(_PLACE, cell * 2**_TIE_BITS + F.pmod(F.xxhash64(self.key), F.lit(2**_TIE_BITS)))
+
+    def cuts(self, sample: DataFrame, n_files: int) -> list[int]:
+        """The places at which files begin: at equal steps, and wherever other columns are lacking."""
+        n_columns = len(self.rank_cuts)
+        forced = (lacking << (n_columns * self.n_bits + _TIE_BITS) for lacking in range(1, 2**n_columns))
+        return sorted({*forced, *(self.placed(sample).agg(quantile_cuts(F.col(_PLACE), n_files)).first()[0] or ())})

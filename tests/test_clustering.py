@@ -27,7 +27,7 @@ def test_each_lookup_skips_most_rows_that_it_does_not_find(spark, samples, tmp_p
         n_skipped = sum(block.num_rows for block in blocks if can_skip(block, LOOKUPS[report.lookup_name]))
         assert report.n_rows == sum(block.num_rows for block in blocks)
         assert report.n_rows_skipped >= n_skipped > 0.65 * (report.n_rows - n_found.pop(report.lookup_name))
-    assert not n_found and plans[0].count("Exchange") == 1
+    assert not n_found and [plan.count("Exchange") for plan in plans if "page_url" in plan] == [1]
 
 
 def test_every_awkward_event_is_stored_once_and_whole_also_by_a_second_run(spark, as_if_large, awkward, tmp_path):
