@@ -35,28 +35,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Secrets, each after the texts of which it needs one, in lower case: a value that is assigned to a telling name, a long
-# hexadecimal string in quotes, the documented forms of common keys and tokens, and a private key in PEM form.
-_SECRET_NAMES = tuple("token secret password passwd apikey api_key api-key access_key secret_key private_key".split())
+# Secrets, each after the marks of which it needs one: a value that is assigned to a telling name, a long hexadecimal
+# string in quotes, the documented forms of common keys and tokens, and a private key in PEM form.
+_SECRET_NAMES = "token secret password passwd apikey api_key api-key access_key secret_key private_key"
+_ASSIGNED_VALUE = r"""["']? {0,3}[:=] {0,3}(?:"([^\s"]{6,})"|'([^\s']{6,})'|(?=[a-z_+/-]{0,64}[0-9])([\w+/=-]{8,}))"""
 _SECRETS = (
-    (
-        _SECRET_NAMES,
-        re.compile(
-            rf"""(?:{"|".join(_SECRET_NAMES)})["']? {{0,3}}[:=] {{0,3}}"""
-            r"""(?:"([^\s"]{6,})"|'([^\s']{6,})'|(?=[a-z_+/-]{0,64}[0-9])([\w+/=-]{8,}))""",
-            re.IGNORECASE,
-        ),
-    ),
+    ((":", "="), re.compile(f"(?:{_SECRET_NAMES.replace(' ', '|')}){_ASSIGNED_VALUE}", re.IGNORECASE)),
     (("'", '"'), re.compile(r"""["']([0-9A-Fa-f]{32,})["']""")),
-    (("bearer ",), re.compile(r"\bBearer ([\w.~+/=-]{20,})")),
-    (
-        ("akia", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_"),
-        re.compile(r"\b(AKIA[0-9A-Z]{16}|(?:gh[po]_|xox[bp]-|sk_live_)[\w-]{20,})"),
-    ),
-    (
-        ("private key-",),
-        re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=]*(?:-----END [A-Z ]{0,32}-----)?)"),
-    ),
+    (("Bearer ",), re.compile(r"\bBearer ([\w.~+/=-]{20,})")),
+    (("AKIA", "_", "xox"), re.compile(r"\b(AKIA[0-9A-Z]{16}|(?:gh[po]_|xox[bp]-|sk_live_)[\w-]{20,})")),
+    (("-",), re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=]*(?:-----END [A-Z ]{0,32}-----)?)")),
 )
 
 # Cyrillic, Greek, Armenian and phonetic letters, and dashes, that look like ASCII but don't decompose to it.
@@ -145,7 +133,7 @@ def _plain_digit(match: re.Match) -> str:
 _ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:40|2[BbEe])")
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
 _SPELT_NUMBER = re.compile(rf"(?:{_DIGIT_WORD}|plus)[ ,.-]{{1,2}}(?:[0-9]|(?:{_DIGIT_WORD}|dot)\b)")
-_DIGIT = re.compile("[0-9]")
+_LETTER_BY_DIGIT = re.compile("[0-9](?:[.-]?[OoIl]|(?<=[OoIl].))")
 # A group of digits and letters that look like them, if it has a digit itself or one on either side.
 _LETTERS_FOR_DIGITS = re.compile(r"\b(?=[OoIl]*[0-9])[0-9OoIl]+\b|(?<=[0-9][.-])[OoIl]+(?=[.-][0-9])")
 _DIGIT_OF_LETTER = str.maketrans("OoIl", "0011")
@@ -158,7 +146,7 @@ TRANSDUCERS = (
         re.compile(rf"\b({_DIGIT_WORD}|plus)\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT_WORD})\b|[0-9]))?", re.IGNORECASE),
         _plain_digit,
     ),
-    Transducer(_DIGIT.search, _LETTERS_FOR_DIGITS, lambda match: match[0].translate(_DIGIT_OF_LETTER)),
+    Transducer(_LETTER_BY_DIGIT.search, _LETTERS_FOR_DIGITS, lambda match: match[0].translate(_DIGIT_OF_LETTER)),
     Transducer(
         lambda text: "dot" in text.lower() or any(sign in text for sign in (" AT ", *"@[({<")),
         re.compile(
@@ -250,8 +238,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _secrets(text: str) -> list[Span]:
-    lower = text.lower()
-    patterns = (pattern for hints, pattern in _SECRETS if any(hint in lower for hint in hints))
+    patterns = (pattern for marks, pattern in _SECRETS if any(mark in text for mark in marks))
     return sorted({(SECRET, *match.span(match.lastindex)) for pattern in patterns for match in pattern.finditer(text)})
 
 
