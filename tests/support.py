@@ -58,10 +58,8 @@ def deliver(data_dir: Path | str, name: str, rows: Iterable[Mapping] | pa.Table)
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """The result of DuckDB SQL over views of the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
