@@ -1,9 +1,8 @@
 """The main text of web pages, found by scoring the element tree.
 
-1. Furniture is set aside: what its tag, role or class declares to be a menu, advert, form or the like, and any block
-   that is little but links.
+1. Furniture, such as menus, adverts and forms, is set aside.
 2. Every paragraph earns points for its length and its commas, and passes them to the containers around it: all to the
-   nearest, and less to each further one.
+   nearest, and less to each further one. One that seems to be a reader's post earns little.
 3. A container's points are discounted by the share of its text that is links, and raised if the page declares it, or
    the place of its headline, as the article.
 4. The best container is kept, with those of its siblings that continue it.
@@ -11,78 +10,26 @@
 A page is scored where it is read, in time and memory linear in its size. Nothing is shuffled.
 """
 
-import re
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.html_tree import CONTAINERS, HEADINGS, PROSE, Element, Page
+from tallyhouse.llm.furniture import Tally, tally_elements
+from tallyhouse.llm.html_tree import CONTAINERS, PROSE, Element, Page
 from tallyhouse.llm.texts import map_texts
 
-# Tags, ARIA roles, and words of class names and ids, by what they say of an element.
-_UNSHOWN_TAGS = frozenset("audio button canvas datalist label object option select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright discussion disqus foot footer gdpr login menu modal nav navbar navigation
-    newsletter notice notices pager pagination paywall popup promo recommended related replies reply respond responses
-    share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar trending widget""".split()
-)
-_HEADER_WORDS = frozenset("header masthead".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Class names such as has-sidebar and tag-cookies describe a layout or a topic, not the element itself.
-_QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|[-_]with[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:(?:reader )?comments?|responses|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios)"
-    r"[\W\d]*",
-    re.IGNORECASE,
-)
 _COMMAS = ",，、،"
 
 _CHARS_PER_POINT = 100
 _SHARES_BY_DISTANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 10
 _FAVOUR = 3
+_POST_SHARE = 0.02
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
-_MENU_LINKS, _MENU_DENSITY = 3, 0.7
-_LONGEST_FORM = 500
-
-# How plainly an element holds the article. Enough of this outweighs a sign of furniture, as on a wrapper of the page.
-_HOLDS_HEADLINE, _HOLDS_ARTICLE, _NEVER = 1, 2, 3
-
-
-@dataclass(slots=True)
-class _Tally:
-    """What an element holds, apart from the furniture in it."""
-
-    is_article: bool
-    in_article: bool
-    evidence_needed: int
-    evidence: int = 0
-    n_chars: int = 0
-    n_heading_chars: int = 0
-    n_link_chars: int = 0
-    n_links: int = 0
-    has_furniture: bool = False
-    is_furniture: bool = False
-    points: float = 0.0
-
-    @property
-    def link_density(self) -> float:
-        return self.n_link_chars / max(self.n_chars, 1)
-
-    @property
-    def has_prose(self) -> bool:
-        return self.n_chars > self.n_heading_chars
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
@@ -107,90 +54,30 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str]
 
 def main_text(page: Page) -> str:
     """The text of the best container and of the siblings that continue it."""
-    tallies = _tallies(page)
+    tallies = tally_elements(page)
     scores = _scores(page, tallies)
     if not scores:
         return ""
-    kept = _with_siblings(_widened(max(scores, key=scores.get), tallies), page, tallies, scores)
+    best = max(scores, key=scores.get)
+    kept = _with_siblings(_widened(best, tallies), page, tallies, scores)
     for element in page.elements:
         if element.parent in kept and not tallies[element].is_furniture:
             kept.add(element)
-    paragraphs = groupby((run for run in page.runs if run[1] in kept), key=itemgetter(0))
-    return " ".join(" ".join("".join(run[2] for run in runs) for _, runs in paragraphs).split())
-
-
-def _declared(element: Element, in_article: bool) -> _Tally:
-    """What an element's own tag and attributes say that it is."""
-    tag, attributes = element.tag, element.attributes
-    names = " ".join(attributes[name] for name in ("class", "id", "itemprop") if name in attributes)
-    # The id of a heading repeats its words.
-    words = set() if tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(_QUALIFIED_NAME.sub("", names))}
-    role, is_hidden = attributes.get("role", "").lower(), _HIDING_STYLE.search(attributes.get("style", ""))
-    is_header = tag == "header" or bool(words & _HEADER_WORDS)
-    if tag in _UNSHOWN_TAGS or is_hidden or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        needed = _NEVER
-    elif tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (is_header and not in_article):
-        needed = _HOLDS_ARTICLE
-    else:
-        needed = _HOLDS_HEADLINE if tag == "form" or words & _FURNITURE_WORDS else 0
-    is_article = tag in ("article", "main") or role == "main" or (not needed and bool(words & _ARTICLE_WORDS))
-    return _Tally(is_article, in_article or is_article, needed)
+    runs = [run for run in page.runs if run[1] in kept]
+    core = _core(page, best, tallies, scores)
+    places = [place for place, (_, element, text) in enumerate(runs) if element in core and not text.isspace()]
+    paragraphs = groupby(runs[places[0] : places[-1] + 1] if places else runs, key=itemgetter(0))
+    return " ".join(" ".join("".join(run[2] for run in own) for _, own in paragraphs).split())
 
 
-def _tallies(page: Page) -> dict[Element, _Tally]:
-    """Sum up each element's text from the leaves, leaving out the furniture as it is recognised."""
-    tallies: dict[Element, _Tally] = {}
-    for element in page.elements:
-        tallies[element] = _declared(element, bool(element.parent) and tallies[element.parent].in_article)
-    has_text = {None}
-    for _, element, text in page.runs:
-        tally, n_chars, block = tallies[element], len(text.strip()), element.block
-        tally.n_chars += n_chars
-        tally.n_link_chars += n_chars * element.is_linked
-        if block.tag in HEADINGS:
-            tally.n_heading_chars += n_chars
-            if block.tag != "h1" and block.parent not in has_text and _COMMENTS_HEADING.fullmatch(text):
-                tallies[block.parent].evidence_needed = _NEVER
-        while n_chars and element not in has_text:
-            has_text.add(element)
-            element = element.parent
-    for element in reversed(page.elements[1:]):
-        own, parent = tallies[element], tallies[element.parent]
-        if element.tag == "main" or (element.tag == "article" and own.evidence):
-            own.evidence = _HOLDS_ARTICLE
-        elif element.tag == "h1":
-            own.evidence = max(own.evidence, _HOLDS_HEADLINE)
-        own.is_furniture = _is_furniture(element, own)
-        parent.has_furniture |= own.is_furniture and own.n_chars > 0
-        if not own.is_furniture:
-            parent.n_chars += own.n_chars
-            parent.n_heading_chars += own.n_heading_chars
-            parent.n_link_chars += own.n_link_chars
-            parent.n_links += own.n_links + (element.tag == "a")
-            parent.evidence = max(parent.evidence, own.evidence)
-    for element in page.elements[1:]:
-        tallies[element].is_furniture |= tallies[element.parent].is_furniture
-    return tallies
-
-
-def _is_furniture(element: Element, own: _Tally) -> bool:
-    if own.evidence_needed:
-        wraps_page = own.evidence >= own.evidence_needed or (element.tag == "form" and own.n_chars > _LONGEST_FORM)
-        return not (wraps_page and own.has_prose)
-    if own.evidence or element.block is not element or element.tag == "p":
-        return False
-    is_menu = own.n_links >= _MENU_LINKS and own.link_density > _MENU_DENSITY
-    heads_furniture = element.tag in CONTAINERS and own.has_furniture and not own.has_prose
-    return is_menu or heads_furniture
-
-
-def _scores(page: Page, tallies: dict[Element, _Tally]) -> dict[Element, float]:
+def _scores(page: Page, tallies: dict[Element, Tally]) -> dict[Element, float]:
     """The score of every container that holds text, in page order."""
+    points = Counter()
     for _, runs in groupby((run for run in page.runs if not tallies[run[1]].is_furniture), key=itemgetter(0)):
         runs = list(runs)
-        text = "".join(run[2] for run in runs).strip()
-        points = len(text) / _CHARS_PER_POINT + sum(map(text.count, _COMMAS)) + (4 * len(text) >= _CHARS_PER_POINT)
-        tallies[runs[0][1].block].points += points
+        block, text = runs[0][1].block, "".join(run[2] for run in runs).strip()
+        earned = len(text) / _CHARS_PER_POINT + sum(map(text.count, _COMMAS)) + (4 * len(text) >= _CHARS_PER_POINT)
+        points[block] += earned * (_POST_SHARE if tallies[block].in_post else 1)
 
     containers: dict[Element | None, Element | None] = {None: None}
     scores, story, in_story = {}, _around_headline(page, tallies), set()
@@ -201,8 +88,8 @@ def _scores(page: Page, tallies: dict[Element, _Tally]) -> dict[Element, float]:
             in_story.add(element)
         if container is element and tally.n_chars and not tally.is_furniture:
             scores[element] = _ARTICLE_POINTS * tally.is_article
-        for share in _SHARES_BY_DISTANCE if tally.points else ():
-            scores[container] += share * tally.points
+        for share in _SHARES_BY_DISTANCE if points[element] else ():
+            scores[container] += share * points[element]
             container = containers[container.parent]
             # The body holds everything, so only its own paragraphs speak for it.
             if not (container and container.parent):
@@ -213,7 +100,7 @@ def _scores(page: Page, tallies: dict[Element, _Tally]) -> dict[Element, float]:
     return scores
 
 
-def _around_headline(page: Page, tallies: dict[Element, _Tally]) -> Element | None:
+def _around_headline(page: Page, tallies: dict[Element, Tally]) -> Element | None:
     """The smallest part of the body with prose and the headline: the h1 that begins the title, else the first."""
     headlines = [
         (element, " ".join(text.split()))
@@ -226,7 +113,7 @@ def _around_headline(page: Page, tallies: dict[Element, _Tally]) -> Element | No
     return element if element and element.parent else None
 
 
-def _widened(best: Element, tallies: dict[Element, _Tally]) -> Element:
+def _widened(best: Element, tallies: dict[Element, Tally]) -> Element:
     """The article element around the best container, or else its outermost wrapper that adds no text."""
     article = best
     while article and article.tag != "article":
@@ -237,10 +124,10 @@ def _widened(best: Element, tallies: dict[Element, _Tally]) -> Element:
 
 
 def _with_siblings(
-    best: Element, page: Page, tallies: dict[Element, _Tally], scores: dict[Element, float]
+    best: Element, page: Page, tallies: dict[Element, Tally], scores: dict[Element, float]
 ) -> set[Element]:
     """``best`` with the siblings that score well too, are further parts of its kind, or are loose prose."""
-    bar = max(_SIBLING_POINTS, _SIBLING_SHARE * max(scores.values()))
+    bar = _bar(scores)
 
     def continues(sibling: Element) -> bool:
         kind, scores_well = best.attributes.get("class"), scores.get(sibling, 0) >= bar
@@ -255,3 +142,19 @@ def _with_siblings(
 
     siblings = (e for e in page.elements if e.parent is best.parent and e is not best and not tallies[e].is_furniture)
     return {best, *(sibling for sibling in siblings if continues(sibling) or holds_the_headline(sibling))}
+
+
+def _core(page: Page, best: Element, tallies: dict[Element, Tally], scores: dict[Element, float]) -> set[Element]:
+    """The elements with which the text may begin and end: no posts, nor weak containers beside a body's own prose."""
+    body, bar = page.elements[0], _bar(scores)
+    core = {body}
+    for element in page.elements:
+        tally = tallies[element]
+        is_aside = best is body is element.parent and scores.get(element, bar) < bar and not tally.evidence
+        if element.parent in core and not tally.in_post and not is_aside:
+            core.add(element)
+    return core
+
+
+def _bar(scores: dict[Element, float]) -> float:
+    return max(_SIBLING_POINTS, _SIBLING_SHARE * max(scores.values()))

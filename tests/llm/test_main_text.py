@@ -26,6 +26,9 @@ LAYOUTS = {
         <div class=comment-list>{comments}</div><div class=sidebar>{long}</div></div>""",
     "no names": """<div>{menu}</div><div class=x1>{short}</div><div class=x2><h1>{title}</h1>{0}{1}
         <div><h3>More</h3>{menu}</div>{2}</div><div class=x3><h2>9 Comments</h2>{comments}</div><div>{short}</div>""",
+    "no signs": "<div>{short}</div><div><h2>{title}</h2>{0}{1}{2}</div><div>{comments}</div><div>{short}</div>",
+    "comments within": "<div>{long}</div><article><h1>{title}</h1>{0}{1}{2}<div>{comments}</div></article>",
+    "bare body": "<div>{short}</div>{menu}<h1>{title}</h1>{0}{1}{2}<div>{comments}</div><div>{short}</div>",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{0}{1}{2}<td>{short}<tr><td>{short}</table>",
     "split": """<div class=x0>{menu}</div><h1>{title}</h1><div class=x1>{0}</div><div class=promo>{long}</div>
         <div class=x1><div>{1}</div></div><div class=x1>{2}</div><div class=x2>{short}</div>""",
