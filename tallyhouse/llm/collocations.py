@@ -74,7 +74,7 @@ def mine_collocations(
         frontier, [n_roots, last_wave] = scratch.save_measured(
             _roots(vocabulary, min_count, first_wave_words), F.count("*"), F.max("wave")
         )
-        listed = docs.sparkSession.createDataFrame([], _RESULT)
+        listed = docs.sparkSession.createDataFrame([], _RESULT).limit(0)
         if not n_roots:
             return listed
         search = _Search(blocks, _filter_of(frontier.select("hash"), n_roots), min_count, max_words, scratch)

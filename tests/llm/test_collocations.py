@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import expected_sql
 from tallyhouse.llm import collocations, phrase_counts
 from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.jobs import leading_phrases
 from tallyhouse.operators import membership
 from tests.llm.support import documents, odd_rows, prose, sample_rows
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def by_all_phrases(rows, top=2000, min_count=100, max_words=5):
@@ -94,7 +95,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_the_sample(spark, samples):
     expected = by_all_phrases(sample_rows(samples, "documents", "doc_id", "text", "lang"))
     assert expected
-    assert_same_rows(leading_phrases(spark, str(samples / "sf0.01")), expected)
+    assert_same_rows(found := leading_phrases(spark, str(samples / "sf0.01")), expected)
+    assert_matches_sql(found, expected_sql(leading_phrases), samples / "sf0.01")
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "...")], [(1, "alone. " * 200)]], ids=["none", "empty", "words"])
