@@ -17,7 +17,7 @@ Sets are identified by hashes of 128 bits and shingles by 56; apart from their c
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import starmap
 
@@ -42,7 +42,7 @@ _SHINGLES_PER_BLOCK = 500_000
 # With more buckets than this, a task takes several in turn, and Spark spills those that wait.
 _MOST_TASKS = 100_000
 
-_DESCRIBED = "set_id binary, size long, hashes binary"
+_HEADS = "set_id binary, size long, hashes binary"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(2**24)}
 _HEAD_DIVISOR = 10
 _HASH_BITS = 56
@@ -75,7 +75,7 @@ def jaccard_classes(
         raise ValueError("min_percent must be from 1 to 100.")
     rows = docs.select(quoted(doc_id).alias("doc_id"), quoted(text).alias("text"), _row_key(doc_id, text).alias("key"))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        heads = map_texts(rows, "text", ["doc_id", "key"], partial(_describe, width, min_percent), _DESCRIBED)
+        heads = map_texts(rows, "text", ["doc_id", "key"], partial(_heads, width, min_percent), _HEADS)
         members, [n_in_heads] = scratch.save_measured(heads, F.sum(F.length("hashes") / 8), options=_SMALL_ROW_GROUPS)
         sets = scratch.save(
             members.filter(F.col("size") > 0)
@@ -83,12 +83,10 @@ def jaccard_classes(
             .agg(F.count("*").alias("n_docs"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
         )
         frequent = _frequent_shingles(rows.select("text"), width)
-        suspects, [n_in_suspects] = scratch.save_measured(
-            _suspects(_shared_shingles(members, n_in_heads, *frequent), sets, min_percent), F.sum("size")
-        )
-        texts = sparse_join(rows, suspects.select("key"), ["key"], "left_semi")
-        whole = map_texts(texts, "text", [], partial(_describe, width, 0), _DESCRIBED)
-        shared = _shared_shingles(whole, n_in_suspects, *frequent)
+        shared = _shared_shingles(members.select("hashes", "set_id"), _saved_sets, n_in_heads, *frequent)
+        suspects, [n_in_suspects] = scratch.save_measured(_suspects(shared, sets, min_percent), F.sum("size"))
+        texts = sparse_join(rows, suspects.select("key"), ["key"], "left_semi").select("text")
+        shared = _shared_shingles(texts, lambda piece: _sets(piece["text"], width), n_in_suspects, *frequent)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
         tiles = _tiles(scratch.save(_signed(candidates)), min_percent, block_size, scratch)
         screened = tiles.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, min_percent), tiles.schema)
@@ -156,8 +154,12 @@ def _sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes, np.ndarray]]:
         yield xxh3_128_digest(hashes.tobytes()), hashes
 
 
-def _describe(width: int, min_percent: int, texts: pa.Array) -> dict[str, tuple]:
-    """Each text's set with the ``hashes`` of its head, which is all of it for a ``min_percent`` of 0."""
+def _saved_sets(rows: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray]]:
+    return zip(rows["set_id"].to_pylist(), (np.frombuffer(own, np.int64) for own in rows["hashes"].to_pylist()))
+
+
+def _heads(width: int, min_percent: int, texts: pa.Array) -> dict[str, tuple]:
+    """Each text's set with the ``hashes`` of its head."""
 
     def described(set_id: bytes, hashes: np.ndarray) -> tuple[bytes, int, bytes]:
         n_spare = len(hashes) * (100 - min_percent) // 100
@@ -200,14 +202,21 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
 
 def _shared_shingles(
-    described: DataFrame, n_shingles: float | None, frequent: np.ndarray, frequencies: np.ndarray
+    rows: DataFrame,
+    sets_in: Callable[[pa.RecordBatch], Iterator[tuple[bytes, np.ndarray]]],
+    n_shingles: float | None,
+    frequent: np.ndarray,
+    frequencies: np.ndarray,
 ) -> DataFrame:
-    """``set_id`` and ``shingle``, once for each set and each of its ``hashes`` that another set may hold.
+    """``set_id`` and ``shingle``, once for each set and each of its shingles that another set may hold.
 
-    The top bits of a shingle's hash are replaced by the logarithm of its frequency, so the rarest sort first.
+    The sets are those in ``rows``, whose first column is the bulky one. The top bits of a shingle's hash are replaced
+    by the logarithm of its frequency, so the rarest sort first.
     """
-    tasks, n_shingles = int(described.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(n_shingles or 0)
+    # A set's id is sent once to each of its buckets, so there are no more than memory and the cores call for.
+    tasks, n_shingles = rows.sparkSession.sparkContext.defaultParallelism, int(n_shingles or 0)
     n_buckets = max(min(tasks, 1 + n_shingles // 10_000), math.ceil(n_shingles / _SHINGLES_PER_BUCKET))
+    bulky = rows.columns[0]
 
     def estimated(hashes: np.ndarray) -> np.ndarray:
         if not len(frequent):
@@ -217,10 +226,10 @@ def _shared_shingles(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack a piece's shingles into one row per bucket, in which a set's id is written once."""
-        for piece in pieces(batches, "hashes", 2**22):
-            sets = dict(zip(piece["set_id"].to_pylist(), piece["hashes"].to_pylist()))
-            set_ids, hashes = np.frombuffer(b"".join(sets), _SET_ID), np.frombuffer(b"".join(sets.values()), np.int64)
-            owners = np.repeat(np.arange(len(sets)), [len(own) // hashes.itemsize for own in sets.values()])
+        for piece in pieces(batches, bulky, 2**22):
+            sets = dict(sets_in(piece))
+            set_ids, hashes = np.frombuffer(b"".join(sets), _SET_ID), np.concatenate(list(sets.values()))
+            owners = np.repeat(np.arange(len(sets)), list(map(len, sets.values())))
             spread = hashes ^ set_ids["low"][owners]
             buckets = (np.where(estimated(hashes) > 0, spread, hashes) % n_buckets).astype(np.int32)
             order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
@@ -255,8 +264,7 @@ def _shared_shingles(
         set_ids = packed(owners, np.arange(len(owners) + 1))
         return pa.table({"set_id": set_ids, "shingle": rarest_first}).filter(frequency > 1)
 
-    schema = "bucket int, hashes binary, owners binary, runs binary"
-    dealt = described.select("set_id", "hashes").mapInArrow(deal, schema)
+    dealt = rows.mapInArrow(deal, "bucket int, hashes binary, owners binary, runs binary")
     by_bucket = dealt.repartitionById(min(n_buckets, max(tasks, _MOST_TASKS)), "bucket").groupBy("bucket")
     return by_bucket.applyInArrow(count, "set_id binary, shingle long")
 
