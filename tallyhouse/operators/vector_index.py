@@ -48,7 +48,7 @@ class VectorIndex:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``digest`` and ``embedding`` for the rows of an id and floats that are all finite and not all zero."""
+    """``vec_id``, ``digest`` and ``embedding`` of the rows of an id and floats that are all finite and not all zero."""
     embedding = F.col("embedding")
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), embedding)) for seed in range(2)))
     return (
