@@ -1,8 +1,9 @@
 """Alerts on checkouts that miss their payment deadline, from keyed state with event-time timers.
 
-Checkouts and captures become one stream of entries, keyed by checkout. A checkout's entries wait in its state until
-the watermark, which follows the slower feed, passes its deadline. Its timer then fires: the checkout is judged, and
-its state is released. Every entry leaves the stream exactly once, into one of three tables:
+Checkouts and captures become one stream of entries, keyed by checkout id. A checkout's entries wait in the state until
+the watermark, which follows the slower feed, passes its deadline. A timer then fires: the checkout is judged, and its
+entries are released. A short run of ids shares one state and timer, because a call into Python costs far more than
+judging a checkout. Every entry leaves the stream exactly once, into one of three tables:
 
 - ``alerts``: the checkouts that were not paid in full at their deadline;
 - ``settled``: the other judged checkouts, and the captures that were counted;
@@ -10,9 +11,11 @@ its state is released. Every entry leaves the stream exactly once, into one of t
   checkout or no room in its state.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,11 +35,20 @@ TABLES = ("alerts", "settled", "set_aside")
 # A checkout's state holds at most this many captures.
 MAX_CAPTURES = 32
 
+
+class _Entry(NamedTuple):
+    """A checkout with its time of placing and the amount due, or a capture with its time and the amount paid."""
+
+    checkout_id: int
+    is_checkout: int
+    payment_id: int
+    micros: int
+    cents: int
+
+
 _ALERT, _SETTLED, _SET_ASIDE = range(len(TABLES))
-# ``micros`` is the time of placing or of paying, and ``cents`` the amount due or paid. A checkout's payment id is 0.
-_ENTRY = ("is_checkout", "payment_id", "micros", "cents")
-_RELEASED = pd.Index(["checkout_id", *_ENTRY, "table", "captured_cents"])
-_STATE = f"entries array<struct<{', '.join(f'{name}: bigint' for name in _ENTRY)}>>"
+_RELEASED = pd.Index([*_Entry._fields, "table", "captured_cents"])
+_STATE = f"entries array<struct<{', '.join(f'{name}: bigint' for name in _Entry._fields)}>>"
 _SIDE_LANES = 64
 
 
@@ -46,6 +58,7 @@ def unpaid_checkouts(
     store: str | None = None,
     time_to_pay: timedelta = timedelta(minutes=8),
     wait: timedelta = timedelta(minutes=2),
+    ids_per_state: int = 64,
 ) -> DataFrame:
     """Raise an alert for each checkout that isn't paid in full ``time_to_pay`` after it was placed.
 
@@ -55,7 +68,7 @@ def unpaid_checkouts(
     restarts or repeats.
 
     ``captured_cents`` sums the captures up to the deadline, and ``n_late`` and ``late_cents`` those after it, which
-    withdraw no alert. A checkout with a null total, or none above 0, raises none.
+    withdraw no alert. A checkout with a null total, or none above 0, raises none. A store must keep its parameters.
     """
     folder, patience = store_folder(spark, store, "unpaid-checkouts"), time_to_pay // MICROSECOND
     checkouts = _entries(stream_table(spark, data_dir, "checkouts"), 1, F.lit(0), "placed_at", "total_cents")
@@ -64,9 +77,10 @@ def unpaid_checkouts(
     released = (
         _clocked(checkouts.withColumn("lane", F.lit(0)), wait)
         .union(_clocked(captures.mapInArrow(_with_lanes, f"{captures.schema.toDDL()}, lane bigint"), wait))
-        .groupBy("checkout_id", "lane")
+        .withColumn("first_id", F.col("checkout_id") - F.pmod("checkout_id", F.lit(ids_per_state)))
+        .groupBy("first_id", "lane")
         .applyInPandasWithState(
-            partial(_follow_checkout, patience),
+            partial(_follow_checkouts, patience),
             ", ".join(f"`{name}` bigint" for name in _RELEASED),
             _STATE,
             "append",
@@ -89,13 +103,13 @@ def open_entries(spark: SparkSession, store: str) -> DataFrame:
     if not Files(spark, store).exists("progress/entries/state"):
         return released_entries(spark, store, *TABLES).drop("captured_cents").limit(0)
     state = spark.read.format("statestore").load(f"{store}/progress/entries")
-    return state.select("key.checkout_id", F.inline("value.groupState.entries"))
+    return state.select(F.inline("value.groupState.entries"))
 
 
 def _entries(rows: DataFrame, is_checkout: int, payment_id: Column, time: str, cents: str) -> DataFrame:
-    values = (F.lit(is_checkout), payment_id, to_micros(F.col(time)), F.zeroifnull(cents))
-    named = (value.cast("bigint").alias(name) for name, value in zip(_ENTRY, values))
-    return rows.filter(F.isnotnull("checkout_id")).select("checkout_id", *named)
+    values = (F.col("checkout_id"), F.lit(is_checkout), payment_id, to_micros(F.col(time)), F.zeroifnull(cents))
+    named = (value.cast("bigint").alias(name) for name, value in zip(_Entry._fields, values))
+    return rows.filter(F.isnotnull("checkout_id")).select(*named)
 
 
 def _clocked(entries: DataFrame, wait: timedelta) -> DataFrame:
@@ -118,45 +132,49 @@ def _with_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from distinct.append_column("lane", pa.array(lanes)).to_batches()
 
 
-def _follow_checkout(
+def _follow_checkouts(
     patience: int, key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a checkout's new entries to its state, and release them all once the watermark has passed its deadline."""
-    checkout_id, lane = key
-    held = set(map(tuple, state.get[0])) if state.exists else set()
+    """Judge and release the checkouts whose deadline the watermark has passed, and then take in the new entries."""
+    watermark, is_side_lane, held = state.getCurrentWatermarkMs(), key[1] > 0, defaultdict(set)
+    for entry in map(_Entry._make, state.get[0] if state.exists else ()):
+        held[entry.checkout_id].add(entry)
+
+    def deadline(entries: set[_Entry]) -> int:
+        """A capture may come before its checkout, and waits as long as one placed at that moment would stay open."""
+        return max((entry.is_checkout, entry.micros) for entry in entries)[1] + patience
 
-    def released(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(np.array([(checkout_id, *row) for row in rows], np.int64), columns=_RELEASED)
+    def take_overdue() -> list[set[_Entry]]:
+        return [held.pop(own) for own in list(held) if deadline(held[own]) // 1000 < watermark]
 
+    yield from _as_frames([row for entries in take_overdue() for row in _judged(entries, deadline(entries))])
     for frame in () if state.hasTimedOut else arrivals:
         turned_away = []
-        for entry in zip(*(frame[name].tolist() for name in _ENTRY)):
-            if entry[0] or entry in held or (not lane and len(held) < MAX_CAPTURES):
-                held.add(entry)
+        for entry in map(_Entry, *(frame[name].tolist() for name in _Entry._fields)):
+            if entry.is_checkout or not (is_side_lane or len(held[entry.checkout_id]) >= MAX_CAPTURES):
+                held[entry.checkout_id].add(entry)
             else:
                 turned_away.append((*entry, _SET_ASIDE, 0))
-        if turned_away:
-            yield released(turned_away)
-    if not held:
-        return
-
-    # A capture may come before its checkout, and waits for it as long as one placed at that moment would stay open.
-    is_known, start = max((is_checkout, micros) for is_checkout, _, micros, _ in held)
-    deadline_millis = (start + patience) // 1000
-    if deadline_millis >= state.getCurrentWatermarkMs():
-        state.update((sorted(held),))
-        state.setTimeoutTimestamp(max(deadline_millis, 1))
-        return
-    state.remove()
-    is_on_time = is_known and state.hasTimedOut
-    yield released(_judged(held, start + patience) if is_on_time else [(*entry, _SET_ASIDE, 0) for entry in held])
-
-
-def _judged(entries: set[tuple], deadline: int) -> list[tuple]:
+        yield from _as_frames(turned_away)
+    yield from _as_frames([(*entry, _SET_ASIDE, 0) for entries in take_overdue() for entry in entries])
+    if held:
+        state.update(([tuple(entry) for entries in held.values() for entry in entries],))
+        state.setTimeoutTimestamp(max(min(map(deadline, held.values())) // 1000, 1))
+    else:
+        state.remove()
+
+
+def _judged(entries: set[_Entry], deadline: int) -> list[tuple]:
     *captures, checkout = sorted(entries)
-    captured = sum(cents for *_, micros, cents in captures if micros <= deadline)
-    rows = [(*capture, _SETTLED if capture[2] <= deadline else _SET_ASIDE, 0) for capture in captures]
-    return [*rows, (*checkout, _ALERT if checkout[3] > max(captured, 0) else _SETTLED, captured)]
+    if not checkout.is_checkout:
+        return [(*entry, _SET_ASIDE, 0) for entry in entries]
+    captured = sum(capture.cents for capture in captures if capture.micros <= deadline)
+    rows = [(*capture, _SETTLED if capture.micros <= deadline else _SET_ASIDE, 0) for capture in captures]
+    return [*rows, (*checkout, _ALERT if checkout.cents > max(captured, 0) else _SETTLED, captured)]
+
+
+def _as_frames(rows: list[tuple]) -> list[pd.DataFrame]:
+    return [pd.DataFrame(np.array(rows, np.int64), columns=_RELEASED)] if rows else []
 
 
 def _standing_alerts(spark: SparkSession, store: str, patience: int) -> DataFrame:

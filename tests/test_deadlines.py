@@ -73,14 +73,16 @@ def test_the_captures_of_a_hot_checkout_neither_fill_its_state_nor_meet_in_one_t
     assert len(released_entries(spark, store, "set_aside").inputFiles()) > 4
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)], ids=["in order", "newest first"])
-def test_any_cut_of_a_backlog_gives_the_batch_answer(spark, samples, tmp_path, monkeypatch, store, order):
+@pytest.mark.parametrize(("order", "ids_per_state"), [((0, 1, 2), 1), ((2, 0, 1), 64)], ids=["in order", "newest first"])
+def test_any_cut_of_a_backlog_gives_the_batch_answer(spark, samples, tmp_path, monkeypatch, store, order, ids_per_state):
     for name, time in (("checkouts", "placed_at"), ("payments", "paid_at")):
         table = pq.read_table(samples / "sf0.001" / f"{name}.parquet").sort_by(time)
         for part in order:
             deliver(tmp_path, name, table[len(table) * part // 3 : len(table) * (part + 1) // 3])
     monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", 1)
-    assert_matches_sql(unpaid_checkouts(spark, str(tmp_path), store), expected_sql(unpaid_checkouts), tmp_path)
+    standing = unpaid_checkouts(spark, str(tmp_path), store, ids_per_state=ids_per_state)
+    assert_matches_sql(standing, expected_sql(unpaid_checkouts), tmp_path)
+    assert open_entries(spark, store).count() < len(table) / 10
     kept = released_entries(spark, store, *TABLES).drop("captured_cents").union(open_entries(spark, store))
     captures = table.filter((pc.field("payment_kind") == "capture") & pc.field("checkout_id").is_valid())
     assert {row.payment_id for row in kept.collect() if not row.is_checkout} == set(captures["payment_id"].to_pylist())
