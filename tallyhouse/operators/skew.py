@@ -55,11 +55,15 @@ def drawn(columns: Sequence[str], fraction: float) -> Column:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()) -> HotKeys:
-    """Estimate from a sample which keys exceed a task's fair share. This runs a job.
+    """Estimate from a sample which keys exceed a task's fair share. This runs a job, unless ``rows`` are small.
 
     The estimate only steers how work is divided, never a result. If the columns ``row_key`` tell a key's rows
     apart, the sample is drawn by them, which Spark can do before a preceding join or aggregation.
     """
+    return HotKeys({}, DEFAULT_MIN_ROWS) if is_small(rows) else _sampled_hot_keys(rows, keys, row_key)
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()) -> HotKeys:
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
@@ -100,7 +104,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied rows of the table.")
-    if is_small(table) or is_small(facts) or not (hot := find_hot_keys(facts, on, row_key)):
+    if is_small(table) or not (hot := find_hot_keys(facts, on, row_key)):
         return facts.join(table, list(on), how)
     facts, table = _spread(facts, table, on, hot, "_salt")
     return facts.join(table, [*on, "_salt"], how).drop("_salt")
@@ -111,7 +115,8 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
     A key in p pieces on the left and q on the right is joined in p * q cells, and each pair meets in one.
     """
-    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    # Even small sides can have too many pairs for one task.
+    hot_left, hot_right = _sampled_hot_keys(left, on), _sampled_hot_keys(right, on)
     salts = []
     if hot_left:
         left, right = _spread(left, right, on, hot_left, "_left_salt")

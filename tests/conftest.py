@@ -19,7 +19,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     # Tests run many small plans, for which the optimizing compiler costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
