@@ -88,28 +88,8 @@ def jaccard_classes(
         texts = sparse_join(rows, suspects.select("key"), ["key"], "left_semi").select("text")
         shared = _shared_shingles(texts, lambda piece: _sets(piece["text"], width), n_in_suspects, *frequent)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
-        tiles = _tiles(scratch.save(_signed(candidates)), min_percent, block_size, scratch)
-        screened = tiles.groupBy("tile").applyInArrow(lambda tile: screen_tile(tile, min_percent), tiles.schema)
-        linked = scratch.save(
-            screened.join(candidates.select("number", "n_docs", "shingles"), "number")
-            .groupBy("tile")
-            .applyInArrow(lambda tile: join_tile(tile, min_percent), "number long, root long, n_links long")
-        )
-        components = connected_components(linked.select("number", "root"), scratch).toDF("number", "component")
-        linked = scratch.save(
-            linked.groupBy("number")
-            .agg(F.sum("n_links").alias("n_links"))
-            .join(components, "number")
-            .join(candidates.select("number", "set_id", "first"), "number")
-        )
-        firsts = linked.groupBy("component").agg(F.min("first").alias("first_linked"))
-        classes = scratch.save(
-            sets.join(lookup_join(linked.drop("first"), firsts, ["component"]), "set_id", "left").select(
-                "set_id",
-                F.coalesce("first_linked", "first").alias("first"),
-                (F.zeroifnull("n_links") + F.col("n_docs") - 1).alias("n_links"),
-            )
-        )
+        links = scratch.save(_links(candidates, min_percent, block_size, scratch))
+        classes = scratch.save(_classes(sets, candidates, links, scratch))
         is_empty = F.col("size") == 0
         return scratch.keep(
             lookup_join(members.drop("hashes"), classes, ["set_id"], "left").select(
@@ -284,6 +264,35 @@ def _candidates(shared: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
     return enough.withColumns({"prefix": n_spare + 1, "number": F.monotonically_increasing_id()})
 
 
+def _links(candidates: DataFrame, min_percent: int, block_size: int, scratch: Scratch) -> DataFrame:
+    """A row for each set and each tile in which it has links, as ``join_tile`` reports them."""
+    tiles = _tiles(scratch.save(_signed(candidates)), min_percent, block_size, scratch)
+    return (
+        tiles.groupBy("tile")
+        .applyInArrow(lambda tile: screen_tile(tile, min_percent), tiles.schema)
+        .join(candidates.select("number", "n_docs", "shingles"), "number")
+        .groupBy("tile")
+        .applyInArrow(lambda tile: join_tile(tile, min_percent), "number long, root long, n_links long")
+    )
+
+
+def _classes(sets: DataFrame, candidates: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each set, the ``first`` document of its component and the ``n_links`` of each of its own documents."""
+    components = connected_components(links.select("number", "root"), scratch).toDF("number", "component")
+    linked = scratch.save(
+        links.groupBy("number")
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(components, "number")
+        .join(candidates.select("number", "set_id", "first"), "number")
+    )
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first_linked"))
+    return sets.join(lookup_join(linked.drop("first"), firsts, ["component"]), "set_id", "left").select(
+        "set_id",
+        F.coalesce("first_linked", "first").alias("first"),
+        (F.zeroifnull("n_links") + F.col("n_docs") - 1).alias("n_links"),
+    )
+
+
 def _signed(candidates: DataFrame) -> DataFrame:
     """The sets whose prefix meets another's, with their ``circles`` in order and a ``bitmap`` for their shingles."""
 
