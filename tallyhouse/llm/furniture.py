@@ -25,7 +25,7 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset("header masthead".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Class names such as has-sidebar and tag-cookies describe a layout or a topic, not the element itself.
-_QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|[-_]with[-_]\S*")
+_QUALIFIED_NAME = re.compile(r"^(?:has|no|without|tag|category)[-_]|(?:^|[-_])(?:with|layout|comments-open)(?:[-_]|$)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
@@ -105,9 +105,9 @@ def tally_elements(page: Page) -> dict[Element, Tally]:
 def _declared(element: Element, in_article: bool) -> Tally:
     """What an element's own tag and attributes say that it is."""
     tag, attributes = element.tag, element.attributes
-    names = " ".join(attributes[name] for name in ("class", "id", "itemprop") if name in attributes)
     # The id of a heading repeats its words.
-    words = set() if tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(_QUALIFIED_NAME.sub("", names))}
+    names = [] if tag in HEADINGS else " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop")).split()
+    words = {word.lower() for name in names if not _QUALIFIED_NAME.search(name) for word in _NAME_WORD.findall(name)}
     role, is_hidden = attributes.get("role", "").lower(), _HIDING_STYLE.search(attributes.get("style", ""))
     is_header = tag == "header" or bool(words & _HEADER_WORDS)
     if tag in _UNSHOWN_TAGS or is_hidden or "hidden" in attributes or attributes.get("aria-hidden") == "true":

@@ -55,11 +55,12 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str]
 def main_text(page: Page) -> str:
     """The text of the best container and of the siblings that continue it."""
     tallies = tally_elements(page)
-    scores = _scores(page, tallies)
+    story = _around_headline(page, tallies)
+    scores = _scores(page, tallies, story)
     if not scores:
         return ""
     best = max(scores, key=scores.get)
-    kept = _with_siblings(_widened(best, tallies), page, tallies, scores)
+    kept = _with_siblings(_widened(best, tallies), story, tallies, scores)
     for element in page.elements:
         if element.parent in kept and not tallies[element].is_furniture:
             kept.add(element)
@@ -70,7 +71,7 @@ def main_text(page: Page) -> str:
     return " ".join(" ".join("".join(run[2] for run in own) for _, own in paragraphs).split())
 
 
-def _scores(page: Page, tallies: dict[Element, Tally]) -> dict[Element, float]:
+def _scores(page: Page, tallies: dict[Element, Tally], story: Element | None) -> dict[Element, float]:
     """The score of every container that holds text, in page order."""
     points = Counter()
     for _, runs in groupby((run for run in page.runs if not tallies[run[1]].is_furniture), key=itemgetter(0)):
@@ -80,7 +81,7 @@ def _scores(page: Page, tallies: dict[Element, Tally]) -> dict[Element, float]:
         points[block] += earned * (_POST_SHARE if tallies[block].in_post else 1)
 
     containers: dict[Element | None, Element | None] = {None: None}
-    scores, story, in_story = {}, _around_headline(page, tallies), set()
+    scores, in_story = {}, set()
     for element in page.elements:
         tally = tallies[element]
         containers[element] = container = element if element.tag in CONTAINERS else containers[element.parent]
@@ -124,7 +125,7 @@ def _widened(best: Element, tallies: dict[Element, Tally]) -> Element:
 
 
 def _with_siblings(
-    best: Element, page: Page, tallies: dict[Element, Tally], scores: dict[Element, float]
+    best: Element, story: Element | None, tallies: dict[Element, Tally], scores: dict[Element, float]
 ) -> set[Element]:
     """``best`` with the siblings that score well too, are further parts of its kind, or are loose prose."""
     bar = _bar(scores)
@@ -134,13 +135,13 @@ def _with_siblings(
         is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == kind
         if best.tag in ("article", "main"):
             return is_alike and scores_well
-        is_further_part = is_alike and (bool(kind) or tallies[best.parent].in_article)
+        is_further_part = is_alike and (bool(kind) or best.parent is story or tallies[best.parent].in_article)
         return scores_well or ((is_further_part or sibling.tag in PROSE) and tallies[sibling].link_density < 0.5)
 
     def holds_the_headline(sibling: Element) -> bool:
         return tallies[sibling].evidence > 0 and tallies[sibling].in_article and not tallies[best].evidence
 
-    siblings = (e for e in page.elements if e.parent is best.parent and e is not best and not tallies[e].is_furniture)
+    siblings = (e for e in tallies if e.parent is best.parent and e is not best and not tallies[e].is_furniture)
     return {best, *(sibling for sibling in siblings if continues(sibling) or holds_the_headline(sibling))}
 
 

@@ -29,6 +29,9 @@ LAYOUTS = {
     "no signs": "<div>{short}</div><div><h2>{title}</h2>{0}{1}{2}</div><div>{comments}</div><div>{short}</div>",
     "comments within": "<div>{long}</div><article><h1>{title}</h1>{0}{1}{2}<div>{comments}</div></article>",
     "bare body": "<div>{short}</div>{menu}<h1>{title}</h1>{0}{1}{2}<div>{comments}</div><div>{short}</div>",
+    "sections": "<div>{short}</div><div><h1>{title}</h1><section>{0}</section><section>{1}{2}</section></div>",
+    "layout names": """<div class=layout-sidebar-right><div class="post comments-open"><h2>{title}</h2>{0}{1}{2}</div>
+        <div class=sidebar>{long}</div></div>""",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{0}{1}{2}<td>{short}<tr><td>{short}</table>",
     "split": """<div class=x0>{menu}</div><h1>{title}</h1><div class=x1>{0}</div><div class=promo>{long}</div>
         <div class=x1><div>{1}</div></div><div class=x1>{2}</div><div class=x2>{short}</div>""",
