@@ -69,6 +69,8 @@ _SPELT = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerat
 _DIGIT_WORD = "|".join(name for names in _DIGIT_NAMES for name in names.split())
 _WORD_BEFORE = re.compile(rf"\b(?:{_DIGIT_WORD}|plus|dot)[ ,-]{{1,2}}\Z", re.IGNORECASE)
 _WORD_AFTER = re.compile(rf"[ ,-]{{1,2}}(?:{_DIGIT_WORD}|dot)\b", re.IGNORECASE)
+_NUMBER_GOES_ON = re.compile(rf"[ ,.-](?:[0-9]|(?:{_DIGIT_WORD}|dot)\b)")
+_ENDS_IN_NUMBER_WORD = re.compile(rf"(?:{_DIGIT_WORD}|plus)[ ,.-]?\Z")
 _NUMERAL_BEFORE, _NUMERAL_AFTER = re.compile(r"[0-9][ .-]\Z"), re.compile(r"[ .-][0-9]")
 
 # Common top-level domains. A bare "at" is everyday English, so it counts only before a spelt dot and one of these.
@@ -120,6 +122,13 @@ def _plain_character(match: re.Match) -> str:
     return folded if len(folded) == 1 and folded.isascii() else character
 
 
+def _may_spell_number(text: str) -> bool:
+    """Searching from the separator after a number word is several times faster than from its first letter."""
+    lower = text.lower()
+    ends = (match.start() for match in _NUMBER_GOES_ON.finditer(lower))
+    return " dot " in lower or any(_ENDS_IN_NUMBER_WORD.search(lower, max(0, end - 8), end) for end in ends)
+
+
 def _plain_digit(match: re.Match) -> str:
     """A number word is everyday language, so it counts only beside another or between two numerals."""
     word, (start, end) = match[1].lower(), match.span(1)
@@ -132,7 +141,6 @@ def _plain_digit(match: re.Match) -> str:
 # Numeric character references, and the named and percent escapes of the characters that identifiers are built with.
 _ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:40|2[BbEe])")
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
-_SPELT_NUMBER = re.compile(rf"(?:{_DIGIT_WORD}|plus)[ ,.-]{{1,2}}(?:[0-9]|(?:{_DIGIT_WORD}|dot)\b)")
 _LETTER_BY_DIGIT = re.compile("[0-9](?:[.-]?[OoIl]|(?<=[OoIl].))")
 # A group of digits and letters that look like them, if it has a digit itself or one on either side.
 _LETTERS_FOR_DIGITS = re.compile(r"\b(?=[OoIl]*[0-9])[0-9OoIl]+\b|(?<=[0-9][.-])[OoIl]+(?=[.-][0-9])")
@@ -142,7 +150,7 @@ TRANSDUCERS = (
     Transducer(lambda text: "&" in text or "%" in text, _ESCAPE, _unescaped),
     Transducer(_UNUSUAL_CHARACTER.search, _UNUSUAL_CHARACTER, _plain_character),
     Transducer(
-        lambda text: _SPELT_NUMBER.search(lower := text.lower()) or " dot " in lower,
+        _may_spell_number,
         re.compile(rf"\b({_DIGIT_WORD}|plus)\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT_WORD})\b|[0-9]))?", re.IGNORECASE),
         _plain_digit,
     ),
