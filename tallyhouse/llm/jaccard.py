@@ -84,9 +84,10 @@ def jaccard_classes(
         )
         frequent = _frequent_shingles(rows.select("text"), width)
         shared = _shared_shingles(members.select("hashes", "set_id"), _saved_sets, n_in_heads, *frequent)
-        suspects, [n_in_suspects] = scratch.save_measured(_suspects(shared, sets, min_percent), F.sum("size"))
+        # Most of these shingles are shared, and each such takes twice the memory to count.
+        suspects, [load] = scratch.save_measured(_suspects(shared, sets, min_percent), 2 * F.sum("size"))
         texts = sparse_join(rows, suspects.select("key"), ["key"], "left_semi").select("text")
-        shared = _shared_shingles(texts, lambda piece: _sets(piece["text"], width), n_in_suspects, *frequent)
+        shared = _shared_shingles(texts, lambda piece: _sets(piece["text"], width), load, *frequent)
         candidates = scratch.save(_candidates(shared, sets, min_percent))
         links = scratch.save(_links(candidates, min_percent, block_size, scratch))
         classes = scratch.save(_classes(sets, candidates, links, scratch))
