@@ -29,6 +29,7 @@ def chunked(rows: DataFrame, row_id: str, text: str, radius: int = 64) -> DataFr
     @F.arrow_udtf(returnType="row_id bigint, chunk_no int, chunk string")
     class Chunks:
         def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+            """Cut a batch of texts, about a megabyte at a time."""
             ids, texts = batch.column(0), batch.column(1).cast(pa.large_binary()).to_pylist()
             portions = np.cumsum([len(text) + radius for text in texts]) // _BYTES_AT_ONCE
             for places in np.split(np.arange(len(texts)), 1 + np.flatnonzero(np.diff(portions))):

@@ -95,6 +95,7 @@ class Scan:
         return merged.select("digest", "neighbour_id")
 
     def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each query's ``visits``: the shards that it goes to, each with the lists that it probes there."""
         for rows, units in (own for batch in batches for some in _sliced(batch) for own in units_by_length(some)):
             sizes, first_shards, n_shards = self.shards.lists[units.shape[1]].T
             order = self.quantisers[units.shape[1]].lists_by_nearness(units)
@@ -111,6 +112,7 @@ class Scan:
             yield rows.append_column("visits", pa.ListArray.from_arrays(_run_bounds(asking[bounds[:-1]]), visits))
 
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each lane brings its codes first, list by list, and then its queries."""
         for _, stretches in groupby((own for batch in batches for own in _stretches(batch)), key=itemgetter(0)):
             lists = defaultdict(list)
             for _, list_no, rows in stretches:

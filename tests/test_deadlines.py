@@ -73,8 +73,8 @@ def test_the_captures_of_a_hot_checkout_neither_fill_its_state_nor_meet_in_one_t
     assert len(released_entries(spark, store, "set_aside").inputFiles()) > 4
 
 
-@pytest.mark.parametrize(("order", "ids_per_state"), [((0, 1, 2), 1), ((2, 0, 1), 64)], ids=["in order", "newest first"])
-def test_any_cut_of_a_backlog_gives_the_batch_answer(spark, samples, tmp_path, monkeypatch, store, order, ids_per_state):
+@pytest.mark.parametrize(("order", "ids_per_state"), [((0, 1, 2), 1), ((2, 0, 1), 64)], ids=["in order", "shuffled"])
+def test_any_cut_of_a_backlog_gives_one_answer(spark, samples, tmp_path, monkeypatch, store, order, ids_per_state):
     for name, time in (("checkouts", "placed_at"), ("payments", "paid_at")):
         table = pq.read_table(samples / "sf0.001" / f"{name}.parquet").sort_by(time)
         for part in order:
