@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.texts import map_texts, offsets_and_bytes, ranges, run_sums
 
+# Encoding takes some thirty times the memory of its text, so it works in smaller pieces than other operators.
+_PIECE_BYTES = 2**20
 _SHORT_WORD_BYTES = 128
 _NO_MERGE = np.iinfo(np.uint32).max
 
@@ -194,7 +196,8 @@ def encode_documents(
         packed = pa.Array.from_buffers(pa.large_binary(), len(ids), buffers)
         return {"n_tokens": ids.value_lengths(), "token_ids": packed, "decoded": codec.decode(ids) if decode else None}
 
-    return map_texts(docs, text, keep, encode, "n_tokens long, token_ids binary" + ", decoded string" * decode)
+    adds = "n_tokens long, token_ids binary" + ", decoded string" * decode
+    return map_texts(docs, text, keep, encode, adds, _PIECE_BYTES)
 
 
 def decode_documents(

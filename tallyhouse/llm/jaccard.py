@@ -41,6 +41,8 @@ _SHINGLES_PER_BUCKET = 2_000_000
 _SHINGLES_PER_BLOCK = 500_000
 # With more buckets than this, a task takes several in turn, and Spark spills those that wait.
 _MOST_TASKS = 100_000
+# Larger rows and batches make an executor's heap and buffer pools grow, and it doesn't hand them back.
+_ROW_BYTES, _BATCH_ROWS = 2**15, 2**14
 
 _HEADS = "set_id binary, size long, hashes binary"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(2**24)}
@@ -207,7 +209,7 @@ def _shared_shingles(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack a piece's shingles into one row per bucket, in which a set's id is written once."""
-        for piece in pieces(batches, bulky, 2**22):
+        for piece in pieces(batches, bulky, min(n_buckets * _ROW_BYTES, 2**22)):
             sets = dict(sets_in(piece))
             set_ids, hashes = np.frombuffer(b"".join(sets), _SET_ID), np.concatenate(list(sets.values()))
             owners = np.repeat(np.arange(len(sets)), list(map(len, sets.values())))
@@ -243,7 +245,8 @@ def _shared_shingles(
         frequency = np.where((estimate := estimated(hashes)) > 0, estimate, n_holders[distinct])
         rarest_first = (3 * np.log2(frequency)).astype(np.int64) << _HASH_BITS | hashes & (1 << _HASH_BITS) - 1
         set_ids = packed(owners, np.arange(len(owners) + 1))
-        return pa.table({"set_id": set_ids, "shingle": rarest_first}).filter(frequency > 1)
+        shared = pa.table({"set_id": set_ids, "shingle": rarest_first}).filter(frequency > 1)
+        return pa.Table.from_batches(shared.to_batches(_BATCH_ROWS), shared.schema)
 
     dealt = rows.mapInArrow(deal, "bucket int, hashes binary, owners binary, runs binary")
     by_bucket = dealt.repartitionById(min(n_buckets, max(tasks, _MOST_TASKS)), "bucket").groupBy("bucket")

@@ -70,11 +70,13 @@ def release_memory() -> None:
         pool.release_unused()
 
 
-def map_texts(docs: DataFrame, text: str, keep: Sequence[str], kernel: Kernel, adds: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, text: str, keep: Sequence[str], kernel: Kernel, adds: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """One row per row of ``docs``: the columns ``keep``, then those that ``kernel`` makes of the column ``text``.
 
     ``adds`` is the schema of the kernel's columns; they replace kept columns of the same name. The kernel is given
-    whole texts, about ``PIECE_BYTES`` at a time, with null as the empty text. Nothing is shuffled.
+    whole texts, about ``piece_bytes`` at a time, with null as the empty text. Nothing is shuffled.
     """
     added = StructType.fromDDL(adds)
     kept = without(keep, added.names)
@@ -84,7 +86,7 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], kernel: Kernel, a
     arrow_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "c0"):
+        for piece in pieces(batches, "c0", piece_bytes):
             made = kernel(pc.fill_null(piece["c0"], pa.scalar("").cast(piece["c0"].type)))
             columns = [piece.column(sent.index(name)) for name in kept]
             columns += [_as_array(made[field.name], field.type) for field in arrow_fields]
