@@ -208,7 +208,7 @@ def _family_shares(examples: DataFrame) -> DataFrame:
         .agg(F.coalesce(largest, "digest").alias("family"))
     )
     parts = members.groupBy("toxic", "family").agg(F.floor(_PARTS / F.sum("n_rows")).alias("parts"))
-    return members.join(parts, ["toxic", "family"]).select("toxic", "digest", "parts")
+    return lookup_join(members, parts, ["toxic", "family"]).select("toxic", "digest", "parts")
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
