@@ -24,8 +24,3 @@ def peak_position(magnitudes: Column) -> Column:
 def is_complete(vector: Column) -> Column:
     """Whether a vector has elements, all of them finite; null for null."""
     return (F.size(vector) > 0) & F.forall(vector, lambda element: F.isnotnull(element) & is_finite(element))
-
-
-def dot(one: Column, other: Column) -> Column:
-    """The dot product of two complete vectors of one length, in double precision."""
-    return F.aggregate(F.zip_with(one, other, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)

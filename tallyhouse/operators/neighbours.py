@@ -4,8 +4,8 @@ Equal vectors ask once, and only as many of them as fit in an answer can be foun
 each a shortlist, whose vectors are then fetched and ranked by their exact cosine.
 
 How many lists must be probed depends on how clustered the vectors are. So a few queries are first compared with all
-entries. Half of them set the share of lists to probe, and the other half measure the recall. If that falls short, the
-search is repeated more widely.
+entries. Half of them set the share of lists to probe, and the other half measure the recall. If that falls short, they
+search again more widely. Only then do all queries search, once.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.vectors import dot
 from tallyhouse.operators.ranking import one_per_key, top_k
 from tallyhouse.operators.shortlists import Scan, Shards
 from tallyhouse.operators.skew import lookup_join
@@ -70,12 +69,12 @@ def nearest_neighbours(
         share = _share_to_probe(tuning, truth, index.quantisers, (1 + min_recall) / 2)
         scan = Scan(index.quantisers, shards, share, _SHORTLIST_FACTOR * (k + n_own))
         while True:
-            found = scratch.save(_reranked(scan.shortlists(asking, findable, scratch), asking, findable, k + n_own))
-            recall = _recall(found.filter(F.col("digest").isin(held_out)), truth, n_own)
+            trial = _search(scan, asking.filter(F.col("digest").isin(held_out)), findable, k + n_own, scratch)
+            recall = _recall(trial, truth, n_own)
             if recall >= min_recall or scan.shortlist >= shards.most_entries():
                 break
             scan = replace(scan, share=min(1.0, 1.5 * scan.share), shortlist=3 * scan.shortlist)
-        scratch.keep(found)
+        found = scratch.keep(_search(scan, asking, findable, k + n_own, scratch))
 
     others = F.filter("nearest", lambda near: near["neighbour_id"] != F.col("vec_id")) if n_own else F.col("nearest")
     rows = (
@@ -86,18 +85,9 @@ def nearest_neighbours(
     return Neighbours(rows, scan.share, scan.shortlist, recall)
 
 
-def _reranked(shortlists: DataFrame, asking: DataFrame, findable: DataFrame, n_kept: int) -> DataFrame:
+def _search(scan: Scan, asking: DataFrame, findable: DataFrame, n_kept: int, scratch: Scratch) -> DataFrame:
     """For each ``digest``, the array of its ``nearest`` shortlisted vectors by exact cosine."""
-    norm = F.sqrt(dot(F.col("embedding"), F.col("embedding")))
-    others = findable.select("vec_id", "embedding", norm).toDF("neighbour_id", "other", "other_norm")
-    pairs = shortlists.join(asking.withColumn("norm", norm), "digest")
-    cosine = dot(F.col("embedding"), F.col("other")) / F.col("norm") / F.col("other_norm")
-    similarity = F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)).alias("similarity")
-    # Both sides come straight from their shuffles, so adaptive execution splits the pairs of a much-wanted vector.
-    scored = pairs.join(others, "neighbour_id").select("digest", "neighbour_id", similarity)
-    ranked = top_k(scored, ["digest"], [F.desc("similarity"), "neighbour_id"], n_kept, "place")
-    nearest = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "similarity")))
-    return ranked.groupBy("digest").agg(nearest.alias("nearest"))
+    return scan.reranked(scratch.save(scan.shortlists(asking, findable, scratch)), findable, n_kept)
 
 
 def _true_neighbours(audited: pa.Table, findable: DataFrame, n_kept: int) -> _Truth:

@@ -1,13 +1,11 @@
-"""Scanning the codes of a vector index for the entries that seem nearest to each query.
+"""Scanning the codes of a vector index for the entries that seem nearest to each query, and ranking those exactly.
 
 Neighbouring lists are packed into shards of bounded size, and a longer list is split over several. A query is sent
-once to each shard in which it probes a list. The queries of a shard are dealt into lanes, each with its own copy of the
-shard's codes, so a list that many queries want is scanned by many tasks. A task holds one shard's codes while the
-queries stream past them.
+once to the codes of each shard in which it probes a list, and once to the vectors of each shard that has an entry on
+its shortlist. Pairs of a query and an entry exist only inside tasks.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -15,18 +13,21 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.quantisers import remoteness
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.functions.nearest import NearestSoFar
+from tallyhouse.operators.lanes import as_lists, least_per_query, map_lanes, run_bounds, sliced
 from tallyhouse.operators.vector_index import Quantisers, units_by_length
 from tallyhouse.sources.workspace import Scratch
 
-_LANE = ["shard", "lane"]
-_LANE_QUERIES = (256, 32_768)
+_VISITS_PER_SCAN = 32_768
+# A shard's vectors are eight times the size of its codes, so a copy of them serves eight times the visits.
+_VISITS_PER_RANKING = 8 * _VISITS_PER_SCAN
 _QUERIES_AT_ONCE = 1024
 _CODES_AT_ONCE = 2048
+_VALUES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -72,90 +73,100 @@ class Scan:
     shortlist: int
 
     def shortlists(self, queries: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
-        """For each ``digest`` and ``embedding`` of ``queries``, a row per shortlisted ``neighbour_id``."""
-        schema = "digest string, embedding array<float>, visits array<struct<shard: bigint, probes: array<int>>>"
-        routed, [n_visits] = scratch.save_measured(queries.mapInArrow(self._route, schema), F.sum(F.size("visits")))
-        visits = routed.select("digest", "embedding", F.inline("visits"))
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        per_lane = int(np.clip((n_visits or 0) / (2 * tasks), *_LANE_QUERIES))
-        lanes = scratch.save(visits.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("n_lanes")))
-
-        one_lane = F.pmod(F.xxhash64("digest"), F.col("n_lanes")).alias("lane")
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
-        asked = lookup_join(visits, lanes, ["shard"]).select("shard", one_lane, "digest", "embedding", "probes")
-        coded = lookup_join(self.shards.place(entries).select("shard", "list_no", "vec_id", "code"), lanes, ["shard"])
-        found = (
-            asked.unionByName(coded.select("shard", every_lane, "list_no", "vec_id", "code"), allowMissingColumns=True)
-            .repartition(tasks, *_LANE)
-            .sortWithinPartitions(*_LANE, F.asc_nulls_last("list_no"), "vec_id")
-            .mapInArrow(self._scan, "digest string, neighbour_id bigint, remoteness float")
+        """Each ``digest`` and ``embedding`` of ``queries``, with the shortlisted ``ids`` and their ``shards``."""
+        schema = "digest string, embedding array<float>, probes binary, shards array<bigint>"
+        routed = scratch.save(queries.mapInArrow(self._route, schema))
+        visits = routed.select(F.explode("shards").alias("shard"), "digest", "embedding", "probes")
+        coded = self.shards.place(entries).select("shard", "list_no", "vec_id", "code")
+        schema = "digest string, shard bigint, remoteness array<float>, ids array<bigint>"
+        found = map_lanes(visits, coded, self._scan, schema, _VISITS_PER_SCAN)
+        items = F.arrays_zip("remoteness", "ids", F.array_repeat("shard", F.size("ids")).alias("shards"))
+        merged = least_per_query(found, items, self.shortlist).select("digest", "least.ids", "least.shards")
+        return merged.join(routed.select("digest", "embedding"), "digest")
+
+    def reranked(self, shortlists: DataFrame, entries: DataFrame, n_kept: int) -> DataFrame:
+        """For each ``digest`` of the saved ``shortlists``, the array of its ``nearest`` entries by exact cosine."""
+        in_shard = F.filter("ids", lambda _, place: F.col("shards")[place] == F.col("shard"))
+        visits = shortlists.withColumn("shard", F.explode(F.array_distinct("shards")))
+        visits = visits.select("shard", "digest", "embedding", in_shard.alias("ids"))
+        vectors = self.shards.place(entries).select("shard", "vec_id", "embedding")
+        schema = "digest string, negated_cosines array<double>, ids array<bigint>"
+        scored = map_lanes(visits, vectors, self._score, schema, _VISITS_PER_RANKING)
+        ranked = least_per_query(scored, F.arrays_zip("negated_cosines", "ids"), n_kept)
+        nearest = F.transform(
+            "least", lambda near: F.struct(near.ids.alias("neighbour_id"), (-near.negated_cosines).alias("similarity"))
         )
-        place = F.row_number().over(Window.partitionBy("digest").orderBy("remoteness", "neighbour_id"))
-        merged = found.withColumn("place", place).filter(F.col("place") <= self.shortlist)
-        return merged.select("digest", "neighbour_id")
+        return ranked.select("digest", nearest.alias("nearest"))
 
     def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each query's ``visits``: the shards that it goes to, each with the lists that it probes there."""
-        for rows, units in (own for batch in batches for some in _sliced(batch) for own in units_by_length(some)):
+        """Add each query's ``probes``, a bit per list, and the ``shards`` that hold the probed lists."""
+        for rows, units in (own for some in sliced(batches, _QUERIES_AT_ONCE) for own in units_by_length(some)):
             sizes, first_shards, n_shards = self.shards.lists[units.shape[1]].T
             order = self.quantisers[units.shape[1]].lists_by_nearness(units)
             is_near = np.arange(len(sizes)) < math.ceil(self.share * len(sizes))
-            asking, ranks = np.nonzero(is_near | (np.cumsum(sizes[order], axis=1) - sizes[order] < self.shortlist))
-            probes = order[asking, ranks]
-            copies = n_shards[probes]
-            shards = np.repeat(first_shards[probes] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-            by_shard = np.lexsort((shards, asking := np.repeat(asking, copies)))
-            probes, shards = np.repeat(probes, copies)[by_shard].astype(np.int32), shards[by_shard]
-            bounds = _run_bounds(asking, shards)
-            fields = {"shard": pa.array(shards[bounds[:-1]]), "probes": pa.ListArray.from_arrays(bounds, probes)}
-            visits = pa.record_batch(fields).to_struct_array()
-            yield rows.append_column("visits", pa.ListArray.from_arrays(_run_bounds(asking[bounds[:-1]]), visits))
-
-    def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each lane brings its codes first, list by list, and then its queries."""
-        for _, stretches in groupby((own for batch in batches for own in _stretches(batch)), key=itemgetter(0)):
-            lists = defaultdict(list)
-            for _, list_no, rows in stretches:
-                if list_no is None:
-                    yield from (self._nearest(some, lists) for some in _sliced(rows))
-                    continue
-                for some in _sliced(rows, _CODES_AT_ONCE):
-                    codes = np.frombuffer(b"".join(some["code"].to_pylist()), np.uint8).reshape(len(some), -1)
-                    lists[list_no].append((some["vec_id"].to_numpy().copy(), codes))
-
-    def _nearest(self, queries: pa.RecordBatch, lists: dict[int, list[tuple]]) -> pa.RecordBatch:
-        """The shortlists of some queries among the ids and codes of the lists that each probes."""
-        [(_, units)], probes = units_by_length(queries), queries["probes"].flatten().to_numpy()
-        quantiser, shape = self.quantisers[units.shape[1]], (len(units), self.shortlist)
-        best, best_ids = np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64)
-        by_list = np.argsort(probes)
-        owners = np.repeat(np.arange(len(units)), queries["probes"].value_lengths().to_numpy())[by_list]
-        for start, end in pairwise(_run_bounds(probes := probes[by_list])):
-            asking = owners[start:end]
-            for ids, codes in lists[probes[start]]:
-                remote = np.hstack([best[asking], remoteness(units[asking], quantiser.decode(probes[start], codes))])
-                kept = np.argpartition(remote, self.shortlist - 1, axis=1)[:, : self.shortlist]
-                old_ids = np.take_along_axis(best_ids[asking], kept.clip(max=self.shortlist - 1), axis=1)
-                new_ids = ids.take(kept - self.shortlist, mode="clip")
-                best_ids[asking] = np.where(kept < self.shortlist, old_ids, new_ids)
-                best[asking] = np.take_along_axis(remote, kept, axis=1)
-        is_filled = np.isfinite(best)
-        digests = queries["digest"].take(np.nonzero(is_filled)[0])
-        return pa.record_batch({"digest": digests, "neighbour_id": best_ids[is_filled], "remoteness": best[is_filled]})
-
-
-def _run_bounds(*keys: np.ndarray) -> np.ndarray:
-    """Where each run of rows that agree in all keys starts, and where the last ends."""
-    changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0))
-    return np.concatenate([[0], changes + 1, [len(keys[0])]])
-
-
-def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], int | None, pa.RecordBatch]]:
-    """The runs of rows of one lane and list, with those two. Queries have no list."""
-    shards, lanes, lists = (batch[name].fill_null(-1).to_numpy() for name in (*_LANE, "list_no"))
-    for start, end in pairwise(_run_bounds(shards, lanes, lists)) if len(batch) else ():
-        yield (shards[start], lanes[start]), batch["list_no"][start].as_py(), batch[start:end]
-
-
-def _sliced(rows: pa.RecordBatch, size: int = _QUERIES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    return (rows.slice(start, size) for start in range(0, len(rows), size))
+            is_needed = np.cumsum(sizes[order], axis=1) - sizes[order] < self.shortlist
+            is_probed = np.empty(order.shape, bool)
+            np.put_along_axis(is_probed, order, is_near | is_needed, axis=1)
+
+            lists, shards = _ranges(first_shards, n_shards)
+            starts = run_bounds(shards)[:-1]
+            is_visited = np.logical_or.reduceat(is_probed[:, lists], starts, axis=1)
+            probes = pa.array(map(bytes, np.packbits(is_probed, axis=1, bitorder="little")), pa.binary())
+            visited = as_lists(is_visited.sum(axis=1), {"shards": shards[starts][np.nonzero(is_visited)[1]]})
+            yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | {"probes": probes} | visited)
+
+    def _scan(self, entries: pa.Table, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shortlist of each visit among the codes of the lists that it probes in one shard."""
+        entries = entries.sort_by([("list_no", "ascending"), ("vec_id", "ascending")])
+        ids, lists, codes = entries["vec_id"].to_numpy(), entries["list_no"].to_numpy(), _byte_rows(entries["code"])
+        for queries in sliced(visits, _VALUES_AT_ONCE // (self.shortlist + codes.shape[1])):
+            [(_, units)], probes = units_by_length(queries), _byte_rows(queries["probes"])
+            quantiser, nearest = self.quantisers[units.shape[1]], NearestSoFar(units, self.shortlist)
+            for first, end in pairwise(run_bounds(lists)):
+                list_no = int(lists[first])
+                asking = np.flatnonzero(probes[:, list_no // 8] & (1 << list_no % 8))
+                for start in range(first, end, _CODES_AT_ONCE) if len(asking) else ():
+                    nearest.offer(asking, quantiser.decode(list_no, codes[start:end][:_CODES_AT_ONCE]), start)
+            remote, places = nearest.result()
+            is_filled = np.isfinite(remote)
+            found = as_lists(is_filled.sum(axis=1), {"remoteness": remote[is_filled], "ids": ids[places[is_filled]]})
+            yield pa.record_batch({"digest": queries["digest"], "shard": queries["shard"]} | found)
+
+    def _score(self, entries: pa.Table, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The cosines of each visit's vector with those that it names in one shard, negated to sort nearest first."""
+        ids, vectors = entries["vec_id"].to_numpy(), _vector_rows(entries)
+        by_id, sorted_ids = np.argsort(ids), np.sort(ids)
+        norms = np.concatenate([_norms(some) for some in np.array_split(vectors, 1 + vectors.size // _VALUES_AT_ONCE)])
+        for queries in sliced(visits, _VALUES_AT_ONCE // (self.shortlist * vectors.shape[1])):
+            asking, named = _vector_rows(queries), queries["ids"].flatten().to_numpy()
+            first, end = (np.searchsorted(sorted_ids, named, side) for side in ("left", "right"))
+            matched, places = _ranges(first, end - first)
+            owners, others = np.repeat(np.arange(len(asking)), queries["ids"].value_lengths())[matched], by_id[places]
+            cosines = _dots(asking[owners], vectors[others]) / _norms(asking)[owners] / norms[others]
+            found = {"negated_cosines": -cosines.clip(-1, 1), "ids": ids[others]}
+            lengths = np.bincount(owners, minlength=len(asking))
+            yield pa.record_batch({"digest": queries["digest"]} | as_lists(lengths, found))
+
+
+def _ranges(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all members of some ranges of integers: the range's place, and the member."""
+    owners = np.repeat(np.arange(len(firsts)), lengths)
+    return owners, (firsts - np.cumsum(lengths) + lengths)[owners] + np.arange(len(owners))
+
+
+def _byte_rows(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)
+
+
+def _vector_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["embedding"])).reshape(len(rows), -1)
+
+
+def _dots(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Row by row, as doubles. The products are added to zero in order, so equal vectors tie exactly in any task."""
+    products = np.multiply(ones, others, dtype=np.float64)
+    return 0.0 + np.cumsum(products, axis=1, out=products)[:, -1]
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(_dots(vectors, vectors))

@@ -3,18 +3,23 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.functions.nearest import NearestSoFar
+from tallyhouse.functions.quantisers import remoteness
 from tallyhouse.operators import directions, neighbours
 from tallyhouse.operators.directions import Summary
+from tallyhouse.operators.lanes import map_lanes
 from tallyhouse.operators.neighbours import nearest_neighbours
+from tallyhouse.operators.shortlists import Scan
 from tallyhouse.operators.vector_index import VectorIndex, index_table
 from tallyhouse.plans.catalogue.embeddings import label_axes, similar_vectors
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import saved
-from tests.support import deliver, rows_of
+from tests.support import deliver, rows_of, settings
 
 
 def complete_vectors(data_dir):
@@ -77,6 +82,56 @@ def test_a_search_that_misses_its_recall_is_widened(spark, tmp_path, monkeypatch
     assert found.shortlist > 33 and recall_of(found.rows, data_dir) >= 0.93
 
 
+def test_all_vectors_search_once_however_often_the_search_is_widened(spark, tmp_path, monkeypatch):
+    n_asking, shortlists = [], Scan.shortlists
+
+    def counted(scan, queries, *others):
+        n_asking.append(queries.count())
+        return shortlists(scan, queries, *others)
+
+    monkeypatch.setattr(Scan, "shortlists", counted)
+    monkeypatch.setattr(neighbours, "_share_to_probe", lambda *_: 0.5)
+    data_dir = delivered(tmp_path, np.random.default_rng(4).normal(size=(600, 64)))
+    found = nearest_neighbours(index_of(spark, data_dir), k=10)
+    assert found.shortlist > 33 and recall_of(found.rows, data_dir) >= 0.93
+    assert set(n_asking[:-1]) == {200} and n_asking[-1] == 600
+
+
+def test_lanes_follow_the_visits_and_not_the_shuffle_partitions(spark):
+    entries = spark.range(100_000).selectExpr("id % 3 AS shard", "id AS vec_id")
+    visits = spark.range(60_000).selectExpr("bigint(id < 5) AS shard", "string(id) AS digest")
+
+    def describe(held, batches):
+        ids, shards = held["vec_id"].to_numpy(), np.concatenate([batch["shard"].to_numpy() for batch in batches])
+        [shard] = np.unique(shards)
+        is_whole = np.array_equal(np.sort(ids), np.arange(shard, 100_000, 3))
+        yield pa.record_batch({"n_visits": [len(shards)], "is_whole": [is_whole]})
+
+    for most_visits in (60_000, 4_000):
+        with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+            lanes = map_lanes(visits, entries, describe, "n_visits bigint, is_whole boolean", most_visits).collect()
+        assert all(lane.is_whole and lane.n_visits < 1.1 * most_visits for lane in lanes)
+        assert sum(lane.n_visits for lane in lanes) == 60_000
+        assert len(lanes) <= 1 + max(spark.sparkContext.defaultParallelism, 60_000 // most_visits)
+
+
+@pytest.mark.parametrize("size", [1, 33, 4000])
+def test_the_nearest_so_far_are_those_of_a_full_sort(size):
+    rng = np.random.default_rng(size)
+    # Small whole numbers give exact distances of both signs, and many ties.
+    points, targets = (rng.integers(-2, 3, (n, 5)).astype(np.float32) for n in (400, 3000))
+    nearest, remote = NearestSoFar(points, size), np.full((400, 3000), np.inf)
+    for offered in np.split(np.arange(3000), [1, 20, 1500, *range(1540, 3000, 40)]):
+        asking = np.flatnonzero(rng.random(400) < 0.7)
+        nearest.offer(asking, targets[offered], offered[0])
+        remote[np.ix_(asking, offered)] = remoteness(points[asking], targets[offered])
+    found, numbers = nearest.result()
+    expected = np.argsort(remote, axis=1, kind="stable")[:, :size]
+    least = np.take_along_axis(remote, expected, axis=1)
+    assert np.array_equal(found[:, :3000], least)
+    assert np.array_equal(numbers[np.isfinite(found)], expected[np.isfinite(least)])
+
+
 def test_other_vectors_can_ask_too(spark, samples):
     data_dir, rng = str(samples / "sf0.01"), np.random.default_rng(3)
     ids, _, entries = map(np.array, zip(*complete_vectors(data_dir)))
