@@ -2,8 +2,9 @@
 
 Checkouts and captures become one stream of entries, keyed by checkout id. A checkout's entries wait in the state until
 the watermark, which follows the slower feed, passes its deadline. A timer then fires: the checkout is judged, and its
-entries are released. A short run of ids shares one state and timer, because a call into Python costs far more than
-judging a checkout. Every entry leaves the stream exactly once, into one of three tables:
+entries are released. A call into Python costs far more than judging a checkout, so a run of ids shares one state and
+timer, and its entries are judged column by column. Every entry leaves the stream exactly once, into one of three
+tables:
 
 - ``alerts``: the checkouts that were not paid in full at their deadline;
 - ``settled``: the other judged checkouts, and the captures that were counted;
@@ -11,7 +12,6 @@ judging a checkout. Every entry leaves the stream exactly once, into one of thre
   checkout or no room in its state.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
@@ -36,19 +36,45 @@ TABLES = ("alerts", "settled", "set_aside")
 MAX_CAPTURES = 32
 
 
-class _Entry(NamedTuple):
-    """A checkout with its time of placing and the amount due, or a capture with its time and the amount paid."""
+class _Entries(NamedTuple):
+    """Checkouts with their time of placing and the amount due, and captures with their time and the amount paid.
 
-    checkout_id: int
-    is_checkout: int
-    payment_id: int
-    micros: int
-    cents: int
+    They are kept in order of checkout id. Within one id the captures come first, by time, and the checkout last.
+    """
+
+    checkout_id: np.ndarray
+    is_checkout: np.ndarray
+    payment_id: np.ndarray
+    micros: np.ndarray
+    cents: np.ndarray
+
+    def merged(self, frame: pd.DataFrame) -> "_Entries":
+        """These entries and those in ``frame``, each once."""
+        both = np.concatenate([self, [frame[name].to_numpy() for name in self._fields]], axis=1, dtype=np.int64)
+        checkout_id, is_checkout, payment_id, micros, cents = both
+        both = both[:, np.lexsort((cents, payment_id, micros, is_checkout, checkout_id))]
+        return _Entries(*both[:, np.append(True, (both[:, 1:] != both[:, :-1]).any(axis=0))])
+
+    def split(self, condition: np.ndarray) -> tuple["_Entries", "_Entries"]:
+        """The entries for which ``condition`` holds, and the others."""
+        return _Entries(*(column[condition] for column in self)), _Entries(*(column[~condition] for column in self))
+
+    def places(self) -> np.ndarray:
+        """For each entry, how many of its checkout id come before it."""
+        return np.arange(len(self.checkout_id)) - self.checkout_id.searchsorted(self.checkout_id)
+
+    def lasts(self) -> np.ndarray:
+        """For each entry, the index of the last one of its checkout id."""
+        return self.checkout_id.searchsorted(self.checkout_id, side="right") - 1
+
+    def deadlines(self, patience: int) -> np.ndarray:
+        """A capture may come before its checkout, and waits as long as one placed at that moment would stay open."""
+        return self.micros[self.lasts()] + patience
 
 
 _ALERT, _SETTLED, _SET_ASIDE = range(len(TABLES))
-_RELEASED = pd.Index([*_Entry._fields, "table", "captured_cents"])
-_STATE = f"entries array<struct<{', '.join(f'{name}: bigint' for name in _Entry._fields)}>>"
+_RELEASED = pd.Index([*_Entries._fields, "table", "captured_cents"])
+_STATE = ", ".join(f"{name} array<bigint>" for name in _Entries._fields)
 _SIDE_LANES = 64
 
 
@@ -58,7 +84,7 @@ def unpaid_checkouts(
     store: str | None = None,
     time_to_pay: timedelta = timedelta(minutes=8),
     wait: timedelta = timedelta(minutes=2),
-    ids_per_state: int = 64,
+    ids_per_state: int = 1024,
 ) -> DataFrame:
     """Raise an alert for each checkout that isn't paid in full ``time_to_pay`` after it was placed.
 
@@ -102,13 +128,13 @@ def open_entries(spark: SparkSession, store: str) -> DataFrame:
     """The entries that wait in the stream's state for a deadline."""
     if not Files(spark, store).exists("progress/entries/state"):
         return released_entries(spark, store, *TABLES).drop("captured_cents").limit(0)
-    state = spark.read.format("statestore").load(f"{store}/progress/entries")
-    return state.select(F.inline("value.groupState.entries"))
+    state = spark.read.format("statestore").load(f"{store}/progress/entries").select("value.groupState.*")
+    return state.select(F.inline(F.arrays_zip(*_Entries._fields)))
 
 
 def _entries(rows: DataFrame, is_checkout: int, payment_id: Column, time: str, cents: str) -> DataFrame:
     values = (F.col("checkout_id"), F.lit(is_checkout), payment_id, to_micros(F.col(time)), F.zeroifnull(cents))
-    named = (value.cast("bigint").alias(name) for name, value in zip(_Entry._fields, values))
+    named = (value.cast("bigint").alias(name) for name, value in zip(_Entries._fields, values))
     return rows.filter(F.isnotnull("checkout_id")).select(*named)
 
 
@@ -136,45 +162,45 @@ def _follow_checkouts(
     patience: int, key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Judge and release the checkouts whose deadline the watermark has passed, and then take in the new entries."""
-    watermark, is_side_lane, held = state.getCurrentWatermarkMs(), key[1] > 0, defaultdict(set)
-    for entry in map(_Entry._make, state.get[0] if state.exists else ()):
-        held[entry.checkout_id].add(entry)
-
-    def deadline(entries: set[_Entry]) -> int:
-        """A capture may come before its checkout, and waits as long as one placed at that moment would stay open."""
-        return max((entry.is_checkout, entry.micros) for entry in entries)[1] + patience
-
-    def take_overdue() -> list[set[_Entry]]:
-        return [held.pop(own) for own in list(held) if deadline(held[own]) // 1000 < watermark]
-
-    yield from _as_frames([row for entries in take_overdue() for row in _judged(entries, deadline(entries))])
-    for frame in () if state.hasTimedOut else arrivals:
-        turned_away = []
-        for entry in map(_Entry, *(frame[name].tolist() for name in _Entry._fields)):
-            if entry.is_checkout or not (is_side_lane or len(held[entry.checkout_id]) >= MAX_CAPTURES):
-                held[entry.checkout_id].add(entry)
-            else:
-                turned_away.append((*entry, _SET_ASIDE, 0))
-        yield from _as_frames(turned_away)
-    yield from _as_frames([(*entry, _SET_ASIDE, 0) for entries in take_overdue() for entry in entries])
-    if held:
-        state.update(([tuple(entry) for entries in held.values() for entry in entries],))
-        state.setTimeoutTimestamp(max(min(map(deadline, held.values())) // 1000, 1))
+    watermark, is_side_lane = state.getCurrentWatermarkMs(), key[1] > 0
+    held = _Entries(*np.array(state.get if state.exists else [[] for _ in _Entries._fields], np.int64))
+
+    if state.exists:
+        overdue, held = held.split(held.deadlines(patience) // 1000 < watermark)
+        yield from _judged(overdue, patience)
+    if not state.hasTimedOut:
+        for frame in arrivals:
+            held = held.merged(frame)
+            is_crowded = is_side_lane | (held.places() >= MAX_CAPTURES)
+            turned_away, held = held.split(is_crowded & (held.is_checkout == 0))
+            yield from _as_frames(turned_away, _SET_ASIDE)
+        too_late, held = held.split(held.deadlines(patience) // 1000 < watermark)
+        yield from _as_frames(too_late, _SET_ASIDE)
+    if len(held.checkout_id):
+        state.update(tuple(column.tolist() for column in held))
+        state.setTimeoutTimestamp(max(int(held.deadlines(patience).min()) // 1000, 1))
     else:
         state.remove()
 
 
-def _judged(entries: set[_Entry], deadline: int) -> list[tuple]:
-    *captures, checkout = sorted(entries)
-    if not checkout.is_checkout:
-        return [(*entry, _SET_ASIDE, 0) for entry in entries]
-    captured = sum(capture.cents for capture in captures if capture.micros <= deadline)
-    rows = [(*capture, _SETTLED if capture.micros <= deadline else _SET_ASIDE, 0) for capture in captures]
-    return [*rows, (*checkout, _ALERT if checkout.cents > max(captured, 0) else _SETTLED, captured)]
-
-
-def _as_frames(rows: list[tuple]) -> list[pd.DataFrame]:
-    return [pd.DataFrame(np.array(rows, np.int64), columns=_RELEASED)] if rows else []
+def _judged(entries: _Entries, patience: int) -> list[pd.DataFrame]:
+    lasts = entries.lasts()
+    is_counted = (entries.is_checkout[lasts] == 1) & (entries.micros <= entries.deadlines(patience))
+    is_judged = (entries.is_checkout == 1) & (lasts == np.arange(len(lasts)))
+    is_paid = is_counted & ~is_judged
+    # Summed as Python integers, so that an overflow raises instead of wrapping around.
+    captured = np.zeros(len(lasts), object)
+    np.add.at(captured, lasts[is_paid], entries.cents[is_paid].astype(object))
+    captured = captured.astype(np.int64)
+    is_alert = is_judged & (entries.cents > np.maximum(captured, 0))
+    tables = np.select([is_alert, is_judged | is_paid], [_ALERT, _SETTLED], _SET_ASIDE)
+    return _as_frames(entries, tables, captured)
+
+
+def _as_frames(entries: _Entries, table: np.ndarray | int, captured: np.ndarray | int = 0) -> list[pd.DataFrame]:
+    if not len(entries.checkout_id):
+        return []
+    return [pd.DataFrame(np.column_stack(np.broadcast_arrays(*entries, table, captured)), columns=_RELEASED)]
 
 
 def _standing_alerts(spark: SparkSession, store: str, patience: int) -> DataFrame:

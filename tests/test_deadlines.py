@@ -73,6 +73,29 @@ def test_the_captures_of_a_hot_checkout_neither_fill_its_state_nor_meet_in_one_t
     assert len(released_entries(spark, store, "set_aside").inputFiles()) > 4
 
 
+def test_thousands_of_neighbouring_checkouts_share_few_calls_into_python(spark, run, store):
+    ids = range(5000)
+    assert run([checkout(n, 0) for n in ids], [capture(n, n, 1, 100) for n in ids[::2]]).count() == 2500
+    assert open_entries(spark, store).count() == 7500
+    assert spark.read.format("statestore").load(f"{store}/progress/entries").count() <= 5
+
+
+def test_odd_rows_in_one_state_are_judged_each_by_their_own_checkout(spark, run, store):
+    totals = {-1: 100, 1: None, 2: 0, 3: 100, 4: 100, 5: 100, 2**62 + 1: 2**62 + 1}
+    checkouts = [checkout(n, 0) | {"total_cents": total} for n, total in totals.items()]
+    payments = [capture(10, 3, 1, None), capture(11, 4, 8, 60), capture(12, 4, 9, 40), capture(13, 5, -1, 100)]
+    payments += [capture(14, None, 1, 100), capture(15, 6, 1, 100), capture(16, 2**62 + 1, 1, 2**62)]
+    run(checkouts * 2, payments * 2)
+    standing = run([checkout(7, 60)], [*payments, capture(17, 7, 60, 100)])
+
+    raised = [(-1, 0), (3, 0), (4, 60), (2**62 + 1, 2**62)]
+    assert_same_rows(released_entries(spark, store, "alerts").select("checkout_id", "captured_cents"), raised)
+    assert_same_rows(released_entries(spark, store, "set_aside").select("payment_id"), [(12,), (15,)])
+    assert_same_rows(open_entries(spark, store).select("checkout_id", "payment_id"), [(7, 0), (7, 17)])
+    late = {4: (1, 40)}
+    assert_same_rows(standing, [(n, at(8), totals[n], cents, *late.get(n, (0, 0))) for n, cents in raised])
+
+
 @pytest.mark.parametrize(("order", "ids_per_state"), [((0, 1, 2), 1), ((2, 0, 1), 64)], ids=["in order", "shuffled"])
 def test_any_cut_of_a_backlog_gives_one_answer(spark, samples, tmp_path, monkeypatch, store, order, ids_per_state):
     for name, time in (("checkouts", "placed_at"), ("payments", "paid_at")):
